@@ -1,8 +1,4 @@
-"""Expressions for UTF-8 text that was decoded as ISO-8859-1, so that é reads as Ã©.
-
-These are applied to dozens of columns at a time. They take a column name and are written as SQL
-text, which reaches the JVM in one call instead of one call per operator.
-"""
+"""Expressions for UTF-8 text that was decoded as ISO-8859-1, so that é reads as Ã©."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,33 +23,31 @@ LETTER_FIXES = (
 )
 
 
-def decode_again(name: str, trigger: str = "Ã") -> Column:
-    """Undo one wrong decoding of the values that contain the letter ``trigger``.
+def repaired(name: str, passes: int = 2, trigger: str = "Ã", keep_in_words: bool = False) -> Column:
+    """The column ``name`` with wrong decodings undone, every stray Â deleted, and trimmed.
 
-    A value that cannot be the result of one, such as JOÃO, stays as it is.
-    """
-    if not trigger.isalpha():
-        raise ValueError(f"the trigger must be a letter, not {trigger!r}")
-    text = quoted(name)
-    return F.expr(
-        rf"""
-        CASE WHEN contains({text}, '{trigger}') AND {text} NOT RLIKE r'[^\x00-\xFF]'
-             THEN coalesce(try_validate_utf8(string(encode({text}, 'ISO-8859-1'))), {text})
-             ELSE {text}
-        END
-        """
-    )
+    A value is decoded again, up to ``passes`` times, while it contains the letter ``trigger``. One
+    that cannot be the result of a wrong decoding, such as JOÃO, stays as it is.
 
+    The passes are a loop that only garbled values enter. Written out for a dozen columns, they
+    would make a generated method too large for the JVM to compile, which halves its speed.
 
-def drop_stray_bytes(name: str, keep_in_words: bool = False) -> Column:
-    """Delete the Â that wrong decodings leave behind, and trim.
-
-    With ``keep_in_words``, an Â before a letter is taken to be real, as in CHÂTEAU.
+    Args:
+        keep_in_words: Whether an Â before a letter is taken to be real, as in CHÂTEAU.
     """
-    text = quoted(name)
+    if not trigger.isalpha():
+        raise ValueError(f"the trigger must be a letter, not {trigger!r}")
+    value = quoted(name)
+    decoded = rf"""
+        if(contains({value}, '{trigger}'),
+           aggregate(array_repeat(0, {passes:d}), {value}, (text, _) ->
+               if(contains(text, '{trigger}') AND text NOT RLIKE r'[^\x00-\xFF]',
+                  coalesce(try_validate_utf8(string(encode(text, 'ISO-8859-1'))), text),
+                  text)),
+           {value})"""
     if keep_in_words:
-        return F.expr(rf"trim(regexp_replace({text}, r'Â(?!\p{{L}})', ''))")
-    return F.expr(f"trim(replace({text}, 'Â', ''))")
+        return F.expr(rf"trim(regexp_replace({decoded}, r'Â(?!\p{{L}})', ''))")
+    return F.expr(f"trim(replace({decoded}, 'Â', ''))")
 
 
 def strip_byte_order_mark(text: Column | str) -> Column:

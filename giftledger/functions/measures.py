@@ -24,25 +24,24 @@ def total_amount(name: str = "total_amount") -> Column:
 
 def contribution_count(name: str = "contribution_count") -> Column:
     """The number of gifts."""
-    return F.coalesce(F.sum("gift_count"), F.lit(0)).alias(name)
+    return F.expr("coalesce(sum(gift_count), 0)").alias(name)
 
 
 def unique_contributors(name: str = "unique_contributors") -> Column:
     """The exact number of distinct donors."""
-    return F.count_distinct(DONOR).alias(name)
+    return F.expr(f"count(DISTINCT {DONOR})").alias(name)
 
 
 def avg_contribution(name: str = "avg_contribution") -> Column:
     """The mean monetary amount of the gifts that have one."""
-    return money_mean(F.sum("monetary_amount"), F.sum("monetary_count")).alias(name)
+    return money_mean("sum(monetary_amount)", "sum(monetary_count)").alias(name)
 
 
 def parties(name: str = "parties") -> Column:
     """The sorted, distinct, known parties. There are never more than there are parties."""
-    return F.sort_array(F.collect_set(PARTY)).alias(name)
+    return F.expr(f"sort_array(collect_set({PARTY}))").alias(name)
 
 
 def distinct_with_null(column: str) -> Column:
     """The number of distinct values of any column, with null as one of them."""
-    has_null = F.count(column) < F.count("*")
-    return F.count_distinct(column) + has_null.cast("int")
+    return F.expr(f"count(DISTINCT {column}) + int(count({column}) < count(*))")

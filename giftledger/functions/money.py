@@ -12,14 +12,14 @@ from giftledger.schemas import MONEY, PERCENT
 _DIVIDEND = "decimal(20,2)"
 
 
-def money_sum(amount: Column | str) -> Column:
-    """The sum of an amount over a group, or null if all of its values are null."""
-    return F.sum(amount).cast(MONEY)
+def money_sum(amount: str) -> Column:
+    """The sum of the SQL expression ``amount``, or null if all of its values are null."""
+    return F.expr(f"CAST(sum({amount}) AS {MONEY})")
 
 
-def money_mean(total: Column, count: Column) -> Column:
-    """``total / count`` to the cent, or null if the count is 0."""
-    return F.try_divide(total.cast(_DIVIDEND), count).cast(MONEY)
+def money_mean(total: str, count: str) -> Column:
+    """The quotient of two SQL expressions to the cent, or null if ``count`` is 0."""
+    return F.expr(f"CAST(try_divide(CAST({total} AS {_DIVIDEND}), {count}) AS {MONEY})")
 
 
 def percentage(part: Column, whole: Column) -> Column:

@@ -9,6 +9,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from giftledger.operators.relational import cached
+
 # Enough to keep the weights finite when a small training set is separable.
 REGULARIZATION = 0.001
 
@@ -31,13 +33,11 @@ def fit_logistic(examples: DataFrame, features: Sequence[str], label: str) -> Lo
 
     Without examples of both classes there is nothing to separate, and the model is a constant.
     """
-    training = examples.select(*features, F.col(label).cast("double").alias("label")).persist()
-    try:
+    with cached(examples.selectExpr(*features, f"double({label}) AS label")) as training:
         yes, no = training.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
         if not (yes and no):
             return LogisticModel(log((yes + 1) / (no + 1)))
-        vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(training)
-        model = LogisticRegression(regParam=REGULARIZATION, tol=1e-4).fit(vectors)
-        return LogisticModel(model.intercept, dict(zip(features, map(float, model.coefficients))))
-    finally:
-        training.unpersist()
+        assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+        regression = LogisticRegression(regParam=REGULARIZATION, tol=1e-4)
+        model = regression.fit(assembler.transform(training))
+    return LogisticModel(model.intercept, dict(zip(features, map(float, model.coefficients))))

@@ -7,6 +7,7 @@ from giftledger.functions import addresses, names
 from giftledger.functions.text import or_empty
 from giftledger.learning.classifier import fit_logistic
 from giftledger.operators.cleaning import repair_text
+from giftledger.operators.skew import skewed_join
 from giftledger.schemas import DONOR, DONOR_FIELDS
 from giftledger.sources.scratch import materialize
 
@@ -36,7 +37,7 @@ FEATURES = {
     "last_likeness": _likeness("a.last", "b.last"),
     "first_likeness": _likeness("a.first", "b.first"),
     "name_likeness": _likeness("a.name", "b.name"),
-    "swapped_likeness": f"least({_likeness('a.last', 'b.first')}, {_likeness('a.first', 'b.last')})",
+    "swap_likeness": f"least({_likeness('a.last', 'b.first')}, {_likeness('a.first', 'b.last')})",
     "city_likeness": _likeness("a.city", "b.city"),
     "postal_likeness": _likeness("a.postal_code", "b.postal_code"),
     "same_last": _same("last"),
@@ -44,18 +45,21 @@ FEATURES = {
     "same_initial": _same("initial"),
     "same_postal_code": _same("postal_code"),
     "same_province": _same("province"),
-    "first_one_typo_apart": "a.first <> '' AND b.first <> '' AND levenshtein(a.first, b.first, 1) = 1",
+    "first_one_typo_apart": """least(a.first, b.first) <> ''
+        AND levenshtein(a.first, b.first, 1) = 1""",
     "first_abbreviated": """least(a.first, b.first) <> '' AND a.first <> b.first
         AND startswith(greatest(a.first, b.first), least(a.first, b.first))""",
     "first_unknown": "a.first = '' OR b.first = ''",
     "initials_conflict": "a.initial <> '' AND b.initial <> '' AND a.initial <> b.initial",
-    "namesake_elsewhere": "a.last = b.last AND a.first = b.first AND a.postal_code <> b.postal_code",
+    "namesake_elsewhere": """a.last = b.last AND a.first = b.first
+        AND a.postal_code <> b.postal_code""",
 }
 
 
 def _with_record(pairs: DataFrame, donors: DataFrame, key: str, side: str) -> DataFrame:
     """Add the donor of ``key`` as a struct of folded text, all empty if the donor is unknown."""
-    found = pairs.join(donors.select(F.col(DONOR).alias(key), *DONOR_FIELDS), key, "left")
+    records = donors.selectExpr(f"{DONOR} AS {key}", *DONOR_FIELDS)
+    found = skewed_join(pairs, records, [key], "pair_id", "left")
     record = F.struct(
         *(names.folded(column).alias(field) for field, column in _FOLDED.items()),
         addresses.postal_code(or_empty("contributor_postal_code")).alias("postal_code"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from giftledger.functions import addresses, names
 from giftledger.functions.addresses import PROVINCE_CODES
 from giftledger.functions.text import or_empty
+from giftledger.operators.skew import skewed_join
 from giftledger.schemas import DONOR
 from giftledger.sources.scratch import materialize
 
@@ -63,10 +64,10 @@ def infer_provinces(donors: DataFrame, held_out: Sequence[str] = HELD_OUT_DIGITS
 
     wanted = described.where("NOT is_example")
     for clue in _CLUES:
-        lookup = rules.where(F.col("clue") == clue)
-        wanted = wanted.join(
-            lookup.selectExpr(f"value AS {clue}", f"rule AS {clue}_rule"), clue, "left"
+        lookup = rules.where(F.col("clue") == clue).selectExpr(
+            f"value AS {clue}", f"rule AS {clue}_rule"
         )
+        wanted = skewed_join(wanted, lookup, [clue], DONOR, "left")
     best = F.greatest(*(f"{clue}_rule" for clue in _CLUES))
     predicted = F.coalesce(best["province"], F.lit(fallback))
     return wanted.select(DONOR, "is_held_out", predicted.alias("predicted_province"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from giftledger.functions import measures as m
+from giftledger.operators.relational import cached
 from giftledger.schemas import DONOR, RECIPIENT
 from giftledger.sources.scratch import materialize
 from giftledger.star import Star
@@ -48,15 +49,21 @@ def _standardized(figures: DataFrame) -> tuple[Column, float]:
 
 
 def _centres(points: DataFrame, k: int, total_variance: float) -> list[list[float]]:
-    """The centres of the best clustering found, from the smallest donors to the largest."""
+    """The centres of the best clustering that is found for distinct, weighted ``points``."""
+    distinct = points.count()
+    if distinct <= k:
+        return [row.point.toArray().tolist() for row in points.collect()]
+    # Among few points, parallel seeding can come up with fewer than k centres, which is an error.
+    seeding = "k-means||" if distinct >= 20 * k else "random"
+    means = KMeans(k=k, featuresCol="point", weightCol="count", initMode=seeding, tol=0.01)
     best_cost, best = float("inf"), []
     for seed in range(STARTS):
-        model = KMeans(k=k, seed=seed, weightCol="count", tol=0.01).fit(points)
+        model = means.setSeed(seed).fit(points)
         if model.summary.trainingCost < best_cost:
             best_cost, best = model.summary.trainingCost, model.clusterCenters()
         if best_cost <= ACCEPTABLE_VARIANCE * total_variance:
             break
-    return sorted((centre.tolist() for centre in best), key=sum)
+    return [centre.tolist() for centre in best]
 
 
 def _nearest(centres: list[list[float]]) -> Column:
@@ -77,10 +84,7 @@ def donor_segments(star: Star, k: int = SEGMENTS) -> DataFrame:
     if not total_variance:
         return figures.withColumn("segment", F.lit(0))
 
-    weighted = figures.groupBy(*_FIGURES).count()
-    points = weighted.select(array_to_vector(point).alias("features"), "count").persist()
-    try:
-        centres = _centres(points, k, total_variance)
-    finally:
-        points.unpersist()
+    weighted = figures.groupBy(point.alias("point")).count()
+    with cached(weighted.withColumn("point", array_to_vector("point"))) as points:
+        centres = sorted(_centres(points, k, total_variance), key=sum)
     return figures.withColumn("point", point).withColumn("segment", _nearest(centres)).drop("point")

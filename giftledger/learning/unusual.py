@@ -10,14 +10,13 @@ from collections import defaultdict
 from itertools import accumulate
 from math import log
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from giftledger.operators import caps
 from giftledger.operators.relational import null_safe_join
-from giftledger.operators.skew import with_running_total
 from giftledger.rules import CapRules
-from giftledger.schemas import DONOR, PARTY, RECEIVED, YEAR
+from giftledger.schemas import DONOR, PARTY, RECEIVED, RECIPIENT, YEAR
 from giftledger.sources.scratch import materialize
 from giftledger.star import Star
 
@@ -40,25 +39,41 @@ _KEYS = (DONOR, YEAR)
 
 
 def donor_year_signals(star: Star, rules: CapRules = CapRules()) -> DataFrame:
-    """Each donor-year's ``SIGNALS``, and whether a fixed rule already flags it."""
+    """Each donor-year's ``SIGNALS``, and whether a fixed rule already flags it.
+
+    Gifts are summed per recipient and week before they are partitioned by donor, which bounds what
+    one donor can bring to a task.
+    """
     amount, threshold = F.col("monetary_amount"), rules.disclosure_threshold
     is_near = (amount >= threshold * NEAR_PERCENT / 100) & (amount < threshold)
-    timing = (
-        star.gifts(YEAR)
-        .groupBy(*_KEYS, F.trunc(RECEIVED, "week"))
-        .agg(F.count(RECEIVED).alias("dated"), F.count_if(is_near).alias("near"))
-        .groupBy(*_KEYS)
-        .agg(F.sum("near").alias("near_threshold_gifts"), F.max("dated").alias("busiest_week_gifts"))
+    weekly = (
+        star.gifts(YEAR, PARTY)
+        .groupBy(*_KEYS, RECIPIENT, PARTY, F.trunc(RECEIVED, "week").alias("week"))
+        .agg(
+            F.sum(amount).alias("monetary_amount"),
+            F.count("*").alias("gift_count"),
+            F.count(amount).alias("monetary_count"),
+            F.count(RECEIVED).alias("dated"),
+            F.count_if(is_near).alias("near"),
+        )
+        .repartition(DONOR)
     )
-    rolled_up = star.rolled_up()
-    spread = (
-        rolled_up.giving(YEAR, PARTY)
+    totals = (
+        weekly.withColumn("in_week", F.sum("dated").over(Window.partitionBy(*_KEYS, "week")))
         .groupBy(*_KEYS)
-        .agg(F.count_distinct(PARTY).alias("distinct_parties"))
+        .agg(
+            *caps.donor_year_measures(),
+            F.sum("near").alias("near_threshold_gifts"),
+            F.max("in_week").alias("busiest_week_gifts"),
+            F.size(F.collect_set(PARTY)).alias("distinct_parties"),
+        )
     )
     is_flagged = (F.col("cap_status") == caps.OVER_CAP) | F.col("is_structuring_pattern")
-    signals = null_safe_join(null_safe_join(caps.giving_flags(rolled_up, rules), spread, _KEYS), timing, _KEYS)
-    return signals.select(*_KEYS, *SIGNALS, is_flagged.eqNullSafe(True).alias("is_flagged_by_rules"))
+    return (
+        star.with_donor(caps.with_giving_flags(totals, rules), "contributor_name")
+        .withColumn("is_flagged_by_rules", is_flagged.eqNullSafe(True))
+        .select(DONOR, "contributor_name", YEAR, *SIGNALS, "is_flagged_by_rules")
+    )
 
 
 def _level(signal: str) -> str:
@@ -82,21 +97,27 @@ def learn_surprises(signals: DataFrame) -> dict[str, list[float]]:
 
 
 def unusual_donors(star: Star, rules: CapRules = CapRules()) -> DataFrame:
-    """Every donor-year with its score, its rank in the year, and its most surprising signal."""
+    """Every donor-year with its most surprising signal, its score and its rank in the year.
+
+    Equal scores share a rank. Scores come from levels, so there are few distinct ones, and only
+    those are sorted.
+    """
     signals = materialize(donor_year_signals(star, rules), "donor-year-signals")
-    surprise = {
+    surprises = {
         signal: f"array({', '.join(f'{value!r}D' for value in by_level)})[{_level(signal)}]"
         for signal, by_level in learn_surprises(signals).items()
     }
-    reasons = ", ".join(f"struct({sql} AS size, '{name}' AS name)" for name, sql in surprise.items())
-    scored = star.with_donor(signals, "contributor_name").selectExpr(
-        DONOR,
-        "contributor_name",
-        YEAR,
-        *SIGNALS,
-        "is_flagged_by_rules",
-        f"greatest({reasons}).name AS main_signal",
-        f"{' + '.join(surprise.values())} AS anomaly_score",
+    reasons = (f"struct({sql} AS size, '{name}' AS name)" for name, sql in surprises.items())
+    scored = signals.selectExpr(
+        "*",
+        f"greatest({', '.join(reasons)}).name AS main_signal",
+        f"round({' + '.join(surprises.values())}, 3) AS anomaly_score",
+    )
+    higher_first = Window.partitionBy(YEAR).orderBy(F.desc("anomaly_score"))
+    ranks = (
+        scored.groupBy(YEAR, "anomaly_score")
+        .count()
+        .withColumn("rank_in_year", F.sum("count").over(higher_first) - F.col("count") + 1)
     )
-    order = [F.desc("anomaly_score"), DONOR]
-    return with_running_total(scored, [YEAR], order, F.lit(1), "rank_in_year")
+    ranked = null_safe_join(scored, ranks, [YEAR, "anomaly_score"])
+    return ranked.select(*scored.columns, "rank_in_year")

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from giftledger.functions import measures as m
 from giftledger.functions.money import excess, money_sum
 from giftledger.functions.text import is_blank, is_present
-from giftledger.operators.relational import null_safe_join
-from giftledger.operators.skew import with_group_totals, with_running_total
+from giftledger.operators.skew import skewed_join, with_group_totals, with_running_total
 from giftledger.rules import CapRules
 from giftledger.schemas import DONOR, MONEY, RECEIVED, RECIPIENT, YEAR
+from giftledger.sources.scratch import materialize
 from giftledger.star import Star
 
 # The cap statuses, most severe first.
@@ -37,39 +37,50 @@ def cap_status(total: Column, rules: CapRules = CapRules()) -> Column:
     )
 
 
+def donor_year_measures() -> list[Column]:
+    """The monetary total, gift count, mean gift and number of recipients of a donor-year."""
+    return [
+        m.total_monetary(TOTAL),
+        m.contribution_count(),
+        m.avg_contribution("avg_contribution_amount"),
+        F.expr(f"int(count(DISTINCT {RECIPIENT})) AS distinct_recipients"),
+    ]
+
+
 def donor_year_totals(star: Star) -> DataFrame:
-    """The monetary total, gift count, mean gift and number of recipients of each donor-year."""
-    return (
-        star.giving(YEAR)
-        .groupBy(DONOR, YEAR)
-        .agg(
-            m.total_monetary(TOTAL),
-            m.contribution_count(),
-            m.avg_contribution("avg_contribution_amount"),
-            F.count_distinct(RECIPIENT).cast("int").alias("distinct_recipients"),
-        )
+    """Each donor-year with its :func:`donor_year_measures`."""
+    return star.giving(YEAR).groupBy(DONOR, YEAR).agg(*donor_year_measures())
+
+
+def with_cap_status(totals: DataFrame, rules: CapRules = CapRules()) -> DataFrame:
+    """Add the cap status and the refund to donor-year ``totals``."""
+    total = F.col(TOTAL)
+    return totals.withColumns(
+        {"cap_status": cap_status(total, rules), "refund_amount": excess(total, rules.cap)}
     )
 
 
-def giving_flags(star: Star, rules: CapRules = CapRules()) -> DataFrame:
-    """Each donor-year with its cap status, its refund and the flags that its gifts raise.
+def with_giving_flags(totals: DataFrame, rules: CapRules = CapRules()) -> DataFrame:
+    """Add the cap status, the refund and the flags that gifts raise to donor-year ``totals``.
 
     A flag that depends on an unknown total or mean is null.
     """
-    total = F.col(TOTAL)
     many_gifts = F.col("contribution_count") > rules.structuring_gifts
     small_gifts = F.col("avg_contribution_amount") < rules.structuring_mean
-    return donor_year_totals(star).withColumns(
+    return with_cap_status(totals, rules).withColumns(
         {
-            "cap_status": cap_status(total, rules),
-            "refund_amount": excess(total, rules.cap),
-            "is_eo_reportable": total > rules.disclosure_threshold,
+            "is_eo_reportable": F.col(TOTAL) > rules.disclosure_threshold,
             "is_structuring_pattern": many_gifts & small_gifts,
             "is_multi_recipient": F.col("distinct_recipients") >= rules.multi_recipient_count,
         }
     )
 
 
+def giving_flags(star: Star, rules: CapRules = CapRules()) -> DataFrame:
+    """Each donor-year with its totals and everything that follows from them."""
+    return with_giving_flags(donor_year_totals(star), rules)
+
+
 def identity_flags(donors: DataFrame, rules: CapRules = CapRules()) -> DataFrame:
     """Each donor with the flags that their name and address raise.
 
@@ -255,13 +266,9 @@ def refunds_by_gift(star: Star, rules: CapRules = CapRules()) -> DataFrame:
     gifts = star.gifts(YEAR).where("monetary_amount <> 0")
     amount = F.col("monetary_amount")
     # No running total can pass the cap unless the positive gifts alone do. Few donor-years qualify.
-    at_risk = (
-        gifts.where(amount > 0)
-        .groupBy(DONOR, YEAR)
-        .agg(F.sum(amount).alias("peak"))
-        .where(F.col("peak") > rules.cap)
-    )
-    candidates = null_safe_join(gifts, at_risk, [DONOR, YEAR], "left_semi").select(
+    peaks = gifts.where(amount > 0).groupBy(DONOR, YEAR).agg(F.sum(amount).alias("peak"))
+    at_risk = materialize(peaks.where(F.col("peak") > rules.cap).drop("peak"), "at-risk")
+    candidates = skewed_join(gifts, at_risk, [DONOR, YEAR], "contribution_id", "left_semi").select(
         "contribution_id", DONOR, YEAR, RECIPIENT, "monetary_amount", RECEIVED
     )
     order = [F.asc_nulls_last(RECEIVED), "contribution_id"]

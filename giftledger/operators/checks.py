@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from giftledger.operators.relational import union_all
+from giftledger.schemas import YEAR
 
 PASS, FAIL = "PASS", "FAIL"
 
@@ -80,8 +81,8 @@ def totals_match(
     name: str,
     left: DataFrame,
     right: DataFrame,
-    key: str,
-    amount: str,
+    key: str = YEAR,
+    amount: str = "total_amount",
     tolerance: Decimal = Decimal("0.01"),
 ) -> Check:
     """For every non-null ``key``, both tables add up to the same ``amount``.

@@ -95,22 +95,9 @@ def drop_exact_duplicates(raw: DataFrame, keep_hash: bool = False) -> DataFrame:
     return distinct.selectExpr(*columns, ROW_HASH) if keep_hash else distinct.selectExpr(*columns)
 
 
-def repair_text(
-    rows: DataFrame,
-    columns: Sequence[str],
-    passes: int = 2,
-    trigger: str = "Ã",
-    keep_in_words: bool = False,
-) -> DataFrame:
-    """Undo up to ``passes`` wrong decodings of ``columns``, delete stray Â, and trim.
-
-    Each pass is its own projection, so no value is decoded more than once per pass.
-    """
-    for _ in range(passes):
-        rows = rows.withColumns({name: encoding.decode_again(name, trigger) for name in columns})
-    return rows.withColumns(
-        {name: encoding.drop_stray_bytes(name, keep_in_words) for name in columns}
-    )
+def repair_text(rows: DataFrame, columns: Sequence[str], **options) -> DataFrame:
+    """Undo the wrong decodings in ``columns``. For ``options``, see ``encoding.repaired``."""
+    return rows.withColumns({name: encoding.repaired(name, **options) for name in columns})
 
 
 def repair_all_strings(rows: DataFrame) -> DataFrame:

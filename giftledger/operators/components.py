@@ -10,13 +10,14 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from giftledger.operators.skew import skewed_join
 from giftledger.sources.scratch import materialize, temporary_folder
 
 
-def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace each node in ``column`` by its label, if it has one."""
+def relabel(rows: DataFrame, column: str, labels: DataFrame, spread_by: str) -> DataFrame:
+    """Replace each node in ``column`` by its label, if it has one. A node may be in many rows."""
     lookup = labels.selectExpr(f"node AS {column}", "label AS _new_label")
-    relabelled = rows.join(lookup, column, "left")
+    relabelled = skewed_join(rows, lookup, [column], spread_by, "left")
     return relabelled.withColumn(column, F.coalesce("_new_label", column)).drop("_new_label")
 
 
@@ -35,8 +36,9 @@ def _leaders(edges: DataFrame, step: int) -> DataFrame:
         priority = f"xxhash64({step}, {node})" if step else "0"
         return f"struct({priority} AS priority, {node} AS label)"
 
+    first = f"least({place('a')}, {place('b')})"
     return (
-        edges.selectExpr("explode(array(a, b)) AS node", f"least({place('a')}, {place('b')}) AS best")
+        edges.selectExpr("explode(array(a, b)) AS node", f"{first} AS best")
         .groupBy("node")
         .agg(F.min("best")["label"].alias("label"))
     )
@@ -45,8 +47,8 @@ def _leaders(edges: DataFrame, step: int) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` with an edge ``(a, b)`` to another the ``label`` of its component.
 
-    The label is one of the component's nodes. Every step is stored, so a lost executor costs part
-    of one step, and the joins read plain tables whose skewed partitions Spark can split.
+    The label is one of the component's nodes. Every step is stored, which keeps the plan short and
+    limits the cost of a lost executor to part of one step.
     """
     with temporary_folder(edges.sparkSession, "contraction") as folder:
         steps = []
@@ -56,9 +58,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
                 break
             leaders = materialize(_leaders(edges, step), f"leaders-{step}", folder)
             steps.append(leaders)
-            edges = relabel(relabel(edges, "a", leaders), "b", leaders)
+            edges = edges.withColumn("edge", F.xxhash64("a", "b"))
+            for end in ("a", "b"):
+                edges = relabel(edges, end, leaders, spread_by="edge")
 
         labels = steps.pop()
         for earlier in reversed(steps):
-            labels = relabel(earlier, "label", labels)
+            labels = relabel(earlier, "label", labels, spread_by="node")
         return materialize(labels.select("node", "label"), "components")

@@ -82,9 +82,8 @@ def donor_metrics(donors: DataFrame) -> DataFrame:
 
 def cleaning_metrics(donors: DataFrame) -> DataFrame:
     """One row that measures what :func:`clean_contributors` would change, in a single scan."""
-    both = clean_contributors(
-        donors.selectExpr("*", "contributor_name AS old_name", "contributor_postal_code AS old_code")
-    )
+    old = {"old_name": F.col("contributor_name"), "old_code": F.col("contributor_postal_code")}
+    both = clean_contributors(donors.withColumns(old))
     return both.agg(
         F.count("*").alias("total_rows"),
         distinct_with_null("old_name").alias("names_before"),

@@ -61,7 +61,8 @@ def resolve_identities(donors: DataFrame) -> DataFrame:
     members = materialize(_memberships(donors), "memberships")
     bridged = members.where(F.isnotnull("bridge")).select("home", "bridge")
     links = with_group_totals(bridged, ["bridge"], "home", {"hub": (F.min, "home")})
-    people = relabel(members, "home", connected_components(links.selectExpr("home AS a", "hub AS b")))
+    components = connected_components(links.selectExpr("home AS a", "hub AS b"))
+    people = relabel(members, "home", components, spread_by=DONOR)
     totals = {IDENTITY: (F.min, DONOR), "identity_size": (F.sum, F.lit(1))}
     return with_group_totals(people, ["home"], DONOR, totals).select(DONOR, *totals)
 
@@ -76,7 +77,7 @@ def resolved_cap_breaches(star: Star, rules: CapRules = CapRules()) -> DataFrame
         .groupBy(F.coalesce(IDENTITY, DONOR).alias(IDENTITY), YEAR)
         .agg(
             F.count("*").alias("key_count"),
-            money_sum(total).alias(TOTAL),
+            money_sum(TOTAL).alias(TOTAL),
             excess(F.sum(total), rules.cap).alias("refund_amount"),
             (F.max(total) <= rules.cap).alias("is_hidden"),
         )

@@ -11,6 +11,7 @@ from giftledger.functions.money import money_mean
 from giftledger.functions.text import is_blank, is_present
 from giftledger.operators.aggregates import by_district
 from giftledger.operators.relational import union_all
+from giftledger.operators.skew import skewed_join
 from giftledger.rules import FederalRules
 from giftledger.schemas import DISTRICT, DONOR, ENTITY, MONEY, PARTY, RECEIVED, RECIPIENT, YEAR
 from giftledger.star import Star
@@ -47,7 +48,7 @@ def _party_totals(giving: DataFrame, *extra: Column) -> DataFrame:
         giving.where(F.isnotnull(PARTY))
         .groupBy(DONOR, PARTY, YEAR)
         .agg(m.contribution_count("num_contributions"), m.total_amount(_TOTAL), *extra)
-        .withColumn("avg_per_contribution", money_mean(F.col(_TOTAL), F.col("num_contributions")))
+        .withColumn("avg_per_contribution", money_mean(_TOTAL, "num_contributions"))
     )
 
 
@@ -107,7 +108,8 @@ def _large_gifts(star: Star, rules: FederalRules) -> DataFrame:
 
 def large_single_contributions(star: Star, rules: FederalRules = FederalRules()) -> DataFrame:
     """Gifts that are above the limit of their fiscal year on their own."""
-    return star.with_donor(_large_gifts(star, rules), _NAME).select(
+    names = star.contributors.select(DONOR, _NAME)
+    return skewed_join(_large_gifts(star, rules), names, [DONOR], "contribution_id", "left").select(
         "contribution_id", DONOR, _NAME, PARTY, YEAR, RECEIVED, "total_amount", "annual_limit"
     )
 
@@ -155,7 +157,7 @@ def ineligible_contributions(star: Star, rules: FederalRules = FederalRules()) -
     kind = F.upper(F.trim("contributor_type"))
     eligible = [name.upper() for name in rules.eligible_types]
     barred = star.contributors.where(is_present("contributor_type") & ~kind.isin(eligible))
-    gifts = star.gifts(PARTY, YEAR).join(barred, DONOR)
+    gifts = skewed_join(star.gifts(PARTY, YEAR), barred, [DONOR], "contribution_id")
     return gifts.select(
         "contribution_id", DONOR, _NAME, "contributor_type", RECIPIENT, PARTY, YEAR, "total_amount"
     )
@@ -173,7 +175,7 @@ def district_anomalies(star: Star, rules: FederalRules = FederalRules()) -> Data
         by_district(star)
         .where(F.isnotnull(DISTRICT))
         .select(DISTRICT, YEAR, PARTY, total, donors)
-        .withColumn("avg_per_contributor", money_mean(total, donors))
+        .withColumn("avg_per_contributor", money_mean("total_amount", "unique_contributors"))
         .withColumn("anomaly_flag", flag)
     )
 

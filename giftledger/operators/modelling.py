@@ -24,7 +24,7 @@ from giftledger.sources import layout
 
 
 def _spellings(raw: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """The distinct values of ``fields`` with their last load, so that each is cleaned once."""
+    """The few distinct values of ``fields`` with their last load, so that each is cleaned once."""
     return raw.groupBy(*fields).agg(F.max(INGESTED_AT).alias(INGESTED_AT))
 
 
@@ -47,8 +47,7 @@ def recipient_dimension(raw: DataFrame) -> DataFrame:
 
 def contributor_dimension(raw: DataFrame) -> DataFrame:
     """One row per donor, as last filed. A donor is a last name, first name and postal code."""
-    cleaned = cleaning.clean_donor_fields(_spellings(raw, DONOR_FIELDS))
-    return latest_per_key(cleaned, DONOR, DONOR_FIELDS)
+    return latest_per_key(cleaning.clean_donor_fields(raw), DONOR, DONOR_FIELDS)
 
 
 def event_dimension(raw: DataFrame) -> DataFrame:
@@ -63,9 +62,17 @@ def contribution_fact(raw: DataFrame) -> DataFrame:
     Ids are unique but differ between runs. They are given after the last shuffle; write the result
     before shuffling it again, so that a retried task cannot hand out an id twice.
     """
-    gifts = cleaning.clean_filings(cleaning.drop_exact_duplicates(raw, keep_hash=True))
-    return layout.by_range(gifts, RECEIVED, spread_by=cleaning.ROW_HASH).selectExpr(
-        "monotonically_increasing_id() AS contribution_id", *GIFT_COLUMNS, *LINEAGE, "copies"
+    # Spark computes the input of a range shuffle twice, to sample it. So the dearer cleaning,
+    # which hashes the keys, is left until after it.
+    return (
+        cleaning.drop_exact_duplicates(raw, keep_hash=True)
+        .transform(cleaning.clean_gift_fields)
+        .transform(layout.by_range, RECEIVED, spread_by=cleaning.ROW_HASH)
+        .transform(cleaning.clean_recipient_fields)
+        .transform(cleaning.clean_donor_fields)
+        .transform(cleaning.clean_event_fields)
+        .withColumn("contribution_id", F.monotonically_increasing_id())
+        .selectExpr("contribution_id", *GIFT_COLUMNS, *LINEAGE, "copies")
     )
 
 

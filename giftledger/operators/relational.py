@@ -1,12 +1,36 @@
 """Small relational building blocks that the other operators share."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+# A table of up to this many stored bytes fits any executor as a hash table.
+BROADCAST_LIMIT = 16 * 2**20
+
+
+def is_small(table: DataFrame) -> bool:
+    """Whether the size that Spark derives from the table's files is within ``BROADCAST_LIMIT``."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= BROADCAST_LIMIT
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark ``table`` for broadcast if it :func:`is_small`. A larger one is joined by shuffle."""
+    return table.hint("broadcast") if is_small(table) else table
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``rows`` for the length of the block. What a lost executor held is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``frames``, matched by column name."""

@@ -36,8 +36,8 @@ def _with_province_label(rows: DataFrame) -> DataFrame:
     return with_null_labels(rows).withColumnRenamed("contributor_province", "province")
 
 
-def _total_where(condition: Column, name: str) -> Column:
-    return money_sum(F.when(condition, F.col("total_amount"))).alias(name)
+def _total_where(condition: str, name: str) -> Column:
+    return money_sum(f"if({condition}, total_amount, NULL)").alias(name)
 
 
 def overview_counters(star: Star) -> DataFrame:
@@ -66,7 +66,7 @@ def party_share(star: Star) -> DataFrame:
 
 def party_year_comparison(star: Star, years: Sequence[int] = CURRENT_YEARS) -> DataFrame:
     """Party totals with one column for each of ``years``, whatever years the star selects."""
-    columns = (_total_where(F.col(YEAR) == year, f"total_{year}") for year in years)
+    columns = (_total_where(f"{YEAR} = {year:d}", f"total_{year}") for year in years)
     return star.for_years(years).giving(YEAR, PARTY).groupBy(PARTY).agg(*columns)
 
 
@@ -160,9 +160,10 @@ def province_by_party(star: Star) -> DataFrame:
 
 def party_province_matrix(star: Star) -> DataFrame:
     """:func:`province_by_party` with one column per province code, and one for all the rest."""
-    province = F.col("province")
-    columns = [_total_where(province == code, f"total_{code.lower()}") for code in PROVINCE_CODES]
-    columns.append(_total_where(~province.isin(*PROVINCE_CODES), "total_unknown"))
+    columns = [
+        *(_total_where(f"province = '{code}'", f"total_{code.lower()}") for code in PROVINCE_CODES),
+        _total_where(f"province NOT IN {PROVINCE_CODES}", "total_unknown"),
+    ]
     return province_by_party(star).groupBy(YEAR, PARTY).agg(*columns)
 
 

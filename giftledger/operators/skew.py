@@ -1,7 +1,7 @@
-"""Window-like operators that never bring a whole group into one task.
+"""Joins and window-like operators that never bring a whole group into one task.
 
-A plain window sends every row of a key to one task. Filings have keys that hold a large share of
-all rows: the nameless donor, the empty address, an election year.
+A plain join or window sends every row of a key to one task. Filings have keys that hold a large
+share of all rows: the nameless donor, the empty address, an election year.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -9,16 +9,51 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from giftledger.operators.relational import null_safe_join
+from giftledger.operators.relational import is_small, null_safe_join
 from giftledger.sources.scratch import materialize
 
-SALTS = 4096
+SALTS = 2048
+
+# A key is hot if a sample of the rows holds it this often. Only the hottest are salted; Spark's own
+# handling of skewed partitions covers the rest, none of which can have over 1% of the rows.
+SAMPLE_FRACTION = 0.01
+HOT_IN_SAMPLE = 200
+MAX_HOT_KEYS = 100
 
 _SALT = "_salt"
 _SLICE = "_slice"
 _CARRIED = "_carried"
 
 
+def _salt(spread_by: str) -> Column:
+    return F.expr(f"int(pmod(xxhash64({spread_by}), {SALTS}))")
+
+
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """The commonest non-null values of ``key``, as far as they are common enough to matter."""
+    sample = rows.select(key).sample(SAMPLE_FRACTION, seed=0).dropna()
+    common = sample.groupBy(key).count().where(F.col("count") >= HOT_IN_SAMPLE)
+    return [row[key] for row in common.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+
+
+def skewed_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join ``rows``, in which the first of ``keys`` may be hot, to a table with unique ``keys``.
+
+    A small table is broadcast. Otherwise the rows of each hot key are spread by a hash of
+    ``spread_by``, and only that key's row of the table is repeated to meet them. The sample decides
+    where rows meet, never whether they do. Null matches null.
+    """
+    if is_small(table):
+        return null_safe_join(rows, table.hint("broadcast"), keys, how)
+    is_hot = F.col(keys[0]).isin(hot_keys(rows, keys[0]))
+    spread = rows.withColumn(_SALT, F.when(is_hot, _salt(spread_by)).otherwise(0))
+    salts = F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0))
+    repeated = table.withColumn(_SALT, F.explode(salts))
+    return null_safe_join(spread, repeated, [*keys, _SALT], how).drop(_SALT)
+
+
 def with_group_totals(
     rows: DataFrame,
     keys: Sequence[str],
@@ -34,7 +69,7 @@ def with_group_totals(
         totals: For each new column, an aggregate that can be applied to its own results
             (``F.sum``, ``F.min`` or ``F.max``) and the value to apply it to.
     """
-    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
+    salted = rows.withColumn(_SALT, _salt(spread_by))
     pieces = salted.groupBy(*keys, _SALT).agg(
         *(combine(value).alias(name) for name, (combine, value) in totals.items())
     )

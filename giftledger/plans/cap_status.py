@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from giftledger.functions.money import excess, money_sum
-from giftledger.operators.caps import TOTAL, cap_status
+from giftledger.functions.money import money_sum
+from giftledger.operators.caps import TOTAL, with_cap_status
 from giftledger.operators.relational import null_safe_join, upsert
 from giftledger.plans.run import JobResult
 from giftledger.rules import CapRules
@@ -32,17 +32,13 @@ def _totals(star: Star) -> DataFrame:
     )
 
 
-def _with_status(totals: DataFrame, rules: CapRules) -> DataFrame:
-    total = F.col(TOTAL)
-    return totals.withColumns(
-        {"cap_status": cap_status(total, rules), "refund_amount": excess(total, rules.cap)}
-    )
-
-
 def _added_to(stored: DataFrame, load: DataFrame) -> DataFrame:
     """The donor-years of ``load`` with their stored figures added in, and those kept beside."""
     before = stored.selectExpr(
-        *_KEYS, f"{TOTAL} AS old_total", "cap_status AS old_status", "contribution_count AS old_count"
+        *_KEYS,
+        f"{TOTAL} AS old_total",
+        "cap_status AS old_status",
+        "contribution_count AS old_count",
     )
     summed = {
         TOTAL: F.coalesce(F.col(TOTAL) + F.col("old_total"), TOTAL, "old_total").cast(MONEY),
@@ -65,7 +61,7 @@ def status_changes(updates: DataFrame) -> DataFrame:
 
 def build_cap_status(star: Star, gold: str, rules: CapRules = CapRules()) -> JobResult:
     """Replace the donor-year table in ``gold`` from all gifts. Use it too when ``rules`` change."""
-    stored = DONOR_CAP_STATUS.replace(_with_status(_totals(star), rules), gold)
+    stored = DONOR_CAP_STATUS.replace(with_cap_status(_totals(star), rules), gold)
     return JobResult({DONOR_CAP_STATUS.name: stored})
 
 
@@ -81,7 +77,7 @@ def refresh_cap_status(star: Star, gold: str, rules: CapRules = CapRules()) -> J
     """
     spark = star.contributions.sparkSession
     tables.finish_partitions(spark, DONOR_CAP_STATUS.path(gold))
-    stored = DONOR_CAP_STATUS.read(spark, gold)
+    stored = DONOR_CAP_STATUS.read_or_empty(spark, gold)
     mark, counted = stored.selectExpr(
         "unix_micros(max(loaded_through))", "coalesce(sum(contribution_count), 0)"
     ).first()
@@ -94,7 +90,7 @@ def refresh_cap_status(star: Star, gold: str, rules: CapRules = CapRules()) -> J
         raise HistoryChanged(f"the table counts {counted} gifts, but the fact has {earlier} as old")
 
     affected = stored.where(in_years(list(new_gifts)))
-    updates = _with_status(_added_to(affected, _totals(load)), rules)
+    updates = with_cap_status(_added_to(affected, _totals(load)), rules)
     if new_gifts:
         updates = CAP_STATUS_UPDATES.replace(updates, gold)
         stored = DONOR_CAP_STATUS.replace_years(upsert(affected, updates, _KEYS), gold)

@@ -37,9 +37,7 @@ def gold_checks(stored: Mapping[str, DataFrame]) -> list[Check]:
         ),
         checks.no_nulls("No NULL political_party in by_party", parties, PARTY),
         checks.no_nulls("No NULL fiscal_year in by_year", years, YEAR),
-        checks.totals_match(
-            "Amount consistency: by_party totals match by_year", parties, years, YEAR, "total_amount"
-        ),
+        checks.totals_match("Amount consistency: by_party totals match by_year", parties, years),
         checks.unique("No duplicate rank_in_year per fiscal_year", top, [YEAR, "rank_in_year"]),
     ]
 
@@ -47,10 +45,13 @@ def gold_checks(stored: Mapping[str, DataFrame]) -> list[Check]:
 def _store(
     run: Run, star: Star, gold: str, write: Callable[[YearlyTable, DataFrame, str], DataFrame]
 ) -> dict[str, DataFrame]:
-    def store(table: YearlyTable) -> DataFrame:
-        return write(table, run.stamp(AGGREGATES[table](star)), gold)
+    with star.shared() as shared:
+
+        def store(table: YearlyTable) -> DataFrame:
+            return write(table, run.stamp(AGGREGATES[table](shared)), gold)
 
-    return {table.name: rows for table, rows in concurrently(run.spark, store, AGGREGATES).items()}
+        stored = concurrently(run.spark, store, AGGREGATES)
+    return {table.name: rows for table, rows in stored.items()}
 
 
 def _checked(run: Run, stored: Mapping[str, DataFrame], **metrics: object) -> JobResult:

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from giftledger.operators import modelling
-from giftledger.plans.run import JobResult
+from giftledger.plans.run import JobResult, concurrently
 from giftledger.schemas import PARTY
 from giftledger.sources import tables
 from giftledger.sources.catalog import CONTRIBUTORS, ELECTORAL_EVENTS, RECIPIENTS, Table, table_path
@@ -21,7 +21,7 @@ def _merge(
     The join runs once. The dimension is replaced in one step, so a stop leaves the old or the new
     table, and merging the same rows again changes nothing.
     """
-    stored = table.read(incoming.sparkSession, silver)
+    stored = table.read_or_empty(incoming.sparkSession, silver)
     merged = modelling.merge_dimension(stored, incoming, table.key, previous)
     report = tables.replace_table(merged, table_path(silver, f"{table.name}_{REPORT}"))
     return JobResult(
@@ -43,3 +43,20 @@ def merge_recipients(filings: DataFrame, silver: str) -> JobResult:
 def merge_events(filings: DataFrame, silver: str) -> JobResult:
     """Upsert the electoral events of bronze ``filings``."""
     return _merge(ELECTORAL_EVENTS, modelling.event_dimension(filings), silver)
+
+
+def merge_dimensions(filings: DataFrame, silver: str) -> JobResult:
+    """Upsert all three dimensions. The metrics count each one's rows per action."""
+    jobs = {
+        CONTRIBUTORS.name: merge_contributors,
+        RECIPIENTS.name: merge_recipients,
+        ELECTORAL_EVENTS.name: merge_events,
+    }
+    results = concurrently(filings.sparkSession, lambda name: jobs[name](filings, silver), jobs)
+    return JobResult(
+        tables={name: result.tables[name] for name, result in results.items()},
+        metrics={
+            name: dict(result.tables[REPORT].groupBy("merge_action").count().collect())
+            for name, result in results.items()
+        },
+    )

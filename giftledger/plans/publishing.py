@@ -64,7 +64,7 @@ def publish_dashboard(
     """
     spark = star.contributions.sparkSession
     datasets = dashboard_datasets(rules, compared_years)
-    with star.for_years(years).cached() as selected:
+    with star.for_years(years).shared(with_donors=True) as selected:
 
         def publish(name: str) -> tuple[DataFrame, int]:
             stored = tables.replace_table(datasets[name](selected), table_path(target, name))

@@ -1,14 +1,15 @@
 """Building the silver star from the bronze table, cleaning its donors, and validating it."""
 
 from contextlib import ExitStack
+from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from giftledger.operators import checks, donors, modelling
 from giftledger.operators.checks import Check, Outcome
-from giftledger.plans.run import ChecksFailed, JobResult, Run, concurrently
+from giftledger.plans.run import JobResult, Run, concurrently
 from giftledger.schemas import RECEIVED, RECIPIENT, TRANSFORMED_AT
 from giftledger.sources import tables
 from giftledger.sources.catalog import (
@@ -68,7 +69,8 @@ def transform_silver(run: Run, bronze: str, silver: str) -> JobResult:
             return tables.read_table(spark, staging[table], table.schema)
 
         staged = concurrently(spark, stage, STAR_TABLES)
-        outcomes = checks.evaluate(_key_checks(Star(**{t.name: staged[t] for t in STAR_TABLES})))
+        star = Star({table.name: rows for table, rows in staged.items()})
+        outcomes = checks.evaluate(_key_checks(star))
         counts = {o.target: o.observed for o in outcomes if o.name == "has_rows"}
         counts |= {"raw_rows": raw.count(), "duplicates": dropped.get["duplicates"]}
         outcomes.append(_rows_accounted_for(counts))
@@ -82,11 +84,26 @@ def _rows_accounted_for(counts: dict[str, int]) -> Outcome:
     return Outcome("rows_accounted_for", gifts == raw_rows - duplicates, gifts, detail)
 
 
+def _cleaning_outcomes(before: Row, after: Row) -> list[Outcome]:
+    """The checks on names, postal codes and the row count, from two rows of donor metrics."""
+    names = (
+        f"{before.distinct_names} distinct names became {after.distinct_names}; "
+        f"{after.with_name_parts} were rebuilt from their parts"
+    )
+    spaced, rows = after.spaced_postal_codes, after.total_rows
+    codes = f"{before.spaced_postal_codes} had white space, and {spaced} still do"
+    return [
+        Outcome("names_tidied", after.untidy_names == 0, after.untidy_names, names),
+        Outcome("postal_codes_tidied", spaced == 0, spaced, codes),
+        Outcome("rows_kept", rows == before.total_rows, rows, f"{rows} of {before.total_rows}"),
+    ]
+
+
 def clean_contributors(run: Run, silver: str, fold_accents: bool = False) -> JobResult:
     """Normalize the names and postal codes in the stored donor table.
 
-    The cleaned table is measured first, and never replaces the old one with other than its number
-    of rows.
+    The cleaned table is measured before it replaces the old one. If it has lost or gained a row
+    the job fails, even in a run that otherwise only logs failed checks.
     """
     path = CONTRIBUTORS.path(silver)
     stored = tables.read_table(run.spark, path)
@@ -97,36 +114,13 @@ def clean_contributors(run: Run, silver: str, fold_accents: bool = False) -> Job
             "variants": donors.name_variants(stored).agg(F.count("*").alias("names")),
         }
         found = concurrently(run.spark, lambda name: measurements[name].first(), measurements)
-        before, after = found["before"], found["after"]
-        rows_kept = Outcome(
-            "rows_kept",
-            after.total_rows == before.total_rows,
-            after.total_rows,
-            f"{after.total_rows} of {before.total_rows} rows",
-        )
-        outcomes = [
-            Outcome(
-                "names_tidied",
-                after.untidy_names == 0,
-                after.untidy_names,
-                f"{before.distinct_names} distinct names became {after.distinct_names}; "
-                f"{after.with_name_parts} were rebuilt from their parts",
-            ),
-            Outcome(
-                "postal_codes_tidied",
-                after.spaced_postal_codes == 0,
-                after.spaced_postal_codes,
-                f"{before.spaced_postal_codes} had white space, {after.spaced_postal_codes} still do",
-            ),
-            rows_kept,
-        ]
-        run.record("donor_cleaning", outcomes)
-        if not rows_kept.passed:
-            raise ChecksFailed("donor_cleaning", [rows_kept])
+        outcomes = _cleaning_outcomes(found["before"], found["after"])
+        is_strict = run.fail_on_checks or found["before"].total_rows != found["after"].total_rows
+        replace(run, fail_on_checks=is_strict).record("donor_cleaning", outcomes)
 
     metrics = {
-        "before": before.asDict(),
-        "after": after.asDict(),
+        "before": found["before"].asDict(),
+        "after": found["after"].asDict(),
         "names_with_several_spellings": found["variants"].names,
     }
     return JobResult({CONTRIBUTORS.name: CONTRIBUTORS.read(run.spark, silver)}, outcomes, metrics)

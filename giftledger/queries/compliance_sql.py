@@ -22,7 +22,8 @@ DONOR_YEAR_TOTALS = f"""
 
 _IDENTITY_FLAGS = f"""
     SELECT *, {blank("contributor_province")} AS is_province_unknown,
-        NOT is_province_unknown AND upper(trim(contributor_province, ' ')) <> 'ON' AS is_non_ontario,
+        NOT is_province_unknown AND upper(trim(contributor_province, ' ')) <> 'ON'
+            AS is_non_ontario,
         {blank("contributor_first_name")} AND {blank("contributor_last_name")} AS is_missing_name,
         count(DISTINCT contributor_name)
             OVER (PARTITION BY contributor_postal_code, contributor_city) > 1 AS is_shared_address

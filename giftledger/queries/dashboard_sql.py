@@ -78,7 +78,8 @@ MULTI_PARTY_DONORS = f"""
     SELECT t.contributor_key, t.contributor_name, t.fiscal_year, rank_in_year, t.total_amount,
         count(DISTINCT political_party)::INT AS parties_count, parties_contributed_to
     FROM ({TOP_CONTRIBUTORS}) t JOIN {GIFTS} g
-        ON t.contributor_key = g.contributor_key AND t.fiscal_year IS NOT DISTINCT FROM g.fiscal_year
+        ON t.contributor_key = g.contributor_key
+        AND t.fiscal_year IS NOT DISTINCT FROM g.fiscal_year
     GROUP BY ALL HAVING parties_count >= 2"""
 
 PROVINCE_BY_PARTY = f"""
@@ -107,7 +108,8 @@ PARTY_PROVINCE_MATRIX = f"""
 
 DONOR_FREQUENCY = f"""
     SELECT fiscal_year,
-        CASE WHEN contribution_count = 1 THEN 'Single' WHEN contribution_count <= 5 THEN 'Occasional'
+        CASE WHEN contribution_count = 1 THEN 'Single'
+            WHEN contribution_count <= 5 THEN 'Occasional'
             WHEN contribution_count <= 12 THEN 'Regular' ELSE 'Frequent' END
             AS contribution_count_bucket,
         count(*) AS contributor_count

@@ -17,7 +17,7 @@ DONOR_COLUMNS = """contributor_type contributor_name contributor_last_name contr
 
 
 def _parsed(text: str, shape: str, data_type: str) -> str:
-    return f"CASE WHEN regexp_full_match({text}, '{shape}') THEN TRY_CAST({text} AS {data_type}) END"
+    return f"if(regexp_full_match({text}, '{shape}'), TRY_CAST({text} AS {data_type}), NULL)"
 
 
 def date(text: str) -> str:

@@ -122,7 +122,7 @@ def canonicalize_city_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the fact laid out by received date, and return a monthly summary of what was written."""
+    """Write the fact laid out by received date, and return a monthly summary of the result."""
     _, folder = trial(spark)
     result = maintenance.cluster_contributions(spark, data_dir, folder)
     return profiles.gifts_per_month(result.tables[CONTRIBUTIONS.name])

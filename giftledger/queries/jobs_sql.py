@@ -20,8 +20,8 @@ GOLD_CHECKS = f"""
         WHERE political_party IS NULL
         UNION ALL SELECT 'No NULL fiscal_year in by_year', count(*) FROM by_year
         WHERE fiscal_year IS NULL
-        UNION ALL SELECT 'Amount consistency: by_party totals match by_year', count(*) FROM by_year y
-        WHERE abs(y.total_amount
+        UNION ALL SELECT 'Amount consistency: by_party totals match by_year', count(*)
+        FROM by_year y WHERE abs(y.total_amount
             - (SELECT sum(total_amount) FROM by_party WHERE fiscal_year = y.fiscal_year)) > 0.01
         UNION ALL SELECT 'No duplicate rank_in_year per fiscal_year', count(*) FROM (
             SELECT 1 FROM top_contributors GROUP BY fiscal_year, rank_in_year HAVING count(*) > 1))
@@ -52,7 +52,8 @@ _FOREIGN_KEY_COUNTS = [
 STAR_CHECKS = f"""
     WITH counts (check_name, target, observed) AS (
         {" UNION ALL ".join(_PRIMARY_KEY_COUNTS + _FOREIGN_KEY_COUNTS)})
-    SELECT *, if((observed > 0) = (check_name = 'has_rows'), 'PASS', 'FAIL') AS status FROM counts"""
+    SELECT *, if((observed > 0) = (check_name = 'has_rows'), 'PASS', 'FAIL') AS status
+    FROM counts"""
 
 _DATASETS = {
     "contributions_by_party": totals_sql.BY_PARTY,

@@ -50,7 +50,8 @@ _HAS_PARTS = f"NOT {blank('contributor_first_name')} AND NOT {blank('contributor
 _NOT_A_LETTER = f"[^A-Za-z{SPACE}]"
 _FULL_NAME = f"""trim(regexp_replace(
     CASE WHEN {_HAS_PARTS}
-        THEN concat_ws(' ', contributor_first_name, contributor_middle_initial, contributor_last_name)
+        THEN concat_ws(' ',
+            contributor_first_name, contributor_middle_initial, contributor_last_name)
         ELSE upper({without("contributor_name", _NOT_A_LETTER)}) END,
     '[{SPACE}]+', ' ', 'g'), ' ')"""
 
@@ -78,9 +79,11 @@ CLEANING_METRICS = f"""
     SELECT count(*) AS total_rows, count(DISTINCT [old_name]) AS names_before,
         count(DISTINCT [contributor_name]) AS names_after,
         names_before - names_after AS names_resolved,
-        count(*) FILTER ({_HAS_PARTS}) AS rebuilt_count, total_rows - rebuilt_count AS fallback_count,
+        count(*) FILTER ({_HAS_PARTS}) AS rebuilt_count,
+        total_rows - rebuilt_count AS fallback_count,
         count(*) FILTER (regexp_matches(old_code, '[{SPACE}]')) AS postal_spaces_before,
-        count(*) FILTER (regexp_matches(contributor_postal_code, '[{SPACE}]')) AS postal_spaces_after
+        count(*) FILTER (regexp_matches(contributor_postal_code, '[{SPACE}]'))
+            AS postal_spaces_after
     FROM ({CLEANED_CONTRIBUTORS})
     JOIN (
         SELECT contributor_key, contributor_name AS old_name, contributor_postal_code AS old_code

@@ -14,9 +14,11 @@ DEFAULTS = {
 }
 
 
-def get_session(name: str = "giftledger") -> SparkSession:
+def get_session(builder: SparkSession.Builder | None = None) -> SparkSession:
     """The active session or a new one, with ``DEFAULTS`` for whatever the deployment left unset."""
-    spark = SparkSession.builder.appName(name).getOrCreate()
+    builder = builder or SparkSession.builder.appName("giftledger")
+    # Recording the Python line of every column expression doubles the time to build a plan.
+    spark = builder.config("spark.python.sql.dataFrameDebugging.enabled", "false").getOrCreate()
     for setting, value in DEFAULTS.items():
         if spark.conf.get(setting, None) is None:
             spark.conf.set(setting, value)

@@ -36,6 +36,11 @@ class Table:
     schema: str
     key: str | None = None
 
+    @property
+    def columns(self) -> list[str]:
+        """The names of the declared columns."""
+        return tables.column_names(self.schema)
+
     def path(self, folder: str) -> str:
         """Where ``folder`` keeps this table."""
         return table_path(folder, self.name)
@@ -55,9 +60,13 @@ class Table:
 
 @dataclass(frozen=True)
 class YearlyTable(Table):
-    """A table with one folder per fiscal year, arranged by ``cluster_by`` within it."""
+    """A table with one folder per fiscal year, arranged by ``cluster_by`` within it.
+
+    A table that grows with the donors names a column to ``spread_by``; see ``layout.by_group``.
+    """
 
     cluster_by: tuple[str, ...] = ()
+    spread_by: str | None = None
 
     def replace(self, rows: DataFrame, folder: str) -> DataFrame:
         """Replace the table with ``rows``, and return it as stored."""
@@ -69,7 +78,7 @@ class YearlyTable(Table):
         return self.read(rows.sparkSession, folder).select(*rows.columns)
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
-        return layout.by_group(rows, [YEAR, *self.cluster_by])
+        return layout.by_group(rows, [YEAR, *self.cluster_by], self.spread_by)
 
 
 RAW_CONTRIBUTIONS = Table(
@@ -145,6 +154,7 @@ COMPLIANCE_FLAGS = YearlyTable(
         is_province_unknown boolean, is_shared_address boolean, is_missing_name boolean,
         is_structuring_pattern boolean, is_multi_recipient boolean, _aggregated_at timestamp""",
     cluster_by=("cap_status",),
+    spread_by=DONOR,
 )
 DISCLOSURE_LIST = YearlyTable(
     "disclosure_list",
@@ -152,12 +162,14 @@ DISCLOSURE_LIST = YearlyTable(
         contributor_city string, contributor_province string, contributor_postal_code string,
         fiscal_year int, total_donated_amount {MONEY}, is_eo_reportable boolean,
         cap_status string, _aggregated_at timestamp""",
+    spread_by=DONOR,
 )
 DONOR_CAP_STATUS = YearlyTable(
     "donor_cap_status",
     f"""contributor_key string, fiscal_year int, total_donated_amount {MONEY},
         contribution_count bigint, cap_status string, refund_amount {MONEY},
         loaded_through timestamp""",
+    spread_by=DONOR,
 )
 CAP_STATUS_UPDATES = Table(
     "cap_status_updates", f"{DONOR_CAP_STATUS.schema}, old_total {MONEY}, old_status string"

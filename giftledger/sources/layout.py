@@ -3,6 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+GROUP_PIECES = 16
 
 
 def by_range(rows: DataFrame, key: str, spread_by: Column | str) -> DataFrame:
@@ -14,6 +17,12 @@ def by_range(rows: DataFrame, key: str, spread_by: Column | str) -> DataFrame:
     return rows.repartitionByRange(key, spread_by).sortWithinPartitions(key, spread_by)
 
 
-def by_group(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Bring rows with equal ``keys`` together. Spark splits large groups and packs small ones."""
-    return rows.hint("rebalance", *keys).sortWithinPartitions(*keys)
+def by_group(rows: DataFrame, keys: Sequence[str], spread_by: str | None = None) -> DataFrame:
+    """Bring rows with equal ``keys`` together. Spark splits large groups and packs small ones.
+
+    With ``spread_by``, even a group that is too small to be split is written by several tasks.
+    """
+    if spread_by is None:
+        return rows.hint("rebalance", *keys).sortWithinPartitions(*keys)
+    spread = rows.withColumn("_piece", F.expr(f"pmod(xxhash64({spread_by}), {GROUP_PIECES})"))
+    return spread.hint("rebalance", *keys, "_piece").drop("_piece").sortWithinPartitions(*keys)

@@ -126,7 +126,7 @@ def finish_partitions(spark: SparkSession, path: str) -> None:
     """
     versions = _versions_folder(path)
     for attempt in files.list_names(spark, versions)[-1:]:
-        ready = f"{versions}/{attempt}/partitions"
+        ready, old = f"{versions}/{attempt}/partitions", f"{versions}/{attempt}/old"
         for name in files.list_names(spark, ready):
             if "=" in name:
-                _swap(spark, f"{ready}/{name}", f"{path}/{name}", f"{versions}/{attempt}/old/{name}")
+                _swap(spark, f"{ready}/{name}", f"{path}/{name}", f"{old}/{name}")

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections import ChainMap
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from giftledger.operators.relational import broadcast_if_small, cached
 from giftledger.schemas import DONOR, EVENT, RECIPIENT, YEAR
 from giftledger.sources.catalog import STAR_TABLES
 
@@ -27,48 +30,79 @@ def in_years(years: Sequence[int | None]) -> Column:
     return selected | F.col(YEAR).isNull() if None in years else selected
 
 
+class _StoredTables(dict):
+    """The tables of a folder. Each is listed on first use and then keeps that state."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__()
+        self._readers = {table.name: partial(table.read, spark, folder) for table in STAR_TABLES}
+
+    def __missing__(self, name: str) -> DataFrame:
+        return self.setdefault(name, self._readers[name]())
+
+
 @dataclass(frozen=True)
 class Star:
     """The four silver tables, and the joins between them.
 
     Every join keeps unmatched gifts, and is made only for a caller that names one of its columns.
-    None has a broadcast hint: Spark broadcasts a dimension while its measured size is under the
-    session's threshold, and beyond that shuffles it and splits skewed partitions.
+    Recipients and events are broadcast while they are small. Donors grow with the gifts, and are
+    never marked for broadcast.
 
     Attributes:
+        source: The tables by name. One that no caller uses may be missing.
         years: If set, only the gifts of these fiscal years are visible.
         rollup: If set, the visible gifts summed per donor, recipient and year.
     """
 
-    contributions: DataFrame
-    contributors: DataFrame
-    recipients: DataFrame
-    electoral_events: DataFrame
+    source: Mapping[str, DataFrame]
     years: tuple[int | None, ...] | None = None
     rollup: DataFrame | None = None
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> Star:
         """The star whose tables are stored in ``folder``."""
-        return cls(**{table.name: table.read(spark, folder) for table in STAR_TABLES})
+        return cls(_StoredTables(spark, folder))
+
+    @property
+    def contributions(self) -> DataFrame:
+        """The fact: one row per gift, whatever its year."""
+        return self.source["contributions"]
+
+    @property
+    def contributors(self) -> DataFrame:
+        """One row per donor."""
+        return self.source["contributors"]
+
+    @property
+    def recipients(self) -> DataFrame:
+        """One row per recipient, which gives a gift its party and district."""
+        return self.source["recipients"]
+
+    @property
+    def electoral_events(self) -> DataFrame:
+        """One row per event, which gives a gift its fiscal year."""
+        return self.source["electoral_events"]
 
     def tables(self) -> dict[str, DataFrame]:
-        """The four tables by name."""
-        return {table.name: getattr(self, table.name) for table in STAR_TABLES}
+        """All four tables by name."""
+        return {table.name: self.source[table.name] for table in STAR_TABLES}
 
     def for_years(self, years: Iterable[int | None] | None) -> Star:
         """This star with the gifts of ``years`` visible, or all gifts if that is None."""
-        return replace(self, years=None if years is None else tuple(years), rollup=None)
+        selection = None if years is None else tuple(years)
+        return self if selection == self.years else Star(self.source, selection)
 
     def with_gifts(self, gifts: DataFrame) -> Star:
         """The same dimensions around other fact rows, such as one load or a stream."""
-        return replace(self, contributions=gifts, rollup=None)
+        return Star(ChainMap({"contributions": gifts}, self.source), self.years)
 
     def gifts(self, *attributes: str) -> DataFrame:
         """One row per gift, with ``attributes``: the fiscal year or columns of the recipient."""
         rows = self.contributions
         if YEAR in attributes or self.years is not None:
-            rows = rows.join(self.electoral_events.select(EVENT, YEAR), EVENT, "left")
+            years = broadcast_if_small(self.electoral_events).selectExpr(EVENT, YEAR)
+            rows = rows.join(years, EVENT, "left")
         if self.years is not None:
             rows = rows.where(in_years(self.years))
         return self._with_recipient(rows, attributes)
@@ -86,8 +120,8 @@ class Star:
         )
 
     def with_donor(self, rows: DataFrame, *attributes: str) -> DataFrame:
-        """Add donor ``attributes`` to ``rows``. The dimension is large: aggregate ``rows`` first."""
-        return rows.join(self.contributors.select(DONOR, *attributes), DONOR, "left")
+        """Add donor ``attributes`` to ``rows``. Donors are many: aggregate ``rows`` first."""
+        return rows.join(self.contributors.selectExpr(DONOR, *attributes), DONOR, "left")
 
     def rolled_up(self) -> Star:
         """This star with its gifts summed per donor, recipient and year, partitioned by donor.
@@ -102,17 +136,32 @@ class Star:
         return replace(self, rollup=rollup.repartition(DONOR))
 
     @contextmanager
-    def cached(self) -> Iterator[Star]:
-        """Yield the rolled-up star, computed once for all the outputs written inside the block."""
-        star = self.rolled_up()
-        try:
-            star.rollup.persist().count()
-            yield star
-        finally:
-            star.rollup.unpersist()
+    def shared(self, with_donors: bool = False) -> Iterator[Star]:
+        """Yield one state of this star, prepared for a job that computes many outputs from it.
+
+        The gifts are shuffled once, into a cached :meth:`rolled_up` form.
+
+        Args:
+            with_donors: Whether to cache the donors in the same partitions. That pays if several
+                outputs join them.
+        """
+        tables = self.tables()
+        with ExitStack() as caches:
+
+            def fill(rows: DataFrame) -> DataFrame:
+                # Spark relies on the partitioning of a cache only once the cache is filled.
+                caches.enter_context(cached(rows)).count()
+                return rows
+
+            rollup = fill(self.rolled_up().rollup)
+            if with_donors:
+                donors = self.contributors.repartition(DONOR).sortWithinPartitions(DONOR)
+                tables["contributors"] = fill(donors)
+            yield Star(tables, self.years, rollup)
 
     def _with_recipient(self, rows: DataFrame, attributes: Sequence[str]) -> DataFrame:
         wanted = [name for name in attributes if name != YEAR]
         if not wanted:
             return rows
-        return rows.join(self.recipients.select(RECIPIENT, *wanted), RECIPIENT, "left")
+        recipients = broadcast_if_small(self.recipients).selectExpr(RECIPIENT, *wanted)
+        return rows.join(recipients, RECIPIENT, "left")

@@ -62,7 +62,7 @@ def stream_cap_alerts(
         )
         so_far = earlier.unionByName(loads.withColumn(BATCH, F.lit(batch_id)))
         new = _first_crossings(so_far, rules).where(F.col(BATCH) == batch_id)
-        alerts.append(new.select(*_KEYS, "alerted_at", "total_at_alert", "gifts_at_alert"), batch_id)
+        alerts.append(new.select(*CAP_ALERTS.columns), batch_id)
 
     stream = star.with_gifts(gifts).gifts(YEAR).select(*_KEYS, INGESTED_AT, "monetary_amount")
-    return for_each_batch(stream, raise_alerts, checkpoint, interval)
+    return for_each_batch(stream, raise_alerts, alerts.path, checkpoint, interval)

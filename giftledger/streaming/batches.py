@@ -1,7 +1,6 @@
-"""What the streaming jobs share: sources, triggers, and tables that grow by one batch at a time."""
+"""What the streaming jobs share: sources, triggers, and tables that grow a batch at a time."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,49 +23,53 @@ def read_stream(spark: SparkSession, table: Table, path: str) -> DataFrame:
     return reader.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE).parquet(path)
 
 
-def start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
-    """Start a query that runs every ``interval``, or until it has caught up if that is None."""
+def writer_for(
+    stream: DataFrame, target: str, checkpoint: str, interval: str | None
+) -> DataStreamWriter:
+    """A writer that runs every ``interval``, or until it has caught up if that is None.
+
+    Raises:
+        FileExistsError: If the table ``target`` exists but the checkpoint is new. Batches would be
+            numbered from 0 again, and be taken for those that the table already has.
+    """
+    spark = stream.sparkSession
+    if tables.locate(spark, target) and not files.list_names(spark, checkpoint):
+        raise FileExistsError(f"{target} was not written under the checkpoint {checkpoint}")
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    return stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
 
 
 def for_each_batch(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], None],
+    target: str,
     checkpoint: str,
     interval: str | None,
 ) -> StreamingQuery:
-    """Start a query that passes each batch and its number to ``handle``.
+    """Start a query that passes each batch and its number to ``handle``, which writes ``target``.
 
     After a failure Spark passes the unfinished batch again, so ``handle`` must be idempotent.
     """
-    return start(stream.writeStream.outputMode("update").foreachBatch(handle), checkpoint, interval)
-
-
-@contextmanager
-def kept(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for the length of the block."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+    writer = writer_for(stream, target, checkpoint, interval)
+    return writer.outputMode("update").foreachBatch(handle).start()
 
 
 @dataclass(frozen=True)
 class BatchTable:
-    """An append-only table with one folder per batch, which a replayed batch replaces.
+    """An append-only table with one folder per batch, each of which appears whole.
 
     It also serves as a stream's memory where that grows with the data. Unlike a state store, it
-    is kept off the executors, and rows can be combined before they are shuffled to it.
+    is kept off the executors, and a hot key's rows can be combined before they are shuffled to it.
     """
 
     path: str
 
     def append(self, rows: DataFrame, batch_id: int, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Store the rows of one batch, all or none, and return them as stored."""
-        if any(stored > batch_id for stored in self._batch_ids(rows.sparkSession)):
-            raise RuntimeError(f"{self.path} is ahead of the checkpoint; they belong together")
-        return tables.replace_table(rows, f"{self.path}/{BATCH}={batch_id}", partition_by)
+        """Store the rows of a batch, unless an earlier attempt did, and return them as stored."""
+        spark, folder = rows.sparkSession, f"{self.path}/{BATCH}={batch_id}"
+        if files.exists(spark, folder):
+            return tables.read_table(spark, folder, rows.schema)
+        return tables.replace_table(rows, folder, partition_by)
 
     def history(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """What the batches before ``batch_id`` stored for the fiscal years that ``rows`` has.
@@ -77,8 +80,3 @@ class BatchTable:
         years = [row[YEAR] for row in rows.select(YEAR).distinct().collect()] if batch_id else []
         stored = tables.read_or_empty(rows.sparkSession, self.path, schema)
         return stored.where((F.col(BATCH) < batch_id) & in_years(years))
-
-    def _batch_ids(self, spark: SparkSession) -> list[int]:
-        prefix = f"{BATCH}="
-        names = files.list_names(spark, self.path)
-        return [int(name.removeprefix(prefix)) for name in names if name.startswith(prefix)]

@@ -5,11 +5,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from giftledger.functions.keys import row_fingerprint
-from giftledger.operators.cleaning import clean_filings
-from giftledger.schemas import GIFT_COLUMNS, LINEAGE, RECEIVED, SOURCE_FIELDS, TRANSFORMED_AT, YEAR
+from giftledger.operators import cleaning
+from giftledger.operators.relational import cached
+from giftledger.schemas import (
+    DONOR,
+    EVENT,
+    GIFT_COLUMNS,
+    GIFT_FIELDS,
+    INGESTED_AT,
+    LINEAGE,
+    RECEIVED,
+    RECIPIENT,
+    RETURN_FIELDS,
+    SOURCE_FIELDS,
+    SOURCE_FILE,
+    TRANSFORMED_AT,
+    YEAR,
+)
 from giftledger.sources import landing
 from giftledger.sources.catalog import CONTRIBUTIONS, RAW_CONTRIBUTIONS
-from giftledger.streaming.batches import BatchTable, for_each_batch, kept, start
+from giftledger.streaming.batches import BatchTable, for_each_batch, writer_for
 
 FINGERPRINT = "_fingerprint"
 
@@ -27,8 +42,9 @@ def stream_bronze(
 ) -> StreamingQuery:
     """Append each landing file to the bronze table exactly once, across restarts."""
     records = landing.read_as_stream(spark, landing_folder, encoding)
-    writer = landing.with_lineage(records, F.current_timestamp()).writeStream.format("parquet")
-    return start(writer.option("path", RAW_CONTRIBUTIONS.path(bronze)), checkpoint, interval)
+    rows = landing.with_lineage(records, F.current_timestamp())
+    target = RAW_CONTRIBUTIONS.path(bronze)
+    return writer_for(rows, target, checkpoint, interval).start(target, format="parquet")
 
 
 def _contribution_id(batch_id: int) -> Column:
@@ -40,6 +56,13 @@ def _contribution_id(batch_id: int) -> Column:
     return F.when(fits, packed).otherwise(F.raise_error("no unique contribution_id is left"))
 
 
+def _earliest_copies(batch: DataFrame) -> DataFrame:
+    """One row per fingerprint. Copies are combined in each task before the shuffle."""
+    others = [name for name in batch.columns if name not in (FINGERPRINT, *LINEAGE)]
+    earliest = F.min(F.struct(INGESTED_AT, SOURCE_FILE, *others)).alias("earliest")
+    return batch.groupBy(FINGERPRINT).agg(earliest).select(FINGERPRINT, "earliest.*")
+
+
 def stream_contributions(
     filings: DataFrame, silver: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
@@ -49,19 +72,27 @@ def stream_contributions(
     share their fiscal year, so a batch is compared only with the years that it holds.
     """
     fact = BatchTable(CONTRIBUTIONS.path(silver))
-    gifts = clean_filings(filings.withColumn(FINGERPRINT, row_fingerprint(SOURCE_FIELDS)))
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
-        with kept(batch.dropDuplicates([FINGERPRINT])) as distinct:
+        with cached(_earliest_copies(batch)) as distinct:
             seen = fact.history(distinct.select(FINGERPRINT, YEAR), batch_id)
-            new = (
-                distinct.join(seen, FINGERPRINT, "left_anti")
-                .withColumn("_position", F.monotonically_increasing_id())
-                .select(_contribution_id(batch_id).alias("contribution_id"), *batch.columns)
-                .sortWithinPartitions(YEAR, RECEIVED)
+            new = cleaning.clean_gift_fields(distinct.join(seen, FINGERPRINT, "left_anti"))
+            gifts = new.withColumn("_position", F.monotonically_increasing_id()).select(
+                _contribution_id(batch_id).alias("contribution_id"),
+                *GIFT_COLUMNS,
+                *LINEAGE,
+                F.current_timestamp().alias(TRANSFORMED_AT),
+                FINGERPRINT,
+                YEAR,
             )
-            fact.append(new, batch_id, [YEAR])
+            fact.append(gifts.sortWithinPartitions(YEAR, RECEIVED), batch_id, [YEAR])
 
-    stamp = F.current_timestamp().alias(TRANSFORMED_AT)
-    stream = gifts.select(*GIFT_COLUMNS, *LINEAGE, stamp, FINGERPRINT, YEAR)
-    return for_each_batch(stream, append_new, checkpoint, interval)
+    # Names are replaced by keys before the shuffle, which makes the rows far narrower.
+    keyed = (
+        filings.withColumn(FINGERPRINT, row_fingerprint(SOURCE_FIELDS))
+        .transform(cleaning.clean_recipient_fields)
+        .transform(cleaning.clean_donor_fields)
+        .transform(cleaning.clean_event_fields)
+        .select(FINGERPRINT, YEAR, RECIPIENT, DONOR, EVENT, *RETURN_FIELDS, *GIFT_FIELDS, *LINEAGE)
+    )
+    return for_each_batch(keyed, append_new, fact.path, checkpoint, interval)

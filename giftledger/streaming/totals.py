@@ -6,11 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from giftledger.functions import measures as m
 from giftledger.functions.money import money_mean, money_sum
-from giftledger.operators.relational import null_safe_join, upsert
+from giftledger.operators.relational import cached, null_safe_join, upsert
 from giftledger.schemas import DONOR, INGESTED_AT, PARTY, RECEIVED, YEAR
 from giftledger.sources.catalog import LIVE_PARTY_TOTALS, WEEKLY_RECEIPTS
 from giftledger.star import Star
-from giftledger.streaming.batches import BatchTable, for_each_batch, kept
+from giftledger.streaming.batches import BatchTable, for_each_batch
 
 LATE_AFTER_DAYS = 90
 
@@ -25,7 +25,7 @@ def _add_up(parts: DataFrame, batch_id: int) -> DataFrame:
         *(money_sum(name).alias(name) for name in _AMOUNTS),
         *(F.sum(name).alias(name) for name in _COUNTS),
     )
-    mean = money_mean(F.col("total_monetary"), F.col("_monetary_count"))
+    mean = money_mean("total_monetary", "_monetary_count")
     return totals.withColumns({"avg_contribution": mean, "_batch": F.lit(batch_id).cast("bigint")})
 
 
@@ -43,11 +43,8 @@ def stream_party_totals(
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         stored = LIVE_PARTY_TOTALS.read_or_empty(batch.sparkSession, gold)
-        applied = stored.select("_batch").first()
-        if applied is not None and applied[0] == batch_id:
+        if not stored.where(F.col("_batch") == batch_id).isEmpty():
             return
-        if applied is not None and applied[0] > batch_id:
-            raise RuntimeError("the party totals are ahead of the checkpoint; they belong together")
         per_donor = batch.groupBy(*donor_key).agg(
             m.total_monetary(),
             m.total_non_monetary(),
@@ -55,7 +52,7 @@ def stream_party_totals(
             m.contribution_count(),
             F.sum("monetary_count").alias("_monetary_count"),
         )
-        with kept(per_donor):
+        with cached(per_donor):
             donors = per_donor.select(*donor_key)
             seen = known_donors.history(donors, batch_id)
             new = null_safe_join(donors, seen, donor_key, "left_anti")
@@ -77,7 +74,7 @@ def stream_party_totals(
             "monetary_count",
         )
     )
-    return for_each_batch(stream, add_batch, checkpoint, interval)
+    return for_each_batch(stream, add_batch, LIVE_PARTY_TOTALS.path(gold), checkpoint, interval)
 
 
 def read_party_totals(spark: SparkSession, gold: str) -> DataFrame:
@@ -116,8 +113,8 @@ def stream_weekly_receipts(
 
     def store(changed: DataFrame, _batch_id: int) -> None:
         stored = WEEKLY_RECEIPTS.read_or_empty(changed.sparkSession, gold)
-        with kept(changed):
+        with cached(changed):
             WEEKLY_RECEIPTS.replace(upsert(stored, changed, ["week_start", PARTY]), gold)
 
     weeks = weekly_receipts(star.with_gifts(gifts), late_after_days)
-    return for_each_batch(weeks, store, checkpoint, interval)
+    return for_each_batch(weeks, store, WEEKLY_RECEIPTS.path(gold), checkpoint, interval)
