@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from giftledger.functions import measures as m
-from giftledger.operators.relational import cached
 from giftledger.schemas import DONOR, RECIPIENT
 from giftledger.sources.scratch import materialize
 from giftledger.star import Star
@@ -84,7 +83,7 @@ def donor_segments(star: Star, k: int = SEGMENTS) -> DataFrame:
     if not total_variance:
         return figures.withColumn("segment", F.lit(0))
 
-    weighted = figures.groupBy(point.alias("point")).count()
-    with cached(weighted.withColumn("point", array_to_vector("point"))) as points:
-        centres = sorted(_centres(points, k, total_variance), key=sum)
+    weighted = materialize(figures.groupBy(point.alias("point")).count(), "donor-points")
+    points = weighted.withColumn("point", array_to_vector("point"))
+    centres = sorted(_centres(points, k, total_variance), key=sum)
     return figures.withColumn("point", point).withColumn("segment", _nearest(centres)).drop("point")

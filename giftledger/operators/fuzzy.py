@@ -1,93 +1,109 @@
 """Finding donors at one postal code whose names are at most two edits apart.
 
-Cut a name into segments. Two edits can touch at most two of them, so a similar name contains all
-the others unchanged. A signature is a name with two segments left out, and only names that share
-a signature are compared. No pair is missed, and a crowded postal code is spread over many tasks.
+Names are compared only within small blocks. A postal code is a block, and a crowded block is
+split without losing a pair: cut a name into segments, and two edits can touch at most two of
+them, so a similar name contains all the others unchanged. Each choice of two segments to leave out
+therefore gives a smaller block. If that is still crowded, as for one large family, it is split
+again on the text that was left out.
+
 This extends the partition filter of Pass-Join (Li, Deng, Wang and Feng, VLDB 2011).
 """
 
+from collections.abc import Iterator
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from giftledger.operators.identity import folded_donors
-from giftledger.operators.skew import with_group_totals
+from giftledger.operators.relational import union_all
+from giftledger.operators.skew import skewed_join
 from giftledger.schemas import DONOR
 from giftledger.sources.scratch import materialize
 
 MAX_EDITS = 2
+SEGMENTS = 5
+
+# Around this many entries, splitting a block becomes cheaper than comparing within it.
+BLOCK_LIMIT = 512
 
-# More segments mean more signatures per name, but fewer names per signature.
-SEGMENTS = 3
-CROWDED_SEGMENTS = 6
-CROWDED_ABOVE = 200
+# So few letters cannot be split further, but neither can there be many different names in them.
+_UNSPLITTABLE = 2 * MAX_EDITS
 
 
-def _cuts(segments: int, as_longer: bool) -> Column:
-    """The ways to leave out two segments, ``i`` and ``j``, as a constant array.
+def _cuts(is_longer: bool) -> str:
+    """SQL for a constant array of the ways to leave out two segments, ``i`` and ``j``.
 
     The longer name of a pair is cut where the shorter would be. It has to allow for being
     ``extra`` letters longer, of which ``shift`` fall in segment ``i``.
     """
     cuts = []
-    for i, j in combinations(range(segments), 2):
-        for extra in range(MAX_EDITS + 1) if as_longer else [0]:
-            has_middle = as_longer and j > i + 1
-            shifts = [s for s in (-1, 0, 1) if abs(extra - s) <= 1] if has_middle else [0]
-            cuts += [
-                f"struct({segments} AS n, {i} AS i, {j} AS j, {extra} AS extra, {shift} AS shift)"
-                for shift in shifts
-            ]
-    return F.expr(f"array({', '.join(cuts)})")
-
-
-def _signatures(names: DataFrame, crowded_above: int, as_longer: bool) -> DataFrame:
-    cuts = F.when(F.col("neighbours") > crowded_above, _cuts(CROWDED_SEGMENTS, as_longer))
+    for i, j in combinations(range(SEGMENTS), 2):
+        for extra in range(MAX_EDITS + 1) if is_longer else [0]:
+            may_shift = is_longer and j > i + 1
+            shifts = [s for s in (-1, 0, 1) if abs(extra - s) <= 1] if may_shift else [0]
+            cuts += [f"struct({i} AS i, {j} AS j, {extra} AS extra, {s} AS shift)" for s in shifts]
+    return f"array({', '.join(cuts)})"
+
+
+def _split(entries: DataFrame) -> DataFrame:
+    """Move each entry to one block per cut of its ``rest``: the text not yet known to match."""
+    borders = {"head_end": "i", "middle_start": "i + 1", "middle_end": "j", "tail_start": "j + 1"}
     return (
-        names.select(
-            "postal_code",
-            "name",
-            F.length("name").alias("letters"),
-            F.inline(cuts.otherwise(_cuts(SEGMENTS, as_longer))),
-        )
-        .selectExpr(
-            "*",
-            "(letters - extra) * i div n AS head_end",
-            "(letters - extra) * (i + 1) div n AS middle_start",
-            "(letters - extra) * j div n AS middle_end",
-            "(letters - extra) * (j + 1) div n AS tail_start",
-        )
+        entries.selectExpr("*", f"inline(if(is_longer, {_cuts(True)}, {_cuts(False)}))")
+        .selectExpr("*", "octet_length(rest) - extra AS letters")
+        .selectExpr("*", *(f"letters * ({n}) div {SEGMENTS} AS {at}" for at, n in borders.items()))
         .selectExpr(
             "postal_code",
-            f"name AS {'longer' if as_longer else 'shorter'}",
-            """xxhash64(postal_code, letters - extra, i, j,
-                        substr(name, 1, head_end),
-                        substr(name, middle_start + shift + 1, middle_end - middle_start),
-                        substr(name, tail_start + extra + 1)) AS signature""",
+            "name",
+            "is_longer",
+            """xxhash64(block, letters, i, j,
+                        substr(rest, 1, head_end),
+                        substr(rest, middle_start + shift + 1, middle_end - middle_start),
+                        substr(rest, tail_start + extra + 1)) AS block""",
+            """concat(substr(rest, head_end + 1, middle_start + shift - head_end),
+                      substr(rest, middle_end + shift + 1, tail_start + extra - middle_end - shift))
+               AS rest""",
         )
     )
 
 
-def _similar_names(names: DataFrame, crowded_above: int) -> DataFrame:
-    """Each pair of different names at a postal code that are within the distance, once."""
-    distance = F.levenshtein("shorter", "longer", MAX_EDITS)
+def _in_small_blocks(entries: DataFrame, block_limit: int) -> Iterator[DataFrame]:
+    """Yield the entries of the blocks that are small, and split the others until none is left."""
+    while True:
+        sizes = entries.groupBy("block").agg(
+            F.count("*").alias("entries"), F.min(F.octet_length("rest")).alias("letters")
+        )
+        is_crowded = (F.col("entries") > block_limit) & (F.col("letters") > _UNSPLITTABLE)
+        crowded = materialize(sizes.where(is_crowded).select("block"), "crowded-blocks")
+        if crowded.isEmpty():
+            yield entries
+            return
+        yield skewed_join(entries, crowded, ["block"], "name", "left_anti")
+        remaining = skewed_join(entries, crowded, ["block"], "name", "left_semi")
+        entries = _split(materialize(remaining, "crowded-entries"))
+
+
+def _compare(entries: DataFrame) -> DataFrame:
+    """The pairs of different names in a block that are within the distance."""
+    keys = ["block", "postal_code"]
+    shorter = entries.where("NOT is_longer").selectExpr(*keys, "name AS shorter")
+    longer = entries.where("is_longer").selectExpr(*keys, "name AS longer")
+    # Spark's size estimate ignores how splitting multiplies entries, so rule out a broadcast.
     return (
-        _signatures(names, crowded_above, as_longer=False)
-        .join(_signatures(names, crowded_above, as_longer=True), ["signature", "postal_code"])
+        shorter.join(longer.hint("merge"), keys)
         .where("(octet_length(shorter), shorter) < (octet_length(longer), longer)")
-        .select("postal_code", "shorter", "longer", distance.alias("edit_distance"))
+        .withColumn("edit_distance", F.levenshtein("shorter", "longer", MAX_EDITS))
         .where("edit_distance >= 0")
-        .distinct()
+        .drop("block")
     )
 
 
-def fuzzy_donor_pairs(donors: DataFrame, crowded_above: int = CROWDED_ABOVE) -> DataFrame:
+def fuzzy_donor_pairs(donors: DataFrame, block_limit: int = BLOCK_LIMIT) -> DataFrame:
     """Every pair of donors at one postal code whose folded names are at most two edits apart.
 
     Args:
-        crowded_above: Postal codes with more distinct names get finer signatures. This affects
-            only the cost.
+        block_limit: Blocks with more entries are split. This affects only the cost.
     """
     people = materialize(
         folded_donors(donors)
@@ -95,18 +111,24 @@ def fuzzy_donor_pairs(donors: DataFrame, crowded_above: int = CROWDED_ABOVE) ->
         .selectExpr(DONOR, "postal_code", "concat(last, ' ', first) AS name"),
         "match-names",
     )
-    names = people.groupBy("postal_code", "name").agg(F.count("*").alias("donors"))
-    sized = with_group_totals(names, ["postal_code"], "name", {"neighbours": (F.sum, F.lit(1))})
-    same_names = names.where("donors > 1").selectExpr(
-        "postal_code", "name AS shorter", "name AS longer", "0 AS edit_distance"
+    names = people.groupBy("postal_code", "name").count()
+    # Each distinct name enters twice: as the shorter and as the longer one of a pair.
+    entries = names.selectExpr(
+        "postal_code",
+        "name",
+        "explode(array(false, true)) AS is_longer",
+        "xxhash64(postal_code) AS block",
+        "name AS rest",
     )
-    name_pairs = _similar_names(sized.where("neighbours > 1"), crowded_above).union(same_names)
+    similar = union_all(map(_compare, _in_small_blocks(entries, block_limit))).distinct()
+    equal = names.where("count > 1").selectExpr("postal_code", "name", "name", "0")
 
     def keys_of(side: str) -> DataFrame:
         return people.selectExpr("postal_code", f"name AS {side}", f"{DONOR} AS {side}_key")
 
     return (
-        name_pairs.join(keys_of("shorter"), ["postal_code", "shorter"])
+        similar.union(equal)
+        .join(keys_of("shorter"), ["postal_code", "shorter"])
         .join(keys_of("longer"), ["postal_code", "longer"])
         .where("edit_distance > 0 OR shorter_key < longer_key")
         .selectExpr(

@@ -11,11 +11,24 @@ from pyspark.sql.types import StringType
 # A table of up to this many stored bytes fits any executor as a hash table.
 BROADCAST_LIMIT = 16 * 2**20
 
+PARTITION_BYTES = 32 * 2**20
+
+
+def stored_bytes(table: DataFrame) -> int:
+    """The size that Spark derives from the table's files, without running a job."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def partitions_for(table: DataFrame) -> int:
+    """Enough partitions for the table's size and for all cores, up to the shuffle width."""
+    spark = table.sparkSession
+    needed = max(spark.sparkContext.defaultParallelism, stored_bytes(table) // PARTITION_BYTES)
+    return min(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
 
 def is_small(table: DataFrame) -> bool:
-    """Whether the size that Spark derives from the table's files is within ``BROADCAST_LIMIT``."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= BROADCAST_LIMIT
+    """Whether the table is known to be within ``BROADCAST_LIMIT``."""
+    return stored_bytes(table) <= BROADCAST_LIMIT
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from giftledger.sources.catalog import (
     TOP_CONTRIBUTORS,
     YearlyTable,
 )
-from giftledger.star import Star
+from giftledger.star import Star, years_of
 
 AGGREGATES = {
     BY_PARTY: aggregates.by_party,
@@ -77,7 +77,6 @@ def refresh_gold(run: Run, star: Star, load: DataFrame, gold: str) -> JobResult:
     touches is computed again and replaces its partition. The files of other years stay as they
     are, and repeating a refresh changes no figure.
     """
-    touched = star.with_gifts(load).gifts(YEAR).select(YEAR).distinct().orderBy(YEAR)
-    years = [row[YEAR] for row in touched.collect()]
+    years = years_of(star.with_gifts(load).gifts(YEAR))
     stored = _store(run, star.for_years(years), gold, YearlyTable.replace_years)
     return _checked(run, stored, refreshed_years=years)

@@ -1,5 +1,8 @@
 """A Spark session with the settings under which the jobs run best."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 # No result depends on these. Cluster size, memory and shuffle width belong to the deployment.
@@ -23,3 +26,19 @@ def get_session(builder: SparkSession.Builder | None = None) -> SparkSession:
         if spark.conf.get(setting, None) is None:
             spark.conf.set(setting, value)
     return spark
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str | int]) -> Iterator[None]:
+    """Change settings of the session for the length of the block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -11,17 +11,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from giftledger.operators.relational import broadcast_if_small, cached
+from giftledger.operators.relational import broadcast_if_small, cached, partitions_for
 from giftledger.schemas import DONOR, EVENT, RECIPIENT, YEAR
 from giftledger.sources.catalog import STAR_TABLES
 
-_ADDITIVE = (
-    "gift_count",
-    "monetary_count",
-    "monetary_amount",
-    "non_monetary_amount",
-    "total_amount",
-)
+_COUNTS = ("gift_count", "monetary_count")
+_AMOUNTS = ("monetary_amount", "non_monetary_amount", "total_amount")
 
 
 def in_years(years: Sequence[int | None]) -> Column:
@@ -30,6 +25,12 @@ def in_years(years: Sequence[int | None]) -> Column:
     return selected | F.col(YEAR).isNull() if None in years else selected
 
 
+def years_of(rows: DataFrame) -> list[int | None]:
+    """The distinct fiscal years of ``rows`` in order, the unknown year first."""
+    years = (row[YEAR] for row in rows.select(YEAR).distinct().collect())
+    return sorted(years, key=lambda year: (year is not None, year))
+
+
 class _StoredTables(dict):
     """The tables of a folder. Each is listed on first use and then keeps that state."""
 
@@ -129,11 +130,7 @@ class Star:
         Groupings and joins on the donor then need no further shuffle. The sums come first, so
         even the busiest donor brings only one row per recipient and year to its partition.
         """
-        if self.rollup is not None:
-            return self
-        sums = (F.sum(name).alias(name) for name in _ADDITIVE)
-        rollup = self.giving(YEAR).groupBy(DONOR, RECIPIENT, YEAR).agg(*sums)
-        return replace(self, rollup=rollup.repartition(DONOR))
+        return replace(self, rollup=self._sums().repartition(DONOR))
 
     @contextmanager
     def shared(self, with_donors: bool = False) -> Iterator[Star]:
@@ -146,18 +143,25 @@ class Star:
                 outputs join them.
         """
         tables = self.tables()
+        # Spark does not merge the small partitions of a cache, so their number is chosen here.
+        partitions = partitions_for(self.contributions)
         with ExitStack() as caches:
 
-            def fill(rows: DataFrame) -> DataFrame:
-                # Spark relies on the partitioning of a cache only once the cache is filled.
-                caches.enter_context(cached(rows)).count()
-                return rows
+            def by_donor(rows: DataFrame) -> DataFrame:
+                arranged = rows.repartition(partitions, DONOR).sortWithinPartitions(DONOR)
+                # Spark relies on the arrangement of a cache only once the cache is filled.
+                caches.enter_context(cached(arranged)).count()
+                return arranged
 
-            rollup = fill(self.rolled_up().rollup)
             if with_donors:
-                donors = self.contributors.repartition(DONOR).sortWithinPartitions(DONOR)
-                tables["contributors"] = fill(donors)
-            yield Star(tables, self.years, rollup)
+                tables["contributors"] = by_donor(self.contributors)
+            yield Star(tables, self.years, by_donor(self._sums()))
+
+    def _sums(self) -> DataFrame:
+        # Up to 18 digits a decimal is held as a long, which keeps a cache of it compact.
+        amounts = (F.expr(f"CAST(sum({name}) AS decimal(18,2)) AS {name}") for name in _AMOUNTS)
+        counts = (F.expr(f"sum({name}) AS {name}") for name in _COUNTS)
+        return self.giving(YEAR).groupBy(DONOR, RECIPIENT, YEAR).agg(*counts, *amounts)
 
     def _with_recipient(self, rows: DataFrame, attributes: Sequence[str]) -> DataFrame:
         wanted = [name for name in attributes if name != YEAR]

@@ -57,9 +57,8 @@ def stream_cap_alerts(
             F.count("*").alias("gifts"),
         )
         loads = ledger.append(per_load, batch_id, [YEAR])
-        earlier = null_safe_join(
-            ledger.history(loads, batch_id), loads.select(*_KEYS), _KEYS, "left_semi"
-        )
+        history = ledger.history(loads, batch_id, touching=loads)
+        earlier = null_safe_join(history, loads.select(*_KEYS), _KEYS, "left_semi")
         so_far = earlier.unionByName(loads.withColumn(BATCH, F.lit(batch_id)))
         new = _first_crossings(so_far, rules).where(F.col(BATCH) == batch_id)
         alerts.append(new.select(*CAP_ALERTS.columns), batch_id)

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
-from giftledger.schemas import YEAR
 from giftledger.sources import files, tables
 from giftledger.sources.catalog import Table
 from giftledger.sources.landing import ANY_FILE_AGE
-from giftledger.star import in_years
+from giftledger.star import in_years, years_of
 
 BATCH = "batch"
 
@@ -50,8 +49,7 @@ def for_each_batch(
 
     After a failure Spark passes the unfinished batch again, so ``handle`` must be idempotent.
     """
-    writer = writer_for(stream, target, checkpoint, interval)
-    return writer.outputMode("update").foreachBatch(handle).start()
+    return writer_for(stream, target, checkpoint, interval).foreachBatch(handle).start()
 
 
 @dataclass(frozen=True)
@@ -71,12 +69,12 @@ class BatchTable:
             return tables.read_table(spark, folder, rows.schema)
         return tables.replace_table(rows, folder, partition_by)
 
-    def history(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """What the batches before ``batch_id`` stored for the fiscal years that ``rows`` has.
+    def history(self, like: DataFrame, batch_id: int, touching: DataFrame) -> DataFrame:
+        """What earlier batches stored for the fiscal years that occur in ``touching``.
 
-        The result has the columns of ``rows``, and ``batch``. Other years' folders are not read.
+        The result has the columns of ``like``, and ``batch``. Other years' folders are not read.
         """
-        schema = StructType([*rows.schema, StructField(BATCH, LongType())])
-        years = [row[YEAR] for row in rows.select(YEAR).distinct().collect()] if batch_id else []
-        stored = tables.read_or_empty(rows.sparkSession, self.path, schema)
+        schema = StructType([*like.schema, StructField(BATCH, LongType())])
+        stored = tables.read_or_empty(like.sparkSession, self.path, schema)
+        years = years_of(touching) if batch_id else []
         return stored.where((F.col(BATCH) < batch_id) & in_years(years))

@@ -6,17 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from giftledger.functions.keys import row_fingerprint
 from giftledger.operators import cleaning
-from giftledger.operators.relational import cached
 from giftledger.schemas import (
-    DONOR,
-    EVENT,
+    EVENT_FIELDS,
     GIFT_COLUMNS,
-    GIFT_FIELDS,
     INGESTED_AT,
-    LINEAGE,
     RECEIVED,
-    RECIPIENT,
-    RETURN_FIELDS,
     SOURCE_FIELDS,
     SOURCE_FILE,
     TRANSFORMED_AT,
@@ -56,11 +50,15 @@ def _contribution_id(batch_id: int) -> Column:
     return F.when(fits, packed).otherwise(F.raise_error("no unique contribution_id is left"))
 
 
-def _earliest_copies(batch: DataFrame) -> DataFrame:
-    """One row per fingerprint. Copies are combined in each task before the shuffle."""
-    others = [name for name in batch.columns if name not in (FINGERPRINT, *LINEAGE)]
-    earliest = F.min(F.struct(INGESTED_AT, SOURCE_FILE, *others)).alias("earliest")
-    return batch.groupBy(FINGERPRINT).agg(earliest).select(FINGERPRINT, "earliest.*")
+def _distinct_gifts(filings: DataFrame) -> DataFrame:
+    """The fact's columns for the earliest copy of each filing, with its fingerprint and year.
+
+    Names become keys, and copies are combined, before the shuffle.
+    """
+    gifts = cleaning.clean_filings(filings.withColumn(FINGERPRINT, row_fingerprint(SOURCE_FIELDS)))
+    columns = ", ".join([INGESTED_AT, SOURCE_FILE, *GIFT_COLUMNS, YEAR])
+    earliest = F.expr(f"min(struct({columns})) AS earliest")
+    return gifts.groupBy(FINGERPRINT).agg(earliest).select(FINGERPRINT, "earliest.*")
 
 
 def stream_contributions(
@@ -74,25 +72,16 @@ def stream_contributions(
     fact = BatchTable(CONTRIBUTIONS.path(silver))
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
-        with cached(_earliest_copies(batch)) as distinct:
-            seen = fact.history(distinct.select(FINGERPRINT, YEAR), batch_id)
-            new = cleaning.clean_gift_fields(distinct.join(seen, FINGERPRINT, "left_anti"))
-            gifts = new.withColumn("_position", F.monotonically_increasing_id()).select(
-                _contribution_id(batch_id).alias("contribution_id"),
-                *GIFT_COLUMNS,
-                *LINEAGE,
-                F.current_timestamp().alias(TRANSFORMED_AT),
-                FINGERPRINT,
-                YEAR,
-            )
-            fact.append(gifts.sortWithinPartitions(YEAR, RECEIVED), batch_id, [YEAR])
-
-    # Names are replaced by keys before the shuffle, which makes the rows far narrower.
-    keyed = (
-        filings.withColumn(FINGERPRINT, row_fingerprint(SOURCE_FIELDS))
-        .transform(cleaning.clean_recipient_fields)
-        .transform(cleaning.clean_donor_fields)
-        .transform(cleaning.clean_event_fields)
-        .select(FINGERPRINT, YEAR, RECIPIENT, DONOR, EVENT, *RETURN_FIELDS, *GIFT_FIELDS, *LINEAGE)
-    )
-    return for_each_batch(keyed, append_new, fact.path, checkpoint, interval)
+        gifts = _distinct_gifts(batch)
+        events = cleaning.clean_event_fields(batch.select(*EVENT_FIELDS))
+        seen = fact.history(gifts.select(FINGERPRINT, YEAR), batch_id, touching=events)
+        new = (
+            gifts.join(seen, FINGERPRINT, "left_anti")
+            .withColumn("_position", F.monotonically_increasing_id())
+            .withColumn("contribution_id", _contribution_id(batch_id))
+            .withColumn(TRANSFORMED_AT, F.current_timestamp())
+            .selectExpr(*CONTRIBUTIONS.columns, FINGERPRINT, YEAR)
+        )
+        fact.append(new.sortWithinPartitions(YEAR, RECEIVED), batch_id, [YEAR])
+
+    return for_each_batch(filings, append_new, fact.path, checkpoint, interval)

@@ -1,27 +1,33 @@
 """Gold tables that follow a stream of gifts: party totals and weekly receipts."""
 
+from collections.abc import Iterable
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from giftledger.functions import measures as m
 from giftledger.functions.money import money_mean, money_sum
-from giftledger.operators.relational import cached, null_safe_join, upsert
+from giftledger.operators.relational import null_safe_join
 from giftledger.schemas import DONOR, INGESTED_AT, PARTY, RECEIVED, YEAR
+from giftledger.session import settings
 from giftledger.sources.catalog import LIVE_PARTY_TOTALS, WEEKLY_RECEIPTS
 from giftledger.star import Star
-from giftledger.streaming.batches import BatchTable, for_each_batch
+from giftledger.streaming.batches import BatchTable, for_each_batch, writer_for
 
 LATE_AFTER_DAYS = 90
+STATE_PARTITIONS = 4
 
 _GROUP = (PARTY, YEAR)
 _AMOUNTS = ("total_monetary", "total_non_monetary", "total_amount")
 _COUNTS = ("contribution_count", "unique_contributors", "_monetary_count")
 
 
-def _add_up(parts: DataFrame, batch_id: int) -> DataFrame:
-    """Party totals from any number of partial ones."""
-    totals = parts.groupBy(*_GROUP).agg(
+def _add_up(parts: Iterable[DataFrame], batch_id: int) -> DataFrame:
+    """Party totals from partial ones, each of which may have only some of the measures."""
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    totals = rows.groupBy(*_GROUP).agg(
         *(money_sum(name).alias(name) for name in _AMOUNTS),
         *(F.sum(name).alias(name) for name in _COUNTS),
     )
@@ -45,22 +51,19 @@ def stream_party_totals(
         stored = LIVE_PARTY_TOTALS.read_or_empty(batch.sparkSession, gold)
         if not stored.where(F.col("_batch") == batch_id).isEmpty():
             return
-        per_donor = batch.groupBy(*donor_key).agg(
+        sums = batch.groupBy(*_GROUP).agg(
             m.total_monetary(),
             m.total_non_monetary(),
             m.total_amount(),
             m.contribution_count(),
             F.sum("monetary_count").alias("_monetary_count"),
         )
-        with cached(per_donor):
-            donors = per_donor.select(*donor_key)
-            seen = known_donors.history(donors, batch_id)
-            new = null_safe_join(donors, seen, donor_key, "left_anti")
-            newcomers = known_donors.append(new, batch_id, [YEAR])
-            parts = stored.unionByName(per_donor, allowMissingColumns=True).unionByName(
-                newcomers.withColumn("unique_contributors", F.lit(1)), allowMissingColumns=True
-            )
-            LIVE_PARTY_TOTALS.replace(_add_up(parts, batch_id), gold)
+        donors = batch.select(*donor_key).distinct()
+        seen = known_donors.history(donors, batch_id, touching=batch)
+        unseen = null_safe_join(donors, seen, donor_key, "left_anti")
+        new = known_donors.append(unseen, batch_id, [YEAR])
+        parts = (stored, sums, new.withColumn("unique_contributors", F.lit(1)))
+        LIVE_PARTY_TOTALS.replace(_add_up(parts, batch_id), gold)
 
     stream = (
         star.with_gifts(gifts)
@@ -107,14 +110,16 @@ def stream_weekly_receipts(
 ) -> StreamingQuery:
     """Keep :func:`weekly_receipts` current from a stream of ``gifts``, past weeks included.
 
-    Spark's state holds one row per week and party, however many gifts there are. Each batch hands
-    on the full figures of the weeks that changed, so storing them twice does no harm.
+    Spark's state holds one row per week and party, however many gifts there are, and the stored
+    table is brought level with it after each batch.
     """
 
-    def store(changed: DataFrame, _batch_id: int) -> None:
-        stored = WEEKLY_RECEIPTS.read_or_empty(changed.sparkSession, gold)
-        with cached(changed):
-            WEEKLY_RECEIPTS.replace(upsert(stored, changed, ["week_start", PARTY]), gold)
+    def store(weeks: DataFrame, _batch_id: int) -> None:
+        WEEKLY_RECEIPTS.replace(weeks, gold)
 
-    weeks = weekly_receipts(star.with_gifts(gifts), late_after_days)
-    return for_each_batch(weeks, store, WEEKLY_RECEIPTS.path(gold), checkpoint, interval)
+    totals = weekly_receipts(star.with_gifts(gifts), late_after_days)
+    writer = writer_for(totals, WEEKLY_RECEIPTS.path(gold), checkpoint, interval)
+    # A query keeps the shuffle width that it starts with, and commits that many state files per
+    # batch. The width that suits the fact is far too great for this state.
+    with settings(gifts.sparkSession, {"spark.sql.shuffle.partitions": STATE_PARTITIONS}):
+        return writer.outputMode("complete").foreachBatch(store).start()

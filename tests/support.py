@@ -3,7 +3,7 @@
 import csv
 import io
 from collections import Counter
-from contextlib import contextmanager, redirect_stdout
+from contextlib import redirect_stdout
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from itertools import count
@@ -153,15 +153,3 @@ def plan_of(rows, mode="formatted"):
     with redirect_stdout(io.StringIO()) as text:
         rows.explain(mode=mode)
     return text.getvalue()
-
-
-@contextmanager
-def settings(spark, values):
-    before = {name: spark.conf.get(name) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)

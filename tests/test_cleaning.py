@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from giftledger.functions import addresses, encoding, keys, names, parsing, text
 from giftledger.operators import cleaning, donors, modelling
+from giftledger.session import settings
 from giftledger.sources.catalog import CONTRIBUTORS, RAW_CONTRIBUTIONS
 from tests.awkward import garbled
-from tests.support import bag, by_key, donor, filing, frame, settings
+from tests.support import bag, by_key, donor, filing, frame
 
 
 def assert_maps(spark, expression, cases):

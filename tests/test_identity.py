@@ -2,6 +2,7 @@
 
 import random
 from itertools import combinations
+from string import ascii_uppercase
 
 import pytest
 
@@ -35,8 +36,8 @@ def groups(labels):
     return set(map(frozenset, members.values()))
 
 
-@pytest.mark.parametrize("crowded_above", [0, 10_000])
-def test_fuzzy_pairs_equal_comparing_everyone(spark, crowded_above):
+@pytest.mark.parametrize("block_limit", [10, 10_000])
+def test_fuzzy_pairs_equal_comparing_everyone(spark, block_limit):
     rng = random.Random(3)
     people = []
     for length in (1, 2, 3, 5, 8, 13):
@@ -54,7 +55,7 @@ def test_fuzzy_pairs_equal_comparing_everyone(spark, crowded_above):
         donor(key, last_name=last, first_name=first, postal_code=code)
         for key, last, first, code in keyed
     ]
-    found = fuzzy.fuzzy_donor_pairs(frame(spark, CONTRIBUTORS.schema, rows), crowded_above)
+    found = fuzzy.fuzzy_donor_pairs(frame(spark, CONTRIBUTORS.schema, rows), block_limit)
     assert bag(found) == expected
 
 
@@ -71,6 +72,25 @@ def test_fuzzy_pairs_compare_whole_names_and_skip_incomplete_donors(spark):
     assert found.collect() == [("a", "b", "K0K0K0", 2)]
 
 
+def test_one_large_family_is_split_into_small_blocks(spark, monkeypatch):
+    rng = random.Random(4)
+    given = ["".join(rng.choices(ascii_uppercase, k=9)) for _ in range(2000)] + ["Sam", "Pam"]
+    rows = [
+        donor(f"{number:04}", last_name="Featherstonehaugh" * 2, first_name=name, postal_code="X")
+        for number, name in enumerate(given)
+    ]
+    largest, compare = [], fuzzy._compare
+
+    def measure_and_compare(entries):
+        largest.append(entries.groupBy("block").count().selectExpr("max(count)").first()[0] or 0)
+        return compare(entries)
+
+    monkeypatch.setattr(fuzzy, "_compare", measure_and_compare)
+    found = fuzzy.fuzzy_donor_pairs(frame(spark, CONTRIBUTORS.schema, rows))
+    assert found.collect() == [("2000", "2001", "X", 1)]
+    assert max(largest) <= fuzzy.BLOCK_LIMIT
+
+
 def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
     chain = random.Random(5).sample(range(300), 300)
     edges = [*zip(chain, chain[1:]), *((450, leaf) for leaf in range(400, 500))]

@@ -13,6 +13,7 @@ from giftledger.plans import cap_status, exports, gold, maintenance, merges, pub
 from giftledger.plans.rebuild import Rebuild, Warehouse, yearly_summary
 from giftledger.plans.run import ChecksFailed, JobResult, utc_now
 from giftledger.queries import jobs_sql
+from giftledger.session import settings
 from giftledger.sources import catalog, quality_log, tables
 from giftledger.sources.catalog import CONTRIBUTIONS, CONTRIBUTORS, RAW_CONTRIBUTIONS
 from tests.awkward import garbled
@@ -25,7 +26,6 @@ from tests.support import (
     filing,
     frame,
     gift,
-    settings,
     star_of,
     write_csv,
     write_parquet,

@@ -7,8 +7,9 @@ import pytest
 from giftledger import Star, cli
 from giftledger.operators import aggregates, relational, reports
 from giftledger.queries import compliance, dashboard, filings, totals
+from giftledger.session import settings
 from giftledger.sources.catalog import BY_PARTY
-from tests.support import plan_of, settings
+from tests.support import plan_of
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 

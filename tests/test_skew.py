@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from giftledger.operators import relational, skew
-from tests.support import bag, by_key, frame, settings
+from giftledger.session import settings
+from tests.support import bag, by_key, frame
 
 NO_SHORTCUTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
