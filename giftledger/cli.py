@@ -27,7 +27,7 @@ from giftledger.plans import (
     publishing,
     silver,
 )
-from giftledger.plans.rebuild import MASKING, STAGES, Rebuild, Warehouse
+from giftledger.plans.rebuild import MASKING, STAGES, Rebuild
 from giftledger.plans.run import ChecksFailed, JobResult, Run
 from giftledger.queries import compliance as compliance_queries
 from giftledger.queries import dashboard, filings, jobs, models, quality, totals
@@ -37,6 +37,7 @@ from giftledger.session import get_session
 from giftledger.sources import tables
 from giftledger.sources.catalog import CONTRIBUTIONS, RAW_CONTRIBUTIONS
 from giftledger.sources.landing import SOURCE_ENCODING
+from giftledger.sources.warehouse import Warehouse
 from giftledger.star import Star
 from giftledger.streaming.alerts import stream_cap_alerts
 from giftledger.streaming.batches import read_stream
@@ -81,7 +82,7 @@ _LOCATIONS = {
 }
 _OPTIONS = {name: {"required": True, "help": text} for name, text in _LOCATIONS.items()} | {
     "query": {"choices": sorted(QUERIES), "metavar": "QUERY", "help": "one of: %(choices)s"},
-    "table": {"choices": sorted(exports.GOLD_TABLES)},
+    "table": {"choices": sorted(exports.EXPORTABLE)},
     "--output": {"help": "store the result at this path instead of showing its first rows"},
     "--encoding": {"default": SOURCE_ENCODING, "help": "of the CSV files (default: %(default)s)"},
     "--warn-only": {"action": "store_true", "help": "log failed checks, but do not fail"},
@@ -251,6 +252,12 @@ def _repair_cities(spark: SparkSession, args: Namespace) -> JobResult:
     return maintenance.canonicalize_stored_cities(spark, args.silver)
 
 
+@_command("repair-parties", "--silver")
+def _repair_parties(spark: SparkSession, args: Namespace) -> JobResult:
+    """Replace the damaged party names of the stored recipients with their proper labels."""
+    return maintenance.canonicalize_stored_parties(spark, args.silver)
+
+
 @_command("cluster", "--silver")
 def _cluster(spark: SparkSession, args: Namespace) -> JobResult:
     """Lay the stored fact out by received date."""

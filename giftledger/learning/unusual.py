@@ -99,8 +99,8 @@ def learn_surprises(signals: DataFrame) -> dict[str, list[float]]:
 def unusual_donors(star: Star, rules: CapRules = CapRules()) -> DataFrame:
     """Every donor-year with its most surprising signal, its score and its rank in the year.
 
-    Equal scores share a rank. Scores come from levels, so there are few distinct ones, and only
-    those are sorted.
+    Equal scores share a rank. A score has three decimals and stays below 200 even for a trillion
+    donor-years, which bounds the distinct scores of a year. Only those are sorted and broadcast.
     """
     signals = materialize(donor_year_signals(star, rules), "donor-year-signals")
     surprises = {
@@ -119,5 +119,5 @@ def unusual_donors(star: Star, rules: CapRules = CapRules()) -> DataFrame:
         .count()
         .withColumn("rank_in_year", F.sum("count").over(higher_first) - F.col("count") + 1)
     )
-    ranked = null_safe_join(scored, ranks, [YEAR, "anomaly_score"])
+    ranked = null_safe_join(scored, F.broadcast(ranks), [YEAR, "anomaly_score"])
     return ranked.select(*scored.columns, "rank_in_year")

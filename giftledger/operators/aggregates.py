@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from giftledger.functions import measures as m
 from giftledger.functions.money import money_sum, percentage
 from giftledger.operators.relational import look_up_for_top, null_safe_join, top_k_per_group
-from giftledger.operators.skew import with_running_total
 from giftledger.schemas import DISTRICT, DONOR, MONEY, PARTY, RECIPIENT, YEAR
 from giftledger.star import Star
 
@@ -27,12 +26,28 @@ def share_of_year() -> Column:
 
 
 def _exact_medians(gifts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    counts = gifts.where(F.isnotnull("monetary_amount")).groupBy(*keys, "monetary_amount").count()
-    ranked = with_running_total(counts, keys, ["monetary_amount"], F.col("count"), "position")
-    sizes = ranked.groupBy(*keys).agg(F.sum("count").alias("size"))
+    """Find the band of 1,000 dollars that holds a group's median, and then the amount within it.
+
+    Only counts are sorted: those of a group's bands, and of the 100,000 amounts that fit one band.
+    """
+    bands = (
+        gifts.where("monetary_amount IS NOT NULL")
+        .groupBy(*keys, "monetary_amount")
+        .count()
+        .groupBy(*keys, F.expr("floor(monetary_amount / 1000) AS band"))
+        .agg(
+            F.expr("sum(count) AS size"),
+            F.expr("collect_list(struct(monetary_amount, count)) AS amounts"),
+        )
+    )
+    group = Window.partitionBy(*keys)
+    below_band = F.sum("size").over(group.orderBy("band")) - F.col("size")
     return (
-        null_safe_join(ranked, sizes, keys)
-        .where("2 * position >= size")
+        bands.withColumn("wanted", F.sum("size").over(group) / 2 - below_band)
+        .where("wanted > 0 AND wanted <= size")
+        .selectExpr(*keys, "wanted", "inline(amounts)")
+        .withColumn("position", F.sum("count").over(group.orderBy("monetary_amount")))
+        .where("position >= wanted")
         .groupBy(*keys)
         .agg(F.min("monetary_amount").cast(MONEY).alias("median_contribution"))
     )

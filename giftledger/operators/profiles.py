@@ -49,9 +49,9 @@ def value_counts(
 def categories(raw: DataFrame, columns: Sequence[str] = CATEGORY_FIELDS) -> DataFrame:
     """The frequency table of each of ``columns``, with its number of distinct values."""
     counts = value_counts(raw, columns)
-    # Using row_count keeps both sides of the join on one shuffle, so the table is scanned once.
+    # One row per column. Using row_count keeps both sides on one shuffle, and so on one scan.
     sizes = counts.groupBy("column_name").agg(F.expr("count_if(row_count > 0) AS distinct_values"))
-    return null_safe_join(counts, sizes, ["column_name"])
+    return null_safe_join(counts, F.broadcast(sizes), ["column_name"])
 
 
 def blanks(raw: DataFrame) -> DataFrame:

@@ -3,23 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from giftledger.operators import aggregates, caps
-from giftledger.plans.gold import AGGREGATES
 from giftledger.plans.run import JobResult
 from giftledger.sources import tables
-from giftledger.sources.catalog import COMPLIANCE_FLAGS, DISCLOSURE_LIST
+from giftledger.sources.catalog import COMPLIANCE_FLAGS, DISCLOSURE_LIST, GOLD_TABLES
 from giftledger.sources.landing import CSV_DIALECT
 
-_ORDERS = {table: aggregates.in_report_order for table in AGGREGATES} | {
-    COMPLIANCE_FLAGS: caps.by_severity,
-    DISCLOSURE_LIST: caps.largest_first,
-}
-GOLD_TABLES = {table.name: table for table in _ORDERS}
+EXPORTABLE = {table.name: table for table in GOLD_TABLES}
+
+_OWN_ORDERS = {COMPLIANCE_FLAGS: caps.by_severity, DISCLOSURE_LIST: caps.largest_first}
 
 
 def read_ordered(spark: SparkSession, gold: str, name: str) -> DataFrame:
-    """One of ``GOLD_TABLES`` in its reading order. Tables are stored for filtering, not sorted."""
-    table = GOLD_TABLES[name]
-    return _ORDERS[table](table.read(spark, gold))
+    """A gold table in its reading order. In storage it is arranged for filtering instead."""
+    table = EXPORTABLE[name]
+    return table.read(spark, gold).transform(_OWN_ORDERS.get(table, aggregates.in_report_order))
 
 
 def export_csv(spark: SparkSession, gold: str, name: str, target: str) -> JobResult:

@@ -1,6 +1,7 @@
 """Building the five gold aggregates, in full or for the years that a load touches."""
 
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -22,7 +23,8 @@ AGGREGATES = {
     BY_PARTY: aggregates.by_party,
     BY_DISTRICT: aggregates.by_district,
     BY_CONTRIBUTOR_TYPE: aggregates.by_contributor_type,
-    BY_YEAR: aggregates.by_year,
+    # An estimate depends on the order in which tasks finish, so a retry could store another one.
+    BY_YEAR: partial(aggregates.by_year, exact_median=True),
     TOP_CONTRIBUTORS: aggregates.top_contributors,
 }
 
@@ -75,7 +77,8 @@ def refresh_gold(run: Run, star: Star, load: DataFrame, gold: str) -> JobResult:
 
     Distinct counts, medians and ranks cannot be added up, so each fiscal year that the load
     touches is computed again and replaces its partition. The files of other years stay as they
-    are, and repeating a refresh changes no figure.
+    are, and repeating a refresh changes no figure. If a dimension row has changed, such as a
+    candidate's party, add that row's earlier gifts to ``load``.
     """
     years = years_of(star.with_gifts(load).gifts(YEAR))
     stored = _store(run, star.for_years(years), gold, YearlyTable.replace_years)

@@ -1,22 +1,26 @@
 """Rewriting stored star tables in place. A stop midway leaves the old version of a table."""
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import Observation, SparkSession
 from pyspark.sql import functions as F
 
-from giftledger.functions.text import quoted
+from giftledger.functions.text import canonical_label, quoted
 from giftledger.operators import cleaning, donors, profiles
 from giftledger.operators.relational import string_columns
 from giftledger.plans.run import JobResult, concurrently
-from giftledger.schemas import RECEIVED
+from giftledger.schemas import PARTY, RECEIVED
 from giftledger.sources import layout, tables
-from giftledger.sources.catalog import CONTRIBUTIONS, CONTRIBUTORS, STAR_TABLES, Table
+from giftledger.sources.catalog import (
+    CONTRIBUTIONS,
+    CONTRIBUTORS,
+    RECIPIENTS,
+    REPAIR_REPORT,
+    STAR_TABLES,
+    Table,
+)
 from giftledger.sources.summaries import summary_frame
 
-REPAIR_REPORT = "repair_report"
-
-_REPAIR_SCHEMA = """table_name string, column_name string, changed_rows bigint, broken_rows bigint,
-                    distinct_values bigint"""
-
 
 def _repair_table(spark: SparkSession, table: Table, silver: str) -> list[tuple]:
     """Rewrite one table, counting changes on the way, and return its rows of the report."""
@@ -41,13 +45,15 @@ def repair_stored_encoding(spark: SparkSession, silver: str) -> JobResult:
     """Repair garbled text in every string column of the star, and scan for what is left.
 
     No row is added or dropped and no key is computed again. The verdict is ``clean`` if no
-    garbled letter remains, and ``broken`` otherwise.
+    garbled letter remains, and ``broken`` otherwise. The figures per column are stored beside the
+    star as ``repair_report``.
     """
     per_table = concurrently(spark, lambda table: _repair_table(spark, table, silver), STAR_TABLES)
     report = [row for rows in per_table.values() for row in rows]
     broken = {f"{table}.{column}": rows for table, column, _, rows, _ in report if rows}
+    stored = REPAIR_REPORT.replace(summary_frame(spark, report, REPAIR_REPORT.schema), silver)
     return JobResult(
-        {REPAIR_REPORT: summary_frame(spark, report, _REPAIR_SCHEMA)},
+        {REPAIR_REPORT.name: stored},
         metrics={"verdict": "broken" if broken else "clean", "broken_rows": broken},
     )
 
@@ -59,6 +65,17 @@ def canonicalize_stored_cities(spark: SparkSession, silver: str) -> JobResult:
     return JobResult({CONTRIBUTORS.name: rewritten})
 
 
+def canonicalize_stored_parties(
+    spark: SparkSession,
+    silver: str,
+    rules: Iterable[tuple[Sequence[str], str]] = cleaning.PARTY_LABEL_RULES,
+) -> JobResult:
+    """Give the stored recipients the proper label of each party whose name is damaged."""
+    stored = tables.read_table(spark, RECIPIENTS.path(silver))
+    labelled = stored.withColumn(PARTY, canonical_label(F.col(PARTY), rules))
+    return JobResult({RECIPIENTS.name: RECIPIENTS.replace(labelled, silver)})
+
+
 def cluster_contributions(spark: SparkSession, silver: str, target: str | None = None) -> JobResult:
     """Lay the fact out by received date, in place or in the folder ``target``."""
     gifts = tables.read_table(spark, CONTRIBUTIONS.path(silver))

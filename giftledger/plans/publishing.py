@@ -3,13 +3,22 @@
 from collections.abc import Callable, Collection, Iterable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from giftledger.operators import aggregates, limits, masking, reports
 from giftledger.plans.run import JobResult, concurrently
 from giftledger.rules import FederalRules
 from giftledger.sources import tables
-from giftledger.sources.catalog import CONTRIBUTORS, TOP_CONTRIBUTORS, table_path
+from giftledger.sources.catalog import (
+    CONTRIBUTORS,
+    DASHBOARD_MANIFEST,
+    GOLD_TABLES,
+    STAR_TABLES,
+    TOP_CONTRIBUTORS,
+    table_path,
+)
+from giftledger.sources.summaries import summary_frame
+from giftledger.sources.warehouse import Warehouse
 from giftledger.star import Star
 
 
@@ -60,21 +69,22 @@ def publish_dashboard(
     """Replace every dataset in ``target``, from the gifts of ``years`` (by default all gifts).
 
     The fact is shuffled once, into a roll-up that is partitioned by donor; the datasets are then
-    computed from that. The result's metrics are the rows written to each dataset.
+    computed from that. A manifest with the row count of each dataset is written last.
     """
     spark = star.contributions.sparkSession
     datasets = dashboard_datasets(rules, compared_years)
     with star.for_years(years).shared(with_donors=True) as selected:
 
         def publish(name: str) -> tuple[DataFrame, int]:
-            stored = tables.replace_table(datasets[name](selected), table_path(target, name))
-            return stored, stored.count()
+            rows = tables.replace_table(datasets[name](selected), table_path(target, name))
+            return rows, rows.count()
 
         published = concurrently(spark, publish, datasets)
-    return JobResult(
-        tables={name: stored for name, (stored, _) in published.items()},
-        metrics={name: count for name, (_, count) in published.items()},
-    )
+    counts = {name: count for name, (_, count) in published.items()}
+    manifest = summary_frame(spark, counts.items(), DASHBOARD_MANIFEST.schema)
+    stored = {name: rows for name, (rows, _) in published.items()}
+    stored[DASHBOARD_MANIFEST.name] = DASHBOARD_MANIFEST.replace(manifest, target)
+    return JobResult(stored, metrics=counts)
 
 
 def donor_tables(
@@ -108,3 +118,24 @@ def publish_donors(
         return tables.replace_table(readable[name], table_path(target, name))
 
     return JobResult(concurrently(spark, publish, readable))
+
+
+def register_views(
+    spark: SparkSession,
+    warehouse: Warehouse,
+    privileged: bool = False,
+    personal: Collection[str] = masking.PERSONAL_COLUMNS,
+) -> list[str]:
+    """Offer the stored silver and gold tables to SQL by name, masked unless ``privileged``.
+
+    Call it again after a rebuild. Views hide values from a session's queries; they do not keep
+    anyone from the files. Returns the names of the views.
+    """
+    hidden = () if privileged else personal
+    names = []
+    for folder, layer in ((warehouse.silver, STAR_TABLES), (warehouse.gold, GOLD_TABLES)):
+        for table in layer:
+            if tables.locate(spark, table.path(folder)):
+                masking.mask(table.read(spark, folder), hidden).createOrReplaceTempView(table.name)
+                names.append(table.name)
+    return names

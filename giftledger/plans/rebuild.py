@@ -14,8 +14,9 @@ from giftledger.plans.run import JobResult, Run
 from giftledger.rules import CapRules
 from giftledger.schemas import YEAR
 from giftledger.sources import files
-from giftledger.sources.catalog import BY_YEAR, COMPLIANCE_FLAGS, DISCLOSURE_LIST, QUALITY_LOG
+from giftledger.sources.catalog import BY_YEAR, COMPLIANCE_FLAGS, DISCLOSURE_LIST
 from giftledger.sources.landing import SOURCE_ENCODING
+from giftledger.sources.warehouse import Warehouse
 from giftledger.star import Star
 
 logger = logging.getLogger(__name__)
@@ -24,38 +25,6 @@ STAGES = ("bronze", "silver", "donors", "gold", "compliance")
 MASKING = "masking"
 
 
-@dataclass(frozen=True)
-class Warehouse:
-    """The folders of the layers under one root."""
-
-    root: str
-
-    @property
-    def bronze(self) -> str:
-        """The filings as they were delivered."""
-        return f"{self.root}/bronze"
-
-    @property
-    def silver(self) -> str:
-        """The star."""
-        return f"{self.root}/silver"
-
-    @property
-    def gold(self) -> str:
-        """The aggregates and the compliance tables."""
-        return f"{self.root}/gold"
-
-    @property
-    def log(self) -> str:
-        """The quality log."""
-        return QUALITY_LOG.path(f"{self.root}/ops")
-
-    @property
-    def rebuilds(self) -> str:
-        """One numbered folder per rebuild, with an empty file for each stage that it finished."""
-        return f"{self.root}/ops/rebuilds"
-
-
 @dataclass(frozen=True)
 class Rebuild:
     """The settings of a rebuild. Stages share only stored tables, so each can also run alone.

@@ -19,15 +19,16 @@ from giftledger.sources.catalog import (
     COMPLIANCE_FLAGS,
     CONTRIBUTIONS,
     CONTRIBUTORS,
+    DASHBOARD_MANIFEST,
     DISCLOSURE_LIST,
     QUALITY_LOG,
     RAW_CONTRIBUTIONS,
     RECIPIENTS,
+    REPAIR_REPORT,
     STAR_TABLES,
     Table,
 )
 from giftledger.sources.scratch import new_folder
-from giftledger.sources.summaries import summary_frame
 from giftledger.star import Star
 
 # The time under which a trial appends to its copy of the log, fixed so that trials are repeatable.
@@ -62,23 +63,20 @@ def clean_silver_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check and log the star's sizes and keys, and return the fifteen results."""
     run, _ = trial(spark)
-    outcomes = silver.validate_star(run, Star.read(spark, data_dir)).outcomes
-    return summary_frame(
-        spark,
-        [(o.name, o.target, o.observed, o.status) for o in outcomes],
-        "check_name string, target string, observed bigint, status string",
+    silver.validate_star(run, Star.read(spark, data_dir))
+    return quality_log.read(spark, run.log).selectExpr(
+        "split_part(check_name, ': ', 1) AS check_name",
+        "split_part(check_name, ': ', 2) AS target",
+        "observed",
+        "status",
     )
 
 
 def aggregate_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the five gold aggregates, and return the results of their nine checks."""
     run, folder = trial(spark)
-    outcomes = gold.aggregate_gold(run, Star.read(spark, data_dir), folder).outcomes
-    return summary_frame(
-        spark,
-        [(o.name, o.status, o.observed) for o in outcomes],
-        "check_name string, status string, observed bigint",
-    )
+    gold.aggregate_gold(run, Star.read(spark, data_dir), folder)
+    return quality_log.read(spark, run.log).select("check_name", "status", "observed")
 
 
 def apply_compliance_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +97,7 @@ def publish_dashboard_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the dashboard's datasets for the current years, and return their row counts."""
     _, folder = trial(spark)
     result = publishing.publish_dashboard(Star.read(spark, data_dir), folder, CURRENT_YEARS)
-    return summary_frame(spark, result.metrics.items(), "dataset string, row_count bigint")
+    return result.tables[DASHBOARD_MANIFEST.name]
 
 
 def publish_masked_donors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +109,7 @@ def publish_masked_donors(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_stored_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair the star's text in place, and return what changed and what is left per column."""
     _, folder = _trial_on_copy(spark, data_dir, *STAR_TABLES)
-    return maintenance.repair_stored_encoding(spark, folder).tables[maintenance.REPAIR_REPORT]
+    return maintenance.repair_stored_encoding(spark, folder).tables[REPAIR_REPORT.name]
 
 
 def canonicalize_city_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -164,6 +164,16 @@ DISCLOSURE_LIST = YearlyTable(
         cap_status string, _aggregated_at timestamp""",
     spread_by=DONOR,
 )
+GOLD_TABLES = (
+    BY_PARTY,
+    BY_DISTRICT,
+    BY_CONTRIBUTOR_TYPE,
+    BY_YEAR,
+    TOP_CONTRIBUTORS,
+    COMPLIANCE_FLAGS,
+    DISCLOSURE_LIST,
+)
+
 DONOR_CAP_STATUS = YearlyTable(
     "donor_cap_status",
     f"""contributor_key string, fiscal_year int, total_donated_amount {MONEY},
@@ -193,6 +203,12 @@ CAP_ALERTS = Table(
         gifts_at_alert bigint""",
 )
 
+DASHBOARD_MANIFEST = Table("dashboard_manifest", "dataset string, row_count bigint")
+REPAIR_REPORT = Table(
+    "repair_report",
+    """table_name string, column_name string, changed_rows bigint, broken_rows bigint,
+       distinct_values bigint""",
+)
 QUALITY_LOG = Table(
     "data_quality_log",
     strings(["check_name", "status", "detail", "checked_at", "phase", "run_start"]),

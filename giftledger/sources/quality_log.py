@@ -27,7 +27,7 @@ def append(
     run = (_as_text(checked_at), phase, _as_text(run_start))
     entries = [(o.title, o.status, o.detail, *run, o.observed) for o in outcomes]
     frame = summary_frame(spark, entries, f"{QUALITY_LOG.schema}, observed bigint")
-    frame.coalesce(1).write.mode("append").parquet(path)
+    frame.write.mode("append").parquet(path)
 
 
 def read(spark: SparkSession, path: str) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql.types import StructType
 
 
 def summary_frame(spark: SparkSession, rows: Iterable[tuple], ddl: str) -> DataFrame:
-    """``rows`` as a DataFrame. Going through Arrow spares the executors a Python process."""
+    """A few ``rows`` as one partition. Through Arrow, the executors need no Python process."""
     schema = StructType.fromDDL(ddl)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    table = pa.Table.from_pylist(records, to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema).coalesce(1)

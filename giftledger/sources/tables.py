@@ -8,7 +8,8 @@ written beside the table and then renamed into place::
     silver/_versions/contributors.parquet/<time>/old   the version that it replaced
 
 Nothing is deleted; expire ``_versions`` with the storage's own retention rules. A table may have
-one writer at a time, on a file system that renames folders atomically.
+one writer at a time, on a file system that renames folders atomically. A query that is reading a
+table while it is replaced fails, and has to be run again.
 """
 
 import posixpath
@@ -46,6 +47,7 @@ def _swap(spark: SparkSession, new: str, path: str, old: str) -> None:
     if files.exists(spark, path):
         files.move(spark, path, old)
     files.move(spark, new, path)
+    spark.catalog.refreshByPath(path)
 
 
 def locate(spark: SparkSession, path: str) -> str | None:
@@ -79,7 +81,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str | None =
 def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Like :func:`read_table`, but a table that has not been written yet has no rows."""
     if locate(spark, path) is None:
-        return spark.read.schema(schema).parquet().limit(0)
+        return spark.createDataFrame([], schema).limit(0)
     return read_table(spark, path, schema)
 
 

@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from giftledger import Star
 from giftledger.functions import money
 from giftledger.operators import aggregates, reports
 from giftledger.queries import dashboard, dashboard_sql, filings, filings_sql, totals, totals_sql
@@ -62,6 +63,11 @@ def test_only_the_median_is_estimated(spark, data_dir, query, sql, keys):
     assert_quantiles(rows, data_dir, keys, {"median_contribution": 0.5})
 
 
+def test_exact_medians(spark, data_dir):
+    rows = reports.party_avg_vs_count(Star.read(spark, data_dir), exact_median=True)
+    assert_matches_sql(rows, data_dir, dashboard_sql.PARTY_MEANS_WITH_EXACT_MEDIAN)
+
+
 def test_gift_quantiles(spark, data_dir):
     quantiles = {f"p{percent}": percent / 100 for percent in (25, 50, 75, 90, 99)}
     rows = totals.approx_gift_quantiles(spark, data_dir)

@@ -37,6 +37,7 @@ def test_the_batch_commands(command, folder):
     assert command("transform @bronze @silver @log")["metrics"]["duplicates"] == 1
     assert set(command("clean-donors @silver @log")["checks"].values()) == {"PASS"}
     command("repair-cities @silver")
+    command("repair-parties @silver")
     command("cluster @silver")
     assert command("repair-encoding @silver")["metrics"]["verdict"] == "clean"
     assert len(command("check-nulls @silver @log")["checks"]) == 3

@@ -9,13 +9,23 @@ import pytest
 
 from giftledger import Star
 from giftledger.operators import donors, masking
-from giftledger.plans import cap_status, exports, gold, maintenance, merges, publishing, silver
-from giftledger.plans.rebuild import Rebuild, Warehouse, yearly_summary
+from giftledger.plans import (
+    cap_status,
+    compliance,
+    exports,
+    gold,
+    maintenance,
+    merges,
+    publishing,
+    silver,
+)
+from giftledger.plans.rebuild import Rebuild, yearly_summary
 from giftledger.plans.run import ChecksFailed, JobResult, utc_now
 from giftledger.queries import jobs_sql
 from giftledger.session import settings
 from giftledger.sources import catalog, quality_log, tables
 from giftledger.sources.catalog import CONTRIBUTIONS, CONTRIBUTORS, RAW_CONTRIBUTIONS
+from giftledger.sources.warehouse import Warehouse
 from tests.awkward import garbled
 from tests.support import (
     assert_matches_sql,
@@ -178,7 +188,7 @@ def test_repair_reports_broken_text_until_none_is_left(spark, folder):
 
 def test_every_published_dataset_equals_its_sql(spark, folder, awkward_dir):
     result = publishing.publish_dashboard(Star.read(spark, awkward_dir), folder, [2025, 2026])
-    assert result.tables.keys() == jobs_sql.CURRENT_DATASETS.keys()
+    assert result.metrics.keys() == jobs_sql.CURRENT_DATASETS.keys()
     for name, sql in jobs_sql.CURRENT_DATASETS.items():
         assert_matches_sql(spark.read.parquet(catalog.table_path(folder, name)), awkward_dir, sql)
 
@@ -191,3 +201,31 @@ def test_only_privileged_readers_see_names(spark):
     ]
     for rows in publishing.donor_tables(star, privileged=True).values():
         assert rows.first().contributor_name == "Doe, Sam"
+
+
+def test_views_mask_every_table_with_names(spark, run, folder):
+    warehouse = Warehouse(folder)
+    star = star_of(spark, [gift("a", 900)], [donor("a", name="Doe, Sam")])
+    CONTRIBUTORS.replace(star.contributors, warehouse.silver)
+    compliance.write_disclosure_list(run, star, warehouse.gold)
+    names = """SELECT contributor_name FROM contributors
+               UNION SELECT contributor_last_name FROM disclosure_list"""
+    for privileged, expected in ((True, "Doe, Sam"), (False, masking.PLACEHOLDER)):
+        views = publishing.register_views(spark, warehouse, privileged)
+        assert views == ["contributors", "disclosure_list"]
+        assert spark.sql(names).collect() == [(expected,)]
+
+
+def test_stored_labels_are_repaired_and_other_columns_stay(spark, folder):
+    damaged = donor("a", name="doé", city="Montr??al")
+    write_parquet(CONTRIBUTORS.path(folder), CONTRIBUTORS.schema, [damaged])
+    maintenance.canonicalize_stored_cities(spark, folder)
+    stored = CONTRIBUTORS.read(spark, folder)
+    assert by_key(stored, "contributor_name", "contributor_city") == {"doé": "MONTRÉAL"}
+
+    recipients = catalog.RECIPIENTS
+    rows = [{"recipient_id": 1, "political_party": "Ralliement Bor??alin"}, {"recipient_id": 2}]
+    write_parquet(recipients.path(folder), recipients.schema, rows)
+    maintenance.canonicalize_stored_parties(spark, folder)
+    stored = recipients.read(spark, folder)
+    assert by_key(stored, "recipient_id", "political_party") == {1: "Ralliement Boréalin", 2: None}
