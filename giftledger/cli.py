@@ -321,11 +321,13 @@ def _stream_cap_alerts(spark: SparkSession, args: Namespace) -> JobResult:
 @_command("query", "query", "--data", "--output")
 def _query(spark: SparkSession, args: Namespace) -> JobResult:
     """Show or store the result of a named query."""
-    rows = QUERIES[args.query](spark, args.data)
-    if args.output:
-        return JobResult(metrics={"rows": tables.replace_table(rows, args.output).count()})
-    rows.show(truncate=40)
-    return JobResult()
+    query = QUERIES[args.query]
+    if not args.output:
+        query(spark, args.data).show(truncate=40)
+        return JobResult()
+    tables.require_replaceable(spark, args.output)
+    stored = tables.replace_table(query(spark, args.data), args.output)
+    return JobResult(metrics={"rows": stored.count()})
 
 
 def build_parser() -> ArgumentParser:

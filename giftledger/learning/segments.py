@@ -12,8 +12,8 @@ from giftledger.star import Star
 
 SEGMENTS = 5
 
-# k-means can end in a poor local optimum. It is started again, up to this many times, while more
-# than this share of the variance remains within the segments.
+# k-means can end in a poor local optimum. It is started again, up to this many times, while a
+# segment is empty or more than this share of the variance remains within the segments.
 STARTS = 5
 ACCEPTABLE_VARIANCE = 0.35
 
@@ -55,14 +55,14 @@ def _centres(points: DataFrame, k: int, total_variance: float) -> list[list[floa
     # Among few points, parallel seeding can come up with fewer than k centres, which is an error.
     seeding = "k-means||" if distinct >= 20 * k else "random"
     means = KMeans(k=k, featuresCol="point", weightCol="count", initMode=seeding, tol=0.01)
-    best_cost, best = float("inf"), []
+    attempts = []
     for seed in range(STARTS):
         model = means.setSeed(seed).fit(points)
-        if model.summary.trainingCost < best_cost:
-            best_cost, best = model.summary.trainingCost, model.clusterCenters()
-        if best_cost <= ACCEPTABLE_VARIANCE * total_variance:
+        unused, cost = model.summary.clusterSizes.count(0), model.summary.trainingCost
+        attempts.append((unused, cost, [centre.tolist() for centre in model.clusterCenters()]))
+        if not unused and cost <= ACCEPTABLE_VARIANCE * total_variance:
             break
-    return [centre.tolist() for centre in best]
+    return min(attempts)[-1]
 
 
 def _nearest(centres: list[list[float]]) -> Column:

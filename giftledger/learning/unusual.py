@@ -13,6 +13,7 @@ from math import log
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from giftledger.functions import measures as m
 from giftledger.operators import caps
 from giftledger.operators.relational import null_safe_join
 from giftledger.rules import CapRules
@@ -58,16 +59,25 @@ def donor_year_signals(star: Star, rules: CapRules = CapRules()) -> DataFrame:
         )
         .repartition(DONOR)
     )
-    totals = (
+    additive = ("monetary_amount", "gift_count", "monetary_count", "near")
+    per_party = (
         weekly.withColumn("in_week", F.sum("dated").over(Window.partitionBy(*_KEYS, "week")))
-        .groupBy(*_KEYS)
+        .groupBy(*_KEYS, PARTY)
         .agg(
-            *caps.donor_year_measures(),
-            F.sum("near").alias("near_threshold_gifts"),
-            F.max("in_week").alias("busiest_week_gifts"),
-            F.size(F.collect_set(PARTY)).alias("distinct_parties"),
+            *(F.sum(name).alias(name) for name in additive),
+            F.max("in_week").alias("in_week"),
+            F.count_distinct(RECIPIENT).alias("recipients"),
         )
     )
+    totals = per_party.groupBy(*_KEYS).agg(
+        m.total_monetary(caps.TOTAL),
+        m.contribution_count(),
+        m.avg_contribution("avg_contribution_amount"),
+        F.sum("near").alias("near_threshold_gifts"),
+        F.max("in_week").alias("busiest_week_gifts"),
+        F.sum("recipients").alias("distinct_recipients"),
+        F.count(PARTY).alias("distinct_parties"),
+    )
     is_flagged = (F.col("cap_status") == caps.OVER_CAP) | F.col("is_structuring_pattern")
     return (
         star.with_donor(caps.with_giving_flags(totals, rules), "contributor_name")

@@ -37,19 +37,18 @@ def cap_status(total: Column, rules: CapRules = CapRules()) -> Column:
     )
 
 
-def donor_year_measures() -> list[Column]:
-    """The monetary total, gift count, mean gift and number of recipients of a donor-year."""
-    return [
-        m.total_monetary(TOTAL),
-        m.contribution_count(),
-        m.avg_contribution("avg_contribution_amount"),
-        F.expr(f"int(count(DISTINCT {RECIPIENT})) AS distinct_recipients"),
-    ]
-
-
 def donor_year_totals(star: Star) -> DataFrame:
-    """Each donor-year with its :func:`donor_year_measures`."""
-    return star.giving(YEAR).groupBy(DONOR, YEAR).agg(*donor_year_measures())
+    """The monetary total, gift count, mean gift and number of recipients of each donor-year."""
+    return (
+        star.giving(YEAR)
+        .groupBy(DONOR, YEAR)
+        .agg(
+            m.total_monetary(TOTAL),
+            m.contribution_count(),
+            m.avg_contribution("avg_contribution_amount"),
+            F.expr(f"int(count(DISTINCT {RECIPIENT})) AS distinct_recipients"),
+        )
+    )
 
 
 def with_cap_status(totals: DataFrame, rules: CapRules = CapRules()) -> DataFrame:
@@ -88,8 +87,8 @@ def identity_flags(donors: DataFrame, rules: CapRules = CapRules()) -> DataFrame
     crowded address are never gathered.
     """
     name_range = {
-        "least_name": (F.min, "contributor_name"),
-        "greatest_name": (F.max, "contributor_name"),
+        "least_name": F.min("contributor_name"),
+        "greatest_name": F.max("contributor_name"),
     }
     is_shared = ~F.equal_null("least_name", "greatest_name")
     if rules.require_address:
@@ -103,7 +102,7 @@ def identity_flags(donors: DataFrame, rules: CapRules = CapRules()) -> DataFrame
             F.concat_ws("", "contributor_first_name", "contributor_last_name")
         ),
     }
-    ranged = with_group_totals(donors, _ADDRESS, DONOR, name_range)
+    ranged = with_group_totals(donors, _ADDRESS, name_range)
     return ranged.withColumns(flags).drop(*name_range)
 
 

@@ -14,19 +14,25 @@ from giftledger.operators.relational import string_columns
 from giftledger.schemas import (
     AMOUNT,
     DONOR,
+    DONOR_FIELDS,
     ENTITY,
     EVENT,
+    EVENT_FIELDS,
+    GIFT_FIELDS,
     INGESTED_AT,
     LINEAGE,
     PARTY,
     RECEIVED,
     RECIPIENT,
+    RECIPIENT_FIELDS,
+    RETURN_FIELDS,
+    SOURCE_FIELDS,
     SOURCE_FILE,
     YEAR,
 )
 
 # The 16 free-text fields, which can hold accents and so can be garbled.
-RECIPIENT_TEXT = (
+TEXT_FIELDS = (
     "political_entity",
     "recipient",
     "recipient_last_name",
@@ -34,20 +40,14 @@ RECIPIENT_TEXT = (
     "recipient_middle_initial",
     "political_party_of_recipient",
     "electoral_district",
-)
-DONOR_NAMES = (
+    "electoral_event",
+    "financial_report",
     "contributor_name",
     "contributor_last_name",
     "contributor_first_name",
     "contributor_middle_initial",
-)
-ADDRESS_TEXT = ("contributor_city", "contributor_postal_code")
-TEXT_FIELDS = (
-    *RECIPIENT_TEXT,
-    "electoral_event",
-    "financial_report",
-    *DONOR_NAMES,
-    *ADDRESS_TEXT,
+    "contributor_city",
+    "contributor_postal_code",
     "leadership_contestant",
 )
 
@@ -66,6 +66,7 @@ PARTY_LABEL_RULES = (
     (("risson", "Party"), "Parti Hérisson Party"),
 )
 
+ADDRESS_FIELDS = ("contributor_city", "contributor_province", "contributor_postal_code")
 AMOUNT_FIELDS = ("monetary_amount", "non_monetary_amount")
 TYPED_FIELDS = (RECIPIENT, "fiscal_election_date", RECEIVED, *AMOUNT_FIELDS)
 
@@ -105,25 +106,24 @@ def repair_all_strings(rows: DataFrame) -> DataFrame:
     return repair_text(rows, string_columns(rows))
 
 
-def repair_filing_text(raw: DataFrame, fields: Sequence[str] = TEXT_FIELDS) -> DataFrame:
-    """Repair text ``fields``. A file's first field also loses the file's byte-order mark."""
-    repaired = repair_text(raw, fields)
+def repair_filing_text(raw: DataFrame, fields: Sequence[str] = SOURCE_FIELDS) -> DataFrame:
+    """Repair the free text among ``fields``. The first field also loses a byte-order mark."""
+    repaired = repair_text(raw, [name for name in fields if name in TEXT_FIELDS])
     if ENTITY in fields:
         return repaired.withColumn(ENTITY, encoding.strip_byte_order_mark(ENTITY))
     return repaired
 
 
 def standardize_addresses(
-    raw: DataFrame, province_aliases: Mapping[str, str] = addresses.PROVINCE_ALIASES
+    repaired: DataFrame, province_aliases: Mapping[str, str] = addresses.PROVINCE_ALIASES
 ) -> DataFrame:
-    """Repair and standardize the donor's city, province and postal code."""
-    return repair_filing_text(raw, ADDRESS_TEXT).withColumns(
+    """Put the donor's city, province and postal code in standard form."""
+    city, province, postal_code = ADDRESS_FIELDS
+    return repaired.withColumns(
         {
-            "contributor_city": addresses.city_name("contributor_city"),
-            "contributor_province": addresses.province_code(
-                "contributor_province", province_aliases
-            ),
-            "contributor_postal_code": addresses.postal_code("contributor_postal_code"),
+            city: addresses.city_name(city),
+            province: addresses.province_code(province, province_aliases),
+            postal_code: addresses.postal_code(postal_code),
         }
     )
 
@@ -146,21 +146,21 @@ def _type_gift(raw: DataFrame) -> DataFrame:
 
 def clean_recipient_fields(raw: DataFrame) -> DataFrame:
     """Repair the recipient's text and parse its id, under the names that the star uses."""
-    return _type_recipient(repair_filing_text(raw, RECIPIENT_TEXT)).withColumnsRenamed(
+    return _type_recipient(repair_filing_text(raw, RECIPIENT_FIELDS)).withColumnsRenamed(
         {"recipient": "recipient_name", "political_party_of_recipient": PARTY}
     )
 
 
 def clean_donor_fields(raw: DataFrame) -> DataFrame:
     """Repair the donor's names, standardize the address, and add the donor's key."""
-    cleaned = standardize_addresses(repair_filing_text(raw, DONOR_NAMES))
+    cleaned = standardize_addresses(repair_filing_text(raw, DONOR_FIELDS))
     return cleaned.withColumn(DONOR, keys.contributor_key())
 
 
 def clean_event_fields(raw: DataFrame) -> DataFrame:
     """Repair the event's name, parse its date, and add its fiscal year and key."""
     return (
-        _type_event(repair_filing_text(raw, ["electoral_event"]))
+        _type_event(repair_filing_text(raw, EVENT_FIELDS))
         .withColumn("electoral_event", text.null_if_placeholder(F.col("electoral_event")))
         .withColumn(EVENT, keys.event_key())
     )
@@ -169,7 +169,7 @@ def clean_event_fields(raw: DataFrame) -> DataFrame:
 def clean_gift_fields(raw: DataFrame) -> DataFrame:
     """Repair the gift's text, parse its date and amounts, and add its total."""
     optional = ("contribution_given_through", "leadership_contestant")
-    repaired = repair_filing_text(raw, ["financial_report", "leadership_contestant"])
+    repaired = repair_filing_text(raw, RETURN_FIELDS + GIFT_FIELDS)
     return _type_gift(repaired).withColumns(
         {name: text.null_if_placeholder(F.col(name)) for name in optional}
     )
@@ -205,11 +205,11 @@ def address_changes(raw: DataFrame) -> DataFrame:
     """Each distinct filed address beside its standard form, with the rows that hold it."""
     parts = ("city", "province", "postal_code")
     filed = (
-        raw.groupBy(*(f"contributor_{part}" for part in parts))
+        raw.groupBy(*ADDRESS_FIELDS)
         .agg(F.count("*").alias("row_count"))
         .selectExpr("*", *(f"contributor_{part} AS raw_{part}" for part in parts))
     )
-    return standardize_addresses(filed).selectExpr(
+    return standardize_addresses(repair_filing_text(filed, ADDRESS_FIELDS)).selectExpr(
         *(f"raw_{part}" for part in parts),
         *(f"contributor_{part} AS {part}" for part in parts),
         "row_count",

@@ -60,11 +60,11 @@ def resolve_identities(donors: DataFrame) -> DataFrame:
     """
     members = materialize(_memberships(donors), "memberships")
     bridged = members.where(F.isnotnull("bridge")).select("home", "bridge")
-    links = with_group_totals(bridged, ["bridge"], "home", {"hub": (F.min, "home")})
+    links = with_group_totals(bridged, ["bridge"], {"hub": F.min("home")})
     components = connected_components(links.selectExpr("home AS a", "hub AS b"))
-    people = relabel(members, "home", components, spread_by=DONOR)
-    totals = {IDENTITY: (F.min, DONOR), "identity_size": (F.sum, F.lit(1))}
-    return with_group_totals(people, ["home"], DONOR, totals).select(DONOR, *totals)
+    people = materialize(relabel(members.drop("bridge"), "home", components, DONOR), "people")
+    totals = {IDENTITY: F.min(DONOR), "identity_size": F.count("*")}
+    return with_group_totals(people, ["home"], totals).select(DONOR, *totals)
 
 
 def resolved_cap_breaches(star: Star, rules: CapRules = CapRules()) -> DataFrame:

@@ -11,18 +11,30 @@ from pyspark.sql.types import StringType
 # A table of up to this many stored bytes fits any executor as a hash table.
 BROADCAST_LIMIT = 16 * 2**20
 
-PARTITION_BYTES = 32 * 2**20
+MIN_PARTITION_BYTES, MAX_PARTITION_BYTES = 2**20, 32 * 2**20
 
 
 def stored_bytes(table: DataFrame) -> int:
-    """The size that Spark derives from the table's files, without running a job."""
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    """The size of the table's files, or Spark's estimate of its size if that is larger.
+
+    The estimate alone is no bound: it shrinks with each dropped column, however narrow that is.
+    """
+    plan = table._jdf.queryExecution().optimizedPlan()
+    scans = plan.collectLeaves()
+    sizes = [_estimate(scans.apply(index)) for index in range(scans.size())]
+    return max(sum(sizes), _estimate(plan))
+
+
+def _estimate(plan) -> int:
+    return int(str(plan.stats().sizeInBytes()))
 
 
 def partitions_for(table: DataFrame) -> int:
-    """Enough partitions for the table's size and for all cores, up to the shuffle width."""
-    spark = table.sparkSession
-    needed = max(spark.sparkContext.defaultParallelism, stored_bytes(table) // PARTITION_BYTES)
+    """One partition per core, as far as that keeps their size in range, up to the shuffle width."""
+    spark, size = table.sparkSession, stored_bytes(table)
+    per_core = min(spark.sparkContext.defaultParallelism, size // MIN_PARTITION_BYTES + 1)
+    # A single partition does not count as partitioned by any key, so joins would shuffle it again.
+    needed = max(2, per_core, size // MAX_PARTITION_BYTES + 1)
     return min(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 

@@ -4,7 +4,7 @@ A plain join or window sends every row of a key to one task. Filings have keys t
 share of all rows: the nameless donor, the empty address, an election year.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,72 +12,69 @@ from pyspark.sql import functions as F
 from giftledger.operators.relational import is_small, null_safe_join
 from giftledger.sources.scratch import materialize
 
-SALTS = 2048
-
-# A key is hot if a sample of the rows holds it this often. Only the hottest are salted; Spark's own
-# handling of skewed partitions covers the rest, none of which can have over 1% of the rows.
+# A key is hot if a sample of the rows holds it this often.
 SAMPLE_FRACTION = 0.01
-HOT_IN_SAMPLE = 200
-MAX_HOT_KEYS = 100
+HOT_IN_SAMPLE = 20
+
+# How many of the hottest keys are treated apart. Each other key then has at most about one part in
+# this many of the rows, and takes the ordinary path. Joins need fewer, as Spark itself can split
+# their skewed partitions.
+MAX_HOT_JOIN_KEYS = 100
+MAX_HOT_GROUPS = 2000
+
+SALTS = 1024
 
 _SALT = "_salt"
 _SLICE = "_slice"
 _CARRIED = "_carried"
 
 
-def _salt(spread_by: str) -> Column:
-    return F.expr(f"int(pmod(xxhash64({spread_by}), {SALTS}))")
-
+def hot_key_test(rows: DataFrame, keys: Sequence[str], limit: int) -> Column:
+    """A condition that holds for the ``limit`` hottest values of ``keys`` in ``rows``, or fewer.
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The commonest non-null values of ``key``, as far as they are common enough to matter."""
-    sample = rows.select(key).sample(SAMPLE_FRACTION, seed=0).dropna()
-    common = sample.groupBy(key).count().where(F.col("count") >= HOT_IN_SAMPLE)
-    return [row[key] for row in common.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+    It comes from a sample, so it may choose a row's path but never its result.
+    """
+    hashed = f"xxhash64({', '.join(f'string({key})' for key in keys)})"
+    sample = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0).selectExpr(f"{hashed} AS key")
+    common = sample.groupBy("key").count().where(f"count >= {HOT_IN_SAMPLE}")
+    hottest = [f"{row.key}L" for row in common.orderBy(F.desc("count")).take(limit)]
+    return F.expr(f"{hashed} IN ({', '.join(hottest)})" if hottest else "false")
 
 
 def skewed_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows``, in which the first of ``keys`` may be hot, to a table with unique ``keys``.
+    """Join ``rows`` to a table in which ``keys`` are unique.
 
     A small table is broadcast. Otherwise the rows of each hot key are spread by a hash of
-    ``spread_by``, and only that key's row of the table is repeated to meet them. The sample decides
-    where rows meet, never whether they do. Null matches null.
+    ``spread_by``, and only that key's row of the table is repeated to meet them. Null matches null.
     """
     if is_small(table):
         return null_safe_join(rows, table.hint("broadcast"), keys, how)
-    is_hot = F.col(keys[0]).isin(hot_keys(rows, keys[0]))
-    spread = rows.withColumn(_SALT, F.when(is_hot, _salt(spread_by)).otherwise(0))
-    salts = F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0))
-    repeated = table.withColumn(_SALT, F.explode(salts))
+    is_hot = hot_key_test(rows, keys, MAX_HOT_JOIN_KEYS)
+    salt = F.expr(f"int(pmod(xxhash64({spread_by}), {SALTS}))")
+    spread = rows.withColumn(_SALT, F.when(is_hot, salt).otherwise(0))
+    all_salts = F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0))
+    repeated = table.withColumn(_SALT, F.explode(all_salts))
     return null_safe_join(spread, repeated, [*keys, _SALT], how).drop(_SALT)
 
 
 def with_group_totals(
-    rows: DataFrame,
-    keys: Sequence[str],
-    spread_by: str,
-    totals: Mapping[str, tuple[Callable[[Column | str], Column], Column | str]],
+    rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Column]
 ) -> DataFrame:
-    """Add aggregates of each row's group to the row. Null keys form groups too.
-
-    A group is split by a hash of ``spread_by`` into at most ``SALTS`` pieces. Only the pieces'
-    partial results meet in one task, and each piece is joined back on its own.
+    """Add the aggregates ``totals`` of each row's group to the row. Null keys form groups too.
 
-    Args:
-        totals: For each new column, an aggregate that can be applied to its own results
-            (``F.sum``, ``F.min`` or ``F.max``) and the value to apply it to.
+    Ordinary groups go through a window. The rows of hot groups stay where they are: their totals
+    are combined from partial ones and, being at most ``MAX_HOT_GROUPS``, broadcast back.
     """
-    salted = rows.withColumn(_SALT, _salt(spread_by))
-    pieces = salted.groupBy(*keys, _SALT).agg(
-        *(combine(value).alias(name) for name, (combine, value) in totals.items())
-    )
+    is_hot = hot_key_test(rows, keys, MAX_HOT_GROUPS)
     group = Window.partitionBy(*keys)
-    combined = pieces.withColumns(
-        {name: combine(name).over(group) for name, (combine, _) in totals.items()}
+    ordinary = rows.where(~is_hot).withColumns(
+        {name: total.over(group) for name, total in totals.items()}
     )
-    return null_safe_join(salted, combined, [*keys, _SALT]).drop(_SALT)
+    hot = rows.where(is_hot)
+    hot_totals = hot.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
+    return ordinary.unionByName(null_safe_join(hot, F.broadcast(hot_totals), keys))
 
 
 def with_running_total(

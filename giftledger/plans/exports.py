@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from giftledger.operators import aggregates, caps
 from giftledger.plans.run import JobResult
-from giftledger.sources import tables
 from giftledger.sources.catalog import COMPLIANCE_FLAGS, DISCLOSURE_LIST, GOLD_TABLES
-from giftledger.sources.landing import CSV_DIALECT
+from giftledger.sources.landing import replace_csv
 
 EXPORTABLE = {table.name: table for table in GOLD_TABLES}
 
@@ -21,6 +20,5 @@ def read_ordered(spark: SparkSession, gold: str, name: str) -> DataFrame:
 
 def export_csv(spark: SparkSession, gold: str, name: str, target: str) -> JobResult:
     """Replace ``target`` with headed UTF-8 CSV files that, taken by name, are in reading order."""
-    with tables.replacing(spark, target) as staging:
-        read_ordered(spark, gold, name).write.options(**CSV_DIALECT).csv(staging)
+    replace_csv(read_ordered(spark, gold, name), target)
     return JobResult()

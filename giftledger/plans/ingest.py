@@ -36,8 +36,7 @@ def split_by_year(
     ``manifest`` counts the records that were written to each bucket.
     """
     records = landing.read_by_position(spark, source, encoding).withColumn(BUCKET, year_bucket())
-    with tables.replacing(spark, target) as staging:
-        records.write.partitionBy(BUCKET).options(**landing.CSV_DIALECT).csv(staging)
+    landing.replace_csv(records, target, [BUCKET])
     manifest = read_split(spark, target).groupBy(BUCKET).agg(F.count("*").alias("row_count"))
     return JobResult({"manifest": manifest})
 

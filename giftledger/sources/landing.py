@@ -2,11 +2,13 @@
 
 import re
 from collections import Counter
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from giftledger.schemas import INGESTED_AT, SOURCE_FIELDS, SOURCE_FILE, strings
+from giftledger.sources import tables
 
 SOURCE_ENCODING = "ISO-8859-1"
 
@@ -68,3 +70,10 @@ def with_lineage(records: DataFrame, ingested_at: Column) -> DataFrame:
     return records.withColumns(
         {SOURCE_FILE: F.col("_metadata.file_path"), INGESTED_AT: ingested_at}
     )
+
+
+def replace_csv(records: DataFrame, target: str, partition_by: Sequence[str] = ()) -> None:
+    """Replace the folder ``target`` with headed UTF-8 files of the same dialect."""
+    tables.require_replaceable(records.sparkSession, target)
+    with tables.replacing(records.sparkSession, target) as staging:
+        records.write.partitionBy(*partition_by).options(**CSV_DIALECT).csv(staging)

@@ -85,6 +85,12 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> D
     return read_table(spark, path, schema)
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse a freely chosen output path that holds anything but an earlier output of Spark."""
+    if not files.exists(spark, f"{path}/_SUCCESS") and files.list_names(spark, path):
+        raise FileExistsError(f"{path} is neither empty nor an earlier output; choose another")
+
+
 @contextmanager
 def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a path to write to. It replaces ``path`` if the block ends without an error."""

@@ -47,8 +47,8 @@ class Star:
     """The four silver tables, and the joins between them.
 
     Every join keeps unmatched gifts, and is made only for a caller that names one of its columns.
-    Recipients and events are broadcast while they are small. Donors grow with the gifts, and are
-    never marked for broadcast.
+    Recipients and events are broadcast while they are small. Donors grow with the gifts, so they
+    are joined after aggregation, when no donor has many rows.
 
     Attributes:
         source: The tables by name. One that no caller uses may be missing.

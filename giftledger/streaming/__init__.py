@@ -3,4 +3,7 @@
 Filings can be years late, so none of these jobs uses a watermark: it would drop valid gifts. Each
 function starts a query and returns it. By default the query stops once it has caught up; given an
 ``interval`` such as "10 minutes", it keeps running.
+
+A query reads the dimensions as they are when it starts. If one is replaced meanwhile the query
+fails, and continues from its checkpoint when it is started again.
 """

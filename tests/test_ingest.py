@@ -88,3 +88,10 @@ def test_splitting_keeps_values_and_rescues_bad_dates(spark, folder):
     ]
     original = csv.DictReader(Path(folder, "all.csv").read_text("latin-1").splitlines())
     assert sorted(written, key=str) == sorted(original, key=str)
+
+
+def test_splitting_never_replaces_a_folder_that_holds_other_files(spark, folder):
+    write_csv(f"{folder}/data/all.csv", [filing()])
+    with pytest.raises(FileExistsError):
+        ingest.split_by_year(spark, f"{folder}/data/all.csv", f"{folder}/data")
+    assert Path(folder, "data", "all.csv").exists()

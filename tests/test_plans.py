@@ -1,5 +1,6 @@
 """Properties of the physical plans on which the behaviour at scale depends."""
 
+import os
 import re
 
 import pytest
@@ -8,7 +9,7 @@ from giftledger import Star, cli
 from giftledger.operators import aggregates, relational, reports
 from giftledger.queries import compliance, dashboard, filings, totals
 from giftledger.session import settings
-from giftledger.sources.catalog import BY_PARTY
+from giftledger.sources.catalog import BY_PARTY, CONTRIBUTORS
 from tests.support import plan_of
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -58,6 +59,11 @@ def test_a_dimension_is_broadcast_only_while_it_is_small(spark, sample_dir, monk
         assert "Broadcast" not in plan_of(totals.contributions_by_party(spark, sample_dir))
 
 
+def test_dropping_columns_does_not_make_a_table_count_as_small(spark, sample_dir):
+    keys = CONTRIBUTORS.read(spark, sample_dir).select("contributor_key")
+    assert relational.stored_bytes(keys) >= os.path.getsize(CONTRIBUTORS.path(sample_dir))
+
+
 def test_top_donors_are_cut_before_they_are_shuffled_by_year(spark, sample_dir):
     plan = plan_of(aggregates.ranked_donors(Star.read(spark, sample_dir)), "simple")
     assert re.search(r"WindowGroupLimit .* 100, Partial", plan)

@@ -1,5 +1,7 @@
 """Every named query with a fixed result equals its SQL, on sample tables and on awkward ones."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from giftledger.queries import (
@@ -97,19 +99,38 @@ STATEMENTS = {
     jobs.merge_recipients: jobs_sql.MERGED_RECIPIENTS,
     jobs.append_quality_log: jobs_sql.CHECK_HISTORY,
 }
+DATASETS = ["sample_dir", "awkward_dir"]
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, running a few at a time: on tables this small, one idles a lot."""
 
+    def compare(query, data_dir):
+        assert_matches_sql(query(spark, data_dir), data_dir, STATEMENTS[query])
 
-@pytest.fixture(params=["sample_dir", "awkward_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
+    selected = [
+        (item.callspec.params["query"], item.callspec.params["dataset"])
+        for item in request.session.items
+        if "comparisons" in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (query, dataset): pool.submit(compare, query, request.getfixturevalue(dataset))
+        for query, dataset in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("dataset", DATASETS)
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_equals_its_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), data_dir, STATEMENTS[query])
+def test_query_equals_its_sql(comparisons, query, dataset):
+    comparisons[query, dataset].result()
 
 
-def test_fact_equals_its_sql_and_has_unique_ids(spark, data_dir):
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_fact_equals_its_sql_and_has_unique_ids(request, spark, dataset):
+    data_dir = request.getfixturevalue(dataset)
     fact = jobs.transform_silver(spark, data_dir)
     ids = fact.toArrow()["contribution_id"].to_pylist()
     assert len(set(ids) - {None}) == len(ids)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from giftledger.operators import relational, skew
 from giftledger.session import settings
+from giftledger.sources.scratch import materialize
 from tests.support import bag, by_key, frame
 
 NO_SHORTCUTS = {
@@ -32,7 +33,8 @@ def records():
 
 @pytest.fixture(scope="module")
 def rows(spark, records):
-    return frame(spark, "id bigint, key string, value bigint", records)
+    table = frame(spark, "id bigint, key string, value bigint", records)
+    return materialize(table, "test").repartition(8, "id")
 
 
 def largest_share(rows):
@@ -44,8 +46,8 @@ def test_group_totals(rows, records):
     values = defaultdict(list)
     for _, key, value in records:
         values[key].append(value)
-    totals = {"total": (F.sum, "value"), "least": (F.min, "value")}
-    result = skew.with_group_totals(rows, ["key"], "id", totals)
+    totals = {"total": F.sum("value"), "least": F.min("value")}
+    result = skew.with_group_totals(rows, ["key"], totals)
     assert bag(result.select("key", *totals)) == {
         (key, sum(group), min(group)): len(group) for key, group in values.items()
     }
@@ -72,5 +74,15 @@ def test_skewed_join(spark, rows, how):
 
 
 def test_only_common_keys_are_hot(rows):
-    assert skew.hot_keys(rows, "key") == ["hot"]
-    assert skew.hot_keys(rows, "id") == []
+    assert set(bag(rows.where(skew.hot_key_test(rows, ["key"], 5)).select("key"))) == {("hot",)}
+    assert rows.where(skew.hot_key_test(rows, ["id"], 5)).isEmpty()
+
+
+def test_a_null_key_can_be_hot(spark, rows):
+    nulled = rows.withColumn("key", F.nullif("key", F.lit("hot")))
+    sized = skew.with_group_totals(nulled, ["key"], {"size": F.count("*")})
+    joined = skew.skewed_join(nulled, frame(spark, "key string", [(None,)]), ["key"], "id")
+    nulls = nulled.where("key IS NULL").count()
+    assert bag(sized.where("key IS NULL").select("size")) == {(nulls,): nulls}
+    assert joined.count() == nulls
+    assert max(largest_share(sized), largest_share(joined)) < 0.2
