@@ -5,17 +5,18 @@ The exit status is 1 if a quality check failed, so that a scheduler can hold bac
 
 import json
 import sys
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import UTC, datetime
 from decimal import Decimal
-from inspect import getmembers, isfunction, signature
+from inspect import getdoc, getmembers, isfunction, signature
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from giftledger.operators.reports import CURRENT_YEARS
 from giftledger.plans import (
     cap_status,
     compliance,
@@ -31,7 +32,7 @@ from giftledger.plans.rebuild import MASKING, STAGES, Rebuild
 from giftledger.plans.run import ChecksFailed, JobResult, Run
 from giftledger.queries import compliance as compliance_queries
 from giftledger.queries import dashboard, filings, jobs, models, quality, totals
-from giftledger.rules import CapRules
+from giftledger.rules import CapRules, FederalRules
 from giftledger.schemas import INGESTED_AT
 from giftledger.session import get_session
 from giftledger.sources import tables
@@ -81,7 +82,7 @@ _LOCATIONS = {
     "--checkpoint": "the folder that records the stream's progress",
 }
 _OPTIONS = {name: {"required": True, "help": text} for name, text in _LOCATIONS.items()} | {
-    "query": {"choices": sorted(QUERIES), "metavar": "QUERY", "help": "one of: %(choices)s"},
+    "query": {"choices": sorted(QUERIES), "metavar": "QUERY", "help": "see the list below"},
     "table": {"choices": sorted(exports.EXPORTABLE)},
     "--output": {"help": "store the result at this path instead of showing its first rows"},
     "--encoding": {"default": SOURCE_ENCODING, "help": "of the CSV files (default: %(default)s)"},
@@ -94,25 +95,28 @@ _OPTIONS = {name: {"required": True, "help": text} for name, text in _LOCATIONS.
     "--years": {"type": int, "nargs": "+", "help": "the fiscal years to select (default: all)"},
     "--since": {"type": utc_time, "help": "take the rows loaded from this time on (default: all)"},
     "--interval": {"help": "keep running at this interval instead of stopping when caught up"},
-    "--cap": {"type": amount},
-    "--approaching-floor": {"type": amount},
-    "--disclosure-threshold": {"type": amount},
-    "--home-province": {"type": str.upper},
-    "--structuring-gifts": {"type": int},
-    "--structuring-mean": {"type": amount},
-    "--multi-recipient-count": {"type": int},
-    "--require-address": {"action": "store_true"},
+    "--compared-years": {"type": int, "nargs": "+", "default": CURRENT_YEARS},
 }
 _CHECKED = ("--log", "--warn-only")
 _STREAMED = ("--checkpoint", "--interval")
-_RULES = tuple(f"--{rule.name.replace('_', '-')}" for rule in fields(CapRules))
 
-_COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
+# How a threshold of each type is given.
+_RULE_OPTIONS = {
+    Decimal: {"type": amount},
+    int: {"type": int},
+    str: {},
+    tuple: {"nargs": "+"},
+    bool: {"action": "store_true"},
+}
+
+_COMMANDS: dict[str, tuple[Command, Sequence[str], type | None]] = {}
+
 
+def _command(name: str, *options: str, rules: type | None = None) -> Callable[[Command], Command]:
+    """Declare a command. Each threshold of ``rules`` is an option, read into ``args.rules``."""
 
-def _command(name: str, *options: str) -> Callable[[Command], Command]:
     def register(handler: Command) -> Command:
-        _COMMANDS[name] = handler, options
+        _COMMANDS[name] = handler, options, rules
         return handler
 
     return register
@@ -122,11 +126,6 @@ def _run(spark: SparkSession, args: Namespace) -> Run:
     return Run(spark, args.log, fail_on_checks=not args.warn_only)
 
 
-def _rules(args: Namespace) -> CapRules:
-    given = {rule.name: getattr(args, rule.name) for rule in fields(CapRules)}
-    return CapRules(**{name: value for name, value in given.items() if value is not None})
-
-
 def _loaded_since(rows: DataFrame, args: Namespace) -> DataFrame:
     return rows.where(F.col(INGESTED_AT) >= args.since) if args.since else rows
 
@@ -184,11 +183,11 @@ def _aggregate(spark: SparkSession, args: Namespace) -> JobResult:
     return gold.aggregate_gold(_run(spark, args), Star.read(spark, args.silver), args.gold)
 
 
-@_command("compliance", "--silver", "--gold", *_CHECKED, *_RULES)
+@_command("compliance", "--silver", "--gold", *_CHECKED, rules=CapRules)
 def _compliance(spark: SparkSession, args: Namespace) -> JobResult:
     """Replace the compliance flags and the disclosure list."""
     star = Star.read(spark, args.silver)
-    return compliance.apply_compliance_rules(_run(spark, args), star, args.gold, _rules(args))
+    return compliance.apply_compliance_rules(_run(spark, args), star, args.gold, args.rules)
 
 
 @_command(
@@ -200,7 +199,7 @@ def _compliance(spark: SparkSession, args: Namespace) -> JobResult:
     "--masked-target",
     "--encoding",
     "--warn-only",
-    *_RULES,
+    rules=CapRules,
 )
 def _rebuild(spark: SparkSession, args: Namespace) -> JobResult:
     """Run all stages from the landing files on, resuming an unfinished rebuild."""
@@ -208,7 +207,7 @@ def _rebuild(spark: SparkSession, args: Namespace) -> JobResult:
         spark,
         args.landing,
         Warehouse(args.warehouse),
-        rules=_rules(args),
+        rules=args.rules,
         fail_on_checks=not args.warn_only,
         encoding=args.encoding,
         masked_target=args.masked_target,
@@ -222,10 +221,12 @@ def _rebuild(spark: SparkSession, args: Namespace) -> JobResult:
     )
 
 
-@_command("dashboard", "--silver", "--target", "--years")
+@_command("dashboard", "--silver", "--target", "--years", "--compared-years", rules=FederalRules)
 def _dashboard(spark: SparkSession, args: Namespace) -> JobResult:
     """Replace the dashboard's datasets."""
-    return publishing.publish_dashboard(Star.read(spark, args.silver), args.target, args.years)
+    return publishing.publish_dashboard(
+        Star.read(spark, args.silver), args.target, args.years, args.rules, args.compared_years
+    )
 
 
 @_command("publish-donors", "--silver", "--target", "--privileged")
@@ -279,11 +280,11 @@ def _refresh_gold(spark: SparkSession, args: Namespace) -> JobResult:
     return gold.refresh_gold(_run(spark, args), star, load, args.gold)
 
 
-@_command("refresh-cap-status", "--silver", "--gold", "--restart", *_RULES)
+@_command("refresh-cap-status", "--silver", "--gold", "--restart", rules=CapRules)
 def _refresh_cap_status(spark: SparkSession, args: Namespace) -> JobResult:
     """Add new gifts to the stored donor-year totals, and record whose status changed."""
     job = cap_status.build_cap_status if args.restart else cap_status.refresh_cap_status
-    return job(Star.read(spark, args.silver), args.gold, _rules(args))
+    return job(Star.read(spark, args.silver), args.gold, args.rules)
 
 
 @_command("stream-bronze", "--landing", "--bronze", "--encoding", *_STREAMED)
@@ -312,10 +313,10 @@ def _stream_weekly_receipts(spark: SparkSession, args: Namespace) -> JobResult:
     return _follow(stream_weekly_receipts(*_gift_stream_arguments(spark, args)))
 
 
-@_command("stream-cap-alerts", "--silver", "--gold", *_STREAMED, *_RULES)
+@_command("stream-cap-alerts", "--silver", "--gold", *_STREAMED, rules=CapRules)
 def _stream_cap_alerts(spark: SparkSession, args: Namespace) -> JobResult:
     """Append an alert for each donor-year that passes the cap."""
-    return _follow(stream_cap_alerts(*_gift_stream_arguments(spark, args), rules=_rules(args)))
+    return _follow(stream_cap_alerts(*_gift_stream_arguments(spark, args), rules=args.rules))
 
 
 @_command("query", "query", "--data", "--output")
@@ -330,21 +331,46 @@ def _query(spark: SparkSession, args: Namespace) -> JobResult:
     return JobResult(metrics={"rows": stored.count()})
 
 
-def build_parser() -> ArgumentParser:
-    """The parser of all commands."""
+def _add_thresholds(command: ArgumentParser, rules: type) -> None:
+    group = command.add_argument_group("thresholds", getdoc(rules))
+    for rule in fields(rules):
+        group.add_argument(
+            f"--{rule.name.replace('_', '-')}",
+            default=rule.default,
+            help="default: %(default)s",
+            **_RULE_OPTIONS[type(rule.default)],
+        )
+
+
+def parse(arguments: Sequence[str] | None = None) -> Namespace:
+    """The options of one command, with its ``handler`` and, if it has any, its ``rules``."""
     parser = ArgumentParser(prog="giftledger", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, (handler, options) in _COMMANDS.items():
-        command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
-        command.set_defaults(handler=handler)
+    for name, (handler, options, rules) in _COMMANDS.items():
+        summary = getdoc(handler)
+        command = commands.add_parser(
+            name, help=summary, description=summary, formatter_class=RawDescriptionHelpFormatter
+        )
+        command.set_defaults(handler=handler, rule_set=rules)
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
-    return parser
+        if rules:
+            _add_thresholds(command, rules)
+    listing = (f"{name}\n    {getdoc(query)}" for name, query in sorted(QUERIES.items()))
+    commands.choices["query"].epilog = "\n".join(listing)
+
+    args = parser.parse_args(arguments)
+    if args.rule_set:
+        try:
+            args.rules = args.rule_set(*(getattr(args, f.name) for f in fields(args.rule_set)))
+        except ValueError as error:
+            parser.error(str(error))
+    return args
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, and return the exit status."""
-    args = build_parser().parse_args(arguments)
+    args = parse(arguments)
     try:
         result = args.handler(get_session(), args)
     except ChecksFailed as failure:

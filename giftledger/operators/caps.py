@@ -95,7 +95,7 @@ def identity_flags(donors: DataFrame, rules: CapRules = CapRules()) -> DataFrame
         is_shared &= is_present(F.concat_ws("", *_ADDRESS))
     province = F.upper(F.trim("contributor_province"))
     flags = {
-        "is_non_ontario": is_present(province) & (province != rules.home_province),
+        "is_non_ontario": is_present(province) & (province != rules.home_province.upper()),
         "is_province_unknown": is_blank(province),
         "is_shared_address": is_shared,
         "is_missing_name": is_blank(

@@ -2,6 +2,8 @@
 
 A plain join or window sends every row of a key to one task. Filings have keys that hold a large
 share of all rows: the nameless donor, the empty address, an election year.
+
+These operators look at the data before they choose a plan, so calling one can start a Spark job.
 """
 
 from collections.abc import Mapping, Sequence

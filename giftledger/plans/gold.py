@@ -9,6 +9,7 @@ from giftledger.operators import aggregates, checks
 from giftledger.operators.checks import Check
 from giftledger.plans.run import JobResult, Run, concurrently
 from giftledger.schemas import PARTY, YEAR
+from giftledger.sources import tables
 from giftledger.sources.catalog import (
     BY_CONTRIBUTOR_TYPE,
     BY_DISTRICT,
@@ -78,8 +79,11 @@ def refresh_gold(run: Run, star: Star, load: DataFrame, gold: str) -> JobResult:
     Distinct counts, medians and ranks cannot be added up, so each fiscal year that the load
     touches is computed again and replaces its partition. The files of other years stay as they
     are, and repeating a refresh changes no figure. If a dimension row has changed, such as a
-    candidate's party, add that row's earlier gifts to ``load``.
+    candidate's party, add that row's earlier gifts to ``load``. If a table does not exist yet,
+    all five are built in full.
     """
+    if not all(tables.locate(run.spark, table.path(gold)) for table in AGGREGATES):
+        return aggregate_gold(run, star, gold)
     years = years_of(star.with_gifts(load).gifts(YEAR))
     stored = _store(run, star.for_years(years), gold, YearlyTable.replace_years)
     return _checked(run, stored, refreshed_years=years)

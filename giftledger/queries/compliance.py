@@ -12,6 +12,11 @@ def donor_year_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return caps.donor_year_totals(Star.read(spark, data_dir))
 
 
+def donor_identity_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every donor, with or without gifts, and the four flags that a name and address raise."""
+    return caps.identity_flags(CONTRIBUTORS.read(spark, data_dir))
+
+
 def shared_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses at which donors with different names appear."""
     return caps.shared_addresses(CONTRIBUTORS.read(spark, data_dir))

@@ -20,13 +20,13 @@ DONOR_YEAR_TOTALS = f"""
         count(DISTINCT recipient_id)::INT AS distinct_recipients
     FROM {GIFTS} GROUP BY ALL"""
 
-_IDENTITY_FLAGS = f"""
-    SELECT *, {blank("contributor_province")} AS is_province_unknown,
-        NOT is_province_unknown AND upper(trim(contributor_province, ' ')) <> 'ON'
-            AS is_non_ontario,
-        {blank("contributor_first_name")} AND {blank("contributor_last_name")} AS is_missing_name,
+IDENTITY_FLAGS = f"""
+    SELECT *,
+        coalesce(upper(trim(contributor_province, ' ')), '') NOT IN ('', 'ON') AS is_non_ontario,
+        {blank("contributor_province")} AS is_province_unknown,
         count(DISTINCT contributor_name)
-            OVER (PARTITION BY contributor_postal_code, contributor_city) > 1 AS is_shared_address
+            OVER (PARTITION BY contributor_postal_code, contributor_city) > 1 AS is_shared_address,
+        {blank("contributor_first_name")} AND {blank("contributor_last_name")} AS is_missing_name
     FROM contributors"""
 
 COMPLIANCE_FLAGS = f"""
@@ -39,7 +39,7 @@ COMPLIANCE_FLAGS = f"""
         is_non_ontario, is_province_unknown, is_shared_address, is_missing_name,
         contribution_count > 10 AND avg_contribution_amount < 50 AS is_structuring_pattern,
         distinct_recipients >= 3 AS is_multi_recipient
-    FROM ({DONOR_YEAR_TOTALS}) LEFT JOIN ({_IDENTITY_FLAGS}) USING (contributor_key)"""
+    FROM ({DONOR_YEAR_TOTALS}) LEFT JOIN ({IDENTITY_FLAGS}) USING (contributor_key)"""
 
 DISCLOSURE_LIST = f"""
     SELECT contributor_key, contributor_name AS contributor_last_name, contributor_type,
@@ -65,7 +65,7 @@ FLAG_COUNTS = " UNION ALL ".join(
     f"""SELECT '{flag}' AS flag_name, count(*) AS checked, count(*) FILTER ({flag}) AS flagged
         FROM ({units})"""
     for units, flags in (
-        (_IDENTITY_FLAGS, "is_non_ontario is_province_unknown is_missing_name is_shared_address"),
+        (IDENTITY_FLAGS, "is_non_ontario is_province_unknown is_missing_name is_shared_address"),
         (COMPLIANCE_FLAGS, "is_eo_reportable is_structuring_pattern is_multi_recipient"),
     )
     for flag in flags.split()

@@ -21,6 +21,7 @@ from giftledger.sources.catalog import (
     CONTRIBUTORS,
     DASHBOARD_MANIFEST,
     DISCLOSURE_LIST,
+    ELECTORAL_EVENTS,
     QUALITY_LOG,
     RAW_CONTRIBUTIONS,
     RECIPIENTS,
@@ -140,6 +141,13 @@ def merge_recipients(spark: SparkSession, data_dir: str) -> DataFrame:
     return merges.merge_recipients(filings, folder).tables[merges.REPORT]
 
 
+def merge_electoral_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the bronze table's events, and return every event with what happened to it."""
+    _, folder = _trial_on_copy(spark, data_dir, ELECTORAL_EVENTS)
+    filings = RAW_CONTRIBUTIONS.read(spark, data_dir)
+    return merges.merge_events(filings, folder).tables[merges.REPORT]
+
+
 def append_quality_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the fact's null checks to the quality log, and return the history of every check."""
     run, _ = _trial_on_copy(spark, data_dir, QUALITY_LOG)

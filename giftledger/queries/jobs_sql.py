@@ -142,6 +142,8 @@ def _merged(table: str, incoming: str) -> str:
 
 MERGED_CONTRIBUTORS = _merged("contributors", filings_sql.CONTRIBUTOR_DIMENSION)
 
+MERGED_EVENTS = _merged("electoral_events", filings_sql.EVENT_DIMENSION)
+
 MERGED_RECIPIENTS = f"""
     SELECT merged.*, recipients.political_party AS previous_party
     FROM ({_merged("recipients", filings_sql.RECIPIENT_DIMENSION)}) merged

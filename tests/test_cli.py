@@ -2,11 +2,12 @@
 
 import csv
 import json
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
-from giftledger import cli
+from giftledger import FederalRules, cli
 from giftledger.sources.catalog import CAP_ALERTS, WEEKLY_RECEIPTS
 from giftledger.streaming.totals import read_party_totals
 from tests.support import filing, write_csv
@@ -65,6 +66,8 @@ def test_the_incremental_commands_feed_each_other(spark, command, folder):
         assert command("refresh-cap-status @silver @gold")["metrics"] == {"new_gifts": 1}
 
     assert set(command("validate @silver @log")["checks"].values()) == {"PASS"}
+    built = command("refresh-gold @silver @gold @log --since 2999-01-01")
+    assert set(built["checks"].values()) == {"PASS"}
     refreshed = command("refresh-gold @silver @gold @log --since 2020-01-01")
     assert refreshed["metrics"] == {"refreshed_years": [2025]}
     for number, stream in enumerate(["party-totals", "weekly-receipts", "cap-alerts"], 3):
@@ -75,7 +78,16 @@ def test_the_incremental_commands_feed_each_other(spark, command, folder):
     assert CAP_ALERTS.read(spark, gold).first().total_at_alert == 3550
 
 
-def test_bad_arguments_are_usage_errors(capsys):
+@pytest.mark.parametrize(
+    "cap, message", [("lots", "invalid amount value: 'lots'"), ("800", "is above the cap")]
+)
+def test_bad_thresholds_are_usage_errors(capsys, cap, message):
     with pytest.raises(SystemExit):
-        cli.main("compliance --silver s --gold g --log l --cap lots".split())
-    assert "invalid amount value: 'lots'" in capsys.readouterr().err
+        cli.main(f"compliance --silver s --gold g --log l --cap {cap}".split())
+    assert message in capsys.readouterr().err
+
+
+def test_every_threshold_is_an_option():
+    args = cli.parse("dashboard --silver s --target t --first-limit 1800.50".split())
+    assert args.rules == FederalRules(first_limit=Decimal("1800.50"))
+    assert args.years is None

@@ -45,6 +45,7 @@ STATEMENTS = {
     totals.party_donor_overlap: totals_sql.PARTY_DONOR_OVERLAP,
     totals.late_reported_gifts: totals_sql.LATE_REPORTED_GIFTS,
     compliance.donor_year_totals: compliance_sql.DONOR_YEAR_TOTALS,
+    compliance.donor_identity_flags: compliance_sql.IDENTITY_FLAGS,
     compliance.shared_addresses: compliance_sql.SHARED_ADDRESSES,
     compliance.cap_status_summary: compliance_sql.CAP_STATUS_SUMMARY,
     compliance.refund_exposure: compliance_sql.REFUND_EXPOSURE,
@@ -97,6 +98,7 @@ STATEMENTS = {
     jobs.cluster_contributions: jobs_sql.GIFTS_PER_MONTH,
     jobs.merge_contributors: jobs_sql.MERGED_CONTRIBUTORS,
     jobs.merge_recipients: jobs_sql.MERGED_RECIPIENTS,
+    jobs.merge_electoral_events: jobs_sql.MERGED_EVENTS,
     jobs.append_quality_log: jobs_sql.CHECK_HISTORY,
 }
 DATASETS = ["sample_dir", "awkward_dir"]
