@@ -4,6 +4,7 @@ The exit status is 1 if a quality check failed, so that a scheduler can hold bac
 """
 
 import json
+import logging
 import sys
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
@@ -371,6 +372,8 @@ def parse(arguments: Sequence[str] | None = None) -> Namespace:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, and return the exit status."""
     args = parse(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("giftledger").setLevel(logging.INFO)
     try:
         result = args.handler(get_session(), args)
     except ChecksFailed as failure:

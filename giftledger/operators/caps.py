@@ -13,7 +13,7 @@ from giftledger.functions.text import is_blank, is_present
 from giftledger.operators.skew import skewed_join, with_group_totals, with_running_total
 from giftledger.rules import CapRules
 from giftledger.schemas import DONOR, MONEY, RECEIVED, RECIPIENT, YEAR
-from giftledger.sources.scratch import materialize
+from giftledger.sources.scratch import materialize, temporary_folder
 from giftledger.star import Star
 
 # The cap statuses, most severe first.
@@ -262,20 +262,19 @@ def refunds_by_gift(star: Star, rules: CapRules = CapRules()) -> DataFrame:
     Gifts count in the order of their receipt. A returned gift has a negative share, so the shares
     of a donor-year add up to its refund.
     """
-    gifts = star.gifts(YEAR).where("monetary_amount <> 0")
-    amount = F.col("monetary_amount")
+    keys = [DONOR, YEAR]
+    amount, total = F.col("monetary_amount"), F.col("running_total")
+    gifts = star.gifts(YEAR).select("contribution_id", *keys, RECIPIENT, amount, RECEIVED)
     # No running total can pass the cap unless the positive gifts alone do. Few donor-years qualify.
-    peaks = gifts.where(amount > 0).groupBy(DONOR, YEAR).agg(F.sum(amount).alias("peak"))
-    at_risk = materialize(peaks.where(F.col("peak") > rules.cap).drop("peak"), "at-risk")
-    candidates = skewed_join(gifts, at_risk, [DONOR, YEAR], "contribution_id", "left_semi").select(
-        "contribution_id", DONOR, YEAR, RECIPIENT, "monetary_amount", RECEIVED
-    )
-    order = [F.asc_nulls_last(RECEIVED), "contribution_id"]
-    total = F.col("running_total")
+    peaks = gifts.where(amount > 0).groupBy(*keys).agg(F.sum(amount).alias("peak"))
+    with temporary_folder(gifts.sparkSession, "refunds") as folder:
+        at_risk = materialize(peaks.where(F.col("peak") > rules.cap), "at-risk", folder)
+        relevant = skewed_join(gifts.where(amount != 0), at_risk, keys, "contribution_id", "semi")
+        order = [F.asc_nulls_last(RECEIVED), "contribution_id"]
+        running = with_running_total(relevant, keys, order, amount, "running_total")
     share = excess(total, rules.cap) - excess(total - amount, rules.cap)
     return (
-        with_running_total(candidates, [DONOR, YEAR], order, amount, "running_total")
-        .withColumns({"running_total": total.cast(MONEY), "refund_share": share.cast(MONEY)})
+        running.withColumns({"running_total": total.cast(MONEY), "refund_share": share.cast(MONEY)})
         .where("refund_share <> 0")
         .drop(RECEIVED)
     )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from giftledger.operators.skew import skewed_join
-from giftledger.sources.scratch import materialize, temporary_folder
+from giftledger.sources.scratch import materialize
 
 
 def relabel(rows: DataFrame, column: str, labels: DataFrame, spread_by: str) -> DataFrame:
@@ -44,25 +44,25 @@ def _leaders(edges: DataFrame, step: int) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, folder: str) -> DataFrame:
     """Give each ``node`` with an edge ``(a, b)`` to another the ``label`` of its component.
 
-    The label is one of the component's nodes. Every step is stored, which keeps the plan short and
-    limits the cost of a lost executor to part of one step.
+    The label is one of the component's nodes. Every step, and the result, is stored in the empty
+    scratch ``folder``. That keeps the plan short, and a lost executor costs part of one step.
     """
-    with temporary_folder(edges.sparkSession, "contraction") as folder:
-        steps = []
-        for step in count():
-            edges = materialize(_simplified(edges), f"edges-{step}", folder)
-            if steps and edges.isEmpty():
-                break
-            leaders = materialize(_leaders(edges, step), f"leaders-{step}", folder)
-            steps.append(leaders)
-            edges = edges.withColumn("edge", F.xxhash64("a", "b"))
-            for end in ("a", "b"):
-                edges = relabel(edges, end, leaders, spread_by="edge")
-
-        labels = steps.pop()
-        for earlier in reversed(steps):
-            labels = relabel(earlier, "label", labels, spread_by="node")
-        return materialize(labels.select("node", "label"), "components")
+    steps = []
+    for step in count():
+        edges = materialize(_simplified(edges), f"edges-{step}", folder)
+        if steps and edges.isEmpty():
+            break
+        leaders = materialize(_leaders(edges, step), f"leaders-{step}", folder)
+        steps.append(leaders)
+        edges = edges.withColumn("edge", F.xxhash64("a", "b"))
+        for end in ("a", "b"):
+            edges = relabel(edges, end, leaders, spread_by="edge")
+
+    labels = steps.pop()
+    while steps:
+        followed = relabel(steps.pop(), "label", labels, spread_by="node")
+        labels = materialize(followed, f"labels-{len(steps)}", folder)
+    return labels

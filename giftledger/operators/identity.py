@@ -14,7 +14,7 @@ from giftledger.operators.components import connected_components, relabel
 from giftledger.operators.skew import with_group_totals
 from giftledger.rules import CapRules
 from giftledger.schemas import DONOR, YEAR
-from giftledger.sources.scratch import materialize
+from giftledger.sources.scratch import materialize, temporary_folder
 from giftledger.star import Star
 
 IDENTITY = "identity_key"
@@ -58,11 +58,12 @@ def resolve_identities(donors: DataFrame) -> DataFrame:
     Two donors with the same folded last name are linked if they share a postal code and a first
     initial, or a city and a first name. Links are followed through chains of any length.
     """
-    members = materialize(_memberships(donors), "memberships")
-    bridged = members.where(F.isnotnull("bridge")).select("home", "bridge")
-    links = with_group_totals(bridged, ["bridge"], {"hub": F.min("home")})
-    components = connected_components(links.selectExpr("home AS a", "hub AS b"))
-    people = materialize(relabel(members.drop("bridge"), "home", components, DONOR), "people")
+    with temporary_folder(donors.sparkSession, "identities") as folder:
+        members = materialize(_memberships(donors), "memberships", folder)
+        bridged = members.where(F.isnotnull("bridge")).select("home", "bridge")
+        links = with_group_totals(bridged, ["bridge"], {"hub": F.min("home")})
+        components = connected_components(links.selectExpr("home AS a", "hub AS b"), folder)
+        people = materialize(relabel(members.drop("bridge"), "home", components, DONOR), "people")
     totals = {IDENTITY: F.min(DONOR), "identity_size": F.count("*")}
     return with_group_totals(people, ["home"], totals).select(DONOR, *totals)
 

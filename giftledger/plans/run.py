@@ -1,5 +1,6 @@
 """What all jobs share: the run's clock, its quality gate, and the shape of their results."""
 
+import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -14,6 +15,8 @@ from giftledger.operators.checks import Outcome
 from giftledger.schemas import AGGREGATED_AT
 from giftledger.sources import quality_log
 
+logger = logging.getLogger(__name__)
+
 CONCURRENT_WRITES = 8
 
 Item = TypeVar("Item")
@@ -63,6 +66,8 @@ class Run:
         failed = [outcome for outcome in outcomes if not outcome.passed]
         if failed and self.fail_on_checks:
             raise ChecksFailed(phase, failed)
+        for outcome in failed:
+            logger.warning("%s: check failed: %s (%s)", phase, outcome.title, outcome.detail)
 
 
 @dataclass(frozen=True)

@@ -1,7 +1,7 @@
 """The append-only log of check results, which all jobs share."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from giftledger.operators.checks import Outcome
 from giftledger.sources.catalog import QUALITY_LOG
 from giftledger.sources.summaries import summary_frame
+from giftledger.sources.tables import append_table
 
 
 def _as_text(moment: datetime) -> str:
-    return moment.replace(tzinfo=None).isoformat(sep=" ")
+    return moment.astimezone(UTC).replace(tzinfo=None).isoformat(sep=" ")
 
 
 def append(
@@ -27,7 +28,7 @@ def append(
     run = (_as_text(checked_at), phase, _as_text(run_start))
     entries = [(o.title, o.status, o.detail, *run, o.observed) for o in outcomes]
     frame = summary_frame(spark, entries, f"{QUALITY_LOG.schema}, observed bigint")
-    frame.write.mode("append").parquet(path)
+    append_table(frame, path)
 
 
 def read(spark: SparkSession, path: str) -> DataFrame:

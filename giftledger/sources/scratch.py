@@ -28,15 +28,15 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/giftledger-{purpose}-{uuid.uuid4().hex}"
+def new_folder(spark: SparkSession, purpose: str, parent: str | None = None) -> str:
+    """A path that nothing else uses, in ``parent`` or else in the shared folder."""
+    return f"{parent or shared_folder(spark)}/giftledger-{purpose}-{uuid.uuid4().hex}"
 
 
 @contextmanager
-def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """Make a new folder, and remove it with its contents when the block ends."""
-    folder = new_folder(spark, purpose)
+def temporary_folder(spark: SparkSession, purpose: str, parent: str | None = None) -> Iterator[str]:
+    """Make a :func:`new_folder`, and remove it with its contents when the block ends."""
+    folder = new_folder(spark, purpose, parent)
     system, location = files.resolve(spark, folder)
     system.mkdirs(location)
     try:

@@ -7,11 +7,12 @@ written beside the table and then renamed into place::
     silver/_versions/contributors.parquet/<time>/new   a version that is being written
     silver/_versions/contributors.parquet/<time>/old   the version that it replaced
 
-Nothing is deleted; expire ``_versions`` with the storage's own retention rules. A table may have
-one writer at a time, on a file system that renames folders atomically. A query that is reading a
-table while it is replaced fails, and has to be run again.
+No version is deleted; expire ``_versions`` with the storage's own retention rules. Only one job at
+a time may replace a table, and the file system must rename folders atomically. A query that is
+reading a table while it is replaced fails, and has to be run again.
 """
 
+import logging
 import posixpath
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -22,6 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from giftledger.sources import files
+from giftledger.sources.scratch import temporary_folder
+
+logger = logging.getLogger(__name__)
 
 
 @cache
@@ -48,6 +52,7 @@ def _swap(spark: SparkSession, new: str, path: str, old: str) -> None:
         files.move(spark, path, old)
     files.move(spark, new, path)
     spark.catalog.refreshByPath(path)
+    logger.info("stored %s", path)
 
 
 def locate(spark: SparkSession, path: str) -> str | None:
@@ -116,6 +121,16 @@ def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     return read_table(spark, path, rows.schema)
 
 
+def append_table(rows: DataFrame, path: str) -> None:
+    """Add files to a table. Unlike with Spark's append mode, several jobs may do so at once."""
+    spark = rows.sparkSession
+    with temporary_folder(spark, "append", _versions_folder(path)) as folder:
+        rows.write.parquet(f"{folder}/new")
+        for name in files.list_names(spark, f"{folder}/new"):
+            if name.endswith(".parquet"):
+                files.move(spark, f"{folder}/new/{name}", f"{path}/{name}")
+
+
 def replace_partitions(rows: DataFrame, path: str, column: str) -> None:
     """Replace the partitions for which ``rows`` has data. The files of all others stay."""
     spark = rows.sparkSession

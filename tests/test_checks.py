@@ -8,7 +8,7 @@ import pytest
 from giftledger import CapRules
 from giftledger.operators import checks
 from giftledger.plans import compliance, gold, silver
-from giftledger.plans.run import ChecksFailed
+from giftledger.plans.run import ChecksFailed, concurrently
 from giftledger.sources import catalog, quality_log
 from tests.support import by_key, data_files, donor, frame, gift, star_of
 
@@ -78,3 +78,10 @@ def test_the_log_gains_a_column_without_rewriting_old_entries(spark, run):
         "contribution_received_date": ("PASS", 0),
         "monetary_amount": ("FAIL", 1),
     }
+
+
+def test_jobs_can_log_at_the_same_time(spark, run):
+    passed = [checks.Outcome("check", True, 0, "")]
+    phases = [f"job {number}" for number in range(24)]
+    concurrently(spark, lambda phase: run.record(phase, passed), phases)
+    assert by_key(quality_log.read(spark, run.log), "phase", "status").keys() == set(phases)

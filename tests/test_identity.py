@@ -91,11 +91,11 @@ def test_one_large_family_is_split_into_small_blocks(spark, monkeypatch):
     assert max(largest) <= fuzzy.BLOCK_LIMIT
 
 
-def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
+def test_components_of_a_long_chain_a_star_and_a_cycle(spark, folder):
     chain = random.Random(5).sample(range(300), 300)
     edges = [*zip(chain, chain[1:]), *((450, leaf) for leaf in range(400, 500))]
     edges += [(500, 501), (501, 502), (502, 500), (501, 500), (600, 600)]
-    labels = components.connected_components(frame(spark, "a int, b int", edges))
+    labels = components.connected_components(frame(spark, "a int, b int", edges), folder)
     assert groups(by_key(labels, "node", "label")) == {
         frozenset(range(300)),
         frozenset(range(400, 500)),
