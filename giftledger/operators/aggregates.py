@@ -13,8 +13,8 @@ from giftledger.star import Star
 
 TOP_DONORS = 100
 
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 10_000
+# An estimated quantile's rank is off by at most one part in this many. Sketches grow with it.
+QUANTILE_ACCURACY = 4_000
 
 _DONOR_DETAILS = ("contributor_name", "contributor_type", "contributor_province")
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from giftledger.functions.encoding import ARTIFACT_MARKERS, GARBLED_LETTERS
@@ -15,6 +15,7 @@ from giftledger.operators.relational import (
     top_k_per_group,
     union_all,
 )
+from giftledger.operators.skew import with_running_total
 from giftledger.schemas import RECEIVED, RECIPIENT
 
 # The fields of a filing that are expected to hold few distinct values.
@@ -97,7 +98,7 @@ def non_numeric_amounts(raw: DataFrame, columns: Sequence[str] = AMOUNT_FIELDS)
 
 
 def matching_values(rows: DataFrame, searches: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Ranked frequency tables of the values of category columns that contain given text.
+    """The frequency tables of the values that contain given text.
 
     Args:
         searches: For each column, the texts of which a value must contain one. With none, every
@@ -108,13 +109,15 @@ def matching_values(rows: DataFrame, searches: Mapping[str, Sequence[str]]) -> D
     for column, parts in searches.items():
         if parts:
             is_match &= (F.col("column_name") != column) | contains_any(value, parts)
-    order = Window.partitionBy("column_name").orderBy(F.desc("row_count"), value.asc_nulls_last())
-    return value_counts(rows, list(searches), is_match).select(
-        "column_name",
-        value.alias("matched_value"),
-        "row_count",
-        F.row_number().over(order).alias("count_rank"),
-    )
+    counts = value_counts(rows, list(searches), is_match)
+    return counts.withColumnRenamed("raw_value", "matched_value")
+
+
+def with_count_rank(counts: DataFrame, value: str) -> DataFrame:
+    """Number the values of each column's frequency table from 1, the commonest first."""
+    order = [F.desc("row_count"), F.asc_nulls_last(value)]
+    ranked = with_running_total(counts, ["column_name"], order, F.lit(1), "count_rank")
+    return ranked.withColumn("count_rank", F.col("count_rank").cast("int"))
 
 
 def _string_value_counts(

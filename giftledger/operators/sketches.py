@@ -14,6 +14,10 @@ from giftledger.star import Star
 # A HyperLogLog sketch has 2**14 registers, for a standard error of 0.8%.
 SKETCH_BITS = 14
 
+# Every scan task makes a sketch per group. These are merged in this many lots first, so that no
+# task has to merge them all.
+MERGE_LOTS = 256
+
 PERCENTILES = (25, 50, 75, 90, 99)
 
 
@@ -23,17 +27,23 @@ def _sketch(column: str) -> str:
     return f"hll_sketch_agg(if({value} IS NULL, NULL, xxhash64({value})), {SKETCH_BITS})"
 
 
+def _in_lots(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_lot", F.spark_partition_id() % MERGE_LOTS)
+
+
 def unique_donors_by_year_range(star: Star) -> DataFrame:
     """Each party's gifts and estimated distinct donors, for every range of its fiscal years.
 
     Yearly donor counts cannot be added, but yearly sketches can be merged, so one scan serves all
     the ranges.
     """
+    dated = star.giving(PARTY, YEAR).where(F.isnotnull(YEAR))
     yearly = (
-        star.giving(PARTY, YEAR)
-        .where(F.isnotnull(YEAR))
+        _in_lots(dated.select(PARTY, YEAR, DONOR, "gift_count"))
+        .groupBy(PARTY, YEAR, "_lot")
+        .agg(m.contribution_count("gift_count"), F.expr(_sketch(DONOR)).alias("donors"))
         .groupBy(PARTY, F.col(YEAR).alias("to_year"))
-        .agg(m.contribution_count(), F.expr(_sketch(DONOR)).alias("donors"))
+        .agg(m.contribution_count(), F.hll_union_agg("donors").alias("donors"))
     )
     years_so_far = F.collect_list("to_year").over(Window.partitionBy(PARTY).orderBy("to_year"))
     span = Window.partitionBy(PARTY, "from_year").orderBy("to_year")
@@ -72,11 +82,19 @@ def gift_quantiles(star: Star, percentiles: Sequence[int] = PERCENTILES) -> Data
 
 def column_cardinality(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The non-null count and the estimated number of distinct values of each of ``columns``."""
-    summaries = rows.selectExpr(
-        *(
-            f"""struct(count({quoted(name)}) AS non_null_count,
-                       hll_sketch_estimate({_sketch(name)}) AS approx_distinct) AS {quoted(name)}"""
-            for name in columns
+    summaries = [
+        F.expr(f"struct(count({quoted(name)}) AS filled, {_sketch(name)} AS sketch)").alias(name)
+        for name in columns
+    ]
+    lots = _in_lots(rows.selectExpr(*map(quoted, columns))).groupBy("_lot").agg(*summaries)
+    # The summary of no rows gives every column its line, even if the table is empty.
+    return (
+        lots.drop("_lot")
+        .union(rows.limit(0).agg(*summaries))
+        .unpivot([], None, "column_name", "summary")
+        .groupBy("column_name")
+        .agg(
+            F.sum("summary.filled").alias("non_null_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("summary.sketch")).alias("approx_distinct"),
         )
     )
-    return summaries.unpivot([], None, "column_name", "summary").select("column_name", "summary.*")

@@ -29,8 +29,8 @@ def dashboard_datasets(
     return {
         "top_contributors": aggregates.top_contributors,
         "report_multi_party_donors": reports.multi_party_donors,
-        "contributions_by_year": aggregates.by_year,
-        "report_party_avg_vs_count": reports.party_avg_vs_count,
+        "contributions_by_year": partial(aggregates.by_year, exact_median=True),
+        "report_party_avg_vs_count": partial(reports.party_avg_vs_count, exact_median=True),
         "contributions_by_party": aggregates.by_party,
         "contributions_by_contributor_type": aggregates.by_contributor_type,
         "report_top_donor_provinces": reports.top_donor_provinces,

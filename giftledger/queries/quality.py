@@ -25,7 +25,7 @@ def find_matching_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranked frequency tables of the spellings that are most likely to be damaged."""
     recipients = profiles.matching_values(RECIPIENTS.read(spark, data_dir), RECIPIENT_SPOT_CHECKS)
     addresses = profiles.matching_values(CONTRIBUTORS.read(spark, data_dir), DONOR_SPOT_CHECKS)
-    return recipients.unionByName(addresses)
+    return profiles.with_count_rank(recipients.unionByName(addresses), "matched_value")
 
 
 def scan_encoding_artifacts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ def by_range(rows: DataFrame, key: str, spread_by: Column | str) -> DataFrame:
     ``spread_by`` should differ between rows. It lets a very common key value span many files
     instead of filling one task.
     """
-    return rows.repartitionByRange(key, spread_by).sortWithinPartitions(key, spread_by)
+    return rows.repartitionByRange(key, spread_by).sortWithinPartitions(key)
 
 
 def by_group(rows: DataFrame, keys: Sequence[str], spread_by: str | None = None) -> DataFrame:

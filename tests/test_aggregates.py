@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from giftledger import Star
 from giftledger.functions import money
-from giftledger.operators import aggregates, reports
+from giftledger.operators import aggregates, reports, sketches
 from giftledger.queries import dashboard, dashboard_sql, filings, filings_sql, totals, totals_sql
 from giftledger.queries.common_sql import GIFTS
-from tests.support import assert_matches_sql, bag, by_key, gift, run_sql, star_of
+from tests.support import assert_matches_sql, bag, by_key, frame, gift, run_sql, star_of
 
 
 @pytest.fixture(params=["large_sample_dir", "awkward_dir"])
@@ -84,6 +84,12 @@ def test_cardinality_estimates(spark, data_dir):
     assert_estimates(rows, data_dir, filings_sql.EXACT_CARDINALITY)
 
 
+@pytest.mark.parametrize("rows, expected", [([], (0, 0)), ([(None, ""), (None, "")], (2, 1))])
+def test_empty_text_is_a_value_and_null_is_not(spark, rows, expected):
+    found = sketches.column_cardinality(frame(spark, "a string, b string", rows), ["a", "b"])
+    assert bag(found) == {("a", 0, 0): 1, ("b", *expected): 1}
+
+
 def test_tied_donors_get_distinct_ranks_by_key(spark):
     top = aggregates.top_contributors(star_of(spark, [gift(f"{n:03}", 5) for n in range(101)]))
     assert by_key(top, "rank_in_year", "contributor_key") == {n + 1: f"{n:03}" for n in range(100)}
