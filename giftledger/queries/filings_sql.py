@@ -167,9 +167,12 @@ CATEGORY_FREQUENCIES = f"""
     FROM {_cells(_CATEGORIES)} GROUP BY column_name, raw_value"""
 
 BLANK_COUNTS = f"""
-    SELECT column_name, count(*) FILTER ({blank("raw_value")}) AS blank_count,
-        count(*) - blank_count AS present_count
-    FROM {_cells(_SOURCE_COLUMNS)} GROUP BY column_name"""
+    SELECT column_name, count(*) FILTER (is_blank) AS blank_count,
+        count(*) FILTER (NOT is_blank) AS present_count
+    FROM (SELECT column_name FROM (DESCRIBE SELECT {_SOURCE_COLUMNS} FROM raw_contributions))
+    LEFT JOIN (SELECT column_name, {blank("raw_value")} AS is_blank FROM {_cells(_SOURCE_COLUMNS)})
+        USING (column_name)
+    GROUP BY column_name"""
 
 DUPLICATE_COUNTS = f"""
     SELECT (SELECT count(*) FROM raw_contributions) AS total_rows,

@@ -2,7 +2,7 @@
 
 from giftledger.queries import compliance_sql, dashboard_sql, filings_sql, totals_sql
 from giftledger.queries.common_sql import TOTAL, repaired, upper
-from giftledger.queries.quality_sql import STRING_CELLS
+from giftledger.queries.quality_sql import STRING_CELLS, STRING_COLUMNS
 
 _AGGREGATES = {
     "by_party": totals_sql.BY_PARTY,
@@ -107,8 +107,13 @@ _MASKS = ", ".join(
 
 MASKED_DONORS = f"SELECT * REPLACE ({_MASKS}) FROM contributors"
 
+# A null counts for nothing, but gives even the column of an empty table its line.
+_NULL_CELLS = ", ".join(
+    f"('{table}', '{name}', NULL)" for table, names in STRING_COLUMNS.items() for name in names
+)
+
 REPAIR_REPORT = f"""
-    WITH cells AS (SELECT *, cell AS stored FROM ({STRING_CELLS}))
+    WITH cells AS (SELECT *, cell AS stored FROM ({STRING_CELLS} UNION ALL VALUES {_NULL_CELLS}))
     SELECT table_name, column_name, count(*) FILTER (cell <> stored) AS changed_rows,
         count(*) FILTER (regexp_matches(cell, 'Ã[©¨´ª§]')) AS broken_rows,
         count(DISTINCT cell) AS distinct_values

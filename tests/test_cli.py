@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from giftledger import FederalRules, cli
-from giftledger.sources.catalog import CAP_ALERTS, WEEKLY_RECEIPTS
+from giftledger.sources.catalog import CAP_ALERTS, CONTRIBUTORS, WEEKLY_RECEIPTS
 from giftledger.streaming.totals import read_party_totals
 from tests.support import filing, write_csv
 
@@ -57,6 +57,20 @@ def test_the_batch_commands(command, folder):
     assert command("rebuild @landing @warehouse --stage bronze")["metrics"]["rows"] == 4
 
 
+def test_the_publishing_commands(spark, command, folder, awkward_dir):
+    published = command(f"dashboard --silver {awkward_dir} @target --years 2024 2025 2026")
+    assert len(published["metrics"]) == 27
+    assert published["metrics"]["contributions_by_year"] == 3
+
+    command(f"publish-donors --silver {awkward_dir} @target")
+    names = CONTRIBUTORS.read(spark, f"{folder}/target").select("contributor_name").dropna()
+    assert names.distinct().collect() == [("[masked]",)]
+
+    for _ in range(2):
+        stored = command(f"query table_summary --data {awkward_dir} @output")
+        assert stored["metrics"] == {"rows": 4}
+
+
 def test_the_incremental_commands_feed_each_other(spark, command, folder):
     for day, rows in enumerate([[filing()], [filing(), filing(monetary_amount="3300")]]):
         write_csv(f"{folder}/landing/{day}.csv", rows)

@@ -60,6 +60,24 @@ def test_each_landing_file_is_loaded_once_however_old(spark, folder):
     assert [catch_up(), catch_up()] == [3, 3]
 
 
+def test_a_stream_with_an_interval_keeps_running(spark, folder):
+    write_parquet(f"{folder}/inbox/0.parquet", CONTRIBUTIONS.schema, [gift("a", 1)])
+    gifts = read_stream(spark, CONTRIBUTIONS, f"{folder}/inbox")
+    star = star_of(spark, [])
+    query = totals.stream_party_totals(star, gifts, folder, f"{folder}/checkpoint", "1 second")
+    try:
+        query.processAllAvailable()
+        write_parquet(f"{folder}/next.parquet", CONTRIBUTIONS.schema, [gift("a", 2)])
+        os.link(f"{folder}/next.parquet", f"{folder}/inbox/1.parquet")
+        # The first call may be answered by a listing that began before the file arrived.
+        for _ in range(2):
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    stored = totals.read_party_totals(spark, folder)
+    assert stored.select("total_amount", "unique_contributors").collect() == [(3, 1)]
+
+
 def test_a_new_checkpoint_is_refused_for_an_existing_table(spark, folder):
     write_csv(f"{folder}/landing/a.csv", [filing()])
     write_parquet(RAW_CONTRIBUTIONS.path(folder), RAW_CONTRIBUTIONS.schema, [filing()])
