@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from giftledger.operators.identity import folded_donors
-from giftledger.operators.relational import union_all
+from giftledger.operators.relational import is_small, union_all
 from giftledger.operators.skew import skewed_join
 from giftledger.schemas import DONOR
 from giftledger.sources.scratch import materialize
@@ -99,6 +99,32 @@ def _compare(entries: DataFrame) -> DataFrame:
     )
 
 
+def _donor_pairs(name_pairs: DataFrame, people: DataFrame) -> DataFrame:
+    """Turn pairs of names into pairs of the donors who bear them.
+
+    Many namesakes give very many pairs, so the work is divided by donor before it multiplies.
+    """
+
+    def keys_of(side: str) -> DataFrame:
+        return people.selectExpr("postal_code", f"name AS {side}", f"{DONOR} AS {side}_key")
+
+    halves = name_pairs.join(keys_of("shorter"), ["postal_code", "shorter"])
+    if is_small(people):
+        # A broadcast join shuffles nothing, so it would leave a name's donors in one task.
+        tasks = people.sparkSession.sparkContext.defaultParallelism
+        halves = halves.repartition(tasks, "shorter_key")
+    return (
+        skewed_join(halves, keys_of("longer"), ["postal_code", "longer"], "shorter_key")
+        .where("edit_distance > 0 OR shorter_key < longer_key")
+        .selectExpr(
+            "least(shorter_key, longer_key) AS left_key",
+            "greatest(shorter_key, longer_key) AS right_key",
+            "postal_code",
+            "edit_distance",
+        )
+    )
+
+
 def fuzzy_donor_pairs(donors: DataFrame, block_limit: int = BLOCK_LIMIT) -> DataFrame:
     """Every pair of donors at one postal code whose folded names are at most two edits apart.
 
@@ -122,19 +148,4 @@ def fuzzy_donor_pairs(donors: DataFrame, block_limit: int = BLOCK_LIMIT) -> Data
     )
     similar = union_all(map(_compare, _in_small_blocks(entries, block_limit))).distinct()
     equal = names.where("count > 1").selectExpr("postal_code", "name", "name", "0")
-
-    def keys_of(side: str) -> DataFrame:
-        return people.selectExpr("postal_code", f"name AS {side}", f"{DONOR} AS {side}_key")
-
-    return (
-        similar.union(equal)
-        .join(keys_of("shorter"), ["postal_code", "shorter"])
-        .join(keys_of("longer"), ["postal_code", "longer"])
-        .where("edit_distance > 0 OR shorter_key < longer_key")
-        .selectExpr(
-            "least(shorter_key, longer_key) AS left_key",
-            "greatest(shorter_key, longer_key) AS right_key",
-            "postal_code",
-            "edit_distance",
-        )
-    )
+    return _donor_pairs(materialize(similar.union(equal), "name-pairs"), people)

@@ -46,10 +46,10 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str], limit: int) -> Column:
 def skewed_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows`` to a table in which ``keys`` are unique.
+    """Join ``rows``, in which some values of ``keys`` may be hot, to a table.
 
     A small table is broadcast. Otherwise the rows of each hot key are spread by a hash of
-    ``spread_by``, and only that key's row of the table is repeated to meet them. Null matches null.
+    ``spread_by``, and only that key's part of the table is repeated for them. Null matches null.
     """
     if is_small(table):
         return null_safe_join(rows, table.hint("broadcast"), keys, how)

@@ -91,6 +91,15 @@ def test_one_large_family_is_split_into_small_blocks(spark, monkeypatch):
     assert max(largest) <= fuzzy.BLOCK_LIMIT
 
 
+def test_namesakes_are_paired_once_each_and_by_several_tasks(spark):
+    keys = [f"{number:03}" for number in range(200)]
+    rows = [donor(key, last_name="Doe", first_name="Sam", postal_code="X") for key in keys]
+    found = fuzzy.fuzzy_donor_pairs(frame(spark, CONTRIBUTORS.schema, rows))
+    assert bag(found) == {(left, right, "X", 0): 1 for left, right in combinations(keys, 2)}
+    tasks = len(bag(found.selectExpr("spark_partition_id()")))
+    assert tasks >= min(2, spark.sparkContext.defaultParallelism)
+
+
 def test_components_of_a_long_chain_a_star_and_a_cycle(spark, folder):
     chain = random.Random(5).sample(range(300), 300)
     edges = [*zip(chain, chain[1:]), *((450, leaf) for leaf in range(400, 500))]
