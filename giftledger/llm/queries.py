@@ -1,10 +1,30 @@
 """Named corpus queries. Each takes a session and a folder of tables, and leaves the folder as is."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from giftledger.llm import jaccard, quality, vectors, warc
+from giftledger.llm import (
+    bpe,
+    jaccard,
+    licenses,
+    packing,
+    quality,
+    secret_examples,
+    secret_scan,
+    site_templates,
+    toxicity,
+    vectors,
+    warc,
+)
 from giftledger.sources.scratch import new_folder
 
+# Files in the folder that the environment variable TOKENIZER_DIR names.
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+WORD_TOKENIZER = "word_bpe_49k.json"
+
+# The fifth of the documents whose toxicity labels are kept for evaluation.
+HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of ``documents``, ``labels``, ``pages`` and ``embeddings``."""
@@ -26,6 +46,21 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in windows of 4,096 tokens that mirror the sources."""
+    pieces = packing.pack(read_table(spark, data_dir, "documents"), WORD_TOKENIZER)
+    return pieces.select(
+        "doc_id",
+        "start",
+        "length",
+        F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+        "source",
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text statistics, and whether the base rules and certified cutoffs keep it."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
@@ -47,7 +82,52 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return vectors.similar_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.95)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, by a model that has not seen the held-out labels."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    model = toxicity.fit(docs, labels.where(f"NOT ({HELD_OUT})"))
+    return toxicity.score(docs, model).selectExpr(
+        "doc_id",
+        f"{HELD_OUT} AS held_out",
+        "score",
+        "int(score >= 0.5) AS predicted",
+        "size(passages) AS n_passages",
+    )
+
+
 def shingle_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group under a Jaccard similarity of 0.85 between four-word shingles."""
     docs = read_table(spark, data_dir, "documents")
     return jaccard.similar_documents(docs, width=4, threshold=0.85).drop("n_rows")
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens, and digests of its ids and of the text they decode to."""
+    encoded = bpe.encode(read_table(spark, data_dir, "documents"), BYTE_TOKENIZER)
+    return bpe.decode(encoded, BYTE_TOKENIZER).selectExpr(
+        "doc_id",
+        "bigint(size(ids)) AS n_tokens",
+        "sha2(array_join(cast(ids AS array<string>), ','), 256) AS ids_sha256",
+        "sha2(text, 256) AS decoded_sha256",
+    )
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states, and those that it states in altered words."""
+    docs = read_table(spark, data_dir, "documents")
+    return licenses.licenses_by_document(docs, licenses.find_notices(docs)).selectExpr(
+        "doc_id", "array_join(licenses, ',') AS licenses", "array_join(altered, ',') AS altered"
+    )
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the documents may hold credentials, and which of those places the forest believes."""
+    forest = secret_scan.fit(secret_examples.labelled_findings(spark))
+    return secret_scan.scan(read_table(spark, data_dir, "documents"), forest)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, without its site's template."""
+    return site_templates.main_text(read_table(spark, data_dir, "pages")).selectExpr(
+        "page_id", "url", "text", "bigint(length(text)) AS n_chars", "template_blocks"
+    )
