@@ -205,7 +205,7 @@ def _cheapest_probes(entries: DataFrame) -> DataFrame:
 
     A segment's first step looks up its subset among subsets. The second looks it up among
     deletions, and its deletions among subsets. A step costs the postings of others that it and the
-    step before it would read. Steps without entries are free, so the dearest are the ones left out.
+    step before it would read. Of the two steps per segment, the dearest are left out.
     """
     lookups = entries.selectExpr(
         "*",
@@ -213,13 +213,14 @@ def _cheapest_probes(entries: DataFrame) -> DataFrame:
             array(struct(2 AS step, false AS among_deletions, n_subsets AS cost)),
             array(struct(1 AS step, false AS among_deletions, n_subsets - int(home) AS cost),
                   struct(2 AS step, true AS among_deletions, n_deletions AS cost))))""",
-    ).where("cost > 0")
+    )
     so_far = Window.partitionBy("id", "band", "segment").orderBy("step")
     dearest = Window.partitionBy("id", "band").orderBy(F.desc("total"), "segment", F.desc("step"))
     return (
         lookups.withColumn("total", F.sum("cost").over(so_far))
+        .where("total > 0")
         .withColumn("place", F.dense_rank().over(dearest))
-        .where("place > 2 * segments - steps")
+        .where("place > 2 * segments - steps AND cost > 0")
         .selectExpr("xxhash64(signature, among_deletions) AS key", "id", "size")
     )
 
