@@ -46,7 +46,7 @@ _VERSION = re.compile(r"\d+(\.\d+)*")
 
 # Numbers that only count the items of a list are not words.
 _WORD = re.compile(r"(?m)^[^\w\n]{0,8}\d[.)] |(\d+(?:\.\d+)*|[^\W\d_]+)")
-_SENTENCE_END = re.compile(r"(?<!\bv)[.!?]\s|\n\s*\n")
+_SENTENCE_END = re.compile(r"(?<!\b[vV])[.!?]\s|\n\s*\n")
 _SPELLINGS = {"licence": "license", "licenced": "licensed", "v": "version"}
 
 _NOTICES = (

@@ -52,22 +52,27 @@ def maximal_segments(hits: Iterable[tuple[int, float]], background: float) -> li
 
 @dataclass(frozen=True)
 class ExtremeValues:
-    """In n ordinary places, ``rate * n * exp(-decay * x)`` segments score x or more by chance.
+    """How many segments with a score of x or more chance gives in n ordinary places.
 
-    The best of them then follows a Gumbel distribution whose mode grows with log n.
+    That is ``rate * n * exp(-decay * (x - floor))``, where no segment scores below ``floor``. The
+    best segment then follows a Gumbel distribution whose mode grows with log n.
     """
 
     rate: float
     decay: float
+    floor: float = 0.0
 
     @classmethod
-    def fit(cls, n_places: float, n_segments: float, total_score: float) -> "ExtremeValues":
-        """The likeliest values, with one made-up segment that has the decay of true log-odds."""
-        return cls((n_segments + 1) / (n_places + 1), (n_segments + 1) / (total_score + 1))
+    def fit(
+        cls, n_places: float, n_segments: float, total_score: float, floor: float = 0.0
+    ) -> "ExtremeValues":
+        """The likeliest values, after adding one segment that has the decay of true log-odds."""
+        excess = total_score - n_segments * floor
+        return cls((n_segments + 1) / (n_places + 1), (n_segments + 1) / (excess + 1), floor)
 
     def surprise(self, score: float, n_places: int) -> float:
         """Minus the logarithm of how many segments with this score chance would give."""
-        return self.decay * score - math.log(self.rate * n_places)
+        return self.decay * (score - self.floor) - math.log(self.rate * n_places)
 
     def p_value(self, score: float, n_places: int) -> float:
         """The chance that an ordinary sequence of this length has such a segment."""

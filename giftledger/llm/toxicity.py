@@ -239,7 +239,7 @@ def _fit_curve(x: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> tuple[fl
 
 
 def _calibrate(
-    held_back: DataFrame, lexicon: Lexicon, folder: str
+    held_back: DataFrame, lexicon: Lexicon, floor: float, folder: str
 ) -> tuple[ExtremeValues, float, float]:
     def scan(batch: pa.RecordBatch) -> Columns:
         n_words, segments = zip(*lexicon.scan(batch["text"]))
@@ -253,7 +253,7 @@ def _calibrate(
         "sum(weight * size(scores))",
         "sum(weight * aggregate(scores, 0d, (total, score) -> total + score))",
     )
-    chance = ExtremeValues.fit(*(total or 0.0 for total in totals.first()))
+    chance = ExtremeValues.fit(*(total or 0.0 for total in totals.first()), floor)
 
     def weigh(batch: pa.RecordBatch) -> Columns:
         evidence = list(map(chance.evidence, batch["scores"].to_pylist(), batch["n"].to_pylist()))
@@ -286,7 +286,7 @@ def fit(docs: DataFrame, labels: DataFrame, training: Training = Training()) ->
 
         terms = store(_count_terms(sample), "terms", folder)
         trial = _lexicon(terms, "toxic_counted", "clean_counted", training)
-        calibration = _calibrate(sample.where("held_back"), trial, folder)
+        calibration = _calibrate(sample.where("held_back"), trial, training.min_log_odds, folder)
         return ToxicityModel(_lexicon(terms, "toxic", "clean", training), *calibration)
 
 
