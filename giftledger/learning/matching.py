@@ -25,7 +25,8 @@ _FOLDED = {
 def _likeness(left: str, right: str) -> str:
     """SQL for the share of two texts that needs no edit; 0 if either is empty."""
     longest = f"greatest(length({left}), length({right}))"
-    return f"if({left} = '' OR {right} = '', 0, 1 - levenshtein({left}, {right}) / {longest})"
+    return f"""CASE WHEN {left} = '' OR {right} = '' THEN 0 WHEN {left} = {right} THEN 1
+        ELSE 1 - levenshtein({left}, {right}) / {longest} END"""
 
 
 def _same(field: str) -> str:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from giftledger.functions import measures as m
 from giftledger.schemas import DONOR, RECIPIENT
-from giftledger.sources.scratch import materialize
+from giftledger.sources.scratch import materialize, temporary_folder
 from giftledger.star import Star
 
 SEGMENTS = 5
@@ -49,12 +49,10 @@ def _standardized(figures: DataFrame) -> tuple[Column, float]:
 
 def _centres(points: DataFrame, k: int, total_variance: float) -> list[list[float]]:
     """The centres of the best clustering that is found for distinct, weighted ``points``."""
-    distinct = points.count()
-    if distinct <= k:
+    if points.count() <= k:
         return [row.point.toArray().tolist() for row in points.collect()]
-    # Among few points, parallel seeding can come up with fewer than k centres, which is an error.
-    seeding = "k-means||" if distinct >= 20 * k else "random"
-    means = KMeans(k=k, featuresCol="point", weightCol="count", initMode=seeding, tol=0.01)
+    # Each step of parallel seeding draws new points, so k steps find k centres even among few.
+    means = KMeans(k=k, featuresCol="point", weightCol="count", initSteps=k, tol=0.01)
     attempts = []
     for seed in range(STARTS):
         model = means.setSeed(seed).fit(points)
@@ -83,7 +81,8 @@ def donor_segments(star: Star, k: int = SEGMENTS) -> DataFrame:
     if not total_variance:
         return figures.withColumn("segment", F.lit(0))
 
-    weighted = materialize(figures.groupBy(point.alias("point")).count(), "donor-points")
-    points = weighted.withColumn("point", array_to_vector("point"))
-    centres = sorted(_centres(points, k, total_variance), key=sum)
+    with temporary_folder(figures.sparkSession, "segments") as folder:
+        weighted = materialize(figures.groupBy(point.alias("point")).count(), "points", folder)
+        points = weighted.withColumn("point", array_to_vector("point"))
+        centres = sorted(_centres(points, k, total_variance), key=sum)
     return figures.withColumn("point", point).withColumn("segment", _nearest(centres)).drop("point")

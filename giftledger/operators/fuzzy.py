@@ -10,7 +10,7 @@ This extends the partition filter of Pass-Join (Li, Deng, Wang and Feng, VLDB 20
 """
 
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import combinations, count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from giftledger.operators.identity import folded_donors
 from giftledger.operators.relational import is_small, union_all
 from giftledger.operators.skew import skewed_join
 from giftledger.schemas import DONOR
-from giftledger.sources.scratch import materialize
+from giftledger.sources.scratch import materialize, temporary_folder
 
 MAX_EDITS = 2
 SEGMENTS = 5
@@ -27,7 +27,8 @@ SEGMENTS = 5
 # Around this many entries, splitting a block becomes cheaper than comparing within it.
 BLOCK_LIMIT = 512
 
-# So few letters cannot be split further, but neither can there be many different names in them.
+# A block whose entries all have so few letters left cannot be split further, but neither can it
+# hold many different names.
 _UNSPLITTABLE = 2 * MAX_EDITS
 
 
@@ -52,6 +53,7 @@ def _split(entries: DataFrame) -> DataFrame:
     return (
         entries.selectExpr("*", f"inline(if(is_longer, {_cuts(True)}, {_cuts(False)}))")
         .selectExpr("*", "octet_length(rest) - extra AS letters")
+        .where("letters >= 0")
         .selectExpr("*", *(f"letters * ({n}) div {SEGMENTS} AS {at}" for at, n in borders.items()))
         .selectExpr(
             "postal_code",
@@ -68,20 +70,24 @@ def _split(entries: DataFrame) -> DataFrame:
     )
 
 
-def _in_small_blocks(entries: DataFrame, block_limit: int) -> Iterator[DataFrame]:
-    """Yield the entries of the blocks that are small, and split the others until none is left."""
-    while True:
+def _in_small_blocks(entries: DataFrame, block_limit: int, folder: str) -> Iterator[DataFrame]:
+    """Yield the entries of the blocks that are small, and split the others until none is left.
+
+    Each entry is cut by its own length. A very short name just has some empty segments, so it does
+    not keep its neighbours from being split.
+    """
+    for depth in count():
         sizes = entries.groupBy("block").agg(
-            F.count("*").alias("entries"), F.min(F.octet_length("rest")).alias("letters")
+            F.count("*").alias("entries"), F.max(F.octet_length("rest")).alias("letters")
         )
         is_crowded = (F.col("entries") > block_limit) & (F.col("letters") > _UNSPLITTABLE)
-        crowded = materialize(sizes.where(is_crowded).select("block"), "crowded-blocks")
+        crowded = materialize(sizes.where(is_crowded).select("block"), f"blocks-{depth}", folder)
         if crowded.isEmpty():
             yield entries
             return
         yield skewed_join(entries, crowded, ["block"], "name", "left_anti")
         remaining = skewed_join(entries, crowded, ["block"], "name", "left_semi")
-        entries = _split(materialize(remaining, "crowded-entries"))
+        entries = _split(materialize(remaining, f"entries-{depth}", folder))
 
 
 def _compare(entries: DataFrame) -> DataFrame:
@@ -146,6 +152,8 @@ def fuzzy_donor_pairs(donors: DataFrame, block_limit: int = BLOCK_LIMIT) -> Data
         "xxhash64(postal_code) AS block",
         "name AS rest",
     )
-    similar = union_all(map(_compare, _in_small_blocks(entries, block_limit))).distinct()
     equal = names.where("count > 1").selectExpr("postal_code", "name", "name", "0")
-    return _donor_pairs(materialize(similar.union(equal), "name-pairs"), people)
+    with temporary_folder(donors.sparkSession, "name-blocks") as folder:
+        blocks = _in_small_blocks(entries, block_limit, folder)
+        similar = union_all(map(_compare, blocks)).distinct()
+        return _donor_pairs(materialize(similar.union(equal), "name-pairs"), people)

@@ -1,7 +1,7 @@
 """Fuzzy pairs and identities against brute force. All names are made up."""
 
 import random
-from itertools import combinations
+from itertools import combinations, product
 from string import ascii_uppercase
 
 import pytest
@@ -72,6 +72,18 @@ def test_fuzzy_pairs_compare_whole_names_and_skip_incomplete_donors(spark):
     assert found.collect() == [("a", "b", "K0K0K0", 2)]
 
 
+def test_the_shortest_names_lose_no_pair_when_their_blocks_are_split(spark):
+    parts = ["".join(letters) for size in (1, 2, 3) for letters in product("AB", repeat=size)]
+    names = sorted(f"{last} {first}" for last, first in product(parts, repeat=2))
+    rows = [
+        donor(f"{last} {first}", last_name=last, first_name=first, postal_code="X")
+        for last, first in map(str.split, names)
+    ]
+    found = fuzzy.fuzzy_donor_pairs(frame(spark, CONTRIBUTORS.schema, rows), block_limit=2)
+    distances = {(a, b): edit_distance(a, b) for a, b in combinations(names, 2)}
+    assert bag(found) == {(*pair, "X", edits): 1 for pair, edits in distances.items() if edits <= 2}
+
+
 def test_one_large_family_is_split_into_small_blocks(spark, monkeypatch):
     rng = random.Random(4)
     given = ["".join(rng.choices(ascii_uppercase, k=9)) for _ in range(2000)] + ["Sam", "Pam"]
@@ -79,6 +91,7 @@ def test_one_large_family_is_split_into_small_blocks(spark, monkeypatch):
         donor(f"{number:04}", last_name="Featherstonehaugh" * 2, first_name=name, postal_code="X")
         for number, name in enumerate(given)
     ]
+    rows.append(donor("short", last_name="Li", first_name="J.", postal_code="X"))
     largest, compare = [], fuzzy._compare
 
     def measure_and_compare(entries):
