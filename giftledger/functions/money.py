@@ -12,9 +12,15 @@ from giftledger.schemas import MONEY, PERCENT
 _DIVIDEND = "decimal(20,2)"
 
 
+def as_money(amount: Column) -> Column:
+    """The amount as ``MONEY``. One that does not fit fails the job, also without ANSI mode."""
+    overflow = F.raise_error(f"an amount does not fit {MONEY}; widen schemas.MONEY")
+    return F.coalesce(amount.try_cast(MONEY), F.when(amount.isNotNull(), overflow))
+
+
 def money_sum(amount: str) -> Column:
     """The sum of the SQL expression ``amount``, or null if all of its values are null."""
-    return F.expr(f"CAST(sum({amount}) AS {MONEY})")
+    return as_money(F.expr(f"sum({amount})"))
 
 
 def money_mean(total: str, count: str) -> Column:
@@ -29,7 +35,7 @@ def percentage(part: Column, whole: Column) -> Column:
 
 def excess(total: Column, limit: Decimal) -> Column:
     """How far ``total`` is above ``limit``; 0 if it is not, or is null."""
-    return F.greatest(total - F.lit(limit), F.lit(0)).cast(MONEY)
+    return as_money(F.greatest(total - F.lit(limit), F.lit(0)))
 
 
 def bucket_start(amount: Column, width: int) -> Column:

@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from giftledger.functions import measures as m
-from giftledger.functions.money import excess, money_sum
+from giftledger.functions.money import as_money, excess, money_sum
 from giftledger.functions.text import is_blank, is_present
 from giftledger.operators.skew import skewed_join, with_group_totals, with_running_total
 from giftledger.rules import CapRules
-from giftledger.schemas import DONOR, MONEY, RECEIVED, RECIPIENT, YEAR
+from giftledger.schemas import DONOR, RECEIVED, RECIPIENT, YEAR
 from giftledger.sources.scratch import materialize, temporary_folder
 from giftledger.star import Star
 
@@ -191,7 +191,7 @@ def refund_exposure(flags: DataFrame) -> DataFrame:
     """One row: how many donor-years are over the cap, and what has to be refunded in all."""
     return flags.where(F.col("cap_status") == OVER_CAP).agg(
         F.count("*").alias("over_cap_count"),
-        F.coalesce(F.sum("refund_amount"), F.lit(0)).cast(MONEY).alias("total_refund_exposure"),
+        as_money(F.coalesce(F.sum("refund_amount"), F.lit(0))).alias("total_refund_exposure"),
     )
 
 
@@ -274,7 +274,7 @@ def refunds_by_gift(star: Star, rules: CapRules = CapRules()) -> DataFrame:
         running = with_running_total(relevant, keys, order, amount, "running_total")
     share = excess(total, rules.cap) - excess(total - amount, rules.cap)
     return (
-        running.withColumns({"running_total": total.cast(MONEY), "refund_share": share.cast(MONEY)})
+        running.withColumns({"running_total": as_money(total), "refund_share": as_money(share)})
         .where("refund_share <> 0")
         .drop(RECEIVED)
     )

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from giftledger.functions import measures as m
-from giftledger.schemas import DONOR, MONEY, PARTY, RECEIVED, RECIPIENT, YEAR
+from giftledger.functions.money import as_money
+from giftledger.schemas import DONOR, PARTY, RECEIVED, RECIPIENT, YEAR
 from giftledger.star import Star
 
 
@@ -64,7 +65,12 @@ def party_donor_overlap(star: Star) -> DataFrame:
         pairs.withColumn("overlap_ratio", shared / (donors_a + donors_b - shared))
         .where("party_a < party_b")
         .select(
-            YEAR, "party_a", "party_b", shared, "overlap_ratio", F.col("shared_amount").cast(MONEY)
+            YEAR,
+            "party_a",
+            "party_b",
+            shared,
+            "overlap_ratio",
+            as_money(F.col("shared_amount")).alias("shared_amount"),
         )
     )
 

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from giftledger.functions.money import money_sum
+from giftledger.functions.money import as_money, money_sum
 from giftledger.operators.caps import TOTAL, with_cap_status
 from giftledger.operators.relational import null_safe_join, upsert
 from giftledger.plans.run import JobResult
 from giftledger.rules import CapRules
-from giftledger.schemas import DONOR, INGESTED_AT, MONEY, YEAR
+from giftledger.schemas import DONOR, INGESTED_AT, YEAR
 from giftledger.sources import tables
 from giftledger.sources.catalog import CAP_STATUS_UPDATES, DONOR_CAP_STATUS
 from giftledger.star import Star, in_years
@@ -41,7 +41,7 @@ def _added_to(stored: DataFrame, load: DataFrame) -> DataFrame:
         "contribution_count AS old_count",
     )
     summed = {
-        TOTAL: F.coalesce(F.col(TOTAL) + F.col("old_total"), TOTAL, "old_total").cast(MONEY),
+        TOTAL: as_money(F.coalesce(F.col(TOTAL) + F.col("old_total"), TOTAL, "old_total")),
         "contribution_count": F.expr("contribution_count + coalesce(old_count, 0)"),
     }
     return null_safe_join(load, before, _KEYS, "left").withColumns(summed).drop("old_count")
