@@ -8,6 +8,7 @@ from giftledger.operators.checks import Check
 from giftledger.plans.run import JobResult, Run
 from giftledger.rules import CapRules
 from giftledger.sources.catalog import COMPLIANCE_FLAGS, DISCLOSURE_LIST
+from giftledger.sources.named import Place
 from giftledger.star import Star
 
 
@@ -26,7 +27,7 @@ def compliance_checks(flags: DataFrame, disclosed: DataFrame, rules: CapRules) -
 
 
 def apply_compliance_rules(
-    run: Run, star: Star, gold: str, rules: CapRules = CapRules()
+    run: Run, star: Star, gold: Place, rules: CapRules = CapRules()
 ) -> JobResult:
     """Replace the flags and the disclosure list in ``gold``, then check them and log the checks.
 
@@ -42,7 +43,7 @@ def apply_compliance_rules(
 
 
 def write_disclosure_list(
-    run: Run, star: Star, gold: str, rules: CapRules = CapRules()
+    run: Run, star: Star, gold: Place, rules: CapRules = CapRules()
 ) -> JobResult:
     """Replace only the disclosure list in ``gold``."""
     disclosed = DISCLOSURE_LIST.replace(run.stamp(caps.disclosure_list(star, rules)), gold)

@@ -18,6 +18,7 @@ from giftledger.sources.catalog import (
     TOP_CONTRIBUTORS,
     YearlyTable,
 )
+from giftledger.sources.named import Place
 from giftledger.star import Star, years_of
 
 AGGREGATES = {
@@ -46,7 +47,7 @@ def gold_checks(stored: Mapping[str, DataFrame]) -> list[Check]:
 
 
 def _store(
-    run: Run, star: Star, gold: str, write: Callable[[YearlyTable, DataFrame, str], DataFrame]
+    run: Run, star: Star, gold: Place, write: Callable[[YearlyTable, DataFrame, Place], DataFrame]
 ) -> dict[str, DataFrame]:
     with star.shared() as shared:
 
@@ -63,17 +64,17 @@ def _checked(run: Run, stored: Mapping[str, DataFrame], **metrics: object) -> Jo
     return JobResult(stored, outcomes, metrics)
 
 
-def write_aggregates(run: Run, star: Star, gold: str) -> dict[str, DataFrame]:
+def write_aggregates(run: Run, star: Star, gold: Place) -> dict[str, DataFrame]:
     """Replace the five aggregates in ``gold``, and return them as stored."""
     return _store(run, star, gold, YearlyTable.replace)
 
 
-def aggregate_gold(run: Run, star: Star, gold: str) -> JobResult:
+def aggregate_gold(run: Run, star: Star, gold: Place) -> JobResult:
     """Replace the five aggregates in ``gold``, then check them as stored and log the checks."""
     return _checked(run, write_aggregates(run, star, gold))
 
 
-def refresh_gold(run: Run, star: Star, load: DataFrame, gold: str) -> JobResult:
+def refresh_gold(run: Run, star: Star, load: DataFrame, gold: Place) -> JobResult:
     """Bring the aggregates up to date after the gifts in ``load`` were added to ``star``.
 
     Distinct counts, medians and ranks cannot be added up, so each fiscal year that the load

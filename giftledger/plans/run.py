@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from giftledger.operators.checks import Outcome
 from giftledger.schemas import AGGREGATED_AT
 from giftledger.sources import quality_log
+from giftledger.sources.named import Place
 
 logger = logging.getLogger(__name__)
 
@@ -42,13 +43,13 @@ class Run:
     """One execution of a job, or of a chain of jobs.
 
     Attributes:
-        log: The path of the quality log.
+        log: The path of the quality log, or the schema that has it by name.
         fail_on_checks: Whether a failed check fails its job, after being logged.
         started_at: The one UTC time with which the run stamps all of its rows.
     """
 
     spark: SparkSession
-    log: str
+    log: Place
     fail_on_checks: bool = True
     started_at: datetime = field(default_factory=utc_now)
 

@@ -22,6 +22,7 @@ from giftledger.sources.catalog import (
     STAR_TABLES,
     Table,
 )
+from giftledger.sources.named import Place
 from giftledger.star import Star
 
 # The fact columns that parsing leaves null when a filing is unusable.
@@ -37,7 +38,7 @@ def _key_checks(star: Star) -> list[Check]:
     ]
 
 
-def transform_silver(run: Run, bronze: str, silver: str) -> JobResult:
+def transform_silver(run: Run, bronze: Place, silver: Place) -> JobResult:
     """Replace the star's four tables with those derived from the bronze table.
 
     Each table is derived from just the bronze columns that it needs, and only the fact pays for
@@ -75,6 +76,8 @@ def transform_silver(run: Run, bronze: str, silver: str) -> JobResult:
         counts |= {"raw_rows": raw.count(), "duplicates": dropped.get["duplicates"]}
         outcomes.append(_rows_accounted_for(counts))
         run.record("transformation", outcomes)
+    for table, rows in staged.items():
+        table.register(rows, silver)
     return JobResult(Star.read(spark, silver).tables(), outcomes, counts)
 
 
@@ -99,14 +102,14 @@ def _cleaning_outcomes(before: Row, after: Row) -> list[Outcome]:
     ]
 
 
-def clean_contributors(run: Run, silver: str, fold_accents: bool = False) -> JobResult:
+def clean_contributors(run: Run, silver: Place, fold_accents: bool = False) -> JobResult:
     """Normalize the names and postal codes in the stored donor table.
 
     The cleaned table is measured before it replaces the old one. If it has lost or gained a row
     the job fails, even in a run that otherwise only logs failed checks.
     """
     path = CONTRIBUTORS.path(silver)
-    stored = tables.read_table(run.spark, path)
+    stored = CONTRIBUTORS.read_whole(run.spark, silver)
     with tables.staged_table(donors.clean_contributors(stored, fold_accents), path) as staged:
         measurements = {
             "before": donors.donor_metrics(stored),
@@ -117,6 +120,7 @@ def clean_contributors(run: Run, silver: str, fold_accents: bool = False) -> Job
         outcomes = _cleaning_outcomes(found["before"], found["after"])
         is_strict = run.fail_on_checks or found["before"].total_rows != found["after"].total_rows
         replace(run, fail_on_checks=is_strict).record("donor_cleaning", outcomes)
+    CONTRIBUTORS.register(staged, silver)
 
     metrics = {
         "before": found["before"].asDict(),

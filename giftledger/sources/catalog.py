@@ -21,16 +21,18 @@ from giftledger.schemas import (
     strings,
 )
 from giftledger.sources import layout, tables
+from giftledger.sources.named import Place, Schema
 
 
-def table_path(folder: str, name: str) -> str:
-    """Where a folder of tables keeps the one called ``name``."""
+def table_path(place: Place, name: str) -> str:
+    """Where a folder or schema keeps the files of the table called ``name``."""
+    folder = place.folder if isinstance(place, Schema) else place
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table that can be kept in any folder."""
+    """A table that can be kept in any folder, or by name in any schema."""
 
     name: str
     schema: str
@@ -41,21 +43,35 @@ class Table:
         """The names of the declared columns."""
         return tables.column_names(self.schema)
 
-    def path(self, folder: str) -> str:
-        """Where ``folder`` keeps this table."""
-        return table_path(folder, self.name)
+    def path(self, place: Place) -> str:
+        """Where ``place`` keeps this table's files."""
+        return table_path(place, self.name)
 
-    def read(self, spark: SparkSession, folder: str) -> DataFrame:
+    def read(self, spark: SparkSession, place: Place) -> DataFrame:
         """The table's declared columns."""
-        return tables.read_table(spark, self.path(folder), self.schema)
+        if isinstance(place, Schema):
+            return place.read(self.name).select(*self.columns)
+        return tables.read_table(spark, self.path(place), self.schema)
 
-    def read_or_empty(self, spark: SparkSession, folder: str) -> DataFrame:
+    def read_whole(self, spark: SparkSession, place: Place) -> DataFrame:
+        """All columns that the table has in storage, for a job that rewrites it."""
+        if isinstance(place, Schema):
+            return place.read(self.name)
+        return tables.read_table(spark, self.path(place))
+
+    def read_or_empty(self, spark: SparkSession, place: Place) -> DataFrame:
         """Like :meth:`read`, but a table that has not been written yet has no rows."""
-        return tables.read_or_empty(spark, self.path(folder), self.schema)
+        return tables.read_or_empty(spark, self.path(place), self.schema)
 
-    def replace(self, rows: DataFrame, folder: str) -> DataFrame:
+    def replace(self, rows: DataFrame, place: Place) -> DataFrame:
         """Replace the table with ``rows``, and return it as stored."""
-        return tables.replace_table(rows, self.path(folder))
+        return self.register(tables.replace_table(rows, self.path(place)), place)
+
+    def register(self, stored: DataFrame, place: Place, partition: str | None = None) -> DataFrame:
+        """Tell a schema that the table's files were replaced by ``stored``, and pass that on."""
+        if isinstance(place, Schema):
+            place.register(self.name, self.path(place), stored.schema, partition)
+        return stored
 
 
 @dataclass(frozen=True)
@@ -68,14 +84,16 @@ class YearlyTable(Table):
     cluster_by: tuple[str, ...] = ()
     spread_by: str | None = None
 
-    def replace(self, rows: DataFrame, folder: str) -> DataFrame:
+    def replace(self, rows: DataFrame, place: Place) -> DataFrame:
         """Replace the table with ``rows``, and return it as stored."""
-        return tables.replace_table(self._arrange(rows), self.path(folder), [YEAR])
+        stored = tables.replace_table(self._arrange(rows), self.path(place), [YEAR])
+        return self.register(stored, place, YEAR)
 
-    def replace_years(self, rows: DataFrame, folder: str) -> DataFrame:
+    def replace_years(self, rows: DataFrame, place: Place) -> DataFrame:
         """Replace only the years that ``rows`` holds, and return the whole table as stored."""
-        tables.replace_partitions(self._arrange(rows), self.path(folder), YEAR)
-        return self.read(rows.sparkSession, folder).select(*rows.columns)
+        tables.replace_partitions(self._arrange(rows), self.path(place), YEAR)
+        stored = tables.read_table(rows.sparkSession, self.path(place), self.schema)
+        return self.register(stored, place, YEAR).select(*rows.columns)
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         return layout.by_group(rows, [YEAR, *self.cluster_by], self.spread_by)
@@ -108,6 +126,12 @@ ELECTORAL_EVENTS = Table(
 DIMENSIONS = (CONTRIBUTORS, RECIPIENTS, ELECTORAL_EVENTS)
 STAR_TABLES = (CONTRIBUTIONS, *DIMENSIONS)
 
+PARTY_HISTORY = Table(
+    "recipient_party_history",
+    """recipient_id bigint, version int, political_party string, valid_from timestamp,
+       valid_to timestamp, row_count bigint""",
+)
+
 BY_PARTY = YearlyTable(
     "contributions_by_party",
     f"""political_party string, fiscal_year int, total_monetary {MONEY},
@@ -219,3 +243,15 @@ DONOR_MATCH_LABELS = Table(
     "pair_id bigint, left_key string, right_key string, same_person boolean",
     key="pair_id",
 )
+AUDITED_GIFTS = Table(
+    "audited_gifts",
+    f"""gift_id bigint, recipient_id bigint, contributor_key string, electoral_event_key string,
+        contribution_received_date date, monetary_amount {AMOUNT}, non_monetary_amount {AMOUNT},
+        total_amount decimal(13,2)""",
+    key="gift_id",
+)
+AUDIT_VERDICTS = Table(
+    "audit_verdicts",
+    "verdict_id bigint, contributor_key string, fiscal_year int, is_structuring boolean",
+    key="verdict_id",
+)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from giftledger.operators.checks import Outcome
 from giftledger.sources.catalog import QUALITY_LOG
+from giftledger.sources.named import Place, Schema
 from giftledger.sources.summaries import summary_frame
 from giftledger.sources.tables import append_table
 
@@ -18,17 +19,18 @@ def _as_text(moment: datetime) -> str:
 
 def append(
     spark: SparkSession,
-    path: str,
+    log: Place,
     outcomes: Sequence[Outcome],
     phase: str,
     run_start: datetime,
     checked_at: datetime,
 ) -> None:
-    """Add one file with an entry per outcome. Earlier files are not touched."""
+    """Add a file with an entry per outcome to the log at a path, or to that of a schema."""
     run = (_as_text(checked_at), phase, _as_text(run_start))
     entries = [(o.title, o.status, o.detail, *run, o.observed) for o in outcomes]
     frame = summary_frame(spark, entries, f"{QUALITY_LOG.schema}, observed bigint")
-    append_table(frame, path)
+    append_table(frame, QUALITY_LOG.path(log) if isinstance(log, Schema) else log)
+    QUALITY_LOG.register(frame, log)
 
 
 def read(spark: SparkSession, path: str) -> DataFrame:

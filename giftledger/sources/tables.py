@@ -121,14 +121,19 @@ def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     return read_table(spark, path, rows.schema)
 
 
+def move_data_files(spark: SparkSession, source: str, path: str) -> None:
+    """Move the Parquet files of the folder ``source`` into the table at ``path``, one at a time."""
+    for name in files.list_names(spark, source):
+        if name.endswith(".parquet"):
+            files.move(spark, f"{source}/{name}", f"{path}/{name}")
+
+
 def append_table(rows: DataFrame, path: str) -> None:
     """Add files to a table. Unlike with Spark's append mode, several jobs may do so at once."""
     spark = rows.sparkSession
     with temporary_folder(spark, "append", _versions_folder(path)) as folder:
         rows.write.parquet(f"{folder}/new")
-        for name in files.list_names(spark, f"{folder}/new"):
-            if name.endswith(".parquet"):
-                files.move(spark, f"{folder}/new/{name}", f"{path}/{name}")
+        move_data_files(spark, f"{folder}/new", path)
 
 
 def replace_partitions(rows: DataFrame, path: str, column: str) -> None:

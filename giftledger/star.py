@@ -6,7 +6,7 @@ from collections import ChainMap
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +14,14 @@ from pyspark.sql import functions as F
 from giftledger.operators.relational import broadcast_if_small, cached, partitions_for
 from giftledger.schemas import DONOR, EVENT, RECIPIENT, YEAR
 from giftledger.sources.catalog import STAR_TABLES
+from giftledger.sources.named import Place
 
 _COUNTS = ("gift_count", "monetary_count")
 _AMOUNTS = ("monetary_amount", "non_monetary_amount", "total_amount")
 
+# A year filter names up to this many events to the scan of the fact.
+MAX_PUSHED_EVENTS = 10_000
+
 
 def in_years(years: Sequence[int | None]) -> Column:
     """Whether a row's fiscal year is among ``years``, in which None stands for the unknown year."""
@@ -34,7 +38,7 @@ def years_of(rows: DataFrame) -> list[int | None]:
 class _StoredTables(dict):
     """The tables of a folder. Each is listed on first use and then keeps that state."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: Place):
         super().__init__()
         self._readers = {table.name: partial(table.read, spark, folder) for table in STAR_TABLES}
 
@@ -61,8 +65,8 @@ class Star:
     rollup: DataFrame | None = None
 
     @classmethod
-    def read(cls, spark: SparkSession, folder: str) -> Star:
-        """The star whose tables are stored in ``folder``."""
+    def read(cls, spark: SparkSession, folder: Place) -> Star:
+        """The star whose tables are stored in a folder, or named in a schema."""
         return cls(_StoredTables(spark, folder))
 
     @property
@@ -101,6 +105,8 @@ class Star:
     def gifts(self, *attributes: str) -> DataFrame:
         """One row per gift, with ``attributes``: the fiscal year or columns of the recipient."""
         rows = self.contributions
+        if self.years is not None:
+            rows = rows.where(self._may_be_visible)
         if YEAR in attributes or self.years is not None:
             years = broadcast_if_small(self.electoral_events).selectExpr(EVENT, YEAR)
             rows = rows.join(years, EVENT, "left")
@@ -136,7 +142,8 @@ class Star:
     def shared(self, with_donors: bool = False) -> Iterator[Star]:
         """Yield one state of this star, prepared for a job that computes many outputs from it.
 
-        The gifts are shuffled once, into a cached :meth:`rolled_up` form.
+        The gifts are scanned once and summed, and the sums are shuffled again into a cached
+        :meth:`rolled_up` form.
 
         Args:
             with_donors: Whether to cache the donors in the same partitions. That pays if several
@@ -157,6 +164,21 @@ class Star:
                 tables["contributors"] = by_donor(self.contributors)
             yield Star(tables, self.years, by_donor(self._sums()))
 
+    @cached_property
+    def _may_be_visible(self) -> Column:
+        """A test of a gift's event key, by which the scan skips row groups of other years.
+
+        Unknown events belong to the unknown year, so with that year it names the events to omit.
+        """
+        has_unknown = None in self.years
+        selected = in_years(self.years)
+        events = self.electoral_events.where(~selected if has_unknown else selected)
+        keys = [row[EVENT] for row in events.select(EVENT).take(MAX_PUSHED_EVENTS + 1)]
+        if len(keys) > MAX_PUSHED_EVENTS:
+            return F.lit(True)
+        listed = F.col(EVENT).isin(keys)
+        return ~listed | F.isnull(EVENT) if has_unknown else listed
+
     def _sums(self) -> DataFrame:
         # Up to 18 digits a decimal is held as a long, which keeps a cache of it compact.
         amounts = (F.expr(f"CAST(sum({name}) AS decimal(18,2)) AS {name}") for name in _AMOUNTS)
