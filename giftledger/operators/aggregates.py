@@ -53,6 +53,11 @@ def _exact_medians(gifts: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _estimated_median() -> Column:
+    estimate = F.percentile_approx("monetary_amount", 0.5, QUANTILE_ACCURACY)
+    return estimate.cast(MONEY).alias("median_contribution")
+
+
 def with_median(totals: DataFrame, star: Star, keys: Sequence[str], exact: bool) -> DataFrame:
     """Add the median monetary amount, estimated or the exact lower one, to ``totals`` by ``keys``.
 
@@ -63,8 +68,7 @@ def with_median(totals: DataFrame, star: Star, keys: Sequence[str], exact: bool)
     if exact:
         medians = _exact_medians(gifts, keys)
     else:
-        estimate = F.percentile_approx("monetary_amount", 0.5, QUANTILE_ACCURACY)
-        medians = gifts.groupBy(*keys).agg(estimate.cast(MONEY).alias("median_contribution"))
+        medians = gifts.groupBy(*keys).agg(_estimated_median())
     return null_safe_join(totals, medians, keys, "left")
 
 
@@ -124,9 +128,14 @@ def by_year(star: Star, exact_median: bool = False) -> DataFrame:
         m.unique_contributors(),
         m.avg_contribution(),
     )
-    # In one aggregate, a second distinct count would triple the rows before they are combined.
-    recipients = years.agg(F.count_distinct(RECIPIENT).alias("unique_recipients"))
-    counted = null_safe_join(totals, recipients, [YEAR]).select(
+    # A second distinct count would triple the rows before they are combined. Recipients are few, so
+    # a set of them can go along with the median's sketch instead.
+    recipients = F.size(F.collect_set(RECIPIENT)).cast("bigint").alias("unique_recipients")
+    if exact_median:
+        others = with_median(years.agg(recipients), star, [YEAR], exact=True)
+    else:
+        others = star.gifts(YEAR).groupBy(YEAR).agg(recipients, _estimated_median())
+    return null_safe_join(totals, others, [YEAR]).select(
         YEAR,
         "total_monetary",
         "total_non_monetary",
@@ -135,8 +144,8 @@ def by_year(star: Star, exact_median: bool = False) -> DataFrame:
         "unique_contributors",
         "unique_recipients",
         "avg_contribution",
+        "median_contribution",
     )
-    return with_median(counted, star, [YEAR], exact_median)
 
 
 def _donor_year_columns() -> list[Column | str]:

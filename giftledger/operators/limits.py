@@ -7,10 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from giftledger.functions import measures as m
-from giftledger.functions.money import money_mean
+from giftledger.functions.money import as_money, money_mean, money_sum
 from giftledger.functions.text import is_blank, is_present
 from giftledger.operators.aggregates import by_district
-from giftledger.operators.relational import union_all
 from giftledger.operators.skew import skewed_join
 from giftledger.rules import FederalRules
 from giftledger.schemas import DISTRICT, DONOR, ENTITY, MONEY, PARTY, RECEIVED, RECIPIENT, YEAR
@@ -86,7 +85,7 @@ def over_limit_summary(star: Star, rules: FederalRules = FederalRules()) -> Data
     return _breaches(star.giving(PARTY, YEAR), rules).agg(
         F.count("*").alias("breach_count"),
         F.max("amount_over_limit").alias("max_over_limit"),
-        F.coalesce(F.sum("amount_over_limit"), F.lit(0)).cast(MONEY).alias("total_over_limit"),
+        as_money(F.coalesce(F.sum("amount_over_limit"), F.lit(0))).alias("total_over_limit"),
     )
 
 
@@ -132,16 +131,14 @@ def high_total_across_parties(star: Star, rules: FederalRules = FederalRules())
     )
 
 
-def _addressed_totals(star: Star, above: Column) -> DataFrame:
-    """The donor-years whose total is ``above`` an amount, with what their address lacks."""
-    totals = star.giving(YEAR).groupBy(DONOR, YEAR).agg(m.total_amount(_TOTAL))
-    addressed = star.with_donor(totals.where(F.col(_TOTAL) > above), _NAME, *_ADDRESS)
-    return addressed.select(DONOR, _NAME, YEAR, _TOTAL, _missing_fields().alias("missing_field"))
-
-
 def missing_data_large_donors(star: Star, rules: FederalRules = FederalRules()) -> DataFrame:
     """Large donors of a year who lack a province, a city or a postal code."""
-    return _addressed_totals(star, F.lit(rules.large_donor)).where("missing_field <> ''")
+    totals = star.giving(YEAR).groupBy(DONOR, YEAR).agg(m.total_amount(_TOTAL))
+    return (
+        star.with_donor(totals.where(F.col(_TOTAL) > rules.large_donor), _NAME, *_ADDRESS)
+        .select(DONOR, _NAME, YEAR, _TOTAL, _missing_fields().alias("missing_field"))
+        .where("missing_field <> ''")
+    )
 
 
 def frequent_small_donations(star: Star, rules: FederalRules = FederalRules()) -> DataFrame:
@@ -163,26 +160,27 @@ def ineligible_contributions(star: Star, rules: FederalRules = FederalRules()) -
     )
 
 
-def district_anomalies(star: Star, rules: FederalRules = FederalRules()) -> DataFrame:
-    """Each district, year and party, flagged for a high mean per donor or one large donor."""
-    total, donors = F.col("total_amount"), F.col("unique_contributors")
-    flag = (
+def _district_flag(total: Column, rules: FederalRules) -> Column:
+    is_alone = F.col("unique_contributors") == 1
+    return (
         F.when(F.col("avg_per_contributor") > rules.high_district_mean, HIGH_AVG)
-        .when((donors == 1) & (total > rules.single_donor_total), SINGLE_DONOR)
+        .when(is_alone & (total > rules.single_donor_total), SINGLE_DONOR)
         .otherwise(NORMAL)
     )
+
+
+def district_anomalies(star: Star, rules: FederalRules = FederalRules()) -> DataFrame:
+    """Each district, year and party, flagged for a high mean per donor or one large donor."""
     return (
         by_district(star)
         .where(F.isnotnull(DISTRICT))
-        .select(DISTRICT, YEAR, PARTY, total, donors)
+        .select(DISTRICT, YEAR, PARTY, "total_amount", "unique_contributors")
         .withColumn("avg_per_contributor", money_mean("total_amount", "unique_contributors"))
-        .withColumn("anomaly_flag", flag)
+        .withColumn("anomaly_flag", _district_flag(F.col("total_amount"), rules))
     )
 
 
-def _findings(
-    rows: DataFrame, subject: str, party: Column, **tests: tuple[Column, str]
-) -> DataFrame:
+def _findings(rows: DataFrame, **tests: tuple[Column, str]) -> DataFrame:
     """One row for each named ``(condition, amount)`` test that a row of ``rows`` meets."""
     outcomes = (
         F.struct(
@@ -194,45 +192,61 @@ def _findings(
         for finding, (condition, amount) in tests.items()
     )
     return (
-        rows.select(
-            F.col(subject).cast("string").alias("subject"),
-            YEAR,
-            party.alias(PARTY),
-            F.inline(F.array(*outcomes)),
-        )
+        rows.select("subject", YEAR, PARTY, F.inline(F.array(*outcomes)))
         .where("applies")
         .select("finding", "severity", "subject", YEAR, PARTY, "amount")
     )
 
 
-def anomaly_findings(star: Star, rules: FederalRules = FederalRules()) -> DataFrame:
-    """All seven findings in one long table. Findings of the same grain share one aggregate."""
-    party, total, flag = F.col(PARTY), F.col(_TOTAL), F.col("anomaly_flag")
-    per_gift = _findings(
-        _large_gifts(star, rules),
-        "contribution_id",
-        party,
-        large_single=(F.lit(True), "total_amount"),
-    )
-    per_donor_and_party = _findings(
-        _party_totals(star.giving(PARTY, YEAR)),
-        DONOR,
-        party,
-        over_limit=(_is_over_limit(rules), _TOTAL),
-        frequent_small=(_is_frequent_and_small(rules), _TOTAL),
+def _notable_totals(star: Star, rules: FederalRules) -> DataFrame:
+    """Yearly totals of three ``grain``s: a donor and party, a donor, and a district and party.
+
+    All come from one roll-up that is partitioned by donor, where a donor's totals are final. Only
+    those that a rule can concern go on, beside the districts' partial sums.
+    """
+    grains = f"""stack(3, 'party', {DONOR}, {PARTY}, 'donor', {DONOR}, NULL,
+        'district', {DISTRICT}, {PARTY}) AS (grain, subject, {PARTY})"""
+    grain, total = F.col("grain"), F.col(_TOTAL)
+    breaks_party_rule = F.isnotnull(PARTY) & (_is_over_limit(rules) | _is_frequent_and_small(rules))
+    is_notable = (
+        F.when(grain == "party", breaks_party_rule)
+        .when(grain == "donor", total > min(rules.large_donor, rules.high_total))
+        .otherwise(True)
     )
-    per_donor = _findings(
-        _addressed_totals(star, F.lit(min(rules.large_donor, rules.high_total))),
-        DONOR,
-        F.lit(None).cast("string"),
-        high_cross_party=(total > rules.high_total, _TOTAL),
-        missing_data=((total > rules.large_donor) & (F.col("missing_field") != ""), _TOTAL),
-    )
-    per_district = _findings(
-        district_anomalies(star, rules),
-        DISTRICT,
-        party,
-        high_avg_district=(flag == HIGH_AVG, "avg_per_contributor"),
-        single_donor_district=(flag == SINGLE_DONOR, "total_amount"),
-    )
-    return union_all([per_gift, per_donor_and_party, per_donor, per_district])
+    keys = ("grain", "subject", YEAR, PARTY)
+    return (
+        star.rolled_up()
+        .giving(YEAR, PARTY, DISTRICT)
+        .selectExpr(DONOR, YEAR, "total_amount", "gift_count", grains)
+        .where("subject IS NOT NULL")
+        .groupBy(DONOR, *keys)
+        .agg(m.contribution_count("num_contributions"), m.total_amount(_TOTAL))
+        .withColumn("avg_per_contribution", money_mean(_TOTAL, "num_contributions"))
+        .where(is_notable)
+        .groupBy(*keys)
+        .agg(
+            money_sum(_TOTAL).alias(_TOTAL),
+            F.count("*").alias("unique_contributors"),
+            F.bool_or(_is_frequent_and_small(rules)).alias("is_frequent_and_small"),
+        )
+        .withColumn("avg_per_contributor", money_mean(_TOTAL, "unique_contributors"))
+    )
+
+
+def anomaly_findings(star: Star, rules: FederalRules = FederalRules()) -> DataFrame:
+    """All seven findings in one long table, from one roll-up and one scan for large gifts."""
+    gifts = _large_gifts(star, rules).withColumn("subject", F.col("contribution_id").cast("string"))
+    totals = _notable_totals(star, rules).withColumn(DONOR, F.col("subject"))
+    by_party, by_donor, in_district = (F.col("grain") == g for g in ("party", "donor", "district"))
+    total = F.col(_TOTAL)
+    flag = _district_flag(total, rules)
+    summed = _findings(
+        star.with_donor(totals, *_ADDRESS),
+        over_limit=(by_party & _is_over_limit(rules), _TOTAL),
+        frequent_small=(by_party & F.col("is_frequent_and_small"), _TOTAL),
+        high_cross_party=(by_donor & (total > rules.high_total), _TOTAL),
+        missing_data=(by_donor & (total > rules.large_donor) & (_missing_fields() != ""), _TOTAL),
+        high_avg_district=(in_district & (flag == HIGH_AVG), "avg_per_contributor"),
+        single_donor_district=(in_district & (flag == SINGLE_DONOR), _TOTAL),
+    )
+    return _findings(gifts, large_single=(F.lit(True), "total_amount")).unionByName(summed)

@@ -76,3 +76,18 @@ def test_a_shared_star_needs_no_further_shuffle_by_donor(spark, sample_dir):
             above_the_cache = plan_of(report(shared), "simple").split("InMemoryTableScan")[0]
             assert not re.search(r"Exchange hashpartitioning.*contributor_key", above_the_cache)
     assert not shared.rollup.is_cached
+
+
+@pytest.mark.parametrize("query", [compliance.anomaly_findings, totals.contributions_by_year])
+def test_the_fact_is_scanned_twice_at_most(spark, sample_dir, query):
+    assert plan_of(query(spark, sample_dir)).count("/contributions.parquet") == 2
+
+
+@pytest.mark.parametrize("years", [[2025], [None, 2025], [None]])
+def test_a_year_filter_reaches_the_scan_of_the_fact_and_loses_no_gift(spark, sample_dir, years):
+    star = Star.read(spark, sample_dir)
+    selected = star.for_years(years).gifts("fiscal_year")
+    assert re.search(r"PushedFilters: .*In\(electoral_event_key", plan_of(selected))
+    everything = dict(star.gifts("fiscal_year").groupBy("fiscal_year").count().collect())
+    found = dict(selected.groupBy("fiscal_year").count().collect())
+    assert found == {year: everything[year] for year in years}
