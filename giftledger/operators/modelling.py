@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from giftledger.operators import cleaning
@@ -76,6 +76,21 @@ def contribution_fact(raw: DataFrame) -> DataFrame:
     )
 
 
+def unused_id(stored: DataFrame, serial: Column) -> Column:
+    """A different ``contribution_id`` for each ``serial`` from 0 up, outside the stored range.
+
+    They continue above that range, or below it if little room is left above.
+    """
+    lowest, highest = stored.agg(F.min("contribution_id"), F.max("contribution_id")).first()
+    if lowest is None:
+        return serial
+    if highest < 2**62 or highest < -lowest:
+        beyond = F.try_add(F.lit(highest).cast("bigint"), serial + 1)
+    else:
+        beyond = F.try_subtract(F.lit(lowest).cast("bigint"), serial + 1)
+    return F.coalesce(beyond, F.raise_error("no unused contribution_id is left"))
+
+
 def merge_dimension(
     stored: DataFrame, incoming: DataFrame, key: str, previous: Mapping[str, str] | None = None
 ) -> DataFrame:

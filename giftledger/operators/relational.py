@@ -13,6 +13,9 @@ BROADCAST_LIMIT = 16 * 2**20
 
 MIN_PARTITION_BYTES, MAX_PARTITION_BYTES = 2**20, 32 * 2**20
 
+# The most 64-bit words that a Bloom filter can have, which bounds its broadcast.
+BLOOM_WORDS = 2**21
+
 
 def stored_bytes(table: DataFrame) -> int:
     """The size of the table's files, or Spark's estimate of its size if that is larger.
@@ -76,6 +79,20 @@ def null_safe_join(
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def probably_among(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose ``keys``, null included, occur in ``others``, and a few more.
+
+    ``rows`` are not shuffled: they are held against a blocked Bloom filter, which lets about 1% of
+    the rest through at ten million keys, and more beyond that.
+    """
+    hashed = f"xxhash64({', '.join(keys)})"
+    word = F.expr(f"{hashed} & {BLOOM_WORDS - 1}")
+    mask = F.expr(" | ".join(f"shiftleft(1L, int({hashed} >> {at} & 63))" for at in (32, 40, 48)))
+    bloom = others.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return rows.join(F.broadcast(bloom), is_set, "left_semi")
+
+
 def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``stored`` with ``changes`` in place of the rows that have the same keys, null included."""
     kept = null_safe_join(stored, changes.select(*keys), keys, "left_anti")

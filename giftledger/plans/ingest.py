@@ -1,14 +1,17 @@
 """From delivered CSV files to the bronze table."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from giftledger.functions.parsing import parse_date
 from giftledger.operators.checks import Outcome
 from giftledger.plans.run import JobResult, Run
-from giftledger.schemas import LINEAGE, SOURCE_FIELDS, strings
-from giftledger.sources import landing, tables
+from giftledger.schemas import INGESTED_AT, LINEAGE, SOURCE_FIELDS, SOURCE_FILE, strings
+from giftledger.sources import files, landing, tables
 from giftledger.sources.catalog import RAW_CONTRIBUTIONS
+from giftledger.sources.named import Place
 
 BUCKET = "bucket"
 RESCUE = "rescue"
@@ -35,22 +38,31 @@ def split_by_year(
     is shuffled, so a year of any size is written by as many tasks as read it. The result's
     ``manifest`` counts the records that were written to each bucket.
     """
-    records = landing.read_by_position(spark, source, encoding).withColumn(BUCKET, year_bucket())
-    landing.replace_csv(records, target, [BUCKET])
+    records = landing.read_by_position(spark, source, encoding).drop(SOURCE_FILE)
+    landing.replace_csv(records.withColumn(BUCKET, year_bucket()), target, [BUCKET])
     manifest = read_split(spark, target).groupBy(BUCKET).agg(F.count("*").alias("row_count"))
     return JobResult({"manifest": manifest})
 
 
+def files_of_years(spark: SparkSession, folder: str, years: Iterable[int]) -> list[str]:
+    """The UTF-8 files that :func:`split_by_year` wrote to ``folder`` for ``years``."""
+    outputs = (f"{folder}/{BUCKET}={year:04}" for year in years)
+    listed = (f"{output}/{name}" for output in outputs for name in files.list_names(spark, output))
+    return [path for path in listed if path.endswith(".csv")]
+
+
 def ingest_bronze(
-    run: Run, landing_folder: str, bronze: str, encoding: str = landing.SOURCE_ENCODING
+    run: Run, sources: landing.Paths, bronze: Place, encoding: str = landing.SOURCE_ENCODING
 ) -> JobResult:
-    """Replace the bronze table with every record under ``landing_folder``, as untouched strings.
+    """Replace the bronze table with every record of ``sources``, as untouched strings.
 
-    The new table is checked before it takes the place of the old one.
+    ``sources`` is a landing folder, or a list of files and folders, of which each counts once. The
+    new table is checked before it takes the place of the old one.
     """
-    records = landing.read_by_header(run.spark, landing_folder, encoding)
+    paths = [sources] if isinstance(sources, str) else sorted(set(sources))
+    reader = landing.read_by_header if paths else landing.read_by_position
     reading = Observation()
-    rows = landing.with_lineage(records, F.lit(run.started_at))
+    rows = run.stamp(reader(run.spark, paths, encoding), INGESTED_AT)
     rows = rows.observe(reading, F.count("*").alias("records"))
 
     with tables.staged_table(rows, RAW_CONTRIBUTIONS.path(bronze)) as staged:
@@ -61,6 +73,7 @@ def ingest_bronze(
             Outcome("columns", not unexpected, len(columns), f"missing or unknown: {unexpected}"),
         ]
         run.record("ingestion", outcomes)
+    RAW_CONTRIBUTIONS.register(staged, bronze)
 
     stored = {RAW_CONTRIBUTIONS.name: RAW_CONTRIBUTIONS.read(run.spark, bronze)}
     return JobResult(stored, outcomes, {"rows": written, "columns": len(columns)})

@@ -2,23 +2,29 @@
 
 import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from giftledger.schemas import INGESTED_AT, SOURCE_FIELDS, SOURCE_FILE, strings
+from giftledger.schemas import SOURCE_FIELDS, SOURCE_FILE, strings
 from giftledger.sources import tables
 
 SOURCE_ENCODING = "ISO-8859-1"
 
 # Values pass unchanged in both directions: nothing is trimmed and a backslash is ordinary text.
-CSV_DIALECT = {
-    "header": True,
+_FIELD_DIALECT = {
     "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
+CSV_DIALECT = _FIELD_DIALECT | {"header": "true", "lineSep": "\n"}
+
+# With two noncharacters as separator and quote, a line is one field.
+_WHOLE_LINES = CSV_DIALECT | {"sep": "\uffff", "quote": "\ufffe", "escape": "\ufffe"}
+
+Paths = str | list[str]
 
 # A file stream would otherwise skip files dated over a week before the newest that it has seen.
 ANY_FILE_AGE = "36500d"
@@ -42,34 +48,63 @@ def normalize_headers(records: DataFrame) -> DataFrame:
     return records.toDF(*names)
 
 
-def _options(encoding: str) -> dict:
-    return CSV_DIALECT | {"encoding": encoding, "recursiveFileLookup": True, "mode": "PERMISSIVE"}
+def _record_lines(
+    reader: Callable[[], DataFrameReader | DataStreamReader], paths: Paths, encoding: str
+) -> DataFrame:
+    """Each ``line`` after a file's first that is more than spaces, and its file.
 
+    Only a line feed ends a line, and one carriage return before it is dropped. The CSV source alone
+    can skip a header by position while splitting files, but it also skips lines of nothing but tabs
+    or control characters. A second scan, which parses nothing, brings those back.
+    """
+
+    def scan(source: str, **options: str) -> DataFrame:
+        lines = reader().schema("value string").options(recursiveFileLookup=True, **options)
+        origin = F.col("_metadata.file_path").alias(SOURCE_FILE)
+        return lines.load(paths, source).select("value", origin)
+
+    as_bytes = F.col("value").cast("binary")
+    is_invisible = (as_bytes < F.lit(b"!")) & F.col("value").rlike(r"\A[\x00-\x20]*\z")
+    invisible = scan("text", lineSep="\n").where(is_invisible)
+    line = F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value)")
+    return (
+        scan("csv", encoding=encoding, **_WHOLE_LINES)
+        .union(invisible)
+        .select(line.alias("line"), SOURCE_FILE)
+        .where(F.trim("line") != "")
+    )
 
-def read_by_header(spark: SparkSession, folder: str, encoding: str = SOURCE_ENCODING) -> DataFrame:
-    """All files under ``folder`` as one table of strings, named by the normalized header.
 
-    Blank lines are skipped, short records are padded with nulls and extra fields are dropped.
+def _parse(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The fields of each line. Short records are padded with nulls and extra fields are dropped."""
+    record = F.from_csv("line", strings(names), _FIELD_DIALECT)
+    return lines.select(F.inline(F.array(record)), SOURCE_FILE)
+
+
+def read_by_header(spark: SparkSession, paths: Paths, encoding: str = SOURCE_ENCODING) -> DataFrame:
+    """The given files, or all under the given folders, as strings named by the normalized header.
+
+    Each record also has the ``_source_file`` that it came from.
     """
-    return normalize_headers(spark.read.options(**_options(encoding)).csv(folder))
+    headed = spark.read.options(encoding=encoding, recursiveFileLookup=True, **_FIELD_DIALECT)
+    names = normalize_headers(headed.csv(paths, header=True)).columns
+    return _parse(_record_lines(lambda: spark.read, paths, encoding), names)
 
 
-def read_by_position(spark: SparkSession, path: str, encoding: str = SOURCE_ENCODING) -> DataFrame:
+def read_by_position(
+    spark: SparkSession, paths: Paths, encoding: str = SOURCE_ENCODING
+) -> DataFrame:
     """Like :func:`read_by_header`, but as the 27 fields of a filing whatever the headers say."""
-    return spark.read.schema(strings(SOURCE_FIELDS)).options(**_options(encoding)).csv(path)
+    return _parse(_record_lines(lambda: spark.read, paths, encoding), SOURCE_FIELDS)
 
 
 def read_as_stream(spark: SparkSession, folder: str, encoding: str = SOURCE_ENCODING) -> DataFrame:
     """Like :func:`read_by_position`, as a stream of the files that appear under ``folder``."""
-    reader = spark.readStream.schema(strings(SOURCE_FIELDS)).options(**_options(encoding))
-    return reader.option("maxFileAge", ANY_FILE_AGE).csv(folder)
 
+    def reader() -> DataStreamReader:
+        return spark.readStream.option("maxFileAge", ANY_FILE_AGE)
 
-def with_lineage(records: DataFrame, ingested_at: Column) -> DataFrame:
-    """Add the file that each record came from, and when it was loaded."""
-    return records.withColumns(
-        {SOURCE_FILE: F.col("_metadata.file_path"), INGESTED_AT: ingested_at}
-    )
+    return _parse(_record_lines(reader, folder, encoding), SOURCE_FIELDS)
 
 
 def replace_csv(records: DataFrame, target: str, partition_by: Sequence[str] = ()) -> None:

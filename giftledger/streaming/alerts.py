@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from giftledger.functions.money import as_money
 from giftledger.operators.relational import null_safe_join
 from giftledger.rules import CapRules
-from giftledger.schemas import DONOR, INGESTED_AT, MONEY, YEAR
+from giftledger.schemas import DONOR, INGESTED_AT, YEAR
 from giftledger.sources.catalog import CAP_ALERTS
 from giftledger.star import Star
 from giftledger.streaming.batches import BATCH, BatchTable, for_each_batch
@@ -14,23 +15,27 @@ from giftledger.streaming.batches import BATCH, BatchTable, for_each_batch
 _KEYS = (DONOR, YEAR)
 
 
-def _first_crossings(loads: DataFrame, rules: CapRules) -> DataFrame:
-    """For each donor-year that was ever over the cap, the first load after which it was.
+def _advance(steps: DataFrame, rules: CapRules) -> DataFrame:
+    """Each donor-year's state after its ``steps``, and its first ``crossing`` if they hold that.
 
-    A donor-year has one row per load, however many gifts it has, so its window is small.
+    A donor-year has one step for its earlier state and one per load, so its window is small.
     """
-    arrival = Window.partitionBy(*_KEYS).orderBy(BATCH, INGESTED_AT)
-    running = loads.withColumns(
-        {
-            "total_at_alert": F.sum("amount").over(arrival).cast(MONEY),
-            "gifts_at_alert": F.sum("gifts").over(arrival),
-        }
+    arrival = Window.partitionBy(*_KEYS).orderBy(F.asc_nulls_first(INGESTED_AT))
+    moment = F.struct(
+        F.col(INGESTED_AT).alias("alerted_at"),
+        as_money(F.sum("amount").over(arrival)).alias("total_at_alert"),
+        F.sum("gifts").over(arrival).alias("gifts_at_alert"),
     )
+    first_over = F.min(F.when(F.col("moment.total_at_alert") > rules.cap, F.col("moment")))
     return (
-        running.where(F.col("total_at_alert") > rules.cap)
-        .withColumn("crossing", F.row_number().over(arrival))
-        .where("crossing = 1")
-        .withColumnRenamed(INGESTED_AT, "alerted_at")
+        steps.withColumn("moment", moment)
+        .groupBy(*_KEYS)
+        .agg(
+            as_money(F.sum("amount")).alias("amount"),
+            F.sum("gifts").alias("gifts"),
+            (F.bool_or("alerted") | first_over.isNotNull()).alias("alerted"),
+            F.when(~F.bool_or("alerted"), first_over).alias("crossing"),
+        )
     )
 
 
@@ -45,23 +50,27 @@ def stream_cap_alerts(
     """Append an alert for each donor-year that a stream of ``gifts`` takes over the cap.
 
     Gifts with the same ingestion time are one load, and must arrive together. Totals are judged
-    after each load, so the alerts do not depend on how loads are batched. A batch raises only the
-    first crossings that lie in itself, so a later refund or gift never repeats an alert.
+    after each load, so the alerts do not depend on how loads are batched. A donor-year's state is
+    one row: its total, its gifts, and whether it was alerted. A batch starts from the latest state
+    of the donor-years that it holds, so a later refund or gift never repeats an alert.
     """
-    ledger = BatchTable(f"{checkpoint}/load_totals")
+    states = BatchTable(f"{checkpoint}/donor_years")
     alerts = BatchTable(CAP_ALERTS.path(gold))
 
     def raise_alerts(batch: DataFrame, batch_id: int) -> None:
-        per_load = batch.groupBy(*_KEYS, INGESTED_AT).agg(
-            F.coalesce(F.sum("monetary_amount"), F.lit(0)).cast(MONEY).alias("amount"),
+        loads = batch.groupBy(*_KEYS, INGESTED_AT).agg(
+            as_money(F.coalesce(F.sum("monetary_amount"), F.lit(0))).alias("amount"),
             F.count("*").alias("gifts"),
+            F.lit(False).alias("alerted"),
+        )
+        history = states.history(loads.drop(INGESTED_AT), batch_id, touching=batch, keys=_KEYS)
+        latest = history.groupBy(*_KEYS).agg(
+            *(F.max_by(name, BATCH).alias(name) for name in ("amount", "gifts", "alerted"))
         )
-        loads = ledger.append(per_load, batch_id, [YEAR])
-        history = ledger.history(loads, batch_id, touching=loads)
-        earlier = null_safe_join(history, loads.select(*_KEYS), _KEYS, "left_semi")
-        so_far = earlier.unionByName(loads.withColumn(BATCH, F.lit(batch_id)))
-        new = _first_crossings(so_far, rules).where(F.col(BATCH) == batch_id)
-        alerts.append(new.select(*CAP_ALERTS.columns), batch_id)
+        earlier = null_safe_join(latest, loads.select(*_KEYS), _KEYS, "left_semi")
+        steps = loads.unionByName(earlier, allowMissingColumns=True)
+        advanced = states.append(_advance(steps, rules), batch_id, [YEAR])
+        alerts.append(advanced.where("crossing IS NOT NULL").select(*_KEYS, "crossing.*"), batch_id)
 
     stream = star.with_gifts(gifts).gifts(YEAR).select(*_KEYS, INGESTED_AT, "monetary_amount")
     return for_each_batch(stream, raise_alerts, alerts.path, checkpoint, interval)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
+from giftledger.operators.relational import probably_among
 from giftledger.sources import files, tables
 from giftledger.sources.catalog import Table
 from giftledger.sources.landing import ANY_FILE_AGE
@@ -16,9 +17,18 @@ from giftledger.star import in_years, years_of
 BATCH = "batch"
 
 
-def read_stream(spark: SparkSession, table: Table, path: str) -> DataFrame:
-    """A stream of the Parquet files that appear under ``path``, which hold rows of ``table``."""
+def read_stream(
+    spark: SparkSession, table: Table, path: str, max_batch_bytes: int | None = None
+) -> DataFrame:
+    """A stream of the Parquet files that appear under ``path``, which hold rows of ``table``.
+
+    Args:
+        max_batch_bytes: Work a backlog off in batches of about this many bytes of files. That can
+            spread a load over several batches, which the cap alerts do not allow.
+    """
     reader = spark.readStream.schema(table.schema)
+    if max_batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
     return reader.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE).parquet(path)
 
 
@@ -69,12 +79,25 @@ class BatchTable:
             return tables.read_table(spark, folder, rows.schema)
         return tables.replace_table(rows, folder, partition_by)
 
-    def history(self, like: DataFrame, batch_id: int, touching: DataFrame) -> DataFrame:
-        """What earlier batches stored for the fiscal years that occur in ``touching``.
-
-        The result has the columns of ``like``, and ``batch``. Other years' folders are not read.
+    def latest(self, spark: SparkSession, schema: str, batch_id: int) -> DataFrame:
+        """The rows of the last earlier batch that stored any."""
+        for number in range(batch_id - 1, -1, -1):
+            rows = tables.read_or_empty(spark, f"{self.path}/{BATCH}={number}", schema)
+            if not rows.isEmpty():
+                return rows
+        return spark.createDataFrame([], schema).limit(0)
+
+    def history(
+        self, like: DataFrame, batch_id: int, touching: DataFrame, keys: Sequence[str]
+    ) -> DataFrame:
+        """What earlier batches stored for the years and ``keys`` in ``touching``, and a bit more.
+
+        The result has the columns of ``like``, and ``batch``. Other years' folders are not read,
+        and other keys are dropped in the scan. What a later join shuffles therefore follows the
+        size of the batch, not that of the history.
         """
         schema = StructType([*like.schema, StructField(BATCH, LongType())])
         stored = tables.read_or_empty(like.sparkSession, self.path, schema)
         years = years_of(touching) if batch_id else []
-        return stored.where((F.col(BATCH) < batch_id) & in_years(years))
+        earlier = stored.where((F.col(BATCH) < batch_id) & in_years(years))
+        return probably_among(earlier, touching, keys)

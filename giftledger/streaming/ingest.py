@@ -1,13 +1,12 @@
 """Streaming the landing files into the bronze table, and bronze rows into the fact."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from giftledger.functions.keys import row_fingerprint
-from giftledger.operators import cleaning
+from giftledger.operators import cleaning, modelling
 from giftledger.schemas import (
-    EVENT_FIELDS,
     GIFT_COLUMNS,
     INGESTED_AT,
     RECEIVED,
@@ -22,8 +21,8 @@ from giftledger.streaming.batches import BatchTable, for_each_batch, writer_for
 
 FINGERPRINT = "_fingerprint"
 
-# A streamed gift's id packs its batch, its task and its row within that task into 63 bits.
-_BATCH_BITS, _TASK_BITS, _ROW_BITS = 19, 17, 27
+# By default, a backlog of bronze files is cleaned in batches of this size.
+MAX_BATCH_BYTES = 2**40
 
 
 def stream_bronze(
@@ -36,20 +35,11 @@ def stream_bronze(
 ) -> StreamingQuery:
     """Append each landing file to the bronze table exactly once, across restarts."""
     records = landing.read_as_stream(spark, landing_folder, encoding)
-    rows = landing.with_lineage(records, F.current_timestamp())
+    rows = records.withColumn(INGESTED_AT, F.current_timestamp())
     target = RAW_CONTRIBUTIONS.path(bronze)
     return writer_for(rows, target, checkpoint, interval).start(target, format="parquet")
 
 
-def _contribution_id(batch_id: int) -> Column:
-    """An id that no other batch gives, from ``_position``: Spark's task and row number."""
-    task = F.shiftright("_position", 33)
-    row = F.col("_position") % 2**33
-    fits = (task < 2**_TASK_BITS) & (row < 2**_ROW_BITS) & F.lit(batch_id < 2**_BATCH_BITS)
-    packed = F.shiftleft(task + (batch_id << _TASK_BITS), _ROW_BITS) + row
-    return F.when(fits, packed).otherwise(F.raise_error("no unique contribution_id is left"))
-
-
 def _distinct_gifts(filings: DataFrame) -> DataFrame:
     """The fact's columns for the earliest copy of each filing, with its fingerprint and year.
 
@@ -67,18 +57,21 @@ def stream_contributions(
     """Clean a stream of bronze ``filings`` and append them to the fact, each distinct filing once.
 
     The fact keeps each filing's fingerprint, so a copy is recognized however late it comes. Copies
-    share their fiscal year, so a batch is compared only with the years that it holds.
+    share their fiscal year, so a batch is compared only with the years that it holds. Its ids go on
+    from the highest one stored.
     """
     fact = BatchTable(CONTRIBUTIONS.path(silver))
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
         gifts = _distinct_gifts(batch)
-        events = cleaning.clean_event_fields(batch.select(*EVENT_FIELDS))
-        seen = fact.history(gifts.select(FINGERPRINT, YEAR), batch_id, touching=events)
+        fingerprints = batch.withColumn(FINGERPRINT, row_fingerprint(SOURCE_FIELDS))
+        keys = cleaning.clean_event_fields(fingerprints).select(FINGERPRINT, YEAR)
+        seen = fact.history(keys, batch_id, touching=keys, keys=[FINGERPRINT])
+        latest = fact.latest(batch.sparkSession, CONTRIBUTIONS.schema, batch_id)
         new = (
             gifts.join(seen, FINGERPRINT, "left_anti")
-            .withColumn("_position", F.monotonically_increasing_id())
-            .withColumn("contribution_id", _contribution_id(batch_id))
+            .withColumn("_serial", F.monotonically_increasing_id())
+            .withColumn("contribution_id", modelling.unused_id(latest, F.col("_serial")))
             .withColumn(TRANSFORMED_AT, F.current_timestamp())
             .selectExpr(*CONTRIBUTIONS.columns, FINGERPRINT, YEAR)
         )

@@ -59,7 +59,7 @@ def stream_party_totals(
             F.sum("monetary_count").alias("_monetary_count"),
         )
         donors = batch.select(*donor_key).distinct()
-        seen = known_donors.history(donors, batch_id, touching=batch)
+        seen = known_donors.history(donors, batch_id, touching=batch, keys=donor_key)
         unseen = null_safe_join(donors, seen, donor_key, "left_anti")
         new = known_donors.append(unseen, batch_id, [YEAR])
         parts = (stored, sums, new.withColumn("unique_contributors", F.lit(1)))

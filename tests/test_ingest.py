@@ -8,8 +8,10 @@ import pytest
 from giftledger.plans import ingest
 from giftledger.plans.run import ChecksFailed
 from giftledger.schemas import SOURCE_FIELDS
+from giftledger.session import settings
 from giftledger.sources import landing
 from giftledger.sources.catalog import RAW_CONTRIBUTIONS
+from giftledger.streaming.ingest import stream_bronze
 from tests.support import bag, filing, write_csv
 
 
@@ -95,3 +97,44 @@ def test_splitting_never_replaces_a_folder_that_holds_other_files(spark, folder)
     with pytest.raises(FileExistsError):
         ingest.split_by_year(spark, f"{folder}/data/all.csv", f"{folder}/data")
     assert Path(folder, "data", "all.csv").exists()
+
+
+@pytest.mark.parametrize("job", ["batch", "split", "stream"])
+def test_every_line_is_one_record_whatever_its_characters(spark, run, tmp_path, job):
+    header = ",".join(SOURCE_FIELDS).encode()
+    lines = [header, b"\t", b" \x01 ", b"  ", b"", b'"x\ry",z', b"bare\rreturn", header]
+    lines.append(b"last" + b"," * 26 + b'"ends\r"')
+    source, folder = tmp_path / "landing", str(tmp_path)
+    source.mkdir()
+    for name, line_end in (("unix.csv", b"\n"), ("windows.csv", b"\r\n")):
+        (source / name).write_bytes(line_end.join([*lines, b""]))
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 300}):
+        if job == "batch":
+            ingest.ingest_bronze(run, str(source), folder)
+        elif job == "stream":
+            stream_bronze(spark, str(source), folder, f"{folder}/checkpoint").awaitTermination()
+        else:
+            manifest = ingest.split_by_year(spark, str(source), f"{folder}/out").tables["manifest"]
+            assert manifest.collect() == [("rescue", 12)]
+            ingest.ingest_bronze(run, f"{folder}/out", folder, "UTF-8")
+    bronze = RAW_CONTRIBUTIONS.read(spark, folder)
+    assert bag(bronze.select(*SOURCE_FIELDS[:2], SOURCE_FIELDS[-1])) == {
+        ("\t", None, None): 2,
+        (" \x01 ", None, None): 2,
+        ("x\ry", "z", None): 2,
+        ("bare\rreturn", None, None): 2,
+        (*SOURCE_FIELDS[:2], SOURCE_FIELDS[-1]): 2,
+        ("last", None, "ends\r"): 2,
+    }
+
+
+def test_only_the_listed_files_are_loaded(spark, run, folder):
+    dates = [f"{year}-01-01" for year in (2024, 2025, 2026)]
+    write_csv(f"{folder}/all.csv", [filing(fiscal_election_date=d, recipient=" é") for d in dates])
+    ingest.split_by_year(spark, f"{folder}/all.csv", f"{folder}/out")
+    for years, expected in (([2026, 2025, 2025], dates[1:]), ([2024], dates[:1]), ([1999], [])):
+        chosen = ingest.files_of_years(spark, f"{folder}/out", years)
+        bronze = ingest.ingest_bronze(run, chosen, folder, "UTF-8").tables[RAW_CONTRIBUTIONS.name]
+        loaded = bag(bronze.select("fiscal_election_date", "recipient"))
+        assert loaded == {(day, " é"): 1 for day in expected}

@@ -10,8 +10,17 @@ from giftledger.operators import aggregates
 from giftledger.sources import tables
 from giftledger.sources.catalog import CAP_ALERTS, CONTRIBUTIONS, RAW_CONTRIBUTIONS, WEEKLY_RECEIPTS
 from giftledger.streaming import alerts, ingest, totals
-from giftledger.streaming.batches import read_stream
-from tests.support import bag, filing, gift, loaded_on, star_of, write_csv, write_parquet
+from giftledger.streaming.batches import BatchTable, read_stream
+from tests.support import (
+    bag,
+    filing,
+    gift,
+    loaded_on,
+    plan_of,
+    star_of,
+    write_csv,
+    write_parquet,
+)
 
 
 @pytest.fixture
@@ -147,3 +156,26 @@ def test_an_alert_is_raised_once_whatever_the_batching(
         ("twice", None, loaded_on(2), 3426, 3): 1,
         ("slow", None, loaded_on(4), 3500, 2): 1,
     }
+
+
+def test_a_batch_meets_as_much_of_a_long_history_as_of_a_short_one(spark, folder):
+    def keys(start, end):
+        return spark.range(start, end).selectExpr("string(nullif(id, 0)) key", "2025 fiscal_year")
+
+    table, batch = BatchTable(f"{folder}/keys"), keys(-500, 500)
+    table.append(keys(0, 1000), 0, ["fiscal_year"])
+    table.append(keys(1000, 20_000), 1, ["fiscal_year"])
+    short, long = (table.history(batch, number, batch, ["key"]) for number in (1, 2))
+    assert bag(short.select("key")) == bag(long.select("key")) == bag(keys(0, 500).select("key"))
+    assert "Exchange" not in plan_of(long, "simple").split("FileScan")[0]
+
+
+def test_a_backlog_is_cut_into_batches_whose_ids_go_on_from_the_stored_ones(spark, folder):
+    for number, amount in enumerate(["1", "1", "2"]):
+        path = f"{folder}/inbox/{number}.parquet"
+        write_parquet(path, RAW_CONTRIBUTIONS.schema, [filing(monetary_amount=amount)])
+        os.utime(path, (1_000_000 + number,) * 2)
+    stream = read_stream(spark, RAW_CONTRIBUTIONS, f"{folder}/inbox", max_batch_bytes=1)
+    ingest.stream_contributions(stream, folder, f"{folder}/checkpoint").awaitTermination()
+    fact = spark.read.parquet(CONTRIBUTIONS.path(folder))
+    assert sorted(bag(fact.select("batch", "contribution_id"))) == [(0, 0), (2, 1)]
