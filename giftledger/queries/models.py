@@ -2,9 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from giftledger.learning import matching, provinces, repeat_giving, segments, unusual
+from giftledger.learning import matching, provinces, repeat_giving, segments, structuring, unusual
 from giftledger.operators.reports import CURRENT_YEARS
-from giftledger.sources.catalog import CONTRIBUTORS, DONOR_MATCH_LABELS
+from giftledger.sources.catalog import (
+    AUDIT_VERDICTS,
+    AUDITED_GIFTS,
+    CONTRIBUTORS,
+    DONOR_MATCH_LABELS,
+)
 from giftledger.star import Star
 
 
@@ -32,3 +37,9 @@ def learn_missing_province(spark: SparkSession, data_dir: str) -> DataFrame:
 def learn_unusual_donors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every donor-year, ranked by how unusual its amounts, timing and recipients are."""
     return unusual.unusual_donors(Star.read(spark, data_dir))
+
+
+def learn_structuring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each audited donor-year hides a sum, learned from auditors' verdicts."""
+    audited = Star.read(spark, data_dir).with_gifts(AUDITED_GIFTS.read(spark, data_dir))
+    return structuring.structuring_probabilities(audited, AUDIT_VERDICTS.read(spark, data_dir))

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from giftledger import Star
 from giftledger.functions.addresses import PROVINCE_CODES
-from giftledger.learning import matching, provinces, repeat_giving, segments, unusual
+from giftledger.learning import matching, provinces, repeat_giving, segments, structuring, unusual
 from giftledger.queries import models
-from giftledger.sources.catalog import CONTRIBUTORS, DONOR_MATCH_LABELS
+from giftledger.sources.catalog import AUDIT_VERDICTS, CONTRIBUTORS, DONOR_MATCH_LABELS
 from tests.support import by_key, donor, frame, gift, star_of
 
 KEY = "contributor_key"
@@ -88,6 +88,34 @@ def test_segments_of_too_few_distinct_donors(spark, amounts, expected):
     assert [found[key] for key in sorted(found)] == expected
 
 
+def test_few_donors_are_seeded_like_many(spark, monkeypatch):
+    seedings, fit = set(), segments.KMeans.fit
+
+    def recorded_fit(means, points):
+        seedings.add(means.getInitMode())
+        return fit(means, points)
+
+    monkeypatch.setattr(segments.KMeans, "fit", recorded_fit)
+    amounts = ["1", "1.01", "1.02", "50", "50.01", "90000"]
+    star = star_of(spark, [gift(amount, amount) for amount in amounts])
+    assert set(by_key(segments.donor_segments(star), KEY, "segment").values()) == set(range(5))
+    assert seedings == {"k-means||"}
+
+
+def test_structuring_is_recognized_among_held_out_donors(spark, sample_dir):
+    verdicts = AUDIT_VERDICTS.read(spark, sample_dir).dropna()
+    scored = models.learn_structuring(spark, sample_dir).where("is_held_out")
+    found = pandas_of(scored.join(verdicts, [KEY, "fiscal_year"]))
+    assert area_under_roc(found.is_structuring, found.structuring_probability) > 0.9
+
+
+def test_without_verdicts_every_donor_year_gets_even_odds(spark):
+    blank = gift("a", None, year=None, contribution_received_date=None)
+    star = star_of(spark, [blank, gift("b", 5)])
+    scored = structuring.structuring_probabilities(star, frame(spark, AUDIT_VERDICTS.schema, []))
+    assert by_key(scored, KEY, "structuring_probability") == {"a": 0.5, "b": 0.5}
+
+
 def test_structuring_that_the_rules_miss_ranks_first(spark):
     ordinary = [gift(f"d{number}", 20 + number % 7 * 500) for number in range(300)]
     sliced = [gift("slicer", "199", to=1 + number % 5) for number in range(9)]
