@@ -8,15 +8,17 @@ import logging
 import sys
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import fields, replace
 from datetime import UTC, datetime
 from decimal import Decimal
 from inspect import getdoc, getmembers, isfunction, signature
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from giftledger.operators.cleaning import ACCENTED_PARTY_RULES
 from giftledger.operators.reports import CURRENT_YEARS
 from giftledger.plans import (
     cap_status,
@@ -26,6 +28,8 @@ from giftledger.plans import (
     ingest,
     maintenance,
     merges,
+    named_rebuild,
+    new_filings,
     publishing,
     silver,
 )
@@ -39,11 +43,12 @@ from giftledger.session import get_session
 from giftledger.sources import tables
 from giftledger.sources.catalog import CONTRIBUTIONS, RAW_CONTRIBUTIONS
 from giftledger.sources.landing import SOURCE_ENCODING
+from giftledger.sources.named import Schema
 from giftledger.sources.warehouse import Warehouse
 from giftledger.star import Star
 from giftledger.streaming.alerts import stream_cap_alerts
 from giftledger.streaming.batches import read_stream
-from giftledger.streaming.ingest import stream_bronze, stream_contributions
+from giftledger.streaming.ingest import MAX_BATCH_BYTES, stream_bronze, stream_contributions
 from giftledger.streaming.totals import stream_party_totals, stream_weekly_receipts
 
 Command = Callable[[SparkSession, Namespace], JobResult]
@@ -70,6 +75,18 @@ def amount(text: str) -> Decimal:
         raise ValueError(text) from error
 
 
+def party_rules(path: str) -> list[tuple[list[str], str]]:
+    """The rules in a JSON file: a list of objects with ``contains``, a list, and a ``label``."""
+    try:
+        listed = json.loads(Path(path).read_text(encoding="utf-8"))
+        rules = [(rule["contains"], rule["label"]) for rule in listed]
+    except (OSError, KeyError) as error:
+        raise ValueError(path) from error
+    if not all(parts and isinstance(parts, list) for parts, _ in rules):
+        raise ValueError(path)
+    return rules
+
+
 _LOCATIONS = {
     "--source": "the all-years CSV file, or a folder of them",
     "--landing": "the folder of delivered CSV files",
@@ -97,6 +114,10 @@ _OPTIONS = {name: {"required": True, "help": text} for name, text in _LOCATIONS.
     "--since": {"type": utc_time, "help": "take the rows loaded from this time on (default: all)"},
     "--interval": {"help": "keep running at this interval instead of stopping when caught up"},
     "--compared-years": {"type": int, "nargs": "+", "default": CURRENT_YEARS},
+    "--files": {"nargs": "+", "help": "load only these paths within the landing folder"},
+    "--party-rules": {"type": party_rules, "default": ACCENTED_PARTY_RULES, "help": "a JSON file"},
+    "--max-batch-bytes": {"type": int, "default": MAX_BATCH_BYTES, "help": "default: %(default)s"},
+    "--schemas": {"required": True, "nargs": 4, "metavar": ("BRONZE", "SILVER", "GOLD", "OPS")},
 }
 _CHECKED = ("--log", "--warn-only")
 _STREAMED = ("--checkpoint", "--interval")
@@ -148,10 +169,11 @@ def _split(spark: SparkSession, args: Namespace) -> JobResult:
     return JobResult(metrics=dict(sorted(result.tables["manifest"].collect())))
 
 
-@_command("ingest", "--landing", "--bronze", "--encoding", *_CHECKED)
+@_command("ingest", "--landing", "--files", "--bronze", "--encoding", *_CHECKED)
 def _ingest(spark: SparkSession, args: Namespace) -> JobResult:
     """Replace the bronze table from the landing files."""
-    return ingest.ingest_bronze(_run(spark, args), args.landing, args.bronze, args.encoding)
+    sources = [f"{args.landing}/{name}" for name in args.files] if args.files else args.landing
+    return ingest.ingest_bronze(_run(spark, args), sources, args.bronze, args.encoding)
 
 
 @_command("transform", "--bronze", "--silver", *_CHECKED)
@@ -222,6 +244,29 @@ def _rebuild(spark: SparkSession, args: Namespace) -> JobResult:
     )
 
 
+@_command("rebuild-named", "--schemas", "--warn-only", rules=CapRules)
+def _rebuild_named(spark: SparkSession, args: Namespace) -> JobResult:
+    """Replace the silver and gold tables of the catalog from its bronze table, all by name."""
+    layers = named_rebuild.Layers._make(Schema.open(spark, name) for name in args.schemas)
+    result = named_rebuild.rebuild_named(layers, args.rules, fail_on_checks=not args.warn_only)
+    figures = result.tables[named_rebuild.RECONCILIATION].collect()
+    return replace(result, metrics={row.table_name: row.asDict() for row in figures})
+
+
+@_command("apply-filings", "--bronze", "--silver", "--gold", "--since", *_CHECKED, rules=CapRules)
+def _apply_filings(spark: SparkSession, args: Namespace) -> JobResult:
+    """Take new bronze rows through the star to the gold and compliance tables, as one load."""
+    loaded = _loaded_since(RAW_CONTRIBUTIONS.read(spark, args.bronze), args)
+    return new_filings.apply_filings(_run(spark, args), loaded, args.silver, args.gold, args.rules)
+
+
+@_command("party-history", "--bronze", "--silver", "--party-rules")
+def _party_history(spark: SparkSession, args: Namespace) -> JobResult:
+    """Replace the history of each recipient's party across all loads."""
+    rows = RAW_CONTRIBUTIONS.read(spark, args.bronze)
+    return merges.write_party_history(rows, args.silver, args.party_rules)
+
+
 @_command("dashboard", "--silver", "--target", "--years", "--compared-years", rules=FederalRules)
 def _dashboard(spark: SparkSession, args: Namespace) -> JobResult:
     """Replace the dashboard's datasets."""
@@ -254,10 +299,11 @@ def _repair_cities(spark: SparkSession, args: Namespace) -> JobResult:
     return maintenance.canonicalize_stored_cities(spark, args.silver)
 
 
-@_command("repair-parties", "--silver")
+@_command("repair-parties", "--silver", "--party-rules")
 def _repair_parties(spark: SparkSession, args: Namespace) -> JobResult:
     """Replace the damaged party names of the stored recipients with their proper labels."""
-    return maintenance.canonicalize_stored_parties(spark, args.silver)
+    result = maintenance.canonicalize_stored_parties(spark, args.silver, args.party_rules)
+    return JobResult(metrics=dict(result.tables["parties"].collect()))
 
 
 @_command("cluster", "--silver")
@@ -295,10 +341,11 @@ def _stream_bronze(spark: SparkSession, args: Namespace) -> JobResult:
     return _follow(stream_bronze(spark, *locations, args.interval, args.encoding))
 
 
-@_command("stream-contributions", "--bronze", "--silver", *_STREAMED)
+@_command("stream-contributions", "--bronze", "--silver", "--max-batch-bytes", *_STREAMED)
 def _stream_contributions(spark: SparkSession, args: Namespace) -> JobResult:
     """Append new bronze rows to the fact, cleaned and without duplicates."""
-    rows = read_stream(spark, RAW_CONTRIBUTIONS, RAW_CONTRIBUTIONS.path(args.bronze))
+    bronze = RAW_CONTRIBUTIONS.path(args.bronze)
+    rows = read_stream(spark, RAW_CONTRIBUTIONS, bronze, args.max_batch_bytes)
     return _follow(stream_contributions(rows, args.silver, args.checkpoint, args.interval))
 
 

@@ -65,6 +65,14 @@ PARTY_LABEL_RULES = (
     (("Ralliement", "alin"), "Ralliement Boréalin"),
     (("risson", "Party"), "Parti Hérisson Party"),
 )
+# The same for every party whose accents are known to get damaged.
+ACCENTED_PARTY_RULES = (
+    (("Bloc", "cois"), "Bloc Québécois"),
+    (("Rhinoc", "Party"), "Parti Rhinocéros Party"),
+    *PARTY_LABEL_RULES,
+    (("lan des Clairi",), "Élan des Clairières"),
+    (("Union des C", "teaux Givr"), "Union des Côteaux Givrés"),
+)
 
 ADDRESS_FIELDS = ("contributor_city", "contributor_province", "contributor_postal_code")
 AMOUNT_FIELDS = ("monetary_amount", "non_monetary_amount")

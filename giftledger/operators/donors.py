@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from giftledger.functions import addresses, names
 from giftledger.functions.measures import distinct_with_null
 from giftledger.functions.text import is_blank, is_present
+from giftledger.operators.skew import with_group_totals
 from giftledger.schemas import DONOR
+from giftledger.sources.scratch import materialize
 
 
 def clean_contributors(donors: DataFrame, fold_accents: bool = False) -> DataFrame:
@@ -36,22 +38,32 @@ def canonicalize_cities(donors: DataFrame) -> DataFrame:
     return donors.withColumn("contributor_city", addresses.canonical_city("contributor_city"))
 
 
-def city_changes(donors: DataFrame) -> DataFrame:
-    """Each donor's city after :func:`canonicalize_cities`, and whether that changed it."""
-    rewritten = canonicalize_cities(donors.withColumn("stored_city", F.col("contributor_city")))
-    return rewritten.selectExpr(
-        DONOR, "contributor_city", "contributor_city IS DISTINCT FROM stored_city AS is_changed"
+def city_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each donor's city in the later of two versions of the donor table, and whether it changed."""
+    earlier = before.selectExpr(DONOR, "contributor_city AS earlier_city")
+    return after.join(earlier, DONOR).selectExpr(
+        DONOR, "contributor_city", "contributor_city IS DISTINCT FROM earlier_city AS is_changed"
     )
 
 
 def _name_spellings(donors: DataFrame) -> DataFrame:
     return (
         donors.where(F.isnotnull("contributor_name"))
-        .select(names.full_name().alias("normalized"), "contributor_name")
-        .distinct()
+        .groupBy(names.full_name().alias("normalized"), "contributor_name")
+        .agg(F.count("*").alias("donor_count"))
     )
 
 
+def name_spellings(donors: DataFrame) -> DataFrame:
+    """One row per stored format of each name that has several, with the donors who use it.
+
+    Unlike :func:`name_variants`, this never brings all formats of a common name into one task.
+    """
+    spellings = materialize(_name_spellings(donors), "name-spellings")
+    counted = with_group_totals(spellings, ["normalized"], {"variations": F.count("*")})
+    return counted.where("variations > 1")
+
+
 def name_variants(donors: DataFrame) -> DataFrame:
     """The names that are stored in several formats, each with all of its distinct formats."""
     return (

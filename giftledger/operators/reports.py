@@ -58,6 +58,15 @@ def top_districts(star: Star, n: int = 20) -> DataFrame:
     return top_k(totals, [F.desc("total_amount"), DISTRICT], n, "district_rank")
 
 
+def district_totals(star: Star) -> DataFrame:
+    """What each district received per fiscal year. Gifts outside any district get a label."""
+    return (
+        with_null_labels(star.giving(YEAR, DISTRICT))
+        .groupBy(YEAR, DISTRICT)
+        .agg(m.total_amount(), m.contribution_count(), m.unique_contributors())
+    )
+
+
 def party_share(star: Star) -> DataFrame:
     """Each party's percentage of what was given in a fiscal year."""
     totals = star.giving(YEAR, PARTY).groupBy(YEAR, PARTY).agg(m.total_amount())

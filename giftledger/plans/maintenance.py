@@ -25,6 +25,9 @@ from giftledger.sources.summaries import summary_frame
 def _repair_table(spark: SparkSession, table: Table, silver: str) -> list[tuple]:
     """Rewrite one table, counting changes on the way, and return its rows of the report."""
     rows = tables.read_table(spark, table.path(silver))
+    if table is CONTRIBUTIONS:
+        # A scan packs small files together in any order, so the date layout has to be made anew.
+        rows = layout.by_range(rows, RECEIVED, spread_by=table.key)
     columns = string_columns(rows)
     changes = Observation()
     counters = (
@@ -68,12 +71,16 @@ def canonicalize_stored_cities(spark: SparkSession, silver: str) -> JobResult:
 def canonicalize_stored_parties(
     spark: SparkSession,
     silver: str,
-    rules: Iterable[tuple[Sequence[str], str]] = cleaning.PARTY_LABEL_RULES,
+    rules: Iterable[tuple[Sequence[str], str]] = cleaning.ACCENTED_PARTY_RULES,
 ) -> JobResult:
-    """Give the stored recipients the proper label of each party whose name is damaged."""
+    """Give each stored recipient the party label of the first rule whose parts its party contains.
+
+    The result's ``parties`` are the distinct parties of the rewritten table, with their recipients.
+    """
     stored = tables.read_table(spark, RECIPIENTS.path(silver))
     labelled = stored.withColumn(PARTY, canonical_label(F.col(PARTY), rules))
-    return JobResult({RECIPIENTS.name: RECIPIENTS.replace(labelled, silver)})
+    rewritten = RECIPIENTS.replace(labelled, silver)
+    return JobResult({RECIPIENTS.name: rewritten, "parties": rewritten.groupBy(PARTY).count()})
 
 
 def cluster_contributions(spark: SparkSession, silver: str, target: str | None = None) -> JobResult:

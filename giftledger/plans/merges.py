@@ -1,14 +1,21 @@
 """Upserting newly loaded filings into the stored dimensions, without a full rebuild."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from giftledger.operators import modelling
+from giftledger.operators import cleaning, history, modelling
 from giftledger.plans.run import JobResult, concurrently
 from giftledger.schemas import PARTY
 from giftledger.sources import tables
-from giftledger.sources.catalog import CONTRIBUTORS, ELECTORAL_EVENTS, RECIPIENTS, Table, table_path
+from giftledger.sources.catalog import (
+    CONTRIBUTORS,
+    ELECTORAL_EVENTS,
+    PARTY_HISTORY,
+    RECIPIENTS,
+    Table,
+    table_path,
+)
 
 REPORT = "merge_report"
 
@@ -60,3 +67,13 @@ def merge_dimensions(filings: DataFrame, silver: str) -> JobResult:
             for name, result in results.items()
         },
     )
+
+
+def write_party_history(
+    filings: DataFrame,
+    silver: str,
+    rules: Iterable[tuple[Sequence[str], str]] = cleaning.ACCENTED_PARTY_RULES,
+) -> JobResult:
+    """Replace the history of the recipients' parties with that of all bronze ``filings``."""
+    stored = PARTY_HISTORY.replace(history.party_history(filings, rules), silver)
+    return JobResult({PARTY_HISTORY.name: stored})

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from giftledger.operators import aggregates, limits, masking, reports
 from giftledger.plans.run import JobResult, concurrently
 from giftledger.rules import FederalRules
-from giftledger.sources import tables
+from giftledger.sources import files, tables
 from giftledger.sources.catalog import (
     CONTRIBUTORS,
     DASHBOARD_MANIFEST,
@@ -68,7 +68,7 @@ def publish_dashboard(
 ) -> JobResult:
     """Replace every dataset in ``target``, from the gifts of ``years`` (by default all gifts).
 
-    The fact is shuffled once, into a roll-up that is partitioned by donor; the datasets are then
+    The fact is summed once, into a roll-up that is partitioned by donor; most datasets are then
     computed from that. A manifest with the row count of each dataset is written last.
     """
     spark = star.contributions.sparkSession
@@ -110,8 +110,17 @@ def publish_donors(
 
     Masking is the last step before the write, and the star is not changed. So the folder of
     readers without privilege never holds a personal value, not even during a rebuild.
+
+    Raises:
+        PermissionError: If a column to be masked was ever published to ``target`` in the clear. The
+            replaced versions there would still show it, so masking needs a new folder.
     """
     spark = star.contributors.sparkSession
+    hidden, record = set(() if privileged else personal), f"{target}/_published_in_clear"
+    if exposed := hidden.intersection(files.list_names(spark, record)):
+        raise PermissionError(f"{target} holds unmasked versions of {sorted(exposed)}")
+    for column in set(CONTRIBUTORS.columns) - hidden:
+        files.touch(spark, f"{record}/{column}")
     readable = donor_tables(star, privileged, personal)
 
     def publish(name: str) -> DataFrame:

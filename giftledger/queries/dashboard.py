@@ -16,6 +16,11 @@ def report_top_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_districts(Star.read(spark, data_dir))
 
 
+def report_district_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Money, gifts and donors of every district and fiscal year, national recipients included."""
+    return reports.district_totals(Star.read(spark, data_dir))
+
+
 def report_party_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each party's percentage of a fiscal year's money."""
     return reports.party_share(Star.read(spark, data_dir))

@@ -129,3 +129,9 @@ DONOR_SCATTER = f"""
         FROM {GIFTS} GROUP BY ALL)
     WHERE total_contributed > 500 AND total_contributed <= 50000 AND num_contributions <= 50
     QUALIFY donor_rank <= 200"""
+
+DISTRICT_TOTALS = f"""
+    SELECT fiscal_year,
+        coalesce(electoral_district, 'National / No District') AS electoral_district,
+        {TOTAL} AS total_amount, count(*) AS contribution_count, {DONORS} AS unique_contributors
+    FROM {GIFTS} GROUP BY ALL"""

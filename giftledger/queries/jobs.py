@@ -4,6 +4,7 @@ A trial runs the whole job, but writes to a new folder under ``spark.checkpoint.
 rewrites its input gets a copy. Failed checks are logged there and do not stop the trial.
 """
 
+import uuid
 from dataclasses import replace
 from datetime import UTC, datetime
 
@@ -11,9 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from giftledger.operators import checks, donors, profiles
 from giftledger.operators.reports import CURRENT_YEARS
-from giftledger.plans import compliance, gold, maintenance, merges, publishing, silver
+from giftledger.plans import (
+    compliance,
+    gold,
+    maintenance,
+    merges,
+    named_rebuild,
+    new_filings,
+    publishing,
+    silver,
+)
 from giftledger.plans.run import Run, concurrently
-from giftledger.schemas import AGGREGATED_AT, INGESTED_AT, TRANSFORMED_AT
+from giftledger.schemas import AGGREGATED_AT, INGESTED_AT, PARTY, RECIPIENT, TRANSFORMED_AT
 from giftledger.sources import quality_log
 from giftledger.sources.catalog import (
     COMPLIANCE_FLAGS,
@@ -22,6 +32,7 @@ from giftledger.sources.catalog import (
     DASHBOARD_MANIFEST,
     DISCLOSURE_LIST,
     ELECTORAL_EVENTS,
+    PARTY_HISTORY,
     QUALITY_LOG,
     RAW_CONTRIBUTIONS,
     RECIPIENTS,
@@ -29,7 +40,8 @@ from giftledger.sources.catalog import (
     STAR_TABLES,
     Table,
 )
-from giftledger.sources.scratch import new_folder
+from giftledger.sources.named import Schema
+from giftledger.sources.scratch import materialize, new_folder
 from giftledger.star import Star
 
 # The time under which a trial appends to its copy of the log, fixed so that trials are repeatable.
@@ -116,8 +128,52 @@ def repair_stored_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 def canonicalize_city_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair the donors' cities in place, and return each donor's city and whether it changed."""
     _, folder = _trial_on_copy(spark, data_dir, CONTRIBUTORS)
-    maintenance.canonicalize_stored_cities(spark, folder)
-    return donors.city_changes(CONTRIBUTORS.read(spark, data_dir))
+    rewritten = maintenance.canonicalize_stored_cities(spark, folder).tables[CONTRIBUTORS.name]
+    return donors.city_changes(CONTRIBUTORS.read(spark, data_dir), rewritten)
+
+
+def repair_stored_parties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the recipients' parties in place, and return each one's party before and after."""
+    _, folder = _trial_on_copy(spark, data_dir, RECIPIENTS)
+    rewritten = maintenance.canonicalize_stored_parties(spark, folder).tables[RECIPIENTS.name]
+    before = RECIPIENTS.read(spark, data_dir).selectExpr(RECIPIENT, f"{PARTY} AS previous_party")
+    return rewritten.join(before, RECIPIENT).selectExpr(
+        RECIPIENT, PARTY, "previous_party", f"{PARTY} IS DISTINCT FROM previous_party AS is_changed"
+    )
+
+
+def recipient_party_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the periods in which each recipient belonged to each party, and return them."""
+    _, folder = trial(spark)
+    filings = RAW_CONTRIBUTIONS.read(spark, data_dir)
+    return merges.write_party_history(filings, folder).tables[PARTY_HISTORY.name]
+
+
+def apply_new_filings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the bronze table to the star as one load, and return the restated party totals."""
+    run, folder = _trial_on_copy(spark, data_dir, *STAR_TABLES)
+    star = Star.read(spark, folder)
+    gold.write_aggregates(run, star, folder)
+    compliance.apply_compliance_rules(run, star, folder)
+    filings = RAW_CONTRIBUTIONS.read(spark, data_dir)
+    return new_filings.apply_filings(run, filings, folder, folder).tables[new_filings.RESTATEMENT]
+
+
+def rebuild_named_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build silver and gold as named tables in new schemas, and return their rows and money."""
+    _, folder = trial(spark)
+    prefix = f"trial_{uuid.uuid4().hex}"
+    layers = named_rebuild.Layers._make(
+        Schema.open(spark, f"{prefix}_{layer}", f"{folder}/{layer}")
+        for layer in named_rebuild.Layers._fields
+    )
+    try:
+        RAW_CONTRIBUTIONS.replace(RAW_CONTRIBUTIONS.read(spark, data_dir), layers.bronze)
+        result = named_rebuild.rebuild_named(layers, fail_on_checks=False)
+        return materialize(result.tables[named_rebuild.RECONCILIATION], "figures", folder)
+    finally:
+        for schema in layers:
+            spark.sql(f"DROP SCHEMA {schema.name} CASCADE")
 
 
 def cluster_contributions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """What the trial runs of the jobs return, in DuckDB's SQL."""
 
 from giftledger.queries import compliance_sql, dashboard_sql, filings_sql, totals_sql
-from giftledger.queries.common_sql import TOTAL, repaired, upper
+from giftledger.queries.common_sql import MONEY, TOTAL, repaired, upper
 from giftledger.queries.quality_sql import STRING_CELLS, STRING_COLUMNS
 
 _AGGREGATES = {
@@ -169,3 +169,81 @@ CHECK_HISTORY = f"""
         first(status ORDER BY moment DESC, observed IS NULL, status) AS last_status,
         first(observed ORDER BY moment DESC, observed IS NULL, status) AS last_observed
     FROM entries GROUP BY ALL"""
+
+_LABELLED_PARTY = """CASE
+    WHEN party LIKE '%Bloc%' AND party LIKE '%cois%' THEN 'Bloc Québécois'
+    WHEN party LIKE '%Rhinoc%' AND party LIKE '%Party%' THEN 'Parti Rhinocéros Party'
+    WHEN party LIKE '%Ralliement%' AND party LIKE '%alin%' THEN 'Ralliement Boréalin'
+    WHEN party LIKE '%risson%' AND party LIKE '%Party%' THEN 'Parti Hérisson Party'
+    WHEN party LIKE '%lan des Clairi%' THEN 'Élan des Clairières'
+    WHEN party LIKE '%Union des C%' AND party LIKE '%teaux Givr%' THEN 'Union des Côteaux Givrés'
+    ELSE party END"""
+
+REPAIRED_PARTIES = f"""
+    SELECT recipient_id, {_LABELLED_PARTY} AS political_party, party AS previous_party,
+        political_party IS DISTINCT FROM party AS is_changed
+    FROM (SELECT recipient_id, political_party AS party FROM recipients)"""
+
+PARTY_PERIODS = f"""
+    WITH votes AS (
+        SELECT recipient_id, _ingested_at, {_LABELLED_PARTY} AS label, count(*) AS n
+        FROM (SELECT *, political_party AS party FROM {filings_sql.cleaned("raw_contributions")})
+        WHERE recipient_id IS NOT NULL AND party <> '' GROUP BY ALL),
+    loads AS (
+        SELECT recipient_id, _ingested_at, first(label ORDER BY n DESC, label) AS label, sum(n) AS n
+        FROM votes GROUP BY ALL),
+    starts AS (
+        FROM loads QUALIFY label IS DISTINCT FROM
+            lag(label) OVER (PARTITION BY recipient_id ORDER BY _ingested_at)),
+    periods AS (
+        SELECT recipient_id, (row_number() OVER in_time)::INT AS version, label AS political_party,
+            _ingested_at AS valid_from, lead(_ingested_at) OVER in_time AS valid_to
+        FROM starts WINDOW in_time AS (PARTITION BY recipient_id ORDER BY _ingested_at))
+    SELECT periods.*, sum(n)::BIGINT AS row_count FROM periods JOIN loads USING (recipient_id)
+    WHERE _ingested_at >= valid_from AND (_ingested_at < valid_to OR valid_to IS NULL)
+    GROUP BY ALL"""
+
+_PARTY_TOTALS_AFTER_LOAD = f"""
+    SELECT political_party, fiscal_year, {TOTAL} AS total_amount, count(*) AS contribution_count,
+        count(DISTINCT contributor_key) AS unique_contributors
+    FROM (FROM contributions UNION ALL BY NAME FROM ({filings_sql.FACT_WITHOUT_IDS}))
+    LEFT JOIN ({MERGED_RECIPIENTS}) USING (recipient_id)
+    LEFT JOIN ({MERGED_EVENTS}) USING (electoral_event_key)
+    GROUP BY ALL"""
+
+_RESTATED_FIGURES = ", ".join(
+    f"""coalesce({age}.total_amount, 0)::{MONEY} AS {age}_amount,
+        coalesce({age}.contribution_count, 0) AS {age}_gifts,
+        coalesce({age}.unique_contributors, 0) AS {age}_donors"""
+    for age in ("old", "new")
+)
+
+RESTATED_PARTY_TOTALS = f"""
+    SELECT coalesce(old.political_party, new.political_party) AS political_party,
+        coalesce(old.fiscal_year, new.fiscal_year) AS fiscal_year, {_RESTATED_FIGURES}
+    FROM ({totals_sql.BY_PARTY}) old FULL JOIN ({_PARTY_TOTALS_AFTER_LOAD}) new
+        ON old.political_party IS NOT DISTINCT FROM new.political_party
+        AND old.fiscal_year IS NOT DISTINCT FROM new.fiscal_year"""
+
+LAYER_FIGURES = f"""
+    WITH gifts AS MATERIALIZED (FROM {filings_sql.cleaned(f"({filings_sql.DISTINCT_FILINGS})")}),
+    donor_years AS (
+        SELECT sum(monetary_amount) AS donated, sum(total_amount) AS given,
+            row_number() OVER (PARTITION BY fiscal_year ORDER BY given DESC) AS place
+        FROM gifts GROUP BY contributor_key, fiscal_year),
+    figures (layer, table_name, record_count, amount) AS (
+        SELECT 'bronze', 'raw_contributions', count(*), NULL FROM raw_contributions
+        UNION ALL SELECT 'silver', 'contributions', count(*), sum(total_amount) FROM gifts
+        UNION ALL SELECT 'silver', 'contributors', count(DISTINCT contributor_key), NULL FROM gifts
+        UNION ALL SELECT 'silver', 'recipients', count(DISTINCT recipient_id), NULL FROM gifts
+        UNION ALL SELECT 'silver', 'electoral_events', count(DISTINCT electoral_event_key), NULL
+        FROM gifts
+        UNION ALL SELECT 'gold',
+            'contributions_by_' || unnest(['party', 'district', 'contributor_type', 'year']),
+            count(*), sum(total_amount) FROM gifts
+        UNION ALL SELECT 'gold', 'top_contributors', count(*), sum(given) FROM donor_years
+        WHERE place <= 100
+        UNION ALL SELECT 'gold', 'compliance_flags', count(*), sum(donated) FROM donor_years
+        UNION ALL SELECT 'gold', 'disclosure_list', count(*), sum(donated) FROM donor_years
+        WHERE donated > 200)
+    SELECT layer, table_name, record_count, amount::DECIMAL(38,2) AS total_amount FROM figures"""

@@ -38,6 +38,11 @@ def name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return donors.name_variants(CONTRIBUTORS.read(spark, data_dir))
 
 
+def name_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored format of the donor names that have several, and how many donors use it."""
+    return donors.name_spellings(CONTRIBUTORS.read(spark, data_dir))
+
+
 def cleaning_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """What cleaning the donor table would change."""
     return donors.cleaning_metrics(CONTRIBUTORS.read(spark, data_dir))

@@ -75,6 +75,12 @@ NAME_VARIANTS = f"""
         list_sort(list_distinct(list(contributor_name))) AS examples
     FROM contributors GROUP BY ALL HAVING variations >= 2"""
 
+NAME_SPELLINGS = f"""
+    SELECT *, count(*) OVER (PARTITION BY normalized) AS variations FROM (
+        SELECT {_FULL_NAME} AS normalized, contributor_name, count(*) AS donor_count
+        FROM contributors WHERE contributor_name IS NOT NULL GROUP BY ALL)
+    QUALIFY variations >= 2"""
+
 CLEANING_METRICS = f"""
     SELECT count(*) AS total_rows, count(DISTINCT [old_name]) AS names_before,
         count(DISTINCT [contributor_name]) AS names_after,

@@ -105,3 +105,14 @@ def test_every_threshold_is_an_option():
     args = cli.parse("dashboard --silver s --target t --first-limit 1800.50".split())
     assert args.rules == FederalRules(first_limit=Decimal("1800.50"))
     assert args.years is None
+
+
+def test_file_lists_and_party_rules_come_from_the_caller(command, folder):
+    for name in ("a", "b"):
+        damaged = filing(political_party_of_recipient=f"O?k {name}")
+        write_csv(f"{folder}/landing/{name}.csv", [damaged])
+    Path(folder, "party-rules").write_text('[{"contains": ["k b", "O"], "label": "Oak"}]')
+    assert command("ingest @landing @bronze @log --files b.csv")["metrics"]["rows"] == 1
+    command("party-history @bronze @silver @party-rules")
+    command("merge @bronze @silver")
+    assert command("repair-parties @silver @party-rules")["metrics"] == {"Oak": 1}

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from giftledger import Star
-from giftledger.operators import donors, masking
+from giftledger.operators import aggregates, donors, masking
 from giftledger.plans import (
     cap_status,
     compliance,
@@ -16,6 +16,8 @@ from giftledger.plans import (
     gold,
     maintenance,
     merges,
+    named_rebuild,
+    new_filings,
     publishing,
     silver,
 )
@@ -25,6 +27,7 @@ from giftledger.queries import jobs_sql
 from giftledger.session import settings
 from giftledger.sources import catalog, quality_log, tables
 from giftledger.sources.catalog import CONTRIBUTIONS, CONTRIBUTORS, RAW_CONTRIBUTIONS
+from giftledger.sources.named import Schema
 from giftledger.sources.warehouse import Warehouse
 from tests.awkward import garbled
 from tests.support import (
@@ -162,16 +165,22 @@ def test_merging_inserts_then_updates_then_changes_nothing(spark, folder):
         assert found == {2: expected, 3: ("unchanged", "Oak", "Oak")}
 
 
-def test_clustered_files_overlap_in_one_day_at_most_and_share_a_busy_day(spark, folder):
+@pytest.mark.parametrize("repaired", [False, True])
+def test_clustered_files_overlap_in_one_day_at_most_and_share_a_busy_day(spark, folder, repaired):
     days = [date(2025, 1, 1 + n % 28) for n in range(500)] + [date(2025, 1, 9)] * 450 + [None] * 50
     rows = [gift("a", 1, contribution_received_date=day) for day in days]
     write_parquet(CONTRIBUTIONS.path(folder), CONTRIBUTIONS.schema, rows)
     before = bag(CONTRIBUTIONS.read(spark, folder))
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         maintenance.cluster_contributions(spark, folder)
+        if repaired:
+            for table in catalog.DIMENSIONS:
+                write_parquet(table.path(folder), table.schema, [])
+            maintenance.repair_stored_encoding(spark, folder)
 
     assert bag(CONTRIBUTIONS.read(spark, folder)) == before
-    per_file = [pq.read_table(f)["contribution_received_date"] for f in data_files(folder)]
+    stored = data_files(CONTRIBUTIONS.path(folder))
+    per_file = [pq.read_table(file)["contribution_received_date"] for file in stored]
     assert max(map(len, per_file)) < 200
     ranges = sorted((min(d), max(d)) for f in per_file if (d := f.drop_null().to_pylist()))
     assert all(last <= first for (_, last), (first, _) in pairwise(ranges))
@@ -229,3 +238,59 @@ def test_stored_labels_are_repaired_and_other_columns_stay(spark, folder):
     maintenance.canonicalize_stored_parties(spark, folder)
     stored = recipients.read(spark, folder)
     assert by_key(stored, "recipient_id", "political_party") == {1: "Ralliement Boréalin", 2: None}
+
+
+def test_a_folder_that_ever_showed_names_is_refused_for_masked_tables(spark, folder):
+    star = star_of(spark, [gift("a", 1)], [donor("a", name="Doe, Sam")])
+    publishing.publish_donors(star, folder)
+    publishing.publish_donors(star, folder, privileged=True)
+    with pytest.raises(PermissionError, match="contributor_name"):
+        publishing.publish_donors(star, folder)
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_a_total_that_does_not_fit_fails_the_job(spark, ansi):
+    star = star_of(spark, [gift("a", "9999999999.99") for _ in range(101)])
+    mode = {"spark.sql.ansi.enabled": ansi}
+    with settings(spark, mode), pytest.raises(Exception, match="not fit"):
+        aggregates.by_party(star).collect()
+
+
+def test_a_load_restates_earlier_years_and_is_applied_once_despite_a_stop(
+    spark, run, folder, monkeypatch
+):
+    star = star_of(spark, [gift("a", 300, 2021, to=2, contribution_id=2**63 - 1)])
+    for table in catalog.STAR_TABLES:
+        table.replace(star.source[table.name], folder)
+    catalog.BY_PARTY.replace(run.stamp(aggregates.by_party(star)), folder)
+    load = frame(spark, RAW_CONTRIBUTIONS.schema, [filing(political_party_of_recipient="Elm")] * 2)
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(new_filings, "aggregate_gold", lambda *_: 1 / 0)
+        new_filings.apply_filings(run, load, folder, folder)
+    result = new_filings.apply_filings(run, load, folder, folder)
+    assert len(by_key(CONTRIBUTIONS.read(spark, folder), "contribution_id", KEY)) == 2
+    assert set(bag(result.tables[new_filings.RESTATEMENT])) == {
+        ("Oak", 2021, 300, 1, 1, 0, 0, 0),
+        ("Elm", 2021, 0, 0, 0, 300, 1, 1),
+        ("Elm", 2025, 0, 0, 0, 250, 1, 1),
+    }
+
+
+def test_named_tables_are_replaced_and_answer_sql(spark, tmp_path):
+    layers = named_rebuild.Layers._make(
+        Schema.open(spark, f"own_{name}", str(tmp_path / name))
+        for name in named_rebuild.Layers._fields
+    )
+    for year in (2024, 2025):
+        rows = frame(spark, RAW_CONTRIBUTIONS.schema, [filing(fiscal_election_date=f"{year}-1-1")])
+        rows.write.saveAsTable("own_bronze.raw_contributions", mode="overwrite")
+        outcomes = named_rebuild.rebuild_named(layers).outcomes
+        answer = spark.sql(
+            """SELECT contributor_name, fiscal_year, total_donated_amount
+               FROM own_gold.disclosure_list JOIN own_silver.contributors USING (contributor_key)"""
+        )
+        assert answer.collect() == [("SAM DOE", year, 250)]
+    assert spark.table("own_ops.data_quality_log").count() == 2 * len(outcomes)
+    with pytest.raises(FileExistsError, match="not an external table"):
+        RAW_CONTRIBUTIONS.replace(rows, layers.bronze)

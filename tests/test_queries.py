@@ -64,6 +64,7 @@ STATEMENTS = {
     compliance.anomaly_findings: compliance_sql.ANOMALY_FINDINGS,
     dashboard.report_overview_counters: dashboard_sql.OVERVIEW_COUNTERS,
     dashboard.report_top_districts: dashboard_sql.TOP_DISTRICTS,
+    dashboard.report_district_totals: dashboard_sql.DISTRICT_TOTALS,
     dashboard.report_party_share: dashboard_sql.PARTY_SHARE,
     dashboard.report_party_year_comparison: dashboard_sql.PARTY_YEAR_COMPARISON,
     dashboard.report_party_monetary_split: dashboard_sql.PARTY_MONETARY_SPLIT,
@@ -82,6 +83,7 @@ STATEMENTS = {
     quality.find_matching_values: quality_sql.MATCHING_VALUES,
     quality.scan_encoding_artifacts: quality_sql.ENCODING_ARTIFACTS,
     quality.name_variants: quality_sql.NAME_VARIANTS,
+    quality.name_spellings: quality_sql.NAME_SPELLINGS,
     quality.cleaning_metrics: quality_sql.CLEANING_METRICS,
     quality.fuzzy_donor_pairs: quality_sql.FUZZY_DONOR_PAIRS,
     quality.resolve_donor_identities: quality_sql.DONOR_IDENTITIES,
@@ -95,6 +97,10 @@ STATEMENTS = {
     jobs.publish_masked_donors: jobs_sql.MASKED_DONORS,
     jobs.repair_stored_encoding: jobs_sql.REPAIR_REPORT,
     jobs.canonicalize_city_names: jobs_sql.CITY_CHANGES,
+    jobs.repair_stored_parties: jobs_sql.REPAIRED_PARTIES,
+    jobs.recipient_party_history: jobs_sql.PARTY_PERIODS,
+    jobs.apply_new_filings: jobs_sql.RESTATED_PARTY_TOTALS,
+    jobs.rebuild_named_tables: jobs_sql.LAYER_FIGURES,
     jobs.cluster_contributions: jobs_sql.GIFTS_PER_MONTH,
     jobs.merge_contributors: jobs_sql.MERGED_CONTRIBUTORS,
     jobs.merge_recipients: jobs_sql.MERGED_RECIPIENTS,
