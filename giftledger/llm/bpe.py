@@ -35,6 +35,9 @@ BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _BYTE_OF = dict(enumerate(sorted(set(range(256)) - set(_PRINTABLE)), 256))
 
+# The options by which a special token is matched other than literally.
+_MATCHING_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
+
 # A symbol is a byte, plus this much if it ends a word and the vocabulary marks word ends.
 WORD_END = 256
 NO_MERGE = np.iinfo(np.int32).max
@@ -77,13 +80,14 @@ class Codec:
             and len(splits) + byte_level["use_regex"] == 1
             and all(step.get("behavior") == "Removed" and step["invert"] for step in splits)
             and all(step in known for step in normalizers)
-            and not any(t[k] for t in added for k in ("single_word", "lstrip", "rstrip", "normalized"))
+            and not any(token[option] for token in added for option in _MATCHING_OPTIONS)
             and not any(regex.search(r"\s", token["content"]) for token in added)
         )
         if not supported:
             raise ValueError("only byte-level BPE with plain special tokens is supported")
         self._lower = {"type": "Lowercase"} in normalizers
-        self._pattern = regex.compile(splits[0]["pattern"]["Regex"] if splits else BYTE_LEVEL_PATTERN)
+        pattern = splits[0]["pattern"]["Regex"] if splits else BYTE_LEVEL_PATTERN
+        self._pattern = regex.compile(pattern)
         self._special = {token["content"]: token["id"] for token in added}
         longest_first = sorted(self._special, key=len, reverse=True)
         self._special_pattern = "|".join(map(regex.escape, longest_first)) or r"[^\s\S]"
@@ -193,7 +197,8 @@ class Codec:
             for word, rare in zip(words.to_numpy(False), unusual.to_numpy(False).tolist())
         ]
         special = [b"\xff" + token.encode() for token in self._special]
-        distinct = pa.array([*special, *chain.from_iterable(pieces)], pa.binary()).dictionary_encode()
+        listed = pa.array([*special, *chain.from_iterable(pieces)], pa.binary())
+        distinct = listed.dictionary_encode()
         ids = self._encode_pieces(distinct.dictionary[len(special) :])
         ids = pa.concat_arrays([pa.array([[n] for n in self._special.values()], ids.type), ids])
         counts = np.fromiter(map(len, pieces), np.int64, len(pieces))
@@ -244,7 +249,8 @@ def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
     definition = share_tokenizer(docs.sparkSession, tokenizer)
 
     def work(batch: pa.RecordBatch) -> Columns:
-        return {"doc_id": batch["doc_id"], "ids": load_codec(definition.value).encode(batch["text"])}
+        ids = load_codec(definition.value).encode(batch["text"])
+        return {"doc_id": batch["doc_id"], "ids": ids}
 
     rows = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
     return map_batches(rows, work, "doc_id long, ids array<int>", ENCODE_BATCH_BYTES)

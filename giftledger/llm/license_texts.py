@@ -1,11 +1,11 @@
 """The standard wordings of common licences and of the notices that apply them, by SPDX id."""
 
-_MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software
-and associated documentation files (the "Software"), to deal in the Software without restriction,
-including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense,
-and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so,
-subject to the following conditions: The above copyright notice and this permission notice shall be
-included in all copies or substantial portions of the Software."""
+_MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
+software and associated documentation files (the "Software"), to deal in the Software without
+restriction, including without limitation the rights to use, copy, modify, merge, publish,
+distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the
+Software is furnished to do so, subject to the following conditions: The above copyright notice and
+this permission notice shall be included in all copies or substantial portions of the Software."""
 
 _ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or
 without fee is hereby granted, provided that the above copyright notice and this permission notice
@@ -17,14 +17,14 @@ the above copyright notice, this list of conditions and the following disclaimer
 binary form must reproduce the above copyright notice, this list of conditions and the following
 disclaimer in the documentation and/or other materials provided with the distribution."""
 
-_BSD_THIRD_CLAUSE = """Neither the name of the copyright holder nor the names of its contributors may
-be used to endorse or promote products derived from this software without specific prior written
+_BSD_THIRD_CLAUSE = """Neither the name of the copyright holder nor the names of its contributors
+may be used to endorse or promote products derived from this software without specific prior written
 permission."""
 
-_APACHE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file
-except in compliance with the License. You may obtain a copy of the License at"""
+_APACHE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this
+file except in compliance with the License. You may obtain a copy of the License at"""
 
-_MOZILLA = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."""
+_MOZILLA = "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."
 
 _UNLICENSE = """This is free and unencumbered software released into the public domain."""
 
@@ -35,9 +35,9 @@ _GNU_NAMES = {
     "LGPL-3.0": ("Lesser General Public License", "3"),
     "AGPL-3.0": ("Affero General Public License", "3"),
 }
-_GNU_HEADER = """is free software: you can redistribute it and/or modify it under the terms of the GNU
-{} as published by the Free Software Foundation, either version {} of the License, or (at your option)
-any later version."""
+_GNU_HEADER = """is free software: you can redistribute it and/or modify it under the terms of the
+GNU {} as published by the Free Software Foundation, either version {} of the License, or (at your
+option) any later version."""
 
 _COMMONS_NAMES = {
     "BY": "Attribution",
@@ -48,6 +48,8 @@ _COMMONS_NAMES = {
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
 
+_TAGGED = ("MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "MPL-2.0", *_GNU_NAMES)
+
 TEMPLATES = (
     ("MIT", _MIT),
     ("MIT", "under the MIT License"),
@@ -67,8 +69,5 @@ TEMPLATES = (
     *((f"{key}-or-later", _GNU_HEADER.format(*name)) for key, name in _GNU_NAMES.items()),
     *((f"CC-{key}-4.0", f"CC {key} 4.0") for key in _COMMONS_NAMES),
     *((f"CC-{key}-4.0", f"Creative Commons {name} 4.0") for key, name in _COMMONS_NAMES.items()),
-    *(
-        (key, f"SPDX-License-Identifier: {key}")
-        for key in ("MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "MPL-2.0", *_GNU_NAMES)
-    ),
+    *((key, f"SPDX-License-Identifier: {key}") for key in _TAGGED),
 )

@@ -77,7 +77,7 @@ def candidate_blocks(text: str) -> Iterator[tuple[int, str]]:
             spans.append(list(cue.span()))
     for first, last in spans:
         start = max(first - MAX_REACH, 0)
-        start = max((stop.end() for stop in _SENTENCE_END.finditer(text, start, first)), default=start)
+        start = max([start, *(stop.end() for stop in _SENTENCE_END.finditer(text, start, first))])
         stop = _SENTENCE_END.search(text, last, last + MAX_REACH)
         end, stride = stop.start() + 1 if stop else last + MAX_REACH, WINDOW_CHARS // 2
         for at in range(start, max(end - stride, start + 1), stride):
@@ -91,7 +91,7 @@ def _words(text: str) -> tuple[list[str], list[tuple[int, int]]]:
 
 
 class Recognizer:
-    """One compressor per template. A wording may differ in ``tolerance`` of the template's words."""
+    """One compressor per template. A wording may differ in a share ``tolerance`` of its words."""
 
     def __init__(self, templates: Sequence[tuple[str, str]], tolerance: float):
         self._tolerance = tolerance
@@ -102,12 +102,11 @@ class Recognizer:
     @staticmethod
     def _compressor(words: list[str]) -> zstandard.ZstdCompressor:
         content = f" {' '.join(words)} ".encode()
-        return zstandard.ZstdCompressor(
-            level=13, dict_data=zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
-        )
+        dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
+        return zstandard.ZstdCompressor(level=13, dict_data=dictionary)
 
     def rank(self, words: list[str]) -> list[tuple[int, str, list[str]]]:
-        """The bytes saved, licence and words of the templates that save most; short ones on a tie."""
+        """Bytes saved, licence and words of the templates that save most; short ones on a tie."""
         # Zstandard finds no matches in the last few bytes, and stores tiny inputs as they are.
         content = f" {' '.join(words)} ".encode() + bytes(64)
         unaided = len(self._unaided.compress(content))
@@ -115,7 +114,9 @@ class Recognizer:
         helpful = [(saved, *known) for saved, known in zip(savings, self._templates) if saved > 0]
         return sorted(helpful, key=lambda entry: (-entry[0], len(entry[2])))[:WINNERS]
 
-    def _confirm(self, words: list[str], saved: int, name: str, template: list[str]) -> Notice | None:
+    def _confirm(
+        self, words: list[str], saved: int, name: str, template: list[str]
+    ) -> Notice | None:
         """The template's place among ``words`` and the differences, if they are few enough."""
         runs = SequenceMatcher(None, template, words, autojunk=False).get_matching_blocks()[:-1]
         if not runs:
@@ -187,8 +188,8 @@ def find_notices(
         return {"digest": batch["digest"], "notices": list(notices)}
 
     rows = docs.select(F.col("doc_id").cast("long"), "text")
-    blocks = map_batches(rows, propose, "doc_id long, blocks array<struct<at: long, block: string>>")
-    blocks = blocks.select("doc_id", F.inline("blocks"))
+    schema = "doc_id long, blocks array<struct<at: long, block: string>>"
+    blocks = map_batches(rows, propose, schema).select("doc_id", F.inline("blocks"))
     blocks = store(blocks.withColumn("digest", F.unhex(F.sha2("block", 256))), "license-blocks")
     known = map_batches(blocks.select("digest", "block").distinct(), recognize, _NOTICES)
     known = store(known.where("size(notices) > 0"), "license-wordings")
@@ -211,8 +212,6 @@ def licenses_by_document(docs: DataFrame, notices: DataFrame) -> DataFrame:
     found = notices.groupBy(F.col("doc_id").alias("owner")).agg(
         *(F.collect_set(F.when(kind, F.col("license"))).alias(name) for name, kind in kinds.items())
     )
-    return (
-        docs.select("doc_id")
-        .join(found, F.expr("doc_id <=> owner"), "left")
-        .select("doc_id", *(F.sort_array(F.coalesce(name, F.array())).alias(name) for name in kinds))
-    )
+    listed = (F.sort_array(F.coalesce(name, F.array())).alias(name) for name in kinds)
+    owners = docs.select("doc_id").join(found, F.expr("doc_id <=> owner"), "left")
+    return owners.select("doc_id", *listed)

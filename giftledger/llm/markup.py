@@ -62,7 +62,8 @@ class Zone(IntEnum):
 
 @lru_cache(maxsize=4096)
 def _named_as_chrome(names: str) -> bool:
-    parts = (re.findall("[a-z]+", re.sub("(?<=[a-z])(?=[A-Z])", "-", n).lower()) for n in names.split())
+    hyphenated = re.sub("(?<=[a-z])(?=[A-Z])", "-", names).lower()
+    parts = (re.findall("[a-z]+", name) for name in hyphenated.split())
     return any(CHROME_WORDS.intersection(words) and words[0] not in QUALIFIERS for words in parts)
 
 

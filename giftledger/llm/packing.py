@@ -32,7 +32,9 @@ from giftledger.llm.batches import (
 from giftledger.llm.storage import store
 from giftledger.operators.relational import broadcast_if_small
 
-_QUEUED = "doc_id long, source string, queue int, block int, ahead long, doc_tokens long, ids binary"
+_QUEUED = (
+    "doc_id long, source string, queue int, block int, ahead long, doc_tokens long, ids binary"
+)
 _PIECES = (
     "doc_id long, source string, start long, length long, ids binary, doc_tokens long,"
     " sequence_id long, offset long"
@@ -78,7 +80,7 @@ class Schedule:
         return earlier, own + before[queue + 1] - before[queue]
 
     def place(self, queue: int, position: int, length: int) -> Iterator[tuple[int, int, int, int]]:
-        """Cut ``length`` tokens from ``position`` in a queue into (start, length, window, offset)."""
+        """Cut ``length`` tokens at a queue's ``position`` into (start, length, window, offset)."""
         windows = range(self.total // self.window + 1)
         window = bisect_right(windows, position, key=lambda n: self.served(queue, n)[1]) - 1
         (others, first), at, end = self.served(queue, window), position, position + length
@@ -118,7 +120,8 @@ def _enqueue(
 
     source = F.col("source").cast("string")
     queue = F.coalesce(F.array_position(F.lit(sources).cast("array<string>"), source), F.lit(0))
-    rows = docs.select(F.col("doc_id").cast("long"), "text", source, queue.cast("int").alias("queue"))
+    doc_id = F.col("doc_id").cast("long")
+    rows = docs.select(doc_id, "text", source, queue.cast("int").alias("queue"))
     return store(map_partitions(rows, work, _QUEUED), "token-queues"), stored_as
 
 
@@ -165,7 +168,7 @@ def pack(
 
     def cut(batch: pa.RecordBatch) -> Columns:
         spans = zip(*(batch[name].to_pylist() for name in ("queue", "position", "doc_tokens")))
-        pieces = [(row, *piece) for row, span in enumerate(spans) for piece in schedule.place(*span)]
+        pieces = [(n, *piece) for n, span in enumerate(spans) for piece in schedule.place(*span)]
         rows, start, length, sequence_id, offset = np.array(pieces, np.int64).T
         ids = to_bytes(batch["ids"])[0].view(stored_as).astype("<u4")
         return {name: batch[name].take(rows) for name in ("doc_id", "source", "doc_tokens")} | {

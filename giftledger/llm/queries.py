@@ -1,4 +1,4 @@
-"""Named corpus queries. Each takes a session and a folder of tables, and leaves the folder as is."""
+"""Named corpus queries. Each takes a session and a folder of tables, which it never changes."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -36,7 +36,8 @@ def _several(element: str, least: int, most: int, separator: str = "''") -> str:
 
 
 def _characters(alphabet: str, least: int, most: int, purpose: str = "value") -> str:
-    return _several(f"substr('{alphabet}', 1 + {_draw(len(alphabet), purpose, 'i')}, 1)", least, most)
+    character = f"substr('{alphabet}', 1 + {_draw(len(alphabet), purpose, 'i')}, 1)"
+    return _several(character, least, most)
 
 
 def _prefixed(prefixes: list[str], body: str) -> str:
@@ -55,29 +56,32 @@ def _kinds() -> list[tuple[bool, list[str], str]]:
     issuers = ["ghp_", "glpat-", "xoxb-", "sk_live_", "AIza", "eyJ"]
     key_block = _characters(ALPHANUMERIC + "+/", 64, 400)
     key_block = f"concat('-----BEGIN PRIVATE KEY----- ', {key_block}, ' -----END PRIVATE KEY-----')"
+    key_id = _prefixed(["AKIA", "ASIA"], _characters(ascii_uppercase + digits, 16, 16))
+    numbered_name = f"concat({name}, {_one_of(['', '-'], 'dash')}, {_draw(3000, 'number')})"
+    variable = f"replace({_one_of(['${|}', '<|>', '{{|}}', '|()'], 'form')}, '|', {words})"
     groups = "'(.{8})(.{4})(.{4})(.{4})(.*)', '$1-$2-$3-$4-$5'"
     return [
         (True, ASSIGNED + AUTHORIZING, _in_any_case(_characters(HEX, 16, 64))),
         (True, ASSIGNED, _in_any_case(_characters(HEX, 10, 24))),
         (True, ASSIGNED + AUTHORIZING, _characters(ALPHANUMERIC + "+/", 20, 48)),
         (True, ASSIGNED + AUTHORIZING, _characters(ALPHANUMERIC + "!#%&", 8, 20)),
-        (True, UNANNOUNCED, _prefixed(["AKIA", "ASIA"], _characters(ascii_uppercase + digits, 16, 16))),
+        (True, UNANNOUNCED, key_id),
         (True, UNANNOUNCED + ASSIGNED, _prefixed(issuers, _characters(ALPHANUMERIC, 24, 120))),
         (True, UNANNOUNCED, key_block),
         (False, DESCRIBING + UNANNOUNCED, _in_any_case(_characters(HEX, 16, 64))),
         (False, DESCRIBING + UNANNOUNCED, f"regexp_replace({_characters(HEX, 32, 32)}, {groups})"),
         (False, DESCRIBING + UNANNOUNCED, _characters(digits, 16, 24)),
         (False, DESCRIBING + UNANNOUNCED, _characters(ALPHANUMERIC + "+/", 20, 200)),
-        (False, UNANNOUNCED + AUTHORIZING, _in_any_case(f"concat({name}, {_draw(3000, 'number')})")),
-        (False, UNANNOUNCED, f"lower(concat({name}, '-', {_draw(3000, 'number')}))"),
+        (False, UNANNOUNCED + AUTHORIZING, _in_any_case(numbered_name)),
+        (False, UNANNOUNCED, f"lower({numbered_name})"),
         (False, ASSIGNED + AUTHORIZING, _in_any_case(words)),
-        (False, ASSIGNED, f"replace({_one_of(['${|}', '<|>', '{{|}}', '|()'], 'form')}, '|', {words})"),
+        (False, ASSIGNED, variable),
         (False, ASSIGNED, _several(_one_of(["x", "X", "*", "0"], "filler"), 6, 40)),
     ]
 
 
 def labelled_findings(spark: SparkSession, per_kind: int = 250) -> DataFrame:
-    """The candidates in made-up lines of text, with ``is_secret``: up to ``per_kind`` of each kind."""
+    """The candidates in made-up lines of text, with ``is_secret``: about ``per_kind`` of each."""
     kinds = _kinds()
 
     def by_kind(choices: list[str]) -> str:

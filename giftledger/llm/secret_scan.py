@@ -6,16 +6,10 @@ the words around it. The trees are turned into SQL, so scanning and redacting ar
 of Spark's own functions: no shuffle, and no model on the executors.
 """
 
-import re
-from collections.abc import Iterator
-from dataclasses import dataclass
-
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from giftledger.operators.relational import cached
+from giftledger.learning.forest import Forest, fit_forest
 
 MASK = "<SECRET>"
 CONTEXT_CHARS = 40
@@ -24,10 +18,11 @@ CONTEXT_CHARS = 40
 _KEY_NAME = r"(?i:passw(?:or)?d|pwd|secret|token|(?:api|access|private)[_-]?key|credential)"
 _ASSIGNMENT = rf"{_KEY_NAME}\w{{0,20}}[\x22\x27]?[ \t]{{0,3}}[:=][ \t]{{0,3}}[\x22\x27]?"
 _URL_USER = r"://[^\s:/@]{1,64}:"
+_KEY_BLOCK = "[A-Z ]{0,20}PRIVATE KEY"
 LEAD = f"^(?:{_ASSIGNMENT}|{_URL_USER})"
 CANDIDATE = "|".join(
     [
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[\w+/=\s\\]++-----END [A-Z ]{0,20}PRIVATE KEY-----",
+        rf"-----BEGIN {_KEY_BLOCK}-----[\w+/=\s\\]++-----END {_KEY_BLOCK}-----",
         rf"{_ASSIGNMENT}[^\s\x22\x27,;]{{6,}}+",
         rf"{_URL_USER}[^\s:/@]{{4,}}+(?=@)",
         r"(?<![\w-])eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+",
@@ -40,7 +35,9 @@ _ANY_SIGN = r"[0-9:=-]"
 _ANY_PREFIX = ("eyJ", "AKIA", "ASIA")
 
 # The prefixes that well-known issuers give their keys.
-ISSUER_PREFIX = r"^(?:AKIA|ASIA|AIza|gh[opsur]_|github_pat_|glpat-|xox[abp]-|[sr]k[-_]|eyJ|-----BEGIN)"
+ISSUER_PREFIX = (
+    r"^(?:AKIA|ASIA|AIza|gh[opsur]_|github_pat_|glpat-|xox[abp]-|[sr]k[-_]|eyJ|-----BEGIN)"
+)
 
 # Words of which placeholders and identifiers are commonly made.
 DICTIONARY = """access account admin api application auth bearer build cache change client config
@@ -52,7 +49,7 @@ sample secret server service session settings size storage string system test te
 true type undefined update user util value variable version with your""".split()
 
 _SECRET_WORDS = r"passw|pwd|secret|token|key|credential|auth|bearer|://\S+:$"
-_HARMLESS_WORDS = r"\b(?:commit|sha\d*|md5|checksum|digest|hash|etag|uuid|id|example|sample|dummy)\b"
+_HARMLESS_WORDS = r"\b(commit|sha\d*|md5|checksum|digest|hash|etag|uuid|id|example|sample|dummy)\b"
 _TEST_PATHS = r"test|spec|example|sample|fixture|mock|docs?/|readme|\.md$|\.lock$"
 _CONFIG_PATHS = r"\.env|config|settings|credential|secret|deploy|\.ya?ml$|\.ini$|\.properties$"
 
@@ -84,36 +81,16 @@ _FEATURE_STRUCT = "struct({})".format(
 )
 
 
-@dataclass(frozen=True)
-class Forest:
-    """Decision trees as SQL over the features ``f``. Each votes 0 or 1."""
-
-    trees: tuple[str, ...]
-
-    @property
-    def score(self) -> str:
-        """SQL for the share of trees that take the candidate ``c`` for a secret."""
-        votes = f"aggregate(array({', '.join(self.trees)}), 0, (total, vote) -> total + vote)"
-        return f"transform(array({_FEATURE_STRUCT}), f -> {votes} / {len(self.trees)})[0]"
+def score(forest: Forest) -> str:
+    """SQL for the share of trees that take the candidate ``c`` for a secret."""
+    return forest.vote_share(_FEATURE_STRUCT)
 
 
-def _tree_sql(lines: Iterator[str]) -> str:
-    """The tree that MLlib describes in the next lines."""
-    line = next(lines).strip()
-    if line.startswith("Predict:"):
-        return str(round(float(line.removeprefix("Predict:"))))
-    feature, threshold = re.fullmatch(r"If \(feature (\d+) <= (\S+)\)", line).groups()
-    below, _, above = _tree_sql(lines), next(lines), _tree_sql(lines)
-    return f"if(f.{list(FEATURES)[int(feature)]} <= {threshold}D, {below}, {above})"
-
-
-def fit(
-    findings: DataFrame, max_findings: int = 100_000, n_trees: int = 25, max_depth: int = 7
-) -> Forest:
+def fit(findings: DataFrame, max_findings: int = 100_000) -> Forest:
     """Train on ``findings``: ``value``, ``before``, ``after``, ``path`` and ``is_secret``.
 
     At most ``max_findings`` of them, drawn by a hash, are used. Undecided ones are ignored. With
-    one class only, every candidate gets that class, and with no labels every one is a secret.
+    one class only, every candidate gets that class, and with no labels every one scores 0.5.
     """
     sample = (
         findings.where("is_secret IS NOT NULL")
@@ -122,14 +99,7 @@ def fit(
         .limit(max_findings)
         .selectExpr(f"inline(transform(array(c), c -> {_FEATURE_STRUCT}))", "label")
     )
-    with cached(sample):
-        lowest, highest = sample.agg(F.min("label"), F.max("label")).first()
-        if lowest == highest:
-            return Forest(("0" if lowest == 0 else "1",))
-        rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(sample)
-        model = RandomForestClassifier(numTrees=n_trees, maxDepth=max_depth, seed=0).fit(rows)
-    trees = re.split(r"\n *Tree \d+ .*\n", model.toDebugString)[1:]
-    return Forest(tuple(_tree_sql(iter(tree.splitlines())) for tree in trees))
+    return fit_forest(sample, list(FEATURES), "label")
 
 
 def _stretches(path: str) -> str:
@@ -169,7 +139,9 @@ def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     )
 
 
-def scan(docs: DataFrame, forest: Forest, path: str = "source", threshold: float = 0.5) -> DataFrame:
+def scan(
+    docs: DataFrame, forest: Forest, path: str = "source", threshold: float = 0.5
+) -> DataFrame:
     """Every candidate in the whole texts of ``docs``, with the forest's verdict but not its value.
 
     Null and empty texts have none, and a null path is an ordinary one. Repeated rows give repeated
@@ -181,7 +153,7 @@ def scan(docs: DataFrame, forest: Forest, path: str = "source", threshold: float
     return (
         candidates(docs, path)
         .withColumn("c", F.struct("value", "before", "after", "path"))
-        .selectExpr("doc_id", "start", "`end`", f"{forest.score} AS score")
+        .selectExpr("doc_id", "start", "`end`", f"{score(forest)} AS score")
         .withColumn("is_secret", F.col("score") >= threshold)
     )
 
@@ -194,6 +166,6 @@ def redact(
     Everything else in a text stays as it is, and a null text stays null.
     """
     value = f"""CASE WHEN c.value IS NULL THEN ''
-        WHEN {forest.score} >= {threshold} THEN '{MASK}' ELSE c.value END"""
+        WHEN {score(forest)} >= {threshold} THEN '{MASK}' ELSE c.value END"""
     pieces = f"transform({_stretches(path)}, c -> concat(c.plain, {value}))"
     return docs.withColumn("text", F.expr(f"if(text IS NULL, NULL, array_join({pieces}, ''))"))

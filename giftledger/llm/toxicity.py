@@ -138,7 +138,7 @@ def _logistic(logits: np.ndarray) -> np.ndarray:
 
 
 def _copy_weights(texts: DataFrame, folder: str) -> DataFrame:
-    """One over each text's number of near copies, or every word of a copied insult would be toxic."""
+    """One over each text's number of near copies, lest every word of a copied rant be toxic."""
 
     def sketch(batch: pa.RecordBatch) -> Columns:
         shingles, sizes = Words.split(batch["text"]).hashed_shingles(SKETCH_WORDS)
@@ -257,7 +257,8 @@ def _calibrate(
 
     def weigh(batch: pa.RecordBatch) -> Columns:
         evidence = list(map(chance.evidence, batch["scores"].to_pylist(), batch["n"].to_pylist()))
-        return {"x": np.log1p(evidence).round(2), "toxic": batch["toxic"], "weight": batch["weight"]}
+        level = np.log1p(evidence).round(2)
+        return {"x": level, "toxic": batch["toxic"], "weight": batch["weight"]}
 
     weighed = map_batches(scanned, weigh, "x double, toxic int, weight double")
     histogram = np.array(weighed.groupBy("x", "toxic").sum("weight").collect(), float)

@@ -153,7 +153,7 @@ def page_records(
 
 
 def to_chunks(records: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """Cut whole records, as of :func:`page_records`, into chunks that stay together and in order."""
+    """Cut whole records, as of :func:`page_records`, into chunks that follow each other."""
 
     def cut(record: dict) -> Iterator[dict]:
         payload = record.pop("payload") or b""

@@ -58,7 +58,7 @@ class Words:
         return _as_sets(scramble(shingles), counts)
 
     def numbered_shingles(self, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """Like :meth:`hashed_shingles`, but with numbers that hold in this batch and never clash."""
+        """Like :meth:`hashed_shingles`, with numbers that hold in this batch and never clash."""
         (shingles, *later), counts = self._windows(self.codes.astype(np.int64) + 1, width)
         for place in later:
             pairs = pa.array(shingles * (len(self.vocabulary) + 1) + place)

@@ -26,7 +26,8 @@ def test_any_schedule_gives_every_token_a_place_of_its_own(queues, window):
     schedule, places = packing.Schedule(totals, weights, window), []
     for queue, total in enumerate(totals):
         for position in range(0, total, 7):
-            for _, length, number, offset in schedule.place(queue, position, min(7, total - position)):
+            pieces = schedule.place(queue, position, min(7, total - position))
+            for _, length, number, offset in pieces:
                 assert offset + length <= window
                 places += range(number * window + offset, number * window + offset + length)
     assert sorted(places) == list(range(sum(totals)))
@@ -37,7 +38,8 @@ def test_deficits_stay_within_a_few_tokens_after_trillions():
     schedule = packing.Schedule(totals, totals, 4096)
     for windows in (1, 2, 12_345, 2 * 10**9):
         for queue, total in enumerate(totals):
-            assert abs(schedule.served(queue, windows)[1] - windows * 4096 * total / sum(totals)) < 3
+            _, given = schedule.served(queue, windows)
+            assert abs(given - windows * 4096 * total / sum(totals)) < 3
 
 
 @pytest.mark.parametrize("broadcast_limit", [relational.BROADCAST_LIMIT, 0])
@@ -45,7 +47,8 @@ def test_pieces_spell_every_document_and_fill_the_windows(spark, monkeypatch, br
     monkeypatch.setattr(relational, "BROADCAST_LIMIT", broadcast_limit)
     rows = [(n, prose(n * 7 % 90, n), "en", "hot" if n % 2 else f"s{n % 7}") for n in range(60)]
     rows += [(100, None, None, None), (101, "", None, "hot"), (None, prose(30_000), None, None)]
-    pieces = packing.pack(documents(spark, rows), WORD_TOKENIZER, window=256, max_queues=3).collect()
+    docs = documents(spark, rows)
+    pieces = packing.pack(docs, WORD_TOKENIZER, window=256, max_queues=3).collect()
 
     ids, filled = defaultdict(list), Counter()
     for piece in sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset)):

@@ -16,24 +16,28 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, folder):
     clean = {key: prose(200, key) for key in range(300)}
     clean[7] += " password=c41f09be77a2d3e518"
     clean[8] = prose(50_000, 8)
-    junk = {key: prose(200, key).replace(" ", "$$ ") for key in range(300, 310)} | {310: None, 311: ""}
+    junk = {key: prose(200, key).replace(" ", "$$ ") for key in range(300, 310)}
+    junk |= {310: None, 311: ""}
     toxic = {key: f"zwirg {prose(200, key)} quaxer" for key in range(400, 460)}
     copies = {500: clean[1], 501: edited(clean[2], 2, 0)}
-    rows = [(key, text, None, f"s{key % 3}") for key, text in (clean | junk | toxic | copies).items()]
+    texts = clean | junk | toxic | copies
+    rows = [(key, text, None, f"s{key % 3}") for key, text in texts.items()]
     labels = [(key, int(key not in junk), int(key in toxic)) for key in range(450)]
     write_tables(folder, [*rows, rows[3]], labels)
 
     docs = with_clashes(read_table(spark, folder, "documents"))
     *cleaning, (_, pack) = corpus_pipeline.STAGES
     masked = clean | {7: clean[7].replace("c41f09be77a2d3e518", MASK)}
-    for (name, stage), expected in zip(cleaning, [clean | toxic | copies, clean | copies, clean, masked]):
+    survivors = [clean | toxic | copies, clean | copies, clean, masked]
+    for (name, stage), expected in zip(cleaning, survivors, strict=True):
         result = stage(spark, docs, folder)
         assert result.dtypes == docs.dtypes
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
         assert by_key(docs, "doc_id", "text") == expected
     assert by_key(docs, "doc_id", "n_chars")[7] == len(masked[7])
-    assert by_key(pack(spark, docs, folder).where("start = 0"), "doc_id", "start").keys() == clean.keys()
+    beginnings = pack(spark, docs, folder).where("start = 0")
+    assert by_key(beginnings, "doc_id", "sequence_id").keys() == clean.keys()
 
 
 def test_an_empty_corpus_gives_no_pieces(spark, folder):

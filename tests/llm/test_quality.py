@@ -48,13 +48,18 @@ def test_tolerated_failures_equal_the_exact_binomial_sum(spark):
 
 
 def test_every_stratum_keeps_its_bound_where_good_and_bad_overlap(spark):
-    # Good noise is even up to each stratum's spread; bad noise is even up to 1, and far more common.
+    # Good noise is even up to each stratum's spread. Bad noise is even up to 1, and more common.
     spreads = {"narrow": (0.2, 1000), "wide": (0.8, 1000), "rare": (0.5, 20), None: (0.5, 20)}
-    cases = [(name, top * (n + 0.5) / size, 1) for name, (top, size) in spreads.items() for n in range(size)]
+    cases = [
+        (name, top * (n + 0.5) / size, 1)
+        for name, (top, size) in spreads.items()
+        for n in range(size)
+    ]
     cases += [(name, (n + 0.5) / 8000, 0) for name in spreads for n in range(8000)]
     rows = frame(spark, STATISTICS, [(key, c[0], 99, 0, c[1]) for key, c in enumerate(cases)])
     labels = frame(spark, LABELS, [(key, case[2], None) for key, case in enumerate(cases)])
-    policy = QualityPolicy(rules=[Rule("noisy", "noise")], max_false_rejection=0.05, rejection_cost=1)
+    rules = [Rule("noisy", "noise")]
+    policy = QualityPolicy(rules=rules, max_false_rejection=0.05, rejection_cost=1)
 
     cutoffs = quality.calibrate(rows, labels, policy)
     chosen = by_key(cutoffs, "stratum", "cutoff")
@@ -80,6 +85,7 @@ def test_junk_goes_and_odd_rows_get_verdicts(spark):
 def test_without_labels_only_the_base_rules_apply(spark):
     no_labels = frame(spark, LABELS, [])
     half_repeated = f"{prose(25, 1)} {prose(50, 2)} {prose(25, 1)}"
-    docs = documents(spark, [(1, half_repeated), (2, f"{prose(25, 1)} {prose(49, 2)} {prose(25, 1)}")])
+    over_half = f"{prose(25, 1)} {prose(49, 2)} {prose(25, 1)}"
+    docs = documents(spark, [(1, half_repeated), (2, over_half)])
     assert by_key(quality.judge(docs, no_labels), "doc_id", "kept") == {1: True, 2: False}
     assert quality.judge(documents(spark, []), no_labels).isEmpty()

@@ -1,4 +1,4 @@
-"""The named corpus queries on the sample tables, against SQL, the tokenizers and held-out labels."""
+"""The named corpus queries on the sample tables, against SQL, brute force and held-out labels."""
 
 import hashlib
 import html
@@ -42,14 +42,17 @@ def test_shingle_components(spark, sample_dir):
 def test_quality_verdicts(spark, sample_dir):
     found = queries.quality_verdicts(spark, sample_dir)
     assert_matches_sql(found.drop("kept", "failed_rules"), sample_dir, queries_sql.TEXT_STATISTICS)
-    labelled = found.where("NOT base_failed").join(queries.read_table(spark, sample_dir, "labels"), "doc_id")
+    labels = queries.read_table(spark, sample_dir, "labels")
+    labelled = found.where("NOT base_failed").join(labels, "doc_id")
     outcomes = bag(labelled.select("quality", "kept"))
-    assert outcomes[1, True] > 50 * outcomes[1, False] and outcomes[0, False] > 9 * outcomes[0, True]
+    assert outcomes[1, True] > 50 * outcomes[1, False]
+    assert outcomes[0, False] > 9 * outcomes[0, True]
 
 
 def test_toxicity_scores_on_held_out_labels(spark, large_sample_dir):
     labels = queries.read_table(spark, large_sample_dir, "labels")
-    held_out = queries.toxicity_scores(spark, large_sample_dir).where("held_out").join(labels, "doc_id")
+    scores = queries.toxicity_scores(spark, large_sample_dir)
+    held_out = scores.where("held_out").join(labels, "doc_id")
     found = by_key(held_out, "doc_id", "toxic", "predicted")
     assert all(zlib.crc32(str(key).encode()) % 5 == 0 for key in found)
     hits = sum(toxic and predicted for toxic, predicted in found.values())

@@ -16,13 +16,13 @@ def main_text(spark, pages):
     [
         ("plain &amp; <b>si</b>mple&nbsp;\n text &#233;", ["plain & simple text é"]),
         ("<title>t</title><script>a='</p>'</script><style>p{}</style><!-- c --><p>x", ["x"]),
-        ("<p><b>one<br><p>two<ul><li>three<li>four</ul>five", ["one", "two", "three", "four", "five"]),
+        ("<p><b>a<br><p>b<ul><li>c<li>d</ul>e", ["a", "b", "c", "d", "e"]),
         ("<header>h</header><nav>n</nav><p>x</p><aside>a</aside><footer>f</footer>", ["x"]),
         ("<p>before<article><header><h1>x</h1></header>y</article><p>after", ["x", "y"]),
         ("<article>x<div id='comments'><article>c</article></div><form>f</form></article>", ["x"]),
-        ("<div class='has-sidebar'>x<div class='topAd'>a</div><p class='adder'>y</div>", ["x", "y"]),
+        ("<div class=has-sidebar>x<div class=topAd>a</div><p class=adder>y</div>", ["x", "y"]),
         ("<form><div>search</div><main><p>x<p hidden>h</main></form>", ["x"]),
-        ("<div><a href='/'>Home</a> | <a href='/b'>Blog</a></div>See <a href=x>it</a> now", ["See it now"]),
+        ("<p><a href=a>Home</a> | <a href=b>Blog</a></p>See <a href=x>it</a> now", ["See it now"]),
         ("<p class='ad'>a<p>x</span></div><![odd]>y", ["x", "y"]),
         ("<div>" * 5000 + "deep", ["deep"]),
     ],
@@ -45,7 +45,8 @@ def test_subtrees_go_only_on_the_host_where_they_recur(spark):
     def page(key, host, body):
         return key, f"https://{host}/{key}", f"<div><p>Welcome</p></div>{body}<div>Imprint</div>"
 
-    pages = [page(n, "user@A.example:80" if n % 2 else "a.example", f"<p>text {n}") for n in range(8)]
+    spellings = ["a.example", "user@A.example:80"]
+    pages = [page(n, spellings[n % 2], f"<p>text {n}") for n in range(8)]
     pages += [page(n, "small.example", f"<p>text {n}") for n in range(10, 14)]
     pages += [page(n, "a.example", "<p>a much copied page") for n in range(20, 50)]
     assert by_key(main_text(spark, pages), "page_id", "text", "template_blocks") == {
@@ -60,7 +61,8 @@ def test_within_articles_a_frequent_quotation_stays_and_a_fixture_goes(spark):
     articles = [f"<article><p>{text.replace('\n', '<p>')}<p>Follow us</article>" for text in own]
     articles.append("<article><p>Follow us</article>")
     pages = [(n, "http://a.example", html) for n, html in enumerate(articles)]
-    assert by_key(main_text(spark, pages), "page_id", "text") == dict(enumerate([*own, "Follow us"]))
+    expected = dict(enumerate([*own, "Follow us"]))
+    assert by_key(main_text(spark, pages), "page_id", "text") == expected
 
 
 def test_odd_pages_each_give_a_row(spark):

@@ -1,4 +1,4 @@
-"""Segments equal brute force, and toxic passages are found. The insults are made up for the tests."""
+"""Segments equal brute force, and toxic passages are found. All insults are made up for testing."""
 
 import math
 import random
@@ -72,7 +72,8 @@ def test_every_passage_of_a_long_text_is_found(spark, model):
     first, second = "ZWIRG, du—quaxoid", "Quaxer zwirg"
     text = f"é😀 {prose(60_000, 1)} “{first}” {prose(60_000, 2)} {second}!"
     scored = toxicity.score(documents(spark, [(1, text), (2, prose(120_000, 3))]), model)
-    (toxic, passages), (clean, none) = map(by_key(scored, "doc_id", "score", "passages").get, (1, 2))
+    found = by_key(scored, "doc_id", "score", "passages")
+    (toxic, passages), (clean, none) = found[1], found[2]
     assert [text[passage.start : passage.end] for passage in passages] == [first, second]
     assert toxic > 0.5 > clean and none == []
 

@@ -89,7 +89,8 @@ def test_a_huge_record_is_read_in_little_memory(tmp_path):
 
 
 def test_plain_archives_of_other_writers_are_read(spark, tmp_path):
-    record = b"WARC/1.0\nwarc-type: warcinfo\nContent-Type: text/\n plain\nCONTENT-LENGTH: 2\n\nhi\n\n"
+    header = b"WARC/1.0\nwarc-type: warcinfo\nContent-Type: text/\n plain\nCONTENT-LENGTH: 2\n\n"
+    record = header + b"hi\n\n"
     (tmp_path / "other.warc").write_bytes(record * 2)
     chunks = warc.read_archives(spark, str(tmp_path)).select("record_type", "content_type", "data")
     assert bag(chunks) == {("warcinfo", "text/ plain", b"hi"): 2}
