@@ -127,7 +127,7 @@ class Codec:
         self._content = pa.array(content)
 
     def fragments(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The symbols of pre-tokens, the offsets of their fragments, and those of the pre-tokens."""
+        """The symbols of pre-tokens, and where fragments and pre-tokens start among them."""
         data, offsets = to_bytes(pieces)
         symbols = data.astype(np.int16)
         symbols[offsets[1:] - 1] += self._word_end

@@ -46,6 +46,9 @@ QUALIFIERS = {"category", "has", "no", "tag", "with", "without"}
 ARTICLE_NAME = re.compile(r"\b(article|entry|post|story)[-_]*(body|content|text)\b")
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# No character has such a number, and Python refuses to convert one of thousands of digits.
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{64,};?")
+
 # Outside an article, a block with more of its characters in links is a menu.
 MAX_LINK_SHARE = 0.6
 
@@ -168,7 +171,7 @@ def text_blocks(html: str) -> tuple[bool, list[tuple[str, int]]]:
     block has that of its innermost element, which recurs wherever any element around it does.
     """
     parser = _BlockParser()
-    parser.feed(html)
+    parser.feed(_OVERLONG_REFERENCE.sub("\ufffd", html))
     parser.close()
     best = max((zone for zone, _, _ in parser.blocks), default=Zone.BODY)
     kept = [(text, tree.intdigest() - 2**63) for zone, text, tree in parser.blocks if zone == best]

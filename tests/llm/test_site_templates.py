@@ -25,8 +25,9 @@ def main_text(spark, pages):
         ("<p><a href=a>Home</a> | <a href=b>Blog</a></p>See <a href=x>it</a> now", ["See it now"]),
         ("<p class='ad'>a<p>x</span></div><![odd]>y", ["x", "y"]),
         ("<div>" * 5000 + "deep", ["deep"]),
+        (f"a&#{'9' * 5000};b", ["a\ufffdb"]),
     ],
-    ids=range(11),
+    ids=range(12),
 )
 def test_blocks_of_one_page(html, expected):
     assert [text for text, _ in markup.text_blocks(html)[1]] == expected
