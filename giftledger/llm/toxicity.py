@@ -49,6 +49,10 @@ SKETCH_WORDS = 4
 # One training document in this many is held back for calibration.
 CALIBRATION_FOLDS = 4
 
+# In fitting the tail, a clean document's segment counts as this far above the floor at most. One
+# wrong label would otherwise make high scores look ordinary.
+MAX_EXCESS = 8
+
 _SCORES = (
     "doc_id long, score double, evidence double,"
     " passages array<struct<start: long, end: long, log_odds: double, p_value: double>>"
@@ -251,7 +255,7 @@ def _calibrate(
     totals = scanned.where("toxic = 0").selectExpr(
         "sum(weight * n)",
         "sum(weight * size(scores))",
-        "sum(weight * aggregate(scores, 0d, (total, score) -> total + score))",
+        f"sum(weight * aggregate(scores, 0d, (sum, x) -> sum + least(x, {floor + MAX_EXCESS})))",
     )
     chance = ExtremeValues.fit(*(total or 0.0 for total in totals.first()), floor)
 
