@@ -28,7 +28,6 @@ from giftledger.llm.linking import Copies, link
 from giftledger.llm.storage import store, without
 from giftledger.llm.words import Words
 from giftledger.operators.relational import broadcast_if_small
-from giftledger.operators.skew import skewed_join
 from giftledger.sources.scratch import temporary_folder
 
 # The largest set size of each band. Wider bands need more segments; narrower ones, more probing.
@@ -174,7 +173,8 @@ def _contested(placements: DataFrame, subsets: DataFrame) -> DataFrame:
 def _shared_entries(entries: DataFrame, folder: str) -> DataFrame:
     """The entries that can meet another, with the lengths of their signature's two posting lists.
 
-    Only a set's home band is indexed, and two entries meet unless both are deletions.
+    Only a set's home band is indexed, and two entries meet unless both are deletions. The lengths
+    are stored before the join, so that Spark can split the partition of a very common signature.
     """
     lists = (
         entries.groupBy("signature")
@@ -187,8 +187,7 @@ def _shared_entries(entries: DataFrame, folder: str) -> DataFrame:
         .where("n_entries > 1 AND NOT only_deletions AND n_subsets + n_deletions > 0")
         .select("signature", "n_subsets", "n_deletions")
     )
-    shared = skewed_join(entries, store(lists, "lists", folder), ["signature"], "id")
-    return store(shared, "entries", folder)
+    return store(entries.join(store(lists, "lists", folder), "signature"), "entries", folder)
 
 
 def _postings(entries: DataFrame) -> DataFrame:

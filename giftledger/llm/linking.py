@@ -1,10 +1,10 @@
 """Turn the candidates of a similarity index into link counts and components, without listing pairs.
 
 A group of near copies can hold a third of all rows, and its pairs must never become rows. So exact
-copies are first folded into one original. The indexed originals are then dealt into *blocks* of
-bounded weight, near copies mostly into the same ones, and a probe that hits the index *visits* the
-hit's block. A block and a bounded share of its visitors make a *tile*. A tile is verified with one
-matrix product and reports only each item's number of links and a spanning forest.
+copies are first folded into one original. The originals are then dealt into *blocks* of bounded
+size, near copies mostly into the same ones, and probes meet postings block by block. Two blocks
+with a hit make a *tile*, to which only the items that had a part in a hit are sent. A tile is
+verified with one matrix product and reports each item's number of links and a spanning forest.
 """
 
 from collections.abc import Callable
@@ -21,9 +21,9 @@ from giftledger.operators.components import connected_components
 from giftledger.operators.relational import broadcast_if_small
 from giftledger.operators.skew import skewed_join
 
-# Either side of a tile holds about this many items, or items of this total size, at most.
-TILE_ITEMS = 512
-TILE_SIZE = 2**18
+# A block holds about this many items, or items of this total size, at most.
+BLOCK_ITEMS = 512
+BLOCK_SIZE = 2**18
 
 _TILE_REPORT = "id long, root long, links long"
 
@@ -89,34 +89,41 @@ class Copies:
         )
 
 
-def _tile_share() -> Column:
-    """How much of one side of a tile an item fills."""
-    return F.least(F.greatest(F.col("size") / TILE_SIZE, F.lit(1 / TILE_ITEMS)), F.lit(1.0))
+def _with_block(entries: DataFrame) -> DataFrame:
+    """Add each item's ``block``, and the ``bit`` that stands for it in a mask of that block.
 
-
-def _seats(postings: DataFrame, probes: DataFrame) -> DataFrame:
-    """Which item sits in which ``tile``, and whether it is a ``visitor`` there."""
-    # Near copies have the same crowded keys, so an item's most crowded key chooses its block.
+    Near copies have the same crowded keys, so an item's most crowded posting chooses its block.
+    """
+    share = F.least(F.greatest(F.col("size") / BLOCK_SIZE, F.lit(1 / BLOCK_ITEMS)), F.lit(1.0))
+    part = F.coalesce(F.pmod(F.xxhash64("id"), F.ceil(F.col("anchor.crowd") * share)), "id")
     anchor = F.max(F.struct("crowd", "key")).over(Window.partitionBy("id"))
-    part = F.pmod(F.xxhash64("id"), F.ceil(F.col("anchor.crowd") * _tile_share()))
-    placed = postings.withColumn("anchor", anchor)
-    placed = placed.withColumn("block", F.xxhash64("anchor.key", part))
-
-    index = placed.groupBy("key", "block").agg(F.min("size").alias("smallest"))
-    hits = probes.join(index, "key").where("smallest <= size")
-    visits = hits.select("id", "size", "block").distinct()
-    tiles = visits.groupBy("block").agg(
-        F.ceil(F.count("*") * F.max(_tile_share())).alias("n_tiles")
+    return entries.withColumn("anchor", anchor).withColumns(
+        {"block": F.xxhash64("anchor.key", part), "bit": F.expr("shiftleft(1L, hash(id) & 63)")}
     )
-    own_tile = F.array(F.pmod(F.xxhash64("block", "id"), "n_tiles"))
-    all_tiles = F.sequence(F.lit(0).cast("long"), F.col("n_tiles") - 1)
-    return (
-        visits.select("id", "block", F.lit(True).alias("visitor"))
-        .union(placed.where("key = anchor.key").select("id", "block", F.lit(False)))
-        .join(tiles, "block")
-        .withColumn("part", F.explode(F.when(F.col("visitor"), own_tile).otherwise(all_tiles)))
-        .select("id", F.xxhash64("block", "part").alias("tile"), "visitor")
+
+
+def _seats(postings: DataFrame, probes: DataFrame) -> DataFrame:
+    """Which items, from which ``block``, go to the tile of the blocks ``low`` and ``high``."""
+    placed = _with_block(postings.unionByName(probes, allowMissingColumns=True))
+
+    def per_block(entries: DataFrame, name: str) -> DataFrame:
+        figures = F.expr("struct(block, bit_or(bit) AS mask, min(id) AS first, max(id) AS last)")
+        return entries.groupBy("key", "block").agg(figures.alias(name)).drop("block")
+
+    sides = (
+        per_block(placed.where("crowd IS NULL"), "a")
+        .join(per_block(placed.where("crowd IS NOT NULL"), "b"), "key")
+        .where("least(a.first, b.first) < greatest(a.last, b.last)")
+        .selectExpr(
+            "least(a.block, b.block) AS low",
+            "greatest(a.block, b.block) AS high",
+            "inline(array(a, b))",
+        )
+        .groupBy("low", "high", "block")
+        .agg(F.bit_or("mask").alias("mask"))
     )
+    members = placed.select("id", "block", "bit").distinct()
+    return members.join(sides, "block").where("mask & bit <> 0").drop("mask", "bit")
 
 
 def least_connected(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -131,18 +138,14 @@ def least_connected(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.nda
 
 
 def _verify_tile(tile: pa.Table, verifier: Verifier) -> dict[str, np.ndarray]:
-    ids, rows, places = np.unique(tile["id"].to_numpy(), return_index=True, return_inverse=True)
-    sizes, copies = tile["size"].to_numpy()[rows], tile["copies"].to_numpy()[rows]
-    visiting = tile["visitor"].to_numpy()
-    residents, visitors = np.unique(places[~visiting]), np.unique(places[visiting])
-
-    # A pair counts only where the later item, by size and id, visits the earlier one: in one tile.
-    rank = np.argsort(np.argsort(sizes, kind="stable"))
-    pairs = rank[residents, None] < rank[visitors]
-    if pairs.any():
-        pairs &= verifier(tile["item"].take(rows).combine_chunks(), residents, visitors)
-    left, right = np.nonzero(pairs)
-    left, right = residents[left], visitors[right]
+    """An item has one block, so a pair has one tile and is counted once."""
+    ids, rows = np.unique(tile["id"].to_numpy(), return_index=True)
+    blocks, copies = tile["block"].to_numpy()[rows], tile["copies"].to_numpy()[rows]
+    low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
+    left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
+    pairs = verifier(tile["item"].take(rows).combine_chunks(), left, right)
+    row, column = np.nonzero(np.triu(pairs, 1) if low == high else pairs)
+    left, right = left[row], right[column]
 
     links = np.zeros(len(ids), np.int64)
     np.add.at(links, left, copies[right])
@@ -156,11 +159,11 @@ def link(
 ) -> DataFrame:
     """``id``, ``n_links`` and ``component_id`` of every item that is linked to another.
 
-    A pair is verified if the later item, by size and then id, probes a key of the earlier one. The
-    component's id is the least of its items, and a link counts once per copy of the other item.
+    Every pair in which one item probes a key that the other has posted is verified. The component's
+    id is the least of its items, and a link counts once per copy of the other item.
 
     Args:
-        items: ``id``, ``item``, ``size`` and ``copies``.
+        items: ``id``, ``item`` and ``copies``.
         postings: The index: ``key``, ``id``, ``size``, and the number of its postings, ``crowd``.
         probes: ``key``, ``id`` and ``size``.
         folder: Scratch space, which the result reads.
@@ -171,8 +174,9 @@ def link(
     def verify(tile: pa.Table) -> pa.Table:
         return pa.table(_verify_tile(tile, verifier), schema=layout)
 
-    seated = _seats(postings, probes).join(items.select("id", "item", "size", "copies"), "id")
-    reports = store(seated.groupBy("tile").applyInArrow(verify, _TILE_REPORT), "tiles", folder)
+    seated = _seats(postings, probes).join(items.select("id", "item", "copies"), "id")
+    reports = seated.groupBy("low", "high").applyInArrow(verify, _TILE_REPORT)
+    reports = store(reports, "tiles", folder)
 
     labels = connected_components(reports.selectExpr("id AS a", "root AS b"), f"{folder}/forest")
     least = labels.groupBy("label").agg(F.min("node").alias("component_id"))

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from giftledger.llm.batches import Columns, map_batches, scramble
 from giftledger.llm.linking import Copies, link
 from giftledger.llm.storage import store
-from giftledger.operators.skew import skewed_join
 from giftledger.sources.scratch import temporary_folder
 
 # A cell is this many times as wide as linked vectors can lie apart.
@@ -100,9 +99,9 @@ def similar_vectors(
 
     No pair below ``threshold`` is linked. One right at it is found with probability ``recall``,
     closer ones more surely, and equal vectors always. Vectors that are null, empty or zero, or have
-    a null or non-finite component, link with nothing, nor do vectors of different lengths. Rows that
-    share an id are one vector, for which one of them stands. Rows without an id give one row, which
-    has no component and is kept. Other columns are ignored.
+    a null or non-finite component, link with nothing, nor do vectors of different lengths. Rows
+    that share an id are one vector, for which one of them stands. Rows without an id give one row,
+    which has no component and is kept. Other columns are ignored.
 
     Returns:
         Per vector: ``vec_id``, ``n_links`` (vectors linked directly), ``component_id`` (the least
@@ -128,8 +127,8 @@ def similar_vectors(
         batch_bytes = 2**28 // (hashing.tables * hashing.projections)
         entries = map_batches(vectors, hashing.buckets, "key long, id long, size int", batch_bytes)
         crowds = entries.groupBy("key").agg(F.count("*").alias("crowd")).where("crowd > 1")
-        shared = skewed_join(entries, store(crowds, "crowds", folder), ["key"], "id")
-        shared = store(shared, "entries", folder)
+        # Storing the counts before the join lets Spark split the partition of a crowded bucket.
+        shared = store(entries.join(store(crowds, "crowds", folder), "key"), "entries", folder)
 
         linked = link(vectors, shared, shared.drop("crowd"), close, folder)
         result = copies.unfold(store(linked, "linked", folder)).selectExpr(
