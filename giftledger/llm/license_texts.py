@@ -61,7 +61,14 @@ TEMPLATES = (
     ("BSD-3-Clause", "under the BSD 3-Clause License"),
     ("Apache-2.0", _APACHE),
     ("Apache-2.0", "under the Apache License, Version 2.0"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
     ("MPL-2.0", _MOZILLA),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
+    ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
+    ("LGPL-2.1", "GNU Lesser General Public License Version 2.1, February 1999"),
+    ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
+    ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
     ("Unlicense", _UNLICENSE),
     ("CC0-1.0", "CC0 1.0 Universal"),
     ("LicenseRef-All-Rights-Reserved", "All rights reserved"),

@@ -37,10 +37,15 @@ WINDOW_CHARS = 6000
 
 WINNERS = 5
 
+# In a long block, what a notice of up to this many words saves is lost in the noise. If the whole
+# has no winner, it is therefore compressed again in overlapping parts of three times this length.
+SHORT_NOTICE_WORDS = 16
+
 # Words whose presence or absence changes the terms. So does any version number.
 DECISIVE_WORDS = frozenset(
     """not no never only except without must may neither nor commercial noncommercial nc nd sa
-    sharealike noderivatives lesser affero later sell modify distribute redistribute""".split()
+    sharealike noderivatives lesser library affero later sell modify distribute
+    redistribute""".split()
 )
 _VERSION = re.compile(r"\d+(\.\d+)*")
 
@@ -134,19 +139,25 @@ class Recognizer:
         wording = "altered" if altered else "reworded" if changes else "exact"
         return Notice(name, wording, start, end, saved, missing, added)
 
+    def _best(self, words: list[str], low: int, high: int) -> Notice | None:
+        """The confirmed winner that explains most of ``words[low:high]``."""
+        part = words[low:high]
+        confirmed = filter(None, (self._confirm(part, *winner) for winner in self.rank(part)))
+        placed = [n._replace(start=low + n.start, end=low + n.end) for n in confirmed]
+        if not placed and len(part) > (width := 3 * SHORT_NOTICE_WORDS):
+            starts = range(low, high - SHORT_NOTICE_WORDS, width - SHORT_NOTICE_WORDS)
+            placed = [self._best(words, at, min(at + width, high)) for at in starts]
+        return max(filter(None, placed), key=_explained_words, default=None)
+
     def notices(self, block: str) -> list[Notice]:
         """All notices in a block: the one that explains most words, then those on either side."""
         words, spans = _words(block)
         found, pending = [], [(0, len(words))]
         while pending:
             low, high = pending.pop()
-            part = words[low:high]
-            confirmed = [self._confirm(part, *winner) for winner in self.rank(part)] if part else []
-            best = max(filter(None, confirmed), key=_explained_words, default=None)
-            if best:
-                start, end = low + best.start, low + best.end
-                found.append(best._replace(start=spans[start][0], end=spans[end - 1][1]))
-                pending += [(low, start), (end, high)]
+            if low < high and (best := self._best(words, low, high)):
+                found.append(best._replace(start=spans[best.start][0], end=spans[best.end - 1][1]))
+                pending += [(low, best.start), (best.end, high)]
         return sorted(found, key=lambda notice: notice.start)
 
 

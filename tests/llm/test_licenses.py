@@ -1,5 +1,6 @@
 """Licences are recognized through any layout, and changed terms are noticed."""
 
+import random
 import textwrap
 
 import pytest
@@ -41,6 +42,12 @@ def test_differences_in_wording_decide(text, expected):
     assert [(n.wording, n.missing, n.added) for n in notices(text)] == [expected] * bool(expected)
 
 
+def test_a_short_notice_is_found_among_much_legal_vocabulary():
+    legal_words = " ".join(text for _, text in TEMPLATES if len(text) > 150).split()
+    filler = " ".join(random.Random(0).sample(legal_words, 400))
+    assert [n.license for n in notices(f"{filler} under the MIT License {filler[::-1]}")] == ["MIT"]
+
+
 def test_notices_are_located_in_odd_and_long_documents(spark):
     several = f"é😀 All rights reserved. {FULL_TEXT['BSD-3-Clause']} Or under the MIT License."
     crowded = f"{'No warranty. ' * 2000}{FULL_TEXT['ISC']} {'No warranty. ' * 2000}"
