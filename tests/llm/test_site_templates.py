@@ -26,8 +26,10 @@ def main_text(spark, pages):
         ("<p class='ad'>a<p>x</span></div><![odd]>y", ["x", "y"]),
         ("<div>" * 5000 + "deep", ["deep"]),
         (f"a&#{'9' * 5000};b", ["a\ufffdb"]),
+        ("<p>notice<div><div><h1>T</h1></div>the whole story</div><p>re", ["T", "the whole story"]),
+        ("<div><h1>T</h1>lead</div><div>the whole story</div>", ["T", "lead", "the whole story"]),
     ],
-    ids=range(12),
+    ids=range(14),
 )
 def test_blocks_of_one_page(html, expected):
     assert [text for text, _ in markup.text_blocks(html)[1]] == expected
