@@ -1,4 +1,8 @@
 """Prepare text corpora for training language models. Nothing else in the library needs this.
 
 ``README.md`` in this folder describes the operators and how they scale.
+
+Every operator reads whole texts, however long, and gives no rows for a table without rows. It reads
+only the columns that it names, so others may have any name. Its own docstring says what it makes of
+nulls, empty texts, ties and repeated rows.
 """

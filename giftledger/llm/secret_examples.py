@@ -1,4 +1,4 @@
-"""Labelled findings to start from, until reviewers have labelled those of a real corpus.
+"""Labelled findings to start from, until analysts have labelled those of a real corpus.
 
 Every credential and look-alike here is made up: Spark draws its characters from a hash.
 """

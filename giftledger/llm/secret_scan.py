@@ -122,7 +122,7 @@ def _stretches(path: str) -> str:
 
 
 def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
-    """One row per candidate, as reviewers label them and :func:`fit` takes them.
+    """One row per candidate, as analysts label them and :func:`fit` takes them.
 
     The ``value`` is ``text[start:end]`` in code points. These rows hold the secrets in the clear.
     """

@@ -4,7 +4,7 @@ import corpus_pipeline
 from giftledger.llm.queries import read_table
 from giftledger.llm.secret_scan import MASK
 from tests.llm.support import DOCUMENTS, LABELS, edited, prose, with_clashes
-from tests.support import by_key, write_parquet
+from tests.support import bag, by_key, write_parquet
 
 
 def write_tables(folder, docs, labels):
@@ -34,7 +34,8 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, folder):
         assert result.dtypes == docs.dtypes
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
-        assert by_key(docs, "doc_id", "text") == expected
+        assert set(bag(docs.select("doc_id", "text"))) == expected.items()
+    assert docs.count() == len(clean)
     assert by_key(docs, "doc_id", "n_chars")[7] == len(masked[7])
     beginnings = pack(spark, docs, folder).where("start = 0")
     assert by_key(beginnings, "doc_id", "sequence_id").keys() == clean.keys()
