@@ -3,7 +3,11 @@
     spark-submit --conf spark.checkpoint.dir=hdfs:///scratch corpus_pipeline.py DATA_DIR TARGET
 
 Each stage takes the session, what the stage before it kept, and the folder, which also holds the
-``labels``. All but the last return the columns that they were given.
+``labels``. All but the last return the columns that they were given, extra ones included.
+
+Texts are read whole, and no rows give no rows. A null language or source is pooled with the rare
+ones. Rows that share an id, null included, are dropped together if a filter rejects one of them.
+Repeated rows stay until the near duplicates go.
 """
 
 import argparse
@@ -31,7 +35,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group that five-word shingles link at a similarity of 0.8."""
+    """Keep the least id of each group that five-word shingles link at a similarity of 0.8.
+
+    Texts without words and rows without an id link with nothing, and stay.
+    """
     return jaccard.drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
