@@ -25,8 +25,8 @@ from tokenizers import Tokenizer
 from giftledger.llm.batches import Columns, from_bytes, map_batches, offsets_of, to_bytes
 
 # Large batches have fewer distinct words per byte; those are encoded this many at a time.
-ENCODE_BATCH_BYTES = 24 * 2**20
-WORDS_AT_ONCE = 2**16
+ENCODE_BATCH_BYTES = 12 * 2**20
+WORDS_AT_ONCE = 2**15
 
 # How the ByteLevel pre-tokenizer splits a text.
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
