@@ -10,6 +10,7 @@ import re
 from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
 from functools import lru_cache
+from math import inf
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -38,7 +39,7 @@ WINDOW_CHARS = 6000
 WINNERS = 5
 
 # In a long block, what a notice of up to this many words saves is lost in the noise. If the whole
-# has no winner, it is therefore compressed again in overlapping parts of three times this length.
+# has no winner, the short templates compete again on overlapping parts of three times this length.
 SHORT_NOTICE_WORDS = 16
 
 # Words whose presence or absence changes the terms. So does any version number.
@@ -100,8 +101,8 @@ class Recognizer:
 
     def __init__(self, templates: Sequence[tuple[str, str]], tolerance: float):
         self._tolerance = tolerance
-        self._templates = [(name, _words(text)[0]) for name, text in templates]
-        self._compressors = [self._compressor(words) for _, words in self._templates]
+        worded = [(name, _words(text)[0]) for name, text in templates]
+        self._templates = [(name, words, self._compressor(words)) for name, words in worded]
         self._unaided = self._compressor([])
 
     @staticmethod
@@ -110,13 +111,16 @@ class Recognizer:
         dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
         return zstandard.ZstdCompressor(level=13, dict_data=dictionary)
 
-    def rank(self, words: list[str]) -> list[tuple[int, str, list[str]]]:
+    def rank(self, words: list[str], longest: float = inf) -> list[tuple[int, str, list[str]]]:
         """Bytes saved, licence and words of the templates that save most; short ones on a tie."""
         # Zstandard finds no matches in the last few bytes, and stores tiny inputs as they are.
         content = f" {' '.join(words)} ".encode() + bytes(64)
         unaided = len(self._unaided.compress(content))
-        savings = (unaided - len(compressor.compress(content)) for compressor in self._compressors)
-        helpful = [(saved, *known) for saved, known in zip(savings, self._templates) if saved > 0]
+        helpful = [
+            (saved, name, template)
+            for name, template, aided in self._templates
+            if len(template) <= longest and (saved := unaided - len(aided.compress(content))) > 0
+        ]
         return sorted(helpful, key=lambda entry: (-entry[0], len(entry[2])))[:WINNERS]
 
     def _confirm(
@@ -139,14 +143,14 @@ class Recognizer:
         wording = "altered" if altered else "reworded" if changes else "exact"
         return Notice(name, wording, start, end, saved, missing, added)
 
-    def _best(self, words: list[str], low: int, high: int) -> Notice | None:
+    def _best(self, words: list[str], low: int, high: int, longest: float = inf) -> Notice | None:
         """The confirmed winner that explains most of ``words[low:high]``."""
         part = words[low:high]
-        confirmed = filter(None, (self._confirm(part, *winner) for winner in self.rank(part)))
-        placed = [n._replace(start=low + n.start, end=low + n.end) for n in confirmed]
-        if not placed and len(part) > (width := 3 * SHORT_NOTICE_WORDS):
-            starts = range(low, high - SHORT_NOTICE_WORDS, width - SHORT_NOTICE_WORDS)
-            placed = [self._best(words, at, min(at + width, high)) for at in starts]
+        confirmed = (self._confirm(part, *winner) for winner in self.rank(part, longest))
+        placed = [n._replace(start=low + n.start, end=low + n.end) for n in confirmed if n]
+        if not placed and longest > (short := SHORT_NOTICE_WORDS):
+            starts = range(low, high - short, 2 * short)
+            placed = [self._best(words, at, min(at + 3 * short, high), short) for at in starts]
         return max(filter(None, placed), key=_explained_words, default=None)
 
     def notices(self, block: str) -> list[Notice]:
