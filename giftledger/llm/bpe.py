@@ -42,6 +42,8 @@ _MATCHING_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 WORD_END = 256
 NO_MERGE = np.iinfo(np.int32).max
 
+_DECODED = "doc_id long, ids array<int>, text string"
+
 
 def _bytes_of(spelling: str) -> bytes:
     return spelling.translate(_BYTE_OF).encode("latin-1")
@@ -268,4 +270,17 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
         return {"doc_id": batch["doc_id"], "ids": batch["ids"], "text": text}
 
     rows = encoded.selectExpr("bigint(doc_id) AS doc_id", "cast(ids AS array<int>) AS ids")
-    return map_batches(rows, work, "doc_id long, ids array<int>, text string")
+    return map_batches(rows, work, _DECODED)
+
+
+def round_trip(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """:func:`encode` and then :func:`decode` in one step, to see what a tokenizer loses."""
+    definition = share_tokenizer(docs.sparkSession, tokenizer)
+
+    def work(batch: pa.RecordBatch) -> Columns:
+        codec = load_codec(definition.value)
+        ids = codec.encode(batch["text"])
+        return {"doc_id": batch["doc_id"], "ids": ids, "text": codec.decode(ids)}
+
+    rows = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
+    return map_batches(rows, work, _DECODED, ENCODE_BATCH_BYTES)

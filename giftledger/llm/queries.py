@@ -103,8 +103,7 @@ def shingle_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text they decode to."""
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), BYTE_TOKENIZER)
-    return bpe.decode(encoded, BYTE_TOKENIZER).selectExpr(
+    return bpe.round_trip(read_table(spark, data_dir, "documents"), BYTE_TOKENIZER).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(array_join(cast(ids AS array<string>), ','), 256) AS ids_sha256",

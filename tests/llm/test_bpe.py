@@ -67,6 +67,7 @@ def test_odd_rows_make_the_round_trip_without_a_shuffle(spark):
     rows = [(1, None), (2, ""), (None, "no id"), (3, long), (4, "twice"), (4, "twice")]
     decoded = bpe.decode(bpe.encode(documents(spark, rows), BYTE_TOKENIZER), BYTE_TOKENIZER)
     assert "Exchange" not in plan_of(decoded)
+    assert bag(bpe.round_trip(documents(spark, rows), BYTE_TOKENIZER)) == bag(decoded)
     assert bag(decoded.drop("ids")) == {
         (1, ""): 1,
         (2, ""): 1,
