@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
@@ -80,9 +81,9 @@ def test_every_passage_of_a_long_text_is_found(spark, model):
 
 def test_odd_rows_are_scored(spark, model):
     rows = [(1, None), (2, ""), (3, "?!"), (None, insulting(7)), (4, prose(9)), (4, prose(9))]
-    scored = toxicity.score(documents(spark, rows), model).collect()
-    assert [(row.doc_id, row.score >= 0.5) for row in scored] == [(k, k is None) for k, _ in rows]
-    assert all(0 < row.score < 1 for row in scored)
+    scored = toxicity.score(documents(spark, rows), model)
+    verdicts = bag(scored.where("score > 0 AND score < 1").selectExpr("doc_id", "score >= 0.5"))
+    assert verdicts == Counter((key, key is None) for key, _ in rows)
     assert toxicity.score(documents(spark, []), model).isEmpty()
 
 
