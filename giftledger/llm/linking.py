@@ -7,15 +7,16 @@ with a hit make a *tile*, to which only the items that had a part in a hit are s
 verified with one matrix product and reports each item's number of links and a spanning forest.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from giftledger.llm.batches import arrow_schema, ship_library
+from giftledger.llm.batches import Columns, map_partitions, offsets_of
 from giftledger.llm.storage import store
 from giftledger.operators.components import connected_components
 from giftledger.operators.relational import broadcast_if_small
@@ -25,6 +26,10 @@ from giftledger.operators.skew import skewed_join
 BLOCK_ITEMS = 512
 BLOCK_SIZE = 2**18
 
+# Small tiles are verified together, up to about this many items or this total size.
+STACK_ITEMS = 128
+STACK_SIZE = 2**14
+
 _TILE_REPORT = "id long, root long, links long"
 
 # Given items and two lists of their positions, says which of the first are linked to the second.
@@ -38,7 +43,7 @@ class Copies:
     Attributes:
         members: One row per id, with the least id that has the same item, its ``original``, the
             number of ids in that group, ``copies``, and the number of rows with the id, ``n_rows``.
-        originals: ``id``, ``item`` and ``copies`` of the originals.
+        originals: ``id``, ``item`` and ``copies``, in one row per original.
     """
 
     members: DataFrame
@@ -64,13 +69,17 @@ class Copies:
         members = skewed_join(named, store(groups, "groups", folder), ["digest"], "id", "left")
         members = members.withColumn("original", F.coalesce("original", "id")).fillna(1, "copies")
         repeated = store(members.where("copies > 1 OR n_rows > 1"), "repeated", folder)
-        stands_for_all = (F.col("id") == F.col("original")) & digest.eqNullSafe(F.col("digest"))
         originals = (
             rows.where("id IS NOT NULL")
             .join(broadcast_if_small(repeated), "id", "left")
-            .where(F.col("original").isNull() | stands_for_all)
-            .select("id", "item", F.coalesce("copies", F.lit(1)).alias("copies"))
+            .where("original IS NULL OR id = original AND n_rows = 1")
+            .selectExpr("id", "item", "coalesce(copies, 1) AS copies")
         )
+        ambiguous = repeated.where("id = original AND n_rows > 1")
+        if not ambiguous.isEmpty():
+            chosen = rows.join(broadcast_if_small(ambiguous), "id")
+            chosen = chosen.where(digest.eqNullSafe(F.col("digest"))).select(*originals.columns)
+            originals = originals.unionByName(chosen.dropDuplicates(["id"]))
         return cls(members.drop("digest"), originals)
 
     def unfold(self, linked: DataFrame) -> DataFrame:
@@ -137,15 +146,36 @@ def least_connected(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.nda
     return roots
 
 
-def _verify_tile(tile: pa.Table, verifier: Verifier) -> dict[str, np.ndarray]:
+def _opens_tile(seats: pa.Table) -> np.ndarray:
+    """Whether each row is the first of its tile."""
+    low, high = seats["low"].to_numpy(), seats["high"].to_numpy()
+    return np.append(True, (low[1:] != low[:-1]) | (high[1:] != high[:-1]))
+
+
+def stacks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Regroup rows that are sorted by tile into runs of whole tiles, all but the last one small."""
+    rest = []
+    for batch in filter(len, batches):
+        seats = pa.Table.from_batches([*rest, batch])
+        starts = np.flatnonzero(_opens_tile(seats))
+        load = offsets_of(np.maximum(seats["size"].to_numpy(), STACK_SIZE // STACK_ITEMS))
+        cuts = starts[np.diff(load[starts] // STACK_SIZE, prepend=-1) > 0].tolist()
+        yield from (seats[start:end] for start, end in pairwise(cuts))
+        rest = seats[cuts[-1] :].to_batches()
+    if rest:
+        yield pa.Table.from_batches(rest)
+
+
+def _verify_stack(stack: pa.Table, verifier: Verifier) -> Columns:
     """An item has one block, so a pair has one tile and is counted once."""
-    ids, rows = np.unique(tile["id"].to_numpy(), return_index=True)
-    blocks, copies = tile["block"].to_numpy()[rows], tile["copies"].to_numpy()[rows]
-    low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
-    left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
-    pairs = verifier(tile["item"].take(rows).combine_chunks(), left, right)
-    row, column = np.nonzero(np.triu(pairs, 1) if low == high else pairs)
-    left, right = left[row], right[column]
+    ids, copies, block, low, high = (
+        stack[name].to_numpy() for name in ("id", "copies", "block", "low", "high")
+    )
+    left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
+    row, column = np.nonzero(verifier(stack["item"].combine_chunks(), left, right))
+    left, right, tile = left[row], right[column], np.cumsum(_opens_tile(stack))
+    counted = (tile[left] == tile[right]) & ((low != high)[left] | (left < right))
+    left, right = left[counted], right[counted]
 
     links = np.zeros(len(ids), np.int64)
     np.add.at(links, left, copies[right])
@@ -154,6 +184,16 @@ def _verify_tile(tile: pa.Table, verifier: Verifier) -> dict[str, np.ndarray]:
     return {"id": ids[linked], "root": ids[roots[linked]], "links": links[linked]}
 
 
+def _verify(seats: DataFrame, items: DataFrame, verifier: Verifier) -> DataFrame:
+    """Per tile and item with ``links`` in it, the ``root`` that they lead to."""
+    seated = seats.join(items.select("id", "item", "size", "copies"), "id")
+    return map_partitions(
+        seated.repartition("low", "high").sortWithinPartitions("low", "high", "id"),
+        lambda batches: (_verify_stack(stack, verifier) for stack in stacks(batches)),
+        _TILE_REPORT,
+    )
+
+
 def link(
     items: DataFrame, postings: DataFrame, probes: DataFrame, verifier: Verifier, folder: str
 ) -> DataFrame:
@@ -163,21 +203,12 @@ def link(
     id is the least of its items, and a link counts once per copy of the other item.
 
     Args:
-        items: ``id``, ``item`` and ``copies``.
+        items: ``id``, ``item``, ``size`` and ``copies``, in one row per id.
         postings: The index: ``key``, ``id``, ``size``, and the number of its postings, ``crowd``.
         probes: ``key``, ``id`` and ``size``.
         folder: Scratch space, which the result reads.
     """
-    ship_library(items.sparkSession)
-    layout = arrow_schema(_TILE_REPORT)
-
-    def verify(tile: pa.Table) -> pa.Table:
-        return pa.table(_verify_tile(tile, verifier), schema=layout)
-
-    seated = _seats(postings, probes).join(items.select("id", "item", "copies"), "id")
-    reports = seated.groupBy("low", "high").applyInArrow(verify, _TILE_REPORT)
-    reports = store(reports, "tiles", folder)
-
+    reports = store(_verify(_seats(postings, probes), items, verifier), "tiles", folder)
     labels = connected_components(reports.selectExpr("id AS a", "root AS b"), f"{folder}/forest")
     least = labels.groupBy("label").agg(F.min("node").alias("component_id"))
     components = skewed_join(labels, least, ["label"], "node").selectExpr("node id", "component_id")
