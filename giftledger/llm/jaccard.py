@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from giftledger.llm.batches import Columns, map_batches, offsets_of, owners_of, ranges, scramble
-from giftledger.llm.linking import Copies, link
+from giftledger.llm.linking import Copies, connect, link
 from giftledger.llm.storage import store, without
 from giftledger.llm.words import Words
 from giftledger.operators.relational import broadcast_if_small
@@ -224,7 +224,9 @@ def _cheapest_probes(entries: DataFrame) -> DataFrame:
     )
 
 
-def similar_documents(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
+def similar_documents(
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, count_links: bool = True
+) -> DataFrame:
     """Link all documents whose sets of shingles have a Jaccard similarity of ``threshold`` or more.
 
     Words are cut at ASCII white space, with A-Z in lower case. A text with fewer than ``width``
@@ -232,6 +234,10 @@ def similar_documents(docs: DataFrame, width: int = 5, threshold: float = 0.8) -
     ``doc_id`` are one document, for which one of their texts stands. Rows without an id give one
     row, with no shingles and no component. Other columns are ignored.
 
+    Args:
+        count_links: Whether to return ``n_links``. That takes comparing all pairs in a group of
+            different near copies. The components are the same without it.
+
     Returns:
         Per document: ``doc_id``, ``n_shingles``, ``component_id`` (the least id that links reach),
         ``n_links`` (documents linked directly, copies included) and ``n_rows``.
@@ -256,7 +262,7 @@ def similar_documents(docs: DataFrame, width: int = 5, threshold: float = 0.8) -
             .withColumn("band", F.col("signature").bitwiseAND(BAND_MASK).cast("int"))
             .join(placements.drop("home", "private").hint("merge"), ["id", "band"])
         )
-        linked = link(
+        linked = (link if count_links else connect)(
             texts, _postings(entries), _cheapest_probes(entries), similarity.linked, folder
         )
         sizes = placements.where("home").select("id", "size")
@@ -265,7 +271,7 @@ def similar_documents(docs: DataFrame, width: int = 5, threshold: float = 0.8) -
             "id AS doc_id",
             "bigint(coalesce(size, 0)) AS n_shingles",
             "component_id",
-            "n_links",
+            *(["n_links"] if count_links else []),
             "n_rows",
         )
         return store(result, "similar-documents")
@@ -276,7 +282,8 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
 
     Of rows that share an id, one stays. Rows without an id cannot be linked and all stay.
     """
-    documents = similar_documents(docs, width, threshold).where("doc_id IS NOT NULL")
+    documents = similar_documents(docs, width, threshold, count_links=False)
+    documents = documents.where("doc_id IS NOT NULL")
     single = without(docs, documents.where("doc_id <> component_id OR n_rows > 1"))
     repeated = documents.where("doc_id = component_id AND n_rows > 1").select("doc_id")
     once = docs.join(broadcast_if_small(repeated), "doc_id", "left_semi").dropDuplicates(["doc_id"])

@@ -5,6 +5,9 @@ copies are first folded into one original. The originals are then dealt into *bl
 size, near copies mostly into the same ones, and probes meet postings block by block. Two blocks
 with a hit make a *tile*, to which only the items that had a part in a hit are sent. A tile is
 verified with one matrix product and reports each item's number of links and a spanning forest.
+
+Counting links takes all tiles of a group. Components alone do not: :func:`connect` first verifies a
+chain through the blocks of each crowded key, and then leaves out the hits within what that joined.
 """
 
 from collections.abc import Callable, Iterator
@@ -26,10 +29,18 @@ from giftledger.operators.skew import skewed_join
 BLOCK_ITEMS = 512
 BLOCK_SIZE = 2**18
 
+# A key is crowded if its postings fill more than this many blocks. One chain covers about this many
+# of its postings at most, which bounds the blocks that one task puts in order.
+CROWDED_BLOCKS = 8
+CHAIN_POSTINGS = 2**24
+
 # Small tiles are verified together, up to about this many items or this total size.
 STACK_ITEMS = 128
 STACK_SIZE = 2**14
 
+# The bit that stands for an item in a mask of its block.
+_BIT = "shiftleft(1L, hash(id) & 63)"
+
 _TILE_REPORT = "id long, root long, links long"
 
 # Given items and two lists of their positions, says which of the first are linked to the second.
@@ -85,45 +96,58 @@ class Copies:
     def unfold(self, linked: DataFrame) -> DataFrame:
         """Give each member the columns that ``linked`` has for its original.
 
-        Copies are linked to each other, so they add to ``n_links``. An original that ``linked``
-        gives no ``component_id`` is a component of its own.
+        Copies are linked to each other, so they add to ``n_links`` if ``linked`` has that. An
+        original that ``linked`` gives no ``component_id`` is a component of its own.
         """
         by_original = linked.withColumnRenamed("id", "original")
         members = skewed_join(self.members, by_original, ["original"], "id", "left")
-        return members.withColumns(
-            {
-                "n_links": F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1,
-                "component_id": F.coalesce("component_id", "original"),
-            }
-        )
+        if "n_links" in linked.columns:
+            members = members.withColumn("n_links", F.expr("coalesce(n_links, 0) + copies - 1"))
+        return members.withColumn("component_id", F.coalesce("component_id", "original"))
 
 
-def _with_block(entries: DataFrame) -> DataFrame:
-    """Add each item's ``block``, and the ``bit`` that stands for it in a mask of that block.
+def _deal(postings: DataFrame, probes: DataFrame, folder: str) -> DataFrame:
+    """Every entry's ``key``, ``id`` and ``block``, and whether it is ``posted`` and ``crowded``.
 
     Near copies have the same crowded keys, so an item's most crowded posting chooses its block.
     """
     share = F.least(F.greatest(F.col("size") / BLOCK_SIZE, F.lit(1 / BLOCK_ITEMS)), F.lit(1.0))
     part = F.coalesce(F.pmod(F.xxhash64("id"), F.ceil(F.col("anchor.crowd") * share)), "id")
-    anchor = F.max(F.struct("crowd", "key")).over(Window.partitionBy("id"))
-    return entries.withColumn("anchor", anchor).withColumns(
-        {"block": F.xxhash64("anchor.key", part), "bit": F.expr("shiftleft(1L, hash(id) & 63)")}
+    placed = (
+        postings.unionByName(probes, allowMissingColumns=True)
+        .withColumn("anchor", F.max(F.struct("crowd", "key")).over(Window.partitionBy("id")))
+        .withColumn("block", F.xxhash64("anchor.key", part))
+        .withColumn("posted", F.isnotnull("crowd"))
+        .withColumn("crowded", F.col("crowd") * share > CROWDED_BLOCKS)
     )
+    return store(placed.drop("anchor", "size"), "blocks", folder)
 
 
-def _seats(postings: DataFrame, probes: DataFrame) -> DataFrame:
-    """Which items, from which ``block``, go to the tile of the blocks ``low`` and ``high``."""
-    placed = _with_block(postings.unionByName(probes, allowMissingColumns=True))
+def _per_block(entries: DataFrame, side: str) -> DataFrame:
+    """Per key and block, a struct named ``side`` with the ``mask`` of the items that have it."""
+    figures = F.expr(f"struct(block, bit_or({_BIT}) AS mask, min(id) AS first, max(id) AS last)")
+    return entries.groupBy("key", "block").agg(figures.alias(side)).drop("block")
+
 
-    def per_block(entries: DataFrame, name: str) -> DataFrame:
-        figures = F.expr("struct(block, bit_or(bit) AS mask, min(id) AS first, max(id) AS last)")
-        return entries.groupBy("key", "block").agg(figures.alias(name)).drop("block")
+def _hits(probing: DataFrame, posting: DataFrame) -> DataFrame:
+    """The blocks ``a`` and ``b`` in which a probe of the first meets a posting of the second."""
+    probes, postings = probing.where("NOT posted"), posting.where("posted")
+    hits = _per_block(probes, "a").join(_per_block(postings, "b"), "key")
+    return hits.where("least(a.first, b.first) < greatest(a.last, b.last)")
 
+
+def _chains(crowded: DataFrame) -> DataFrame:
+    """Each block ``a`` that posts a key, with the next one that does, ``b``, or else itself."""
+    chain = F.pmod(F.xxhash64("key", "block"), F.ceil(F.col("crowd") / CHAIN_POSTINGS))
+    blocks = _per_block(crowded.withColumn("key", F.xxhash64("key", chain)), "a")
+    following = F.lead("a").over(Window.partitionBy("key").orderBy("a.block"))
+    return blocks.withColumn("b", F.coalesce(following, "a"))
+
+
+def _seats(hits: DataFrame, entries: DataFrame) -> DataFrame:
+    """Which items, from which ``block``, go to the tile of the blocks ``low`` and ``high``."""
     sides = (
-        per_block(placed.where("crowd IS NULL"), "a")
-        .join(per_block(placed.where("crowd IS NOT NULL"), "b"), "key")
-        .where("least(a.first, b.first) < greatest(a.last, b.last)")
-        .selectExpr(
+        hits.selectExpr(
             "least(a.block, b.block) AS low",
             "greatest(a.block, b.block) AS high",
             "inline(array(a, b))",
@@ -131,8 +155,8 @@ def _seats(postings: DataFrame, probes: DataFrame) -> DataFrame:
         .groupBy("low", "high", "block")
         .agg(F.bit_or("mask").alias("mask"))
     )
-    members = placed.select("id", "block", "bit").distinct()
-    return members.join(sides, "block").where("mask & bit <> 0").drop("mask", "bit")
+    members = entries.select("id", "block").distinct()
+    return members.join(sides, "block").where(f"mask & {_BIT} <> 0").drop("mask")
 
 
 def least_connected(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -194,6 +218,16 @@ def _verify(seats: DataFrame, items: DataFrame, verifier: Verifier) -> DataFrame
     )
 
 
+def _components(forest: DataFrame, folder: str) -> DataFrame:
+    """Each ``id`` of the edges ``(id, root)`` with its ``component_id`` and ``n_members``."""
+    labels = connected_components(forest.selectExpr("id AS a", "root AS b"), folder)
+    least = labels.groupBy("label").agg(
+        F.min("node").alias("component_id"), F.count("*").alias("n_members")
+    )
+    named = skewed_join(labels, least, ["label"], "node")
+    return named.selectExpr("node AS id", "component_id", "n_members")
+
+
 def link(
     items: DataFrame, postings: DataFrame, probes: DataFrame, verifier: Verifier, folder: str
 ) -> DataFrame:
@@ -208,8 +242,46 @@ def link(
         probes: ``key``, ``id`` and ``size``.
         folder: Scratch space, which the result reads.
     """
-    reports = store(_verify(_seats(postings, probes), items, verifier), "tiles", folder)
-    labels = connected_components(reports.selectExpr("id AS a", "root AS b"), f"{folder}/forest")
-    least = labels.groupBy("label").agg(F.min("node").alias("component_id"))
-    components = skewed_join(labels, least, ["label"], "node").selectExpr("node id", "component_id")
+    entries = _deal(postings, probes, folder)
+    seats = _seats(_hits(entries, entries), entries)
+    reports = store(_verify(seats, items, verifier), "tiles", folder)
+    components = _components(reports, f"{folder}/forest").drop("n_members")
     return reports.groupBy("id").agg(F.sum("links").alias("n_links")).join(components, "id")
+
+
+def _open_hits(entries: DataFrame, known: DataFrame, folder: str) -> DataFrame:
+    """All hits, except those within the largest of the ``known`` components that has the key."""
+    labelled = entries.join(broadcast_if_small(known), "id", "left")
+    largest = (
+        labelled.where("crowded AND component_id IS NOT NULL")
+        .groupBy("key")
+        .agg(F.max_by("component_id", "n_members").alias("largest"))
+    )
+    marked = skewed_join(labelled, store(largest, "largest", folder), ["key"], "id", "left")
+    settled = F.expr("coalesce(component_id = largest, false) AS settled")
+    marked = store(marked.select("key", "id", "block", "posted", settled), "marked", folder)
+    inside, outside = marked.where("settled"), marked.where("NOT settled")
+    return _hits(outside, marked).unionByName(_hits(inside, outside))
+
+
+def connect(
+    items: DataFrame, postings: DataFrame, probes: DataFrame, verifier: Verifier, folder: str
+) -> DataFrame:
+    """The ``id`` and ``component_id`` that :func:`link` gives, without counting the links.
+
+    A hit is left out only if verified links connect its items already. The tiles of a group of near
+    copies thus grow with its size, not with the square of that.
+    """
+    entries = _deal(postings, probes, folder)
+
+    def forest(hits: DataFrame) -> DataFrame:
+        return _verify(_seats(hits, entries), items, verifier).select("id", "root")
+
+    crowded = entries.where("crowded")
+    if crowded.isEmpty():
+        edges = forest(_hits(entries, entries))
+    else:
+        known = store(_components(forest(_chains(crowded)), f"{folder}/chains"), "known", folder)
+        edges = forest(_open_hits(entries, known, folder))
+        edges = edges.unionByName(known.selectExpr("id", "component_id AS root"))
+    return _components(edges, f"{folder}/forest").drop("n_members")

@@ -98,7 +98,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def shingle_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group under a Jaccard similarity of 0.85 between four-word shingles."""
     docs = read_table(spark, data_dir, "documents")
-    return jaccard.similar_documents(docs, width=4, threshold=0.85).drop("n_rows")
+    groups = jaccard.similar_documents(docs, width=4, threshold=0.85, count_links=False)
+    return groups.drop("n_rows")
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,7 @@ TEXT_STATISTICS = f"""
         n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
     FROM texts LEFT JOIN repeats USING (doc_id)"""
 
-SHINGLE_COMPONENTS = f"""
+SHINGLE_LINK_COUNTS = f"""
     WITH RECURSIVE texts AS (
         SELECT doc_id, regexp_extract_all(
             translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), {_WORD}
@@ -65,3 +65,5 @@ SHINGLE_COMPONENTS = f"""
     SELECT doc_id, coalesce(any_value(n), 0) AS n_shingles, min(other) AS component_id,
         (SELECT count(*) FROM links WHERE a = doc_id) AS n_links
     FROM reached LEFT JOIN sizes USING (doc_id) GROUP BY doc_id"""
+
+SHINGLE_COMPONENTS = f"SELECT doc_id, n_shingles, component_id FROM ({SHINGLE_LINK_COUNTS})"

@@ -28,6 +28,8 @@ def assert_equals_brute_force(spark, texts, width, threshold):
     assert by_key(found, "doc_id", "n_links", "component_id", "n_shingles") == {
         key: (*links[key], len(sets[key])) for key in sets
     }
+    uncounted = jaccard.similar_documents(docs, width, float(threshold), count_links=False)
+    assert bag(uncounted) == bag(found.drop("n_links"))
 
 
 def test_odd_texts_and_pairs_on_both_sides_of_the_threshold(spark):

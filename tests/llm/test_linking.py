@@ -5,6 +5,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from giftledger.llm import linking
+from tests.llm.support import link_summary
 from tests.support import bag, frame
 
 
@@ -22,3 +23,23 @@ def test_an_id_in_many_rows_is_one_original(spark, folder):
     rows = [(1, "a")] * 50 + [(2, "a"), (3, "b"), (4, None), (4, None), (None, "c"), (None, "c")]
     copies = linking.Copies.fold(frame(spark, "id long, item string", rows), F.col("item"), folder)
     assert bag(copies.originals) == {(1, "a", 2): 1, (3, "b", 1): 1, (4, None, 1): 1}
+
+
+def test_components_of_a_hot_key_need_few_of_its_pairs(spark, folder, monkeypatch):
+    monkeypatch.setattr(linking, "BLOCK_ITEMS", 16)
+    # One crowd, a tail that hangs on it by single links, a pair apart from it, and a loner.
+    values = dict(enumerate([0] * 1500 + [10, 20, 30, 100, 105, 200]))
+    items = frame(spark, "id long, item long", list(values.items()))
+    items = items.selectExpr("*", "1 AS size", "1L AS copies")
+    postings = items.selectExpr("7L AS key", "id", "size", f"{len(values)}L AS crowd")
+    seated = spark.sparkContext.accumulator(0)
+
+    def close(numbers, left, right):
+        seated.add(len(numbers))
+        return abs(numbers.to_numpy()[left, None] - numbers.to_numpy()[right]) <= 10
+
+    found = linking.connect(items, postings, postings.drop("crowd"), close, folder)
+    expected = link_summary(values, lambda a, b: abs(a - b) <= 10)
+    assert dict(found.collect()) == {key: root for key, (n, root) in expected.items() if n}
+    # All tiles of the 95 blocks would seat every item 95 times.
+    assert 0 < seated.value < 10 * len(values)

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from giftledger.llm import queries, queries_sql
+from giftledger.llm import jaccard, queries, queries_sql
 from tests.support import assert_matches_sql, bag, by_key, run_sql
 
 
@@ -39,6 +39,11 @@ def test_shingle_components(spark, sample_dir):
     assert_matches_sql(found, sample_dir, queries_sql.SHINGLE_COMPONENTS)
 
 
+def test_shingle_link_counts(spark, sample_dir):
+    found = jaccard.similar_documents(queries.read_table(spark, sample_dir, "documents"), 4, 0.85)
+    assert_matches_sql(found.drop("n_rows"), sample_dir, queries_sql.SHINGLE_LINK_COUNTS)
+
+
 def test_quality_verdicts(spark, sample_dir):
     found = queries.quality_verdicts(spark, sample_dir)
     assert_matches_sql(found.drop("kept", "failed_rules"), sample_dir, queries_sql.TEXT_STATISTICS)
