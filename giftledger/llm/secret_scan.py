@@ -121,18 +121,28 @@ def _stretches(path: str) -> str:
             string(`{path}`) AS path)))[0]"""
 
 
+def _running_totals(numbers: str) -> str:
+    """SQL for the sums of all prefixes of the array ``numbers``.
+
+    Each step doubles the reach of every sum. Appending them one by one would copy the array each
+    time, and a lock file can have hundreds of thousands of candidates.
+    """
+    steps = f"sequence(0, int(log2(greatest(size({numbers}), 1))))"
+    return f"""aggregate({steps}, {numbers}, (sums, step) ->
+        transform(sums, (own, i) -> own + coalesce(get(sums, i - shiftleft(1, step)), 0)))"""
+
+
 def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     """One row per candidate, as analysts label them and :func:`fit` takes them.
 
     The ``value`` is ``text[start:end]`` in code points. These rows hold the secrets in the clear.
     """
-    ends = """aggregate(stretches, array(0L), (ends, s) ->
-        array_append(ends, element_at(ends, -1) + length(s.plain) + length(s.value)))"""
+    ends = _running_totals("transform(stretches, s -> bigint(length(s.plain) + length(s.value)))")
     return (
         docs.selectExpr("doc_id", f"explode(array({_stretches(path)})) AS stretches")
         .where("size(stretches) > 1")
         .withColumn("stretches", F.expr("filter(stretches, s -> s.value IS NOT NULL)"))
-        .selectExpr("doc_id", "stretches", f"slice({ends}, 2, size(stretches)) AS `end`")
+        .selectExpr("doc_id", "stretches", f"{ends} AS `end`")
         .selectExpr("doc_id", "inline(arrays_zip(stretches, `end`))")
         .selectExpr("doc_id", "`end` - length(stretches.value) AS start", "`end`", "stretches.*")
         .drop("plain")
