@@ -2,7 +2,7 @@
 
 import math
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
 from enum import IntEnum
 from functools import lru_cache
@@ -51,6 +51,9 @@ HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNO
 # No character has such a number, and Python refuses to convert one of thousands of digits.
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{64,};?")
 
+# How a tag, a comment or a declaration starts.
+_MARKUP_START = re.compile(r"<[A-Za-z/!?]")
+
 # Outside an article, a block with more of its characters in links is a menu.
 MAX_LINK_SHARE = 0.6
 
@@ -115,7 +118,7 @@ class _BlockParser(HTMLParser):
         self.headed: list[range] = []
         self._last_headline = -1
         self._open = [_Element("", Zone.BODY, False, "", 0, 0, 0, xxhash.xxh64())]
-        self._open_tags = Counter()
+        self._depths: dict[str, list[int]] = defaultdict(list)
         self._runs: list[tuple[str, _Element]] = []
 
     def handle_starttag(self, tag, attrs):
@@ -133,17 +136,16 @@ class _BlockParser(HTMLParser):
         else:
             block = outer.block_tag, outer.block_depth, outer.first_block, outer.path, outer.subtree
         linked = outer.linked or tag == "a" and "href" in attributes
+        self._depths[tag].append(len(self._open))
         self._open.append(_Element(tag, _zone(tag, attributes, outer.zone), linked, *block))
-        self._open_tags[tag] += 1
 
     def handle_endtag(self, tag):
         if tag in BLOCK_TAGS:
             self._end_block()
-        if self._open_tags[tag]:
+        if depths := self._depths[tag]:
             closes_blocks = tag in BLOCK_TAGS or tag in CHROME_TAGS
-            floor = 0 if closes_blocks else self._open[-1].block_depth
-            depths = range(len(self._open) - 1, floor, -1)
-            self._close_from(next((n for n in depths if self._open[n].tag == tag), len(self._open)))
+            if closes_blocks or depths[-1] > self._open[-1].block_depth:
+                self._close_from(depths[-1])
 
     def handle_data(self, data):
         if self._open[-1].zone >= Zone.BODY:
@@ -153,10 +155,22 @@ class _BlockParser(HTMLParser):
         return self.parse_bogus_comment(i)
 
     def close(self):
+        self._settle_unfinished_markup()
         super().close()
         self._end_block()
         self._close_from(1)
 
+    def _settle_unfinished_markup(self) -> None:
+        """Read on after a quote that never closes, and drop a tag or comment that never ends.
+
+        The base class would take either for text, and scan the rest anew from each "<" in it.
+        """
+        while _MARKUP_START.match(self.rawdata):
+            tag, bracket, rest = self.rawdata.partition(">")
+            self.rawdata = ""
+            if stray := [quote for quote in "\"'" if quote in tag and quote not in rest]:
+                self.feed(tag.replace(stray[0], "") + bracket + rest)
+
     def _close_from(self, depth: int) -> None:
         while len(self._open) > depth:
             element = self._open[-1]
@@ -168,7 +182,7 @@ class _BlockParser(HTMLParser):
                     self._last_headline = inside.start
                 elif self._last_headline in inside:
                     self.headed.append(inside)
-            self._open_tags[self._open.pop().tag] -= 1
+            self._depths[self._open.pop().tag].pop()
 
     def _end_block(self) -> None:
         runs, self._runs = self._runs, []

@@ -85,7 +85,8 @@ def main_text(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> DataFr
 
     Null or empty html gives an empty text, and a page without a host has no template. An article
     that recurs as a whole is a popular one and stays. Every row gives one row, also a repeated one
-    or one without an id, and other columns are ignored.
+    or one without an id, and other columns are ignored. A page that breaks off inside a tag or a
+    comment ends before it, as in a browser.
 
     Returns:
         ``page_id``, ``url``, ``text``, and the number of ``template_blocks`` that were deleted.

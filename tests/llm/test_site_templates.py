@@ -78,3 +78,20 @@ def test_odd_pages_each_give_a_row(spark):
         (3, None, "x"): 6,
     }
     assert main_text(spark, []).isEmpty()
+
+
+# Pages that are deliberately corrupted for the test, and their blocks.
+BROKEN_PAGES = {
+    "cut_off_tag": ('<p>kept</p><p>too <a href="/x', ["kept", "too"]),
+    "unclosed_quotes": ("<p class='a>one</p><p id=\"b>two</p><p>3 < 4", ["one", "two", "3 < 4"]),
+    "endless_tag": ("<p>kept</p>" + "<a " * 100_000, ["kept"]),
+    "endless_quoted_tag": ("<p>kept</p>" + '<a b=">" ' * 100_000, ["kept"]),
+    "endless_comment": ("<p>kept</p>" + "<!-- " * 100_000, ["kept"]),
+    "stray_end_tags": ("<b><div>" + "<i>x" * 100_000 + "</b>" * 100_000, ["x" * 100_000]),
+}
+
+
+@pytest.mark.parametrize("name", BROKEN_PAGES)
+def test_broken_markup_is_not_text_and_does_not_stall_the_parser(name):
+    html, blocks = BROKEN_PAGES[name]
+    assert [text for text, _ in markup.text_blocks(html)[1]] == blocks
