@@ -83,24 +83,52 @@ def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def _window(words: Column, start: Column) -> list[Column]:
+    return [words[start], *(words[start + shift] for shift in range(1, WINDOW_WORDS))]
+
+
+def _with_twin(
+    entries: Column, same: Callable[[Column, Column], Column], start: Callable[[Column], Column]
+) -> Column:
+    """The ``start`` of each entry that is the ``same`` as a neighbour once they are sorted."""
+
+    def twins(ordered: Column) -> Column:
+        earlier = F.slice(ordered, 1, F.greatest(F.size(ordered) - 1, F.lit(0)))
+        pairs = F.transform(earlier, lambda entry, at: F.when(same(entry, ordered[at + 1]), at))
+        return F.transform(
+            F.array_compact(pairs), lambda at: F.array(start(ordered[at]), start(ordered[at + 1]))
+        )
+
+    return F.array_distinct(F.flatten(_bind(F.sort_array(entries), twins)))
+
+
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window that occurs twice. Sorting brings equal windows together."""
+    """How many words lie in a window that occurs twice.
 
-    def window(start: Column) -> Column:
-        text = F.concat_ws(" ", *(words[start + shift] for shift in range(WINDOW_WORDS)))
-        return F.struct(text.alias("text"), start.alias("start"))
+    Each window is first one number, its hash above its start, since numbers sort far faster than
+    texts. Only the few windows that share a hash are then spelt out and compared.
+    """
 
-    def covered(windows: Column) -> Column:
-        def places(at: Column) -> Column:
-            starts = windows[at - 1]["start"], windows[at]["start"]
-            return F.array(*(start + shift for start in starts for shift in range(WINDOW_WORDS)))
+    def hashed(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*_window(words, start)), 32).bitwiseOR(start)
 
-        later = F.sequence(F.lit(1), F.size(windows) - 1)
-        repeats = F.filter(later, lambda at: windows[at]["text"] == windows[at - 1]["text"])
-        return F.size(F.array_distinct(F.flatten(F.transform(repeats, places))))
+    def spelt(start: Column) -> Column:
+        text = F.concat_ws(" ", *_window(words, start))
+        return F.struct(text.alias("text"), start.alias("start"))
 
-    windows = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS), window))
-    return F.when(F.size(words) > WINDOW_WORDS, _bind(windows, covered)).otherwise(0)
+    suspects = _with_twin(
+        F.transform(F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS), hashed),
+        same=lambda one, other: F.shiftright(one.bitwiseXOR(other), 32) == 0,
+        start=lambda entry: entry.bitwiseAND(2**32 - 1).cast("int"),
+    )
+    repeated = _with_twin(
+        F.transform(suspects, spelt),
+        same=lambda one, other: one["text"] == other["text"],
+        start=lambda entry: entry["start"],
+    )
+    places = F.transform(repeated, lambda start: F.sequence(start, start + (WINDOW_WORDS - 1)))
+    covered = F.size(F.array_distinct(F.flatten(places)))
+    return F.when(F.size(words) > WINDOW_WORDS, covered).otherwise(0)
 
 
 def text_statistics(docs: DataFrame, stratum: str = "lang") -> DataFrame:

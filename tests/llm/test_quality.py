@@ -36,6 +36,15 @@ def test_statistics_equal_brute_force_and_use_no_python(spark):
     assert not re.search("Python|Pandas|Arrow|Exchange", plan_of(statistics, "simple"))
 
 
+def test_different_windows_with_one_hash_are_no_repeats(spark):
+    words = spark.range(300_000).selectExpr("string(id) AS word")
+    alike = words.groupBy(F.expr("shiftleft(xxhash64('a', 'b', word), 32)"))
+    clash = alike.agg(F.collect_list("word").alias("words")).where("size(words) > 1").first().words
+    one, other = (f"a b {word} " for word in clash[:2])
+    docs = documents(spark, [(1, one + other), (2, one + other + "x " + one)])
+    assert by_key(quality.text_statistics(docs), "doc_id", "n_repeat_words") == {1: 0, 2: 6}
+
+
 def test_tolerated_failures_equal_the_exact_binomial_sum(spark):
     def exact(n):
         terms = (Fraction(comb(n, k) * 49 ** (n - k), 50**n) for k in range(n + 1))
