@@ -1,12 +1,14 @@
 """Recognize licence texts by how much each known wording helps to compress them.
 
 Sentences with legal vocabulary make candidate blocks. Spark reduces them to the distinct ones,
-since the same header stands in millions of files. Each is compressed with every template as a raw
-Zstandard dictionary, and the bytes saved rank the templates. Compression cannot tell that one "not"
-changes a licence, so the winners are compared with the block word by word.
+since the same header stands in millions of files. Each is compressed with every template of which
+it has enough words as a raw Zstandard dictionary, and the bytes saved rank those. Compression
+favours long templates and cannot tell that one "not" changes a licence, so the whole ranking is
+compared with the block word by word.
 """
 
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
 from functools import lru_cache
@@ -36,9 +38,7 @@ MAX_REACH = 300
 # A longer block is read in windows that overlap by half. A wording must fit into that half.
 WINDOW_CHARS = 6000
 
-WINNERS = 5
-
-# In a long block, what a notice of up to this many words saves is lost in the noise. If the whole
+# In a long block, stray words can stretch a changed notice of up to this many words. If the whole
 # has no winner, the short templates compete again on overlapping parts of three times this length.
 SHORT_NOTICE_WORDS = 16
 
@@ -102,7 +102,9 @@ class Recognizer:
     def __init__(self, templates: Sequence[tuple[str, str]], tolerance: float):
         self._tolerance = tolerance
         worded = [(name, _words(text)[0]) for name, text in templates]
-        self._templates = [(name, words, self._compressor(words)) for name, words in worded]
+        self._templates = [
+            (name, words, Counter(words), self._compressor(words)) for name, words in worded
+        ]
         self._unaided = self._compressor([])
 
     @staticmethod
@@ -112,16 +114,21 @@ class Recognizer:
         return zstandard.ZstdCompressor(level=13, dict_data=dictionary)
 
     def rank(self, words: list[str], longest: float = inf) -> list[tuple[int, str, list[str]]]:
-        """Bytes saved, licence and words of the templates that save most; short ones on a tie."""
+        """Bytes saved, licence and words of the templates, by most saved; short ones on a tie.
+
+        A template is left out if ``words`` lack too many of its own, however the two are aligned.
+        """
+        present = Counter(words)
         # Zstandard finds no matches in the last few bytes, and stores tiny inputs as they are.
         content = f" {' '.join(words)} ".encode() + bytes(64)
         unaided = len(self._unaided.compress(content))
-        helpful = [
-            (saved, name, template)
-            for name, template, aided in self._templates
-            if len(template) <= longest and (saved := unaided - len(aided.compress(content))) > 0
+        possible = [
+            (unaided - len(aided.compress(content)), name, template)
+            for name, template, needed, aided in self._templates
+            if len(template) <= longest
+            and (needed - present).total() <= self._tolerance * len(template)
         ]
-        return sorted(helpful, key=lambda entry: (-entry[0], len(entry[2])))[:WINNERS]
+        return sorted(possible, key=lambda entry: (-entry[0], len(entry[2])))
 
     def _confirm(
         self, words: list[str], saved: int, name: str, template: list[str]
@@ -144,9 +151,9 @@ class Recognizer:
         return Notice(name, wording, start, end, saved, missing, added)
 
     def _best(self, words: list[str], low: int, high: int, longest: float = inf) -> Notice | None:
-        """The confirmed winner that explains most of ``words[low:high]``."""
+        """The confirmed template that explains most of ``words[low:high]``; by rank on a tie."""
         part = words[low:high]
-        confirmed = (self._confirm(part, *winner) for winner in self.rank(part, longest))
+        confirmed = (self._confirm(part, *ranked) for ranked in self.rank(part, longest))
         placed = [n._replace(start=low + n.start, end=low + n.end) for n in confirmed if n]
         if not placed and longest > (short := SHORT_NOTICE_WORDS):
             starts = range(low, high - short, 2 * short)

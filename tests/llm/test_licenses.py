@@ -42,6 +42,23 @@ def test_differences_in_wording_decide(text, expected):
     assert [(n.wording, n.missing, n.added) for n in notices(text)] == [expected] * bool(expected)
 
 
+# The words around these notices are made up for the test.
+@pytest.mark.parametrize(
+    "text, name",
+    [
+        ("Thble, | erlyealy |\nLicensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"),
+        ("This is free software; you can redistribute it under the MIT License.", "MIT"),
+        (
+            "All rights reserved. You can redistribute it and/or modify it under the terms below.",
+            "LicenseRef-All-Rights-Reserved",
+        ),
+    ],
+    ids=range(3),
+)
+def test_a_verbatim_notice_is_found_where_longer_templates_save_more(text, name):
+    assert [(notice.license, notice.wording) for notice in notices(text)] == [(name, "exact")]
+
+
 def test_a_short_notice_is_found_among_much_legal_vocabulary():
     legal_words = " ".join(text for _, text in TEMPLATES if len(text) > 150).split()
     filler = " ".join(random.Random(0).sample(legal_words, 400))
