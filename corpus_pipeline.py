@@ -5,9 +5,9 @@
 Each stage takes the session, what the stage before it kept, and the folder, which also holds the
 ``labels``. All but the last return the columns that they were given, extra ones included.
 
-Texts are read whole, and no rows give no rows. A null language or source is pooled with the rare
-ones. Rows that share an id, null included, are dropped together if a filter rejects one of them.
-Repeated rows stay until the near duplicates go.
+Texts are read whole, and no rows give no rows. A null language is pooled with the rare ones, and a
+null source is one like any other. Rows that share an id, null included, are dropped together if a
+filter rejects one of them. Repeated rows stay until the near duplicates go.
 """
 
 import argparse

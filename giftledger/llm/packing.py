@@ -4,33 +4,37 @@ Every source is a queue of tokens, and deficit round-robin serves the queues in
 credits each with its share, takes whole tokens, and leaves the fraction as a deficit for the next.
 The queues are paired up in a binary tree, so that each window is filled exactly. What a queue has
 given after any number of windows then has a closed form, in which the deficits are the remainders.
-A task thus needs only to know how many tokens of each queue lie in earlier partitions, and the
+A task thus needs only to know how many tokens of each source lie in earlier partitions, and the
 tokens themselves are not shuffled.
+
+The top of the tree is a ``Schedule`` of a few queues. Further levels split each of those among its
+sources. They are kept in a table, so there may be any number of sources.
 """
 
 from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from fractions import Fraction
-from itertools import accumulate
+from itertools import accumulate, batched, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from giftledger.llm import bpe
 from giftledger.llm.batches import (
+    BATCH_BYTES,
     Columns,
     bounded,
     from_bytes,
-    map_batches,
     map_partitions,
     offsets_of,
     to_bytes,
 )
 from giftledger.llm.storage import store
-from giftledger.operators.relational import broadcast_if_small
+from giftledger.operators.relational import broadcast_if_small, null_safe_join
 
 _QUEUED = (
     "doc_id long, source string, queue int, block int, ahead long, doc_tokens long, ids binary"
@@ -40,6 +44,12 @@ _PIECES = (
     " sequence_id long, offset long"
 )
 
+# Many sources make short pieces, so a batch of documents gives its pieces in batches of this many.
+PIECES_PER_BATCH = 2**16
+
+# A step down the tree: the quota of the half taken, that of both, and whether it is the second.
+Fork = tuple[int, int, bool]
+
 
 def _phases(totals: Sequence[int], weights: Sequence[float]) -> Iterator[list[int]]:
     """What each queue gives until the next one runs dry. Queues without weight go last."""
@@ -53,8 +63,36 @@ def _phases(totals: Sequence[int], weights: Sequence[float]) -> Iterator[list[in
         yield given
 
 
+def _forks(seat: int, nested: Sequence[int]) -> list[Fork]:
+    """The way from a queue down to the source in its ``seat``, as ``_seat_sources`` gives it."""
+    levels = enumerate(pairwise(nested))
+    return [(part, both, bool(seat >> n & 1)) for n, (part, both) in levels if part < both][::-1]
+
+
+def _descend(tokens: int, forks: Sequence[Fork]) -> tuple[int, int]:
+    """Of so many ``tokens``, how many the earlier branches give, and the one after ``forks``."""
+    earlier = 0
+    for part, both, is_second in forks:
+        if is_second:
+            first_half = tokens * (both - part) // both
+            earlier, tokens = earlier + first_half, tokens - first_half
+        else:
+            tokens = tokens * part // both
+    return earlier, tokens
+
+
+def _ascend(tokens: int, forks: Sequence[Fork]) -> int:
+    """The fewest tokens in all of which the branch after ``forks`` gives so many, one at least."""
+    for part, both, is_second in reversed(forks):
+        tokens = ((tokens - 1) * both if is_second else tokens * both - 1) // part + 1
+    return tokens
+
+
 class Schedule:
-    """Which tokens of each queue go where, given the queues' ``totals`` and ``weights``."""
+    """Which tokens of each queue go where, given the queues' ``totals`` and ``weights``.
+
+    With ``forks``, the methods speak of the source within the queue that those lead to.
+    """
 
     def __init__(self, totals: Sequence[int], weights: Sequence[float], window: int):
         self.window, self.total = window, sum(totals)
@@ -63,52 +101,77 @@ class Schedule:
         for quotas in self._quotas[:-1]:
             self._before.append([a + b for a, b in zip(self._before[-1], quotas)])
         self._starts = [before[-1] for before in self._before]
+        self._ways: dict[tuple[int, int], list[Fork]] = {}
 
-    def served(self, queue: int, windows: int) -> tuple[int, int]:
+    def _way(self, phase: int, queue: int) -> list[Fork]:
+        if (phase, queue) not in self._ways:
+            quotas, way = self._quotas[phase], []
+            low, high = 0, len(quotas) - 1
+            while high - low > 1:
+                middle, both = (low + high) // 2, quotas[high] - quotas[low]
+                low, high = (low, middle) if queue < middle else (middle, high)
+                if (part := quotas[high] - quotas[low]) < both:
+                    way.append((part, both, queue >= middle))
+            self._ways[phase, queue] = way
+        return self._ways[phase, queue]
+
+    def served(self, queue: int, windows: int, forks: Sequence[Fork] = ()) -> tuple[int, int]:
         """How many tokens the earlier queues, and this one, have given to the first ``windows``."""
         tokens = min(windows * self.window, self.total)
         phase = bisect_right(self._starts, tokens) - 1
-        quotas, before = self._quotas[phase], self._before[phase]
-        low, high, earlier, own = 0, len(quotas) - 1, before[queue], tokens - before[-1]
-        while high - low > 1 and own:
-            middle = (low + high) // 2
-            first_half = own * (quotas[middle] - quotas[low]) // (quotas[high] - quotas[low])
-            if queue < middle:
-                high, own = middle, first_half
-            else:
-                low, own, earlier = middle, own - first_half, earlier + first_half
-        return earlier, own + before[queue + 1] - before[queue]
-
-    def place(self, queue: int, position: int, length: int) -> Iterator[tuple[int, int, int, int]]:
+        before = self._before[phase]
+        earlier, given = _descend(tokens - before[-1], self._way(phase, queue))
+        within, own = _descend(given + before[queue + 1] - before[queue], forks)
+        return before[queue] + earlier + within, own
+
+    def _window_of(self, queue: int, position: int, forks: Sequence[Fork]) -> int:
+        given = _ascend(position + 1, forks)
+        phase = bisect_right(self._before, given - 1, key=lambda b: b[queue + 1] - b[queue]) - 1
+        before = self._before[phase]
+        tokens = _ascend(given - before[queue + 1] + before[queue], self._way(phase, queue))
+        return (before[-1] + tokens - 1) // self.window
+
+    def place(
+        self, queue: int, position: int, length: int, forks: Sequence[Fork] = ()
+    ) -> Iterator[tuple[int, int, int, int]]:
         """Cut ``length`` tokens at a queue's ``position`` into (start, length, window, offset)."""
-        windows = range(self.total // self.window + 1)
-        window = bisect_right(windows, position, key=lambda n: self.served(queue, n)[1]) - 1
-        (others, first), at, end = self.served(queue, window), position, position + length
+        at, end = position, position + length
         while at < end:
-            others_after, following = self.served(queue, window + 1)
-            if following > at:
-                stop = min(following, end)
-                yield at - position, stop - at, window, others_after - others + at - first
-                at = stop
-            others, first, window = others_after, following, window + 1
+            window = self._window_of(queue, at, forks)
+            others, first = self.served(queue, window, forks)
+            others_after, following = self.served(queue, window + 1, forks)
+            stop = min(following, end)
+            yield at - position, stop - at, window, others_after - others + at - first
+            at = stop
+
+
+def _seat_sources(sources: DataFrame, most_in_a_queue: int) -> DataFrame:
+    """Each source's ``seat`` in its queue, and the ``nested`` tokens of 1, 2, 4... seats there."""
+    seat = F.row_number().over(Window.partitionBy("queue").orderBy("source")) - 1
+    nested = (
+        F.sum("tokens").over(Window.partitionBy("queue", F.shiftright("seat", level)))
+        for level in range(1, (most_in_a_queue - 1).bit_length() + 1)
+    )
+    seated = sources.withColumn("seat", seat)
+    return seated.select("source", "seat", F.array("tokens", *nested).alias("nested"))
 
 
 def _enqueue(
-    docs: DataFrame, sources: list[str], tokenizer: str, end_id: int
+    docs: DataFrame, queue: Column, tokenizer: str, end_id: int
 ) -> tuple[DataFrame, np.dtype]:
-    """Each document's ids, with the tokens ``ahead`` of it in its ``queue`` and ``block``."""
+    """Each document's ids and ``queue``, with its source's tokens ``ahead`` in its ``block``."""
     definition = bpe.share_tokenizer(docs.sparkSession, tokenizer)
     largest_id = max(bpe.load_codec(definition.value).size - 1, end_id)
     stored_as = np.dtype("<u2" if largest_id < 2**16 else "<u4")
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        queued = [0] * (len(sources) + 1)
+        queued = Counter()
         for batch in bounded(batches, bpe.ENCODE_BATCH_BYTES):
             ids = bpe.load_codec(definition.value).encode(batch["text"])
             lengths, ahead = ids.value_lengths().to_numpy() + 1, []
-            for queue, length in zip(batch["queue"].to_pylist(), lengths.tolist()):
-                ahead.append(queued[queue])
-                queued[queue] += length
+            for source, length in zip(batch["source"].cast("binary").to_pylist(), lengths.tolist()):
+                ahead.append(queued[source])
+                queued[source] += length
             ids = ids.flatten().to_numpy().astype(stored_as)
             ids = np.insert(ids, np.cumsum(lengths - 1), end_id)
             yield {name: batch[name] for name in ("doc_id", "source", "queue")} | {
@@ -119,7 +182,6 @@ def _enqueue(
             }
 
     source = F.col("source").cast("string")
-    queue = F.coalesce(F.array_position(F.lit(sources).cast("array<string>"), source), F.lit(0))
     doc_id = F.col("doc_id").cast("long")
     rows = docs.select(doc_id, "text", source, queue.cast("int").alias("queue"))
     return store(map_partitions(rows, work, _QUEUED), "token-queues"), stored_as
@@ -137,13 +199,16 @@ def pack(
 
     Every id lies in exactly one piece, and only the last window can be short. A null text is just
     ``end_id``. Every row is packed, also a repeated one or one without an id, and other columns
-    than ``doc_id``, ``text`` and ``source`` are ignored. A queue is in the order of the partitions.
+    than ``doc_id``, ``text`` and ``source`` are ignored.
+
+    Every source, null included, has its own share and deficit, and gives its tokens in the order of
+    the partitions. A piece is thus about as long as its source's share of a window at most.
 
     Args:
         mixture: The weight of each source. When one runs dry the others share its room, and null
             or unlisted sources come last. By default each window mirrors the whole corpus.
-        max_queues: Without a mixture, this many of the sources with most documents get a queue of
-            their own. The others, and null, share one.
+        max_queues: Without a mixture, the sources are hashed into this many queues at the top of
+            the tree. That spreads the work on their totals, and has no bearing on their shares.
 
     Returns:
         Per piece: ``doc_id``, ``source``, ``start`` and ``length`` in the document, its ``ids`` as
@@ -151,36 +216,49 @@ def pack(
     """
     if window < 1 or end_id < 0 or any(weight < 0 for weight in (mixture or {}).values()):
         raise ValueError("the window must be positive, and neither an id nor a weight negative")
+    source = F.col("source").cast("string")
     if mixture is None:
-        sizes = docs.selectExpr("string(source) AS name").dropna().groupBy("name").count()
-        sources = [row.name for row in sizes.orderBy(F.desc("count"), "name").take(max_queues)]
+        n_queues = max(max_queues, 1)
+        queue = F.pmod(F.xxhash64(source), F.lit(n_queues))
     else:
-        sources = list(mixture)
-    queued, stored_as = _enqueue(docs, sources, tokenizer, end_id)
+        n_queues, listed = len(mixture) + 1, F.lit(list(mixture)).cast("array<string>")
+        queue = F.coalesce(F.array_position(listed, source), F.lit(0))
+    queued, stored_as = _enqueue(docs, queue, tokenizer, end_id)
 
-    up_to_here = Window.partitionBy("queue").orderBy("block")
-    blocks = queued.groupBy("queue", "block").agg(F.sum("doc_tokens").alias("tokens"))
+    up_to_here = Window.partitionBy("source").orderBy("block")
+    blocks = queued.groupBy("queue", "source", "block").agg(F.sum("doc_tokens").alias("tokens"))
     blocks = blocks.withColumn("carried", F.sum("tokens").over(up_to_here) - F.col("tokens"))
-    blocks = store(blocks, "queue-offsets")
-    tokens = dict(blocks.groupBy("queue").sum("tokens").collect())
-    totals = [tokens.get(queue, 0) for queue in range(len(sources) + 1)]
+    blocks = store(blocks, "source-offsets")
+    sources = blocks.groupBy("queue", "source").agg(F.sum("tokens").alias("tokens"))
+    totals, sizes = [0] * n_queues, [1] * n_queues
+    for n, tokens, size in sources.groupBy("queue").agg(F.sum("tokens"), F.count("*")).collect():
+        totals[n], sizes[n] = tokens, size
     schedule = Schedule(totals, totals if mixture is None else [0, *mixture.values()], window)
+    seats = _seat_sources(sources, max(sizes))
+    seats = store(null_safe_join(blocks.drop("queue", "tokens"), seats, ["source"]), "source-seats")
+
+    def pieces_of(batch: pa.RecordBatch) -> Iterator[tuple[int, ...]]:
+        names = ("queue", "position", "doc_tokens", "seat", "nested")
+        for n, (*span, seat, nested) in enumerate(zip(*(batch[c].to_pylist() for c in names))):
+            for piece in schedule.place(*span, _forks(seat, nested)):
+                yield n, *piece
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in bounded(batches, BATCH_BYTES):
+            rest = to_bytes(batch["ids"])[0].view(stored_as).astype("<u4")
+            for pieces in batched(pieces_of(batch), PIECES_PER_BATCH):
+                rows, start, length, sequence_id, offset = np.array(pieces, np.int64).T
+                ids, rest = np.split(rest, [length.sum()])
+                yield {c: batch[c].take(rows) for c in ("doc_id", "source", "doc_tokens")} | {
+                    "start": start,
+                    "length": length,
+                    "ids": from_bytes(ids, offsets_of(length) * ids.itemsize),
+                    "sequence_id": sequence_id,
+                    "offset": offset,
+                }
 
-    def cut(batch: pa.RecordBatch) -> Columns:
-        spans = zip(*(batch[name].to_pylist() for name in ("queue", "position", "doc_tokens")))
-        pieces = [(n, *piece) for n, span in enumerate(spans) for piece in schedule.place(*span)]
-        rows, start, length, sequence_id, offset = np.array(pieces, np.int64).T
-        ids = to_bytes(batch["ids"])[0].view(stored_as).astype("<u4")
-        return {name: batch[name].take(rows) for name in ("doc_id", "source", "doc_tokens")} | {
-            "start": start,
-            "length": length,
-            "ids": from_bytes(ids, offsets_of(length) * ids.itemsize),
-            "sequence_id": sequence_id,
-            "offset": offset,
-        }
-
-    placed = queued.join(broadcast_if_small(blocks), ["queue", "block"])
-    return map_batches(placed.withColumn("position", F.expr("carried + ahead")), cut, _PIECES)
+    placed = null_safe_join(queued, broadcast_if_small(seats), ["source", "block"])
+    return map_partitions(placed.withColumn("position", F.expr("carried + ahead")), cut, _PIECES)
 
 
 def assemble(pieces: DataFrame, window: int = 4096, pad_id: int = 0) -> DataFrame:

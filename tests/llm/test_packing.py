@@ -72,6 +72,36 @@ def test_a_mixture_holds_across_partitions_until_a_source_runs_dry(spark):
     assert [windows[number] for number in range(len(windows))] == expected
 
 
+def test_every_window_mirrors_hundreds_of_sources(spark, monkeypatch):
+    monkeypatch.setattr(packing, "PIECES_PER_BATCH", 100, raising=False)
+    rows = [(n, prose(10 + n % 9, n), None, f"s{n // 2}") for n in range(800)]
+    rows += [(800, prose(6000), None, "one long book"), (801, prose(500), None, None)]
+    pieces = packing.pack(documents(spark, rows), WORD_TOKENIZER).collect()
+
+    ids, totals, windows = defaultdict(list), Counter(), defaultdict(Counter)
+    for piece in sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset)):
+        assert piece.offset == windows[piece.sequence_id].total()
+        ids[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
+        totals[piece.source] += piece.length
+        windows[piece.sequence_id][piece.source] += piece.length
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER))
+    assert ids == {key: [*library.encode(text).ids, 2] for key, text, _, _ in rows}
+
+    served, deficits = Counter(), []
+    for number in range(len(windows) - 1):
+        served += windows[number]
+        assert served.total() == 4096 * (number + 1)
+        done = served.total() / totals.total()
+        deficits += [abs(served[source] - done * total) for source, total in totals.items()]
+    assert max(deficits) < 3
+
+
+def test_a_tiny_source_skips_the_windows_in_which_it_has_no_token():
+    totals = [4096 * 10**9 - 4, 4]
+    pieces = packing.Schedule(totals, totals, 4096).place(1, 0, 4)
+    assert [number for _, _, number, _ in pieces] == list(range(0, 10**9, 250_000_000))
+
+
 def test_windows_are_padded_unless_their_length_is_a_power_of_two(spark):
     def packed(*ids):
         return np.array(ids, "<u4").tobytes()
