@@ -1,13 +1,11 @@
 """Cut a page into blocks of text, each with a hash of the element subtree that holds it."""
 
-import math
 import re
 from collections import defaultdict
 from dataclasses import dataclass
 from enum import IntEnum
 from functools import lru_cache
 from html.parser import HTMLParser
-from itertools import accumulate
 
 import xxhash
 
@@ -57,9 +55,6 @@ _MARKUP_START = re.compile(r"<[A-Za-z/!?]")
 # Outside an article, a block with more of its characters in links is a menu.
 MAX_LINK_SHARE = 0.6
 
-# An unmarked article is the smallest element with a headline and this share of the page's text.
-MIN_ARTICLE_SHARE = 0.6
-
 
 class Zone(IntEnum):
     """How surely the markup places something in the main text. A page's best zone is kept."""
@@ -104,20 +99,17 @@ class _Element:
     linked: bool
     block_tag: str
     block_depth: int
-    first_block: int
     path: int
     subtree: xxhash.xxh64
 
 
 class _BlockParser(HTMLParser):
-    """Collects ``blocks``, and in ``headed`` the blocks of each element around a headline."""
+    """Collects the zone, text and subtree of a page's ``blocks``."""
 
     def __init__(self):
         super().__init__()
         self.blocks: list[tuple[Zone, str, xxhash.xxh64]] = []
-        self.headed: list[range] = []
-        self._last_headline = -1
-        self._open = [_Element("", Zone.BODY, False, "", 0, 0, 0, xxhash.xxh64())]
+        self._open = [_Element("", Zone.BODY, False, "", 0, 0, xxhash.xxh64())]
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._runs: list[tuple[str, _Element]] = []
 
@@ -132,9 +124,9 @@ class _BlockParser(HTMLParser):
         outer, attributes = self._open[-1], dict(attrs)
         if tag in BLOCK_TAGS:
             path = xxhash.xxh64_intdigest(tag.encode(), outer.path)
-            block = tag, len(self._open), len(self.blocks), path, xxhash.xxh64(seed=path)
+            block = tag, len(self._open), path, xxhash.xxh64(seed=path)
         else:
-            block = outer.block_tag, outer.block_depth, outer.first_block, outer.path, outer.subtree
+            block = outer.block_tag, outer.block_depth, outer.path, outer.subtree
         linked = outer.linked or tag == "a" and "href" in attributes
         self._depths[tag].append(len(self._open))
         self._open.append(_Element(tag, _zone(tag, attributes, outer.zone), linked, *block))
@@ -177,11 +169,6 @@ class _BlockParser(HTMLParser):
             if element.tag in BLOCK_TAGS:
                 self._end_block()
                 self._open[-2].subtree.update(element.subtree.digest())
-                inside = range(element.first_block, len(self.blocks))
-                if element.tag == "h1" and inside:
-                    self._last_headline = inside.start
-                elif self._last_headline in inside:
-                    self.headed.append(inside)
             self._depths[self._open.pop().tag].pop()
 
     def _end_block(self) -> None:
@@ -204,9 +191,5 @@ def text_blocks(html: str) -> tuple[bool, list[tuple[str, int]]]:
     parser.feed(_OVERLONG_REFERENCE.sub("\ufffd", html))
     parser.close()
     best = max((zone for zone, _, _ in parser.blocks), default=Zone.BODY)
-    chars = [0, *accumulate(len(text) * (zone == best) for zone, text, _ in parser.blocks)]
-    enough = math.inf if best == Zone.ARTICLE else MIN_ARTICLE_SHARE * chars[-1]
-    large = (span for span in parser.headed if chars[span.stop] - chars[span.start] >= enough)
-    inside = (parser.blocks[number] for number in next(large, range(len(parser.blocks))))
-    kept = [(text, tree.intdigest() - 2**63) for zone, text, tree in inside if zone == best]
+    kept = [(text, tree.intdigest() - 2**63) for zone, text, tree in parser.blocks if zone == best]
     return best == Zone.ARTICLE, kept

@@ -26,7 +26,10 @@ def main_text(spark, pages):
         ("<p class='ad'>a<p>x</span></div><![odd]>y", ["x", "y"]),
         ("<div>" * 5000 + "deep", ["deep"]),
         (f"a&#{'9' * 5000};b", ["a\ufffdb"]),
-        ("<p>notice<div><div><h1>T</h1></div>the whole story</div><p>re", ["T", "the whole story"]),
+        (
+            "<p>notice<div><div><h1>T</h1></div>the whole story</div><p>re",
+            ["notice", "T", "the whole story", "re"],
+        ),
         ("<div><h1>T</h1>lead</div><div>the whole story</div>", ["T", "lead", "the whole story"]),
     ],
     ids=range(14),
@@ -59,6 +62,17 @@ def test_subtrees_go_only_on_the_host_where_they_recur(spark):
     }
 
 
+def test_sections_beside_the_headline_stay_unless_they_recur(spark):
+    pages, expected = [], {}
+    for n, tag in enumerate(["main", "body"] * 5):
+        lead, more = prose(120, n)[:699] + ".", prose(60, -n - 20)[:299] + "."
+        story = f"<section><h1>Title {n}</h1><p>{lead}</section>"
+        story += f"<section><h2>More {n}</h2><p>{more}</section>"
+        pages.append((n, "http://a.example", f"<{tag}><p>Welcome</p>{story}</{tag}>"))
+        expected[n] = f"Title {n}\n{lead}\nMore {n}\n{more}"
+    assert by_key(main_text(spark, pages), "page_id", "text") == expected
+
+
 def test_within_articles_a_frequent_quotation_stays_and_a_fixture_goes(spark):
     own = [f"text {n}\na quotation" if n % 2 else f"text {n}" for n in range(12)]
     articles = [f"<article><p>{text.replace('\n', '<p>')}<p>Follow us</article>" for text in own]
