@@ -17,6 +17,9 @@ BLOCK_TAGS = HEADINGS | set(
     table tbody td tfoot th thead tr ul""".split()
 )
 
+# The elements that lay out a page, as opposed to those that its text brings along.
+FRAME_TAGS = {"article", "body", "center", "div", "form", "main", "section"}
+
 # The open elements that a start tag ends, when their end tags were left out.
 IMPLIED_ENDS = {
     "li": {"li"},
@@ -92,11 +95,15 @@ def _zone(tag: str, attributes: dict[str, str | None], outer: Zone) -> Zone:
 
 @dataclass(slots=True)
 class _Element:
-    """An open element. An inline one shares the path and hash of the block around it."""
+    """An open element. An inline one shares the path and hash of the block around it.
+
+    Its ``frame`` is the path of only the ``FRAME_TAGS``, and ends where an article begins.
+    """
 
     tag: str
     zone: Zone
     linked: bool
+    frame: int
     block_tag: str
     block_depth: int
     path: int
@@ -104,12 +111,13 @@ class _Element:
 
 
 class _BlockParser(HTMLParser):
-    """Collects the zone, text and subtree of a page's ``blocks``."""
+    """Collects a page's ``language``, and the zone, text, subtree and frame of its ``blocks``."""
 
     def __init__(self):
         super().__init__()
-        self.blocks: list[tuple[Zone, str, xxhash.xxh64]] = []
-        self._open = [_Element("", Zone.BODY, False, "", 0, 0, xxhash.xxh64())]
+        self.blocks: list[tuple[Zone, str, xxhash.xxh64, int]] = []
+        self.language = ""
+        self._open = [_Element("", Zone.BODY, False, 0, "", 0, 0, xxhash.xxh64())]
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._runs: list[tuple[str, _Element]] = []
 
@@ -128,8 +136,13 @@ class _BlockParser(HTMLParser):
         else:
             block = outer.block_tag, outer.block_depth, outer.path, outer.subtree
         linked = outer.linked or tag == "a" and "href" in attributes
+        frame = outer.frame
+        if tag in FRAME_TAGS and outer.zone != Zone.ARTICLE:
+            frame = xxhash.xxh64_intdigest(tag.encode(), frame)
+        if tag == "html":
+            self.language = self.language or (attributes.get("lang") or "").lower()
         self._depths[tag].append(len(self._open))
-        self._open.append(_Element(tag, _zone(tag, attributes, outer.zone), linked, *block))
+        self._open.append(_Element(tag, _zone(tag, attributes, outer.zone), linked, frame, *block))
 
     def handle_endtag(self, tag):
         if tag in BLOCK_TAGS:
@@ -178,18 +191,23 @@ class _BlockParser(HTMLParser):
             in_links = sum(len(data.strip()) for data, element in runs if element.linked)
             self._open[-1].subtree.update(text.encode())
             if zone == Zone.ARTICLE or in_links <= MAX_LINK_SHARE * len(text):
-                self.blocks.append((zone, text, self._open[-1].subtree))
+                self.blocks.append((zone, text, self._open[-1].subtree, self._open[-1].frame))
 
 
-def text_blocks(html: str) -> tuple[bool, list[tuple[str, int]]]:
-    """Whether the page marks an article, and the text and subtree of each block in its best zone.
+def text_blocks(html: str) -> tuple[bool, list[tuple[str, int]], int]:
+    """Whether the page marks an article, its best zone's blocks (text, subtree), and its layout.
 
     A subtree's hash covers the tags above it and all the blocks within it, but no attributes. A
     block has that of its innermost element, which recurs wherever any element around it does.
+
+    The layout is a hash, never negative, of the declared language and the frames of those blocks.
     """
     parser = _BlockParser()
     parser.feed(_OVERLONG_REFERENCE.sub("\ufffd", html))
     parser.close()
-    best = max((zone for zone, _, _ in parser.blocks), default=Zone.BODY)
-    kept = [(text, tree.intdigest() - 2**63) for zone, text, tree in parser.blocks if zone == best]
-    return best == Zone.ARTICLE, kept
+    best = max((zone for zone, *_ in parser.blocks), default=Zone.BODY)
+    kept = [block for zone, *block in parser.blocks if zone == best]
+    frames = sorted({frame for _, _, frame in kept})
+    layout = xxhash.xxh64_intdigest(ascii((parser.language, frames)).encode()) >> 1
+    blocks = [(text, tree.intdigest() - 2**63) for text, tree, _ in kept]
+    return best == Zone.ARTICLE, blocks, layout

@@ -2,15 +2,15 @@
 
 After Gibson, Punera and Tomkins, "The volume and evolution of web page templates" (2005). Every
 page is parsed once into blocks with subtree hashes. Spark counts the hashes per host, and deletes
-the subtrees that recur on many of a host's pages, whatever their markup calls them. Menus and
-adverts that change from page to page never recur, so elements that declare themselves as such are
-left out while parsing.
+the subtrees that recur on many of a host's pages, or on most of those with one layout, whatever
+their markup calls them. Menus and adverts that change from page to page never recur, so elements
+that declare themselves as such are left out while parsing.
 """
 
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from giftledger.llm.batches import Columns, map_batches
@@ -20,8 +20,11 @@ from giftledger.operators.skew import skewed_join
 
 HOST = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
 
+# Stands for a layout where all the pages of a host are counted together.
+ALL_LAYOUTS = -1
+
 _PARSED = (
-    "page_id long, url string, host string, has_article boolean,"
+    "page_id long, url string, host string, layout long, has_article boolean,"
     " blocks array<struct<text: string, subtree: long>>"
 )
 
@@ -35,20 +38,27 @@ class Recurrence:
         min_share: And on this share of the host's pages, as a site may have several layouts.
         min_share_in_article: The share instead, within what a page marks as its article. There a
             repeat is more often a quotation.
+        min_share_in_layout: Or else on this share of the host's pages that have the same layout and
+            declared language, however small a part of the host they are.
+        min_pages_in_layout: And on this many of those, as a few revisions of one story can make up
+            a layout of their own.
     """
 
     min_pages: int = 5
     min_share: float = 0.25
     min_share_in_article: float = 0.6
+    min_share_in_layout: float = 0.6
+    min_pages_in_layout: int = 20
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Each page's ``host`` and ``blocks``, and whether it ``has_article`` markup."""
+    """Each page's ``host``, ``layout`` and ``blocks``, and whether it ``has_article`` markup."""
 
     def parse(batch: pa.RecordBatch) -> Columns:
-        has_article, blocks = zip(*(text_blocks(html or "") for html in batch["html"].to_pylist()))
+        parsed = (text_blocks(html or "") for html in batch["html"].to_pylist())
+        has_article, blocks, layout = zip(*parsed)
         known = {name: batch[name] for name in ("page_id", "url", "host")}
-        return known | {"has_article": has_article, "blocks": blocks}
+        return known | {"has_article": has_article, "blocks": blocks, "layout": layout}
 
     host = F.nullif(F.lower(F.regexp_extract("url", HOST, 1)), F.lit(""))
     rows = pages.select(F.col("page_id").cast("long"), "url", host.alias("host"), "html")
@@ -56,26 +66,32 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
 
 def learn_templates(parsed: DataFrame, recurrence: Recurrence = Recurrence()) -> DataFrame:
-    """Per host with a template, the ``shares`` of its pages that have each recurring subtree.
+    """Per host and layout with a template, the ``shares`` of its pages with each recurring subtree.
 
-    However large the host, there are at most a mean page's blocks over ``min_share`` of those.
+    The host as a whole has the layout ``ALL_LAYOUTS``. However large the host, a row has at most a
+    mean page's blocks over the least share of those subtrees.
     """
     different = (
         parsed.where("host IS NOT NULL")
-        .select("host", F.array_distinct("blocks.subtree").alias("subtrees"))
+        .select("host", "layout", F.array_distinct("blocks.subtree").alias("subtrees"))
         .where("size(subtrees) > 0")
-        .distinct()
+        .groupBy("host", "subtrees")
+        .agg(F.min("layout").alias("layout"))
+        .withColumn("layout", F.explode(F.array("layout", F.lit(ALL_LAYOUTS))))
     )
-    sizes = different.groupBy("host").agg(F.count("*").alias("host_pages"))
+    group, whole_host = ["host", "layout"], F.col("layout") == ALL_LAYOUTS
+    min_pages = F.when(whole_host, recurrence.min_pages).otherwise(recurrence.min_pages_in_layout)
+    min_share = F.when(whole_host, min(recurrence.min_share, recurrence.min_share_in_article))
+    sizes = different.groupBy(*group).agg(F.count("*").alias("all_pages"))
     return (
-        different.select("host", F.explode("subtrees").alias("subtree"))
-        .groupBy("host", "subtree")
+        different.select(*group, F.explode("subtrees").alias("subtree"))
+        .groupBy(*group, "subtree")
         .agg(F.count("*").alias("pages"))
-        .where(F.col("pages") >= recurrence.min_pages)
-        .join(sizes, "host")
-        .withColumn("share", F.col("pages") / F.col("host_pages"))
-        .where(F.col("share") >= min(recurrence.min_share, recurrence.min_share_in_article))
-        .groupBy("host")
+        .where(F.col("pages") >= min_pages)
+        .join(sizes, group)
+        .withColumn("share", F.col("pages") / F.col("all_pages"))
+        .where(F.col("share") >= min_share.otherwise(recurrence.min_share_in_layout))
+        .groupBy(*group)
         .agg(F.map_from_entries(F.collect_list(F.struct("subtree", "share"))).alias("shares"))
     )
 
@@ -96,11 +112,19 @@ def main_text(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> DataFr
 
     limit = F.when(F.col("has_article"), recurrence.min_share_in_article)
     limit = limit.otherwise(recurrence.min_share)
-    own = F.filter("blocks", lambda b: F.coalesce(F.col("shares")[b["subtree"]], F.lit(-1)) < limit)
+
+    def is_own(block: Column) -> Column:
+        on_host = F.coalesce(F.col("shares")[block["subtree"]], F.lit(-1))
+        return (on_host < limit) & F.col("layout_shares")[block["subtree"]].isNull()
+
+    of_hosts = templates.where(F.col("layout") == ALL_LAYOUTS).drop("layout")
+    of_layouts = templates.where(F.col("layout") != ALL_LAYOUTS)
+    of_layouts = of_layouts.withColumnRenamed("shares", "layout_shares")
+    with_shares = skewed_join(parsed, of_hosts, ["host"], "page_id", "left")
     kept = F.when(F.expr("has_article AND size(own) = 0"), F.col("blocks")).otherwise(F.col("own"))
     return (
-        skewed_join(parsed, templates, ["host"], "page_id", "left")
-        .withColumn("own", own)
+        skewed_join(with_shares, of_layouts, ["host", "layout"], "page_id", "left")
+        .withColumn("own", F.filter("blocks", is_own))
         .select(
             "page_id",
             "url",

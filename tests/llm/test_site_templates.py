@@ -73,6 +73,17 @@ def test_sections_beside_the_headline_stay_unless_they_recur(spark):
     assert by_key(main_text(spark, pages), "page_id", "text") == expected
 
 
+def test_the_notice_of_one_layout_among_many_goes_and_a_revised_story_stays(spark):
+    layouts = [f"<html lang={language}><div>" for language in ("en", "fr", "de")]
+    layouts += ["<section>", "<div><div>", "<article>"]
+    own = [f"text {n}" for n in range(120)]
+    htmls = [f"{layouts[n % 6]}<p>{text}<p>notice {n % 6}" for n, text in enumerate(own)]
+    own += [f"a story\nrevision {n}" for n in range(6)]
+    htmls += [f"<center><p>a story<p>revision {n}" for n in range(6)]
+    pages = [(n, "http://a.example", html) for n, html in enumerate(htmls)]
+    assert by_key(main_text(spark, pages), "page_id", "text") == dict(enumerate(own))
+
+
 def test_within_articles_a_frequent_quotation_stays_and_a_fixture_goes(spark):
     own = [f"text {n}\na quotation" if n % 2 else f"text {n}" for n in range(12)]
     articles = [f"<article><p>{text.replace('\n', '<p>')}<p>Follow us</article>" for text in own]
