@@ -11,6 +11,7 @@ Everything here is built from Spark's own functions; no text is shuffled.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from math import log1p
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -64,8 +65,8 @@ class QualityPolicy:
         error_probability: The chance that any stratum breaks that bound, given that its labelled
             documents are an independent sample of it.
         rejection_cost: How many bad documents a cutoff must catch to be worth one good one.
-        min_stratum_labels: Strata with fewer good labels are pooled and bounded together.
-        max_strata: So are all but this many of the best labelled, which bounds the cutoff table.
+        max_strata: All but this many of the best labelled strata are pooled, which bounds the
+            cutoff table. So are those with too few good labels to pass the binomial test.
     """
 
     min_words: int = 50
@@ -74,7 +75,6 @@ class QualityPolicy:
     max_false_rejection: float = 0.1
     error_probability: float = 0.05
     rejection_cost: float = 10.0
-    min_stratum_labels: int = 500
     max_strata: int = 1000
 
 
@@ -207,30 +207,41 @@ def calibrate(
         At most ``max_strata`` + 1 rows per rule. The pooled stratum's ``stratum`` is null. A
         stratum in which all rules are off has one row, whose ``rule`` is null.
     """
+    return _certify(_label_histogram(statistics, labels, policy), policy)
+
+
+def _label_histogram(statistics: DataFrame, labels: DataFrame, policy: QualityPolicy) -> DataFrame:
     verdicts = labels.where(F.col("quality").isin(0, 1))
     verdicts = verdicts.groupBy("doc_id").agg(F.max("quality").cast("long").alias("good"))
     holdout = statistics.where(~_base_failed(policy)).join(verdicts, "doc_id")
     steps = F.create_map(*(part for r in policy.rules for part in (F.lit(r.name), r.step())))
-    histogram = store(
+    return store(
         holdout.select("stratum", "good", F.explode(steps).alias("rule", "step"))
         .groupBy("stratum", "rule", "step")
         .agg(F.sum("good").alias("good"), F.sum(1 - F.col("good")).alias("bad")),
         "quality-histogram",
     )
 
+
+def _certify(histogram: DataFrame, policy: QualityPolicy) -> DataFrame:
+    rate = policy.max_false_rejection / len(policy.rules)
+
+    # A stratum stands alone if a cutoff that rejects none of its good labels passes the test, at
+    # the level that it shares with the pool and all better labelled strata.
+    tests = (F.col("stratum_number") + 1) * len(policy.rules)
+    testable = F.col("good") * log1p(-rate) <= F.log(policy.error_probability / tests)
     best_labelled = [F.desc("good"), "stratum"]
     strata = (
         histogram.where(F.col("stratum").isNotNull() & (F.col("rule") == policy.rules[0].name))
         .groupBy("stratum")
         .agg(F.sum("good").alias("good"))
-        .where(F.col("good") >= policy.min_stratum_labels)
         .orderBy(*best_labelled)
         .limit(policy.max_strata)
         .withColumn("stratum_number", F.row_number().over(Window.orderBy(*best_labelled)))
+        .where(testable)
     )
     strata = store(strata.drop("good"), "quality-strata")
     level = policy.error_probability / ((strata.count() + 1) * len(policy.rules))
-    rate = policy.max_false_rejection / len(policy.rules)
 
     def above(count: str) -> Column:
         beyond = F.filter("bins", lambda cell: cell["step"] > F.col("step"))
@@ -266,6 +277,22 @@ def calibrate(
     return store(cutoffs.join(strata, "stratum_number", "full"), "quality-cutoffs")
 
 
+def _lend_to_pool(cutoffs: DataFrame, histogram: DataFrame) -> DataFrame:
+    """Give a pool without cutoffs each rule's most lenient one, raised to spare its good labels."""
+    if not cutoffs.where(F.col("stratum_number") == POOLED).isEmpty():
+        return cutoffs
+    lent = cutoffs.where("rule IS NOT NULL").select("rule", "step")
+    spared = (
+        histogram.where("good > 0")
+        .join(F.broadcast(cutoffs.select("stratum")), "stratum", "left_anti")
+        .join(F.broadcast(lent.select("rule")), "rule", "left_semi")
+    )
+    steps = lent.unionByName(spared.select("rule", "step"))
+    pool = steps.groupBy("rule").agg(F.max("step").alias("step"))
+    pool = pool.withColumn("stratum_number", F.lit(POOLED))
+    return cutoffs.unionByName(pool, allowMissingColumns=True)
+
+
 def apply_cutoffs(
     statistics: DataFrame, cutoffs: DataFrame, policy: QualityPolicy = QualityPolicy()
 ) -> DataFrame:
@@ -304,6 +331,10 @@ def judge(
     Every row gets one, also a repeated row or one without an id, and other columns are ignored.
     Null and empty texts fail the base rules. Without labels only the base rules apply, and no
     documents give no rows.
+
+    If the pool of null and rare strata has no certified cutoff, it borrows the most lenient ones of
+    the other strata. Those reject none of its good labels, but come with no bound for it.
     """
     statistics = store(text_statistics(docs, stratum), "quality-statistics")
-    return apply_cutoffs(statistics, calibrate(statistics, labels, policy), policy)
+    histogram = _label_histogram(statistics, labels, policy)
+    return apply_cutoffs(statistics, _lend_to_pool(_certify(histogram, policy), histogram), policy)

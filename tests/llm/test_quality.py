@@ -78,6 +78,29 @@ def test_every_stratum_keeps_its_bound_where_good_and_bad_overlap(spark):
     assert kept == {key: noise <= chosen.get(name, 1) for key, (name, noise, _) in enumerate(cases)}
 
 
+def test_a_stratum_stands_alone_with_as_many_labels_as_its_test_needs(spark):
+    # 0.95 ** n falls below 0.05 / 3 at 80 labels, and below 0.05 / 4 at 86.
+    sizes = {"first": 100, "second": 80, "third": 80}
+    cases = [(name, 0.1, 1) for name, size in sizes.items() for _ in range(size)]
+    cases += [(name, 0.9, 0) for name in sizes]
+    rows = frame(spark, STATISTICS, [(key, c[0], 99, 0, c[1]) for key, c in enumerate(cases)])
+    labels = frame(spark, LABELS, [(key, case[2], None) for key, case in enumerate(cases)])
+    policy = QualityPolicy(rules=[Rule("noisy", "noise")], max_false_rejection=0.05)
+    cutoffs = quality.calibrate(rows, labels, policy)
+    assert by_key(cutoffs, "stratum", "n_good") == {"first": 100, "second": 80, None: 80}
+
+
+def test_junk_in_rare_languages_goes_when_the_common_one_leaves_the_pool(spark):
+    # The junk is deliberately corrupted text, made up for the test.
+    junk = prose(60).replace(" ", "## ")
+    long_words = " ".join(word * 4 for word in prose(60).split())
+    rows = [(key, prose(60, key), "en") for key in range(600)] + [(600, long_words, "rare")]
+    labels = [(key, 1, 0) for key, _, _ in rows] + [(700, 0, 0)]
+    rows += [(700, junk, "en"), (701, junk, "rare"), (702, junk, None), (703, prose(60), None)]
+    verdicts = quality.judge(documents(spark, rows), frame(spark, LABELS, labels))
+    assert {row.doc_id for row in verdicts.where("NOT kept").collect()} == {700, 701, 702}
+
+
 def test_junk_goes_and_odd_rows_get_verdicts(spark):
     rows = [(key, prose(60, key), "en") for key in range(300)]
     rows += [(key, prose(60, key).replace(" ", "## "), "en") for key in range(300, 310)]
