@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from giftledger.functions.text import or_empty, quoted
 
+_DIGEST_BYTES = 32
+
 
 def natural_key(*parts: Column | str) -> Column:
     """Hex SHA-256 of the upper-cased parts joined by ``|``, with null as empty."""
@@ -23,6 +25,22 @@ def event_key() -> Column:
     return natural_key("electoral_event", F.col("fiscal_election_date").cast("string"))
 
 
+def packed(key: str) -> Column:
+    """The string column ``key`` as bytes, which halves a :func:`natural_key` in a shuffle.
+
+    Any other text is kept whole, behind padding that makes it longer than a digest.
+    """
+    is_digest = F.col(key).rlike(rf"\A[0-9a-f]{{{2 * _DIGEST_BYTES}}}\z")
+    padded = F.concat(F.lit(bytes(_DIGEST_BYTES + 1)), F.col(key).cast("binary"))
+    return F.when(is_digest, F.unhex(key)).otherwise(padded)
+
+
+def unpacked(key: str) -> Column:
+    """The text from which the column ``key`` was :func:`packed`."""
+    text = F.substr(key, F.lit(_DIGEST_BYTES + 2)).cast("string")
+    return F.when(F.length(key) == _DIGEST_BYTES, F.lower(F.hex(key))).otherwise(text)
+
+
 def row_fingerprint(columns: Sequence[str]) -> Column:
     """32 bytes that identify the exact values of string ``columns``.
 

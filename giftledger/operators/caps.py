@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from giftledger.functions import measures as m
 from giftledger.functions.money import as_money, excess, money_sum
-from giftledger.functions.text import is_blank, is_present
+from giftledger.functions.text import is_blank, is_present, quoted
 from giftledger.operators.skew import skewed_join, with_group_totals, with_running_total
 from giftledger.rules import CapRules
 from giftledger.schemas import DONOR, RECEIVED, RECIPIENT, YEAR
 from giftledger.sources.scratch import materialize, temporary_folder
-from giftledger.star import Star
+from giftledger.star import Star, pack_donor, unpack_donor
 
 # The cap statuses, most severe first.
 CAP_STATUSES = ("over_cap", "at_cap", "approaching_cap", "under_cap")
@@ -97,13 +97,14 @@ def identity_flags(donors: DataFrame, rules: CapRules = CapRules()) -> DataFrame
     flags = {
         "is_non_ontario": is_present(province) & (province != rules.home_province.upper()),
         "is_province_unknown": is_blank(province),
-        "is_shared_address": is_shared,
         "is_missing_name": is_blank(
             F.concat_ws("", "contributor_first_name", "contributor_last_name")
         ),
     }
-    ranged = with_group_totals(donors, _ADDRESS, name_range)
-    return ranged.withColumns(flags).drop(*name_range)
+    # These flags come first, so that the name parts are shuffled only for a caller that uses them.
+    ranged = with_group_totals(donors.withColumns(flags), _ADDRESS, name_range)
+    columns = dict.fromkeys([*donors.columns, *IDENTITY_FLAGS])
+    return ranged.withColumn("is_shared_address", is_shared).select(*map(quoted, columns))
 
 
 def shared_addresses(donors: DataFrame) -> DataFrame:
@@ -120,9 +121,10 @@ def shared_addresses(donors: DataFrame) -> DataFrame:
 
 def compliance_flags(star: Star, rules: CapRules = CapRules()) -> DataFrame:
     """Every donor-year with all flags. Identity is null for a donor missing from the dimension."""
+    identities = identity_flags(pack_donor(star.contributors), rules)
     return (
         giving_flags(star, rules)
-        .join(identity_flags(star.contributors, rules), DONOR, "left")
+        .join(unpack_donor(identities, star.partitions), DONOR, "left")
         .select(
             DONOR,
             "contributor_name",

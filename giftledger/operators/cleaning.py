@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from giftledger.functions import addresses, encoding, keys, parsing, text
-from giftledger.operators.relational import string_columns
+from giftledger.operators.relational import split_probably_among, string_columns
 from giftledger.schemas import (
     AMOUNT,
     DONOR,
@@ -89,19 +89,25 @@ def source_columns(raw: DataFrame) -> list[str]:
 def drop_exact_duplicates(raw: DataFrame, keep_hash: bool = False) -> DataFrame:
     """One row per distinct filing, with the lineage of its earliest copy and its ``copies``.
 
-    Copies are combined before the shuffle, so any number of them costs one row per task. The
-    grouping leads with a hash of the row, which lets Spark sort on one number instead of 27
-    strings; the values themselves still decide what is equal.
+    A row whose hash occurs once has no copy, so only that hash is shuffled. The other rows are
+    grouped, and their values decide what is equal. Copies are combined before that shuffle, so any
+    number of them costs one row per task. The grouping leads with the hash, which lets Spark sort
+    on one number instead of 27 strings.
 
     Args:
         keep_hash: Whether to return that hash as ``_row_hash``, to spread the rows evenly later.
     """
     fields = [text.quoted(name) for name in source_columns(raw)]
-    distinct = raw.groupBy(F.xxhash64(*fields).alias(ROW_HASH), *fields).agg(
+    hashed = raw.withColumn(ROW_HASH, F.xxhash64(*fields))
+    repeated = hashed.groupBy(ROW_HASH).count().where("count > 1")
+    suspects, singles = split_probably_among(hashed, repeated, [ROW_HASH])
+    grouped = suspects.groupBy(ROW_HASH, *fields).agg(
         F.min(F.struct(INGESTED_AT, SOURCE_FILE)).alias("earliest"), F.count("*").alias("copies")
     )
-    columns = [*fields, *(f"earliest.{name}" for name in LINEAGE), "copies"]
-    return distinct.selectExpr(*columns, ROW_HASH) if keep_hash else distinct.selectExpr(*columns)
+    distinct = grouped.selectExpr(
+        *fields, *(f"earliest.{name}" for name in LINEAGE), "copies", ROW_HASH
+    ).union(singles.selectExpr(*fields, *LINEAGE, "1L AS copies", ROW_HASH))
+    return distinct if keep_hash else distinct.drop(ROW_HASH)
 
 
 def repair_text(rows: DataFrame, columns: Sequence[str], **options) -> DataFrame:

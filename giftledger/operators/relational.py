@@ -11,7 +11,8 @@ from pyspark.sql.types import StringType
 # A table of up to this many stored bytes fits any executor as a hash table.
 BROADCAST_LIMIT = 16 * 2**20
 
-MIN_PARTITION_BYTES, MAX_PARTITION_BYTES = 2**20, 32 * 2**20
+# In stored bytes. The upper bound is about 400,000 gifts in a table compressed with zstd.
+MIN_PARTITION_BYTES, MAX_PARTITION_BYTES = 2**20, 16 * 2**20
 
 # The most 64-bit words that a Bloom filter can have, which bounds its broadcast.
 BLOOM_WORDS = 2**21
@@ -79,18 +80,34 @@ def null_safe_join(
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def _bloom_filter(others: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Column, Column]:
+    """The filter's words, the condition that finds a row's word, and the test of its bits there."""
+    hashed = f"xxhash64({', '.join(keys)})"
+    word = F.expr(f"{hashed} & {BLOOM_WORDS - 1}")
+    mask = F.expr(" | ".join(f"shiftleft(1L, int({hashed} >> {at} & 63))" for at in (32, 40, 48)))
+    bloom = others.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    return F.broadcast(bloom), word == F.col("_word"), F.col("_bits").bitwiseAND(mask) == mask
+
+
 def probably_among(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows`` whose ``keys``, null included, occur in ``others``, and a few more.
 
     ``rows`` are not shuffled: they are held against a blocked Bloom filter, which lets about 1% of
     the rest through at ten million keys, and more beyond that.
     """
-    hashed = f"xxhash64({', '.join(keys)})"
-    word = F.expr(f"{hashed} & {BLOOM_WORDS - 1}")
-    mask = F.expr(" | ".join(f"shiftleft(1L, int({hashed} >> {at} & 63))" for at in (32, 40, 48)))
-    bloom = others.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
-    return rows.join(F.broadcast(bloom), is_set, "left_semi")
+    bloom, is_word, has_bits = _bloom_filter(others, keys)
+    return rows.join(bloom, is_word & has_bits, "left_semi")
+
+
+def split_probably_among(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` that are :func:`probably_among` the ``others``, and those that surely aren't."""
+    bloom, is_word, has_bits = _bloom_filter(others, keys)
+    # Spark moves a semi or anti join below a computed key, and then computes that for each use.
+    probed = rows.join(bloom, is_word, "left")
+    passes = F.coalesce(has_bits, F.lit(False))
+    return probed.where(passes).drop(*bloom.columns), probed.where(~passes).drop(*bloom.columns)
 
 
 def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -68,9 +68,9 @@ def apply_filings(
     merged = merges.merge_dimensions(filings, silver)
     _append_gifts(run, filings, silver, journal)
 
-    star = Star.read(spark, silver)
-    aggregated = aggregate_gold(run, star, gold)
-    flagged = compliance.apply_compliance_rules(run, star, gold, rules)
+    with Star.read(spark, silver).shared() as star:
+        aggregated = aggregate_gold(run, star, gold)
+        flagged = compliance.apply_compliance_rules(run, star, gold, rules)
     restated = restatement(BY_PARTY.read(spark, journal), aggregated.tables[BY_PARTY.name])
     return JobResult(
         {**aggregated.tables, **flagged.tables, RESTATEMENT: restated},

@@ -66,7 +66,7 @@ def transform_silver(run: Run, bronze: Place, silver: Place) -> JobResult:
         }
 
         def stage(table: Table) -> DataFrame:
-            derivations[table](raw).write.parquet(staging[table])
+            tables.write_files(derivations[table](raw), staging[table])
             return tables.read_table(spark, staging[table], table.schema)
 
         staged = concurrently(spark, stage, STAR_TABLES)

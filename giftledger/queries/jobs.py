@@ -152,9 +152,9 @@ def recipient_party_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_new_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the bronze table to the star as one load, and return the restated party totals."""
     run, folder = _trial_on_copy(spark, data_dir, *STAR_TABLES)
-    star = Star.read(spark, folder)
-    gold.write_aggregates(run, star, folder)
-    compliance.apply_compliance_rules(run, star, folder)
+    with Star.read(spark, folder).shared() as star:
+        gold.write_aggregates(run, star, folder)
+        compliance.apply_compliance_rules(run, star, folder)
     filings = RAW_CONTRIBUTIONS.read(spark, data_dir)
     return new_filings.apply_filings(run, filings, folder, folder).tables[new_filings.RESTATEMENT]
 

@@ -79,10 +79,13 @@ class YearlyTable(Table):
     """A table with one folder per fiscal year, arranged by ``cluster_by`` within it.
 
     A table that grows with the donors names a column to ``spread_by``; see ``layout.by_group``.
+    If its job delivers the rows evenly spread, it sets ``is_spread`` instead, and each task sorts
+    and writes the rows that it has.
     """
 
     cluster_by: tuple[str, ...] = ()
     spread_by: str | None = None
+    is_spread: bool = False
 
     def replace(self, rows: DataFrame, place: Place) -> DataFrame:
         """Replace the table with ``rows``, and return it as stored."""
@@ -96,7 +99,10 @@ class YearlyTable(Table):
         return self.register(stored, place, YEAR).select(*rows.columns)
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
-        return layout.by_group(rows, [YEAR, *self.cluster_by], self.spread_by)
+        keys = [YEAR, *self.cluster_by]
+        if self.is_spread:
+            return rows.sortWithinPartitions(*keys)
+        return layout.by_group(rows, keys, self.spread_by)
 
 
 RAW_CONTRIBUTIONS = Table(
@@ -178,7 +184,7 @@ COMPLIANCE_FLAGS = YearlyTable(
         is_province_unknown boolean, is_shared_address boolean, is_missing_name boolean,
         is_structuring_pattern boolean, is_multi_recipient boolean, _aggregated_at timestamp""",
     cluster_by=("cap_status",),
-    spread_by=DONOR,
+    is_spread=True,
 )
 DISCLOSURE_LIST = YearlyTable(
     "disclosure_list",
@@ -186,7 +192,7 @@ DISCLOSURE_LIST = YearlyTable(
         contributor_city string, contributor_province string, contributor_postal_code string,
         fiscal_year int, total_donated_amount {MONEY}, is_eo_reportable boolean,
         cap_status string, _aggregated_at timestamp""",
-    spread_by=DONOR,
+    is_spread=True,
 )
 GOLD_TABLES = (
     BY_PARTY,

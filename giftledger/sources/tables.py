@@ -27,6 +27,9 @@ from giftledger.sources.scratch import temporary_folder
 
 logger = logging.getLogger(__name__)
 
+# Hex keys are most of a large table. Spark's default codec cannot shrink them; this halves them.
+DEFAULT_CODEC = "zstd"
+
 
 @cache
 def _parse(ddl: str) -> StructType:
@@ -96,6 +99,12 @@ def require_replaceable(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"{path} is neither empty nor an earlier output; choose another")
 
 
+def write_files(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write ``rows`` to a new folder, with ``DEFAULT_CODEC`` unless the session names a codec."""
+    codec = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", DEFAULT_CODEC)
+    rows.write.partitionBy(*partition_by).parquet(path, compression=codec)
+
+
 @contextmanager
 def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a path to write to. It replaces ``path`` if the block ends without an error."""
@@ -109,7 +118,7 @@ def staged_table(rows: DataFrame, path: str) -> Iterator[DataFrame]:
     """Write ``rows`` and yield them for checking. They replace the table unless the block fails."""
     spark = rows.sparkSession
     with replacing(spark, path) as staging:
-        rows.write.parquet(staging)
+        write_files(rows, staging)
         yield spark.read.schema(rows.schema).parquet(staging)
 
 
@@ -117,7 +126,7 @@ def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     """Replace the table's data and schema with ``rows``, and return the stored table."""
     spark = rows.sparkSession
     with replacing(spark, path) as staging:
-        rows.write.partitionBy(*partition_by).parquet(staging)
+        write_files(rows, staging, partition_by)
     return read_table(spark, path, rows.schema)
 
 
@@ -132,7 +141,7 @@ def append_table(rows: DataFrame, path: str) -> None:
     """Add files to a table. Unlike with Spark's append mode, several jobs may do so at once."""
     spark = rows.sparkSession
     with temporary_folder(spark, "append", _versions_folder(path)) as folder:
-        rows.write.parquet(f"{folder}/new")
+        write_files(rows, f"{folder}/new")
         move_data_files(spark, f"{folder}/new", path)
 
 
@@ -141,7 +150,7 @@ def replace_partitions(rows: DataFrame, path: str, column: str) -> None:
     spark = rows.sparkSession
     finish_partitions(spark, path)
     attempt = _new_attempt(path)
-    rows.write.partitionBy(column).parquet(f"{attempt}/new")
+    write_files(rows, f"{attempt}/new", [column])
     files.move(spark, f"{attempt}/new", f"{attempt}/partitions")
     finish_partitions(spark, path)
 

@@ -11,7 +11,9 @@ from functools import cached_property, partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from giftledger.functions.keys import packed, unpacked
 from giftledger.operators.relational import broadcast_if_small, cached, partitions_for
+from giftledger.operators.skew import MAX_HOT_GROUPS, hot_key_test
 from giftledger.schemas import DONOR, EVENT, RECIPIENT, YEAR
 from giftledger.sources.catalog import STAR_TABLES
 from giftledger.sources.named import Place
@@ -35,6 +37,28 @@ def years_of(rows: DataFrame) -> list[int | None]:
     return sorted(years, key=lambda year: (year is not None, year))
 
 
+def _summed(giving: DataFrame) -> DataFrame:
+    # Up to 18 digits a decimal is held as a long, which keeps a cache of it compact.
+    amounts = (F.expr(f"CAST(sum({name}) AS decimal(18,2)) AS {name}") for name in _AMOUNTS)
+    counts = (F.expr(f"sum({name}) AS {name}") for name in _COUNTS)
+    return giving.groupBy(DONOR, RECIPIENT, YEAR).agg(*counts, *amounts)
+
+
+def pack_donor(rows: DataFrame) -> DataFrame:
+    """``rows`` with the donor key in its short form for shuffles, until :func:`unpack_donor`."""
+    return rows.withColumn(DONOR, packed(DONOR))
+
+
+def unpack_donor(rows: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Undo :func:`pack_donor`, after a shuffle by donor if a number of ``partitions`` is given.
+
+    The unpacked key chooses the partition, so groupings and joins on it need no further shuffle.
+    """
+    if partitions is not None:
+        rows = rows.repartition(partitions, unpacked(DONOR))
+    return rows.withColumn(DONOR, unpacked(DONOR))
+
+
 class _StoredTables(dict):
     """The tables of a folder. Each is listed on first use and then keeps that state."""
 
@@ -58,11 +82,13 @@ class Star:
         source: The tables by name. One that no caller uses may be missing.
         years: If set, only the gifts of these fiscal years are visible.
         rollup: If set, the visible gifts summed per donor, recipient and year.
+        partitions: The number of partitions over which the roll-up's donors are spread.
     """
 
     source: Mapping[str, DataFrame]
     years: tuple[int | None, ...] | None = None
     rollup: DataFrame | None = None
+    partitions: int | None = None
 
     @classmethod
     def read(cls, spark: SparkSession, folder: Place) -> Star:
@@ -133,36 +159,40 @@ class Star:
     def rolled_up(self) -> Star:
         """This star with its gifts summed per donor, recipient and year, partitioned by donor.
 
-        Groupings and joins on the donor then need no further shuffle. The sums come first, so
-        even the busiest donor brings only one row per recipient and year to its partition.
+        Groupings and joins on the donor then need no further shuffle. The gifts of the busiest
+        donors are summed first, so each brings only one row per recipient and year to its
+        partition. All other gifts are shuffled once.
         """
-        return replace(self, rollup=self._sums().repartition(DONOR))
+        if self.rollup is not None:
+            return self
+        # Spark does not merge the small partitions of a cache, so their number is chosen here.
+        partitions = partitions_for(self.contributions)
+        return replace(self, rollup=self._sums(partitions), partitions=partitions)
 
     @contextmanager
     def shared(self, with_donors: bool = False) -> Iterator[Star]:
         """Yield one state of this star, prepared for a job that computes many outputs from it.
 
-        The gifts are scanned once and summed, and the sums are shuffled again into a cached
-        :meth:`rolled_up` form.
+        The gifts are summed once, into a cached :meth:`rolled_up` form. A star that is shared
+        already keeps its cache, so several jobs in one block use the same sums.
 
         Args:
             with_donors: Whether to cache the donors in the same partitions. That pays if several
                 outputs join them.
         """
-        tables = self.tables()
-        # Spark does not merge the small partitions of a cache, so their number is chosen here.
-        partitions = partitions_for(self.contributions)
+        tables, star = self.tables(), self.rolled_up()
         with ExitStack() as caches:
 
-            def by_donor(rows: DataFrame) -> DataFrame:
-                arranged = rows.repartition(partitions, DONOR).sortWithinPartitions(DONOR)
+            def keep(rows: DataFrame) -> DataFrame:
+                arranged = rows.sortWithinPartitions(DONOR)
                 # Spark relies on the arrangement of a cache only once the cache is filled.
                 caches.enter_context(cached(arranged)).count()
                 return arranged
 
             if with_donors:
-                tables["contributors"] = by_donor(self.contributors)
-            yield Star(tables, self.years, by_donor(self._sums()))
+                tables["contributors"] = keep(self.contributors.repartition(star.partitions, DONOR))
+            rollup = star.rollup if star.rollup.is_cached else keep(star.rollup)
+            yield replace(star, source=tables, rollup=rollup)
 
     @cached_property
     def _may_be_visible(self) -> Column:
@@ -179,11 +209,11 @@ class Star:
         listed = F.col(EVENT).isin(keys)
         return ~listed | F.isnull(EVENT) if has_unknown else listed
 
-    def _sums(self) -> DataFrame:
-        # Up to 18 digits a decimal is held as a long, which keeps a cache of it compact.
-        amounts = (F.expr(f"CAST(sum({name}) AS decimal(18,2)) AS {name}") for name in _AMOUNTS)
-        counts = (F.expr(f"sum({name}) AS {name}") for name in _COUNTS)
-        return self.giving(YEAR).groupBy(DONOR, RECIPIENT, YEAR).agg(*counts, *amounts)
+    def _sums(self, partitions: int) -> DataFrame:
+        gifts = self.giving(YEAR).select(DONOR, RECIPIENT, YEAR, *_COUNTS, *_AMOUNTS)
+        is_hot = hot_key_test(gifts, [DONOR], MAX_HOT_GROUPS)
+        parts = gifts.where(~is_hot).unionByName(_summed(gifts.where(is_hot)))
+        return _summed(unpack_donor(pack_donor(parts), partitions))
 
     def _with_recipient(self, rows: DataFrame, attributes: Sequence[str]) -> DataFrame:
         wanted = [name for name in attributes if name != YEAR]
