@@ -71,8 +71,8 @@ def rebuild_named(
         silver.transform_silver(run, layers.bronze, layers.silver),
         silver.clean_contributors(run, layers.silver),
     ]
-    star = Star.read(run.spark, layers.silver)
-    results.append(gold.aggregate_gold(run, star, layers.gold))
-    results.append(compliance.apply_compliance_rules(run, star, layers.gold, rules))
+    with Star.read(run.spark, layers.silver).shared() as star:
+        results.append(gold.aggregate_gold(run, star, layers.gold))
+        results.append(compliance.apply_compliance_rules(run, star, layers.gold, rules))
     outcomes = [outcome for result in results for outcome in result.outcomes]
     return JobResult({RECONCILIATION: reconcile(layers)}, outcomes)

@@ -13,7 +13,7 @@ from giftledger.queries import jobs
 from giftledger.session import settings
 from giftledger.sources import tables
 from giftledger.sources.catalog import COMPLIANCE_FLAGS, RAW_CONTRIBUTIONS
-from tests.support import bag, by_key, data_files, donor, filing, frame, gift, star_of
+from tests.support import by_key, data_files, donor, filing, frame, gift, star_of
 
 FIXED_PLANS = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -116,3 +116,8 @@ def test_tables_use_zstd_unless_the_session_names_a_codec(spark, folder, chosen,
 def test_a_load_sums_the_fact_once_before_and_once_after(spark, awkward_dir, roll_ups):
     jobs.apply_new_filings(spark, awkward_dir)
     assert len(roll_ups) == 2
+
+
+def test_a_rebuild_of_named_tables_sums_the_fact_once(spark, awkward_dir, roll_ups):
+    jobs.rebuild_named_tables(spark, awkward_dir)
+    assert len(roll_ups) == 1
