@@ -1,11 +1,14 @@
 """Deriving the star's four tables from bronze rows, and merging new rows into a dimension."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from giftledger.operators import cleaning
+from giftledger.operators.relational import computed_once
 from giftledger.schemas import (
     DONOR,
     DONOR_FIELDS,
@@ -22,6 +25,39 @@ from giftledger.schemas import (
 )
 from giftledger.sources import layout
 
+MERGE_ACTIONS = ("inserted", "updated", "unchanged")
+INSERTED, UPDATED, UNCHANGED = MERGE_ACTIONS
+
+
+class Spellings(NamedTuple):
+    """The distinct recipients and events of some filings, as filed and with their last load.
+
+    Either gives the same dimension as the filings themselves.
+    """
+
+    recipients: DataFrame
+    events: DataFrame
+
+
+@contextmanager
+def shared_spellings(raw: DataFrame, **values: Column) -> Iterator[Spellings]:
+    """Yield the :class:`Spellings` of ``raw``, which are found in one scan and cached.
+
+    Each has its number of ``filings``, and the sum of each of ``values`` over them.
+    """
+    spellings = (
+        raw.withColumns(values)
+        .groupingSets([RECIPIENT_FIELDS, EVENT_FIELDS], *RECIPIENT_FIELDS, *EVENT_FIELDS)
+        .agg(
+            (F.grouping(RECIPIENT) == 0).alias("is_recipient"),
+            F.max(INGESTED_AT).alias(INGESTED_AT),
+            F.count("*").alias("filings"),
+            *(F.sum(name).alias(name) for name in values),
+        )
+    )
+    with computed_once(spellings):
+        yield Spellings(spellings.where("is_recipient"), spellings.where("NOT is_recipient"))
+
 
 def _spellings(raw: DataFrame, fields: Sequence[str]) -> DataFrame:
     """The few distinct values of ``fields`` with their last load, so that each is cleaned once."""
@@ -107,9 +143,9 @@ def merge_dimension(
         incoming.select(key, F.struct(*attributes).alias("new")), key, "full"
     )
     action = (
-        F.when(F.isnull("old"), "inserted")
-        .when(F.col("new") != F.col("old"), "updated")
-        .otherwise("unchanged")
+        F.when(F.isnull("old"), INSERTED)
+        .when(F.col("new") != F.col("old"), UPDATED)
+        .otherwise(UNCHANGED)
     )
     return both.withColumn("merged", F.coalesce("new", "old")).select(
         key,

@@ -1,13 +1,15 @@
 """Small relational building blocks that the other operators share."""
 
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from giftledger.session import settings
+
 # A table of up to this many stored bytes fits any executor as a hash table.
 BROADCAST_LIMIT = 16 * 2**20
 
@@ -17,6 +19,9 @@ MIN_PARTITION_BYTES, MAX_PARTITION_BYTES = 2**20, 16 * 2**20
 # The most 64-bit words that a Bloom filter can have, which bounds its broadcast.
 BLOOM_WORDS = 2**21
 
+# Without this, a cache keeps all partitions of its last shuffle, however few rows it has.
+_MERGE_CACHED_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def stored_bytes(table: DataFrame) -> int:
     """The size of the table's files, or Spark's estimate of its size if that is larger.
@@ -61,6 +66,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute a small result now. Within the block, Spark reads it in place of every equal plan."""
+    with ExitStack() as cache:
+        with settings(rows.sparkSession, _MERGE_CACHED_PARTITIONS):
+            cache.enter_context(cached(rows))
+        rows.count()
+        yield rows
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``frames``, matched by column name."""
     return reduce(DataFrame.unionByName, frames)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from giftledger.operators import aggregates, checks
 from giftledger.operators.checks import Check
+from giftledger.operators.relational import computed_once
 from giftledger.plans.run import JobResult, Run, concurrently
 from giftledger.schemas import PARTY, YEAR
 from giftledger.sources import tables
@@ -49,7 +50,8 @@ def gold_checks(stored: Mapping[str, DataFrame]) -> list[Check]:
 def _store(
     run: Run, star: Star, gold: Place, write: Callable[[YearlyTable, DataFrame, Place], DataFrame]
 ) -> dict[str, DataFrame]:
-    with star.shared() as shared:
+    # The top donors' plan has their ranking three times, and Spark reuses no shuffle above a cache.
+    with star.shared() as shared, computed_once(aggregates.ranked_donors(shared)):
 
         def store(table: YearlyTable) -> DataFrame:
             return write(table, run.stamp(AGGREGATES[table](shared)), gold)

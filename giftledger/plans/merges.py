@@ -1,8 +1,10 @@
 """Upserting newly loaded filings into the stored dimensions, without a full rebuild."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from giftledger.operators import cleaning, history, modelling
 from giftledger.plans.run import JobResult, concurrently
@@ -25,14 +27,20 @@ def _merge(
 ) -> JobResult:
     """Store the merge with its actions as ``<table>_merge_report``, then the table from that.
 
-    The join runs once. The dimension is replaced in one step, so a stop leaves the old or the new
-    table, and merging the same rows again changes nothing.
+    The join runs once, and the actions are counted as they are written. The dimension is replaced
+    in one step, so a stop leaves the old or the new table, and merging the same rows again changes
+    nothing.
     """
     stored = table.read_or_empty(incoming.sparkSession, silver)
     merged = modelling.merge_dimension(stored, incoming, table.key, previous)
-    report = tables.replace_table(merged, table_path(silver, f"{table.name}_{REPORT}"))
+    actions, action = Observation(), F.col("merge_action")
+    counted = merged.observe(
+        actions, *(F.count_if(action == name).alias(name) for name in modelling.MERGE_ACTIONS)
+    )
+    report = tables.replace_table(counted, table_path(silver, f"{table.name}_{REPORT}"))
     return JobResult(
-        {table.name: table.replace(report.select(*stored.columns), silver), REPORT: report}
+        {table.name: table.replace(report.select(*stored.columns), silver), REPORT: report},
+        metrics={name: count for name, count in actions.get.items() if count},
     )
 
 
@@ -52,20 +60,24 @@ def merge_events(filings: DataFrame, silver: str) -> JobResult:
     return _merge(ELECTORAL_EVENTS, modelling.event_dimension(filings), silver)
 
 
-def merge_dimensions(filings: DataFrame, silver: str) -> JobResult:
-    """Upsert all three dimensions. The metrics count each one's rows per action."""
+def merge_dimensions(
+    filings: DataFrame, silver: str, spellings: modelling.Spellings | None = None
+) -> JobResult:
+    """Upsert all three dimensions. The metrics count each one's rows per action.
+
+    Args:
+        spellings: Those of ``filings``, if the caller has them. Then only the donors need a scan.
+    """
+    recipients, events = spellings or (filings, filings)
     jobs = {
-        CONTRIBUTORS.name: merge_contributors,
-        RECIPIENTS.name: merge_recipients,
-        ELECTORAL_EVENTS.name: merge_events,
+        CONTRIBUTORS.name: partial(merge_contributors, filings),
+        RECIPIENTS.name: partial(merge_recipients, recipients),
+        ELECTORAL_EVENTS.name: partial(merge_events, events),
     }
-    results = concurrently(filings.sparkSession, lambda name: jobs[name](filings, silver), jobs)
+    results = concurrently(filings.sparkSession, lambda name: jobs[name](silver), jobs)
     return JobResult(
         tables={name: result.tables[name] for name, result in results.items()},
-        metrics={
-            name: dict(result.tables[REPORT].groupBy("merge_action").count().collect())
-            for name, result in results.items()
-        },
+        metrics={name: result.metrics for name, result in results.items()},
     )
 
 

@@ -1,6 +1,6 @@
 """Taking one load of filings through the stored star to the gold and compliance tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from giftledger.functions.keys import row_fingerprint
@@ -24,11 +24,14 @@ _RESTATED = {
 }
 
 
-def _load_id(filings: DataFrame) -> str:
+def _checksum() -> Column:
+    return F.xxhash64(row_fingerprint(SOURCE_FIELDS), *LINEAGE).cast("decimal(38,0)")
+
+
+def _load_id(spellings: modelling.Spellings) -> str:
     """A name for the load that follows from its rows and their lineage, in whatever order."""
-    hashed = F.xxhash64(row_fingerprint(SOURCE_FIELDS), *LINEAGE).cast("decimal(38,0)")
-    rows, checksum = filings.agg(F.count("*"), F.sum(hashed)).first()
-    return f"{rows}-{int(checksum or 0) % 2**64:016x}"
+    rows, checksum = spellings.events.agg(F.sum("filings"), F.sum("checksum")).first()
+    return f"{rows or 0}-{int(checksum or 0) % 2**64:016x}"
 
 
 def _append_gifts(run: Run, filings: DataFrame, silver: str, journal: str) -> None:
@@ -44,13 +47,15 @@ def _append_gifts(run: Run, filings: DataFrame, silver: str, journal: str) -> No
 
 def restatement(before: DataFrame, after: DataFrame) -> DataFrame:
     """The old and new figures of two versions of the party totals; 0 where a group is absent."""
-    versions = {"old": before, "new": after}
-    groups = before.select(PARTY, YEAR).union(after.select(PARTY, YEAR)).distinct()
-    for age, totals in versions.items():
-        figures = {f"{age}_{name}": column for name, column in _RESTATED.items()}
-        named = totals.select(PARTY, YEAR, *(F.col(c).alias(name) for name, c in figures.items()))
-        groups = null_safe_join(groups, named, [PARTY, YEAR], "left").fillna(0, list(figures))
-    return groups
+
+    def version(age: str, totals: DataFrame) -> DataFrame:
+        named = (F.col(column).alias(f"{age}_{name}") for name, column in _RESTATED.items())
+        return totals.select(PARTY, YEAR, F.struct(PARTY, YEAR).alias(age), *named)
+
+    both = null_safe_join(version("old", before), version("new", after), [PARTY, YEAR], "full")
+    figures = [f"{age}_{name}" for age in ("old", "new") for name in _RESTATED]
+    groups = both.withColumn("keys", F.coalesce("old", "new"))
+    return groups.select("keys.*", *figures).fillna(0, figures)
 
 
 def apply_filings(
@@ -62,10 +67,12 @@ def apply_filings(
     computed again. The load is journalled under ``silver/_loads``: applying it again, also after a
     stop, adds no gift twice and reports the same ``restatement`` of the party totals.
     """
-    spark, journal = run.spark, f"{silver}/_loads/{_load_id(filings)}"
-    if not files.exists(spark, BY_PARTY.path(journal)):
-        BY_PARTY.replace(BY_PARTY.read_or_empty(spark, gold), journal)
-    merged = merges.merge_dimensions(filings, silver)
+    spark = run.spark
+    with modelling.shared_spellings(filings, checksum=_checksum()) as spellings:
+        journal = f"{silver}/_loads/{_load_id(spellings)}"
+        if not files.exists(spark, BY_PARTY.path(journal)):
+            BY_PARTY.replace(BY_PARTY.read_or_empty(spark, gold), journal)
+        merged = merges.merge_dimensions(filings, silver, spellings)
     _append_gifts(run, filings, silver, journal)
 
     with Star.read(spark, silver).shared() as star:

@@ -211,7 +211,7 @@ class Star:
 
     def _sums(self, partitions: int) -> DataFrame:
         gifts = self.giving(YEAR).select(DONOR, RECIPIENT, YEAR, *_COUNTS, *_AMOUNTS)
-        is_hot = hot_key_test(gifts, [DONOR], MAX_HOT_GROUPS)
+        is_hot = hot_key_test(self.gifts(), [DONOR], MAX_HOT_GROUPS)
         parts = gifts.where(~is_hot).unionByName(_summed(gifts.where(is_hot)))
         return _summed(unpack_donor(pack_donor(parts), partitions))
 
