@@ -42,7 +42,8 @@ def transform_silver(run: Run, bronze: Place, silver: Place) -> JobResult:
     """Replace the star's four tables with those derived from the bronze table.
 
     Each table is derived from just the bronze columns that it needs, and only the fact pays for
-    removing duplicates. All four are written and checked before any replaces its predecessor.
+    removing duplicates. The recipients, the events and the number of filings come from one scan.
+    All four tables are written and checked before any replaces its predecessor.
     """
     spark = run.spark
     raw = RAW_CONTRIBUTIONS.read(spark, bronze)
@@ -65,15 +66,19 @@ def transform_silver(run: Run, bronze: Place, silver: Place) -> JobResult:
             for table in STAR_TABLES
         }
 
-        def stage(table: Table) -> DataFrame:
-            tables.write_files(derivations[table](raw), staging[table])
-            return tables.read_table(spark, staging[table], table.schema)
+        with modelling.shared_spellings(raw) as spellings:
+            inputs = {RECIPIENTS: spellings.recipients, ELECTORAL_EVENTS: spellings.events}
 
-        staged = concurrently(spark, stage, STAR_TABLES)
+            def stage(table: Table) -> DataFrame:
+                tables.write_files(derivations[table](inputs.get(table, raw)), staging[table])
+                return tables.read_table(spark, staging[table], table.schema)
+
+            staged = concurrently(spark, stage, STAR_TABLES)
+            raw_rows = spellings.events.agg(F.sum("filings")).first()[0] or 0
         star = Star({table.name: rows for table, rows in staged.items()})
         outcomes = checks.evaluate(_key_checks(star))
         counts = {o.target: o.observed for o in outcomes if o.name == "has_rows"}
-        counts |= {"raw_rows": raw.count(), "duplicates": dropped.get["duplicates"]}
+        counts |= {"raw_rows": raw_rows, "duplicates": dropped.get["duplicates"]}
         outcomes.append(_rows_accounted_for(counts))
         run.record("transformation", outcomes)
     for table, rows in staged.items():

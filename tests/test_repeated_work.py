@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from giftledger.functions.keys import row_fingerprint
 from giftledger.operators import aggregates, modelling, relational
-from giftledger.plans import gold, new_filings
+from giftledger.plans import gold, new_filings, silver
 from giftledger.schemas import LINEAGE, SOURCE_FIELDS
 from giftledger.sources import tables
 from giftledger.sources.catalog import BY_PARTY, RAW_CONTRIBUTIONS
@@ -106,6 +106,19 @@ def test_one_scan_names_a_load_and_finds_its_recipients_and_events(
     assert [journal.name for journal in Path(folder, "_loads").iterdir()] == [name]
 
 
+@pytest.mark.parametrize("rows, duplicates", [(ODD_FILINGS, 1), ([], 0)])
+def test_one_scan_counts_the_bronze_rows_and_finds_their_recipients_and_events(
+    spark, lenient, folder, written, rows, duplicates
+):
+    raw = stored_filings(spark, folder, rows)
+    result = silver.transform_silver(lenient, folder, folder)
+
+    assert (result.metrics["raw_rows"], result.metrics["duplicates"]) == (len(rows), duplicates)
+    assert bag(result.tables["recipients"]) == bag(modelling.recipient_dimension(raw))
+    assert bag(result.tables["electoral_events"]) == bag(modelling.event_dimension(raw))
+    assert written["recipients"]["FileScan"] == written["electoral_events"]["FileScan"] == 0
+
+
 def test_the_gold_job_ranks_the_donors_once(spark, run, folder, written):
     star = odd_star(spark)
     stored = gold.write_aggregates(run, star, folder)["top_contributors"]
