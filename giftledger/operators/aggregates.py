Run common steps once in publish_dashboard_datasets

Symptom: Publishing the dashboard scanned the fact eight times, and datasets repeated each other's work.
Evidence: At 10 times sf0.1 both medians, the gift sizes and the large gifts (twice) had their own scans of the fact, the donors were ranked eight times, the province and district totals were built twice, and all 27 tables were read back to be counted.
Fix: Compute those small results once for all datasets, with one tally of amounts behind the medians and gift sizes, and count the rows as they are written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 819 -> 645 s, shuffle 0.70 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 9.94 -> 7.98 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 173 -> 173 MB; at 6 GB of input CPU 2262 -> 1537 s, shuffle 3.98 -> 3.98 GB, spill 0.00 -> 0.00 GB, read 59.84 -> 48.71 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 173 -> 173 MB; with hot keys, at 1 GB of input CPU 772 -> 634 s, shuffle 0.66 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 9.29 -> 7.56 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 173 -> 173 MB.

@@ -25,15 +25,15 @@ def share_of_year() -> Column:
     return F.when(F.isnotnull(YEAR), percentage(F.col("total_amount"), whole))
 
 
-def _exact_medians(gifts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _exact_medians(amounts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Find the band of 1,000 dollars that holds a group's median, and then the amount within it.
 
     Only counts are sorted: those of a group's bands, and of the 100,000 amounts that fit one band.
     """
     bands = (
-        gifts.where("monetary_amount IS NOT NULL")
+        amounts.where("monetary_amount IS NOT NULL")
         .groupBy(*keys, "monetary_amount")
-        .count()
+        .agg(m.contribution_count("count"))
         .groupBy(*keys, F.expr("floor(monetary_amount / 1000) AS band"))
         .agg(
             F.expr("sum(count) AS size"),
@@ -64,11 +64,10 @@ def with_median(totals: DataFrame, star: Star, keys: Sequence[str], exact: bool)
     It is a separate aggregate because beside a distinct count, Spark would build and shuffle a
     sketch for every donor.
     """
-    gifts = star.gifts(*keys)
     if exact:
-        medians = _exact_medians(gifts, keys)
+        medians = _exact_medians(star.amounts(*keys), keys)
     else:
-        medians = gifts.groupBy(*keys).agg(_estimated_median())
+        medians = star.gifts(*keys).groupBy(*keys).agg(_estimated_median())
     return null_safe_join(totals, medians, keys, "left")
 
 

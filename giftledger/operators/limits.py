@@ -105,10 +105,17 @@ def _large_gifts(star: Star, rules: FederalRules) -> DataFrame:
     return limited.where("total_amount > annual_limit")
 
 
+def gifts_above_limit(star: Star, rules: FederalRules = FederalRules()) -> DataFrame:
+    """:func:`large_single_contributions` without the donors' names."""
+    return _large_gifts(star, rules).select(
+        "contribution_id", DONOR, PARTY, YEAR, RECEIVED, "total_amount", "annual_limit"
+    )
+
+
 def large_single_contributions(star: Star, rules: FederalRules = FederalRules()) -> DataFrame:
     """Gifts that are above the limit of their fiscal year on their own."""
-    names = star.contributors.select(DONOR, _NAME)
-    return skewed_join(_large_gifts(star, rules), names, [DONOR], "contribution_id", "left").select(
+    gifts, names = gifts_above_limit(star, rules), star.contributors.select(DONOR, _NAME)
+    return skewed_join(gifts, names, [DONOR], "contribution_id", "left").select(
         "contribution_id", DONOR, _NAME, PARTY, YEAR, RECEIVED, "total_amount", "annual_limit"
     )
 

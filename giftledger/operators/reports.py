@@ -118,9 +118,9 @@ def gift_size_distribution(star: Star, width: int = BUCKET_WIDTH) -> DataFrame:
     start = F.col("bucket_start")
     label = F.format_string("%d to under %d", start, start + width)
     return (
-        star.gifts(YEAR)
+        star.amounts(YEAR)
         .groupBy(YEAR, bucket_start(F.col("total_amount"), width).alias("bucket_start"))
-        .agg(F.count("*").alias("contribution_count"), m.total_amount())
+        .agg(m.contribution_count(), money_sum("total_amount * gift_count").alias("total_amount"))
         .select(YEAR, start, label.alias("amount_range"), "contribution_count", "total_amount")
     )
 

@@ -1,11 +1,14 @@
 """Publishing tables for readers: the dashboard's datasets, and donor tables with masks."""
 
 from collections.abc import Callable, Collection, Iterable, Sequence
+from contextlib import ExitStack
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from giftledger.operators import aggregates, limits, masking, reports
+from giftledger.operators.relational import computed_once
 from giftledger.plans.run import JobResult, concurrently
 from giftledger.rules import FederalRules
 from giftledger.sources import files, tables
@@ -59,6 +62,20 @@ def dashboard_datasets(
     }
 
 
+def _common_steps(star: Star, rules: FederalRules) -> list[DataFrame]:
+    """The small results that the datasets use more than once.
+
+    None builds on another, as each level of caches doubles the plan text that Spark keeps.
+    """
+    return [
+        star.tally,
+        aggregates.ranked_donors(star),
+        reports.province_by_party(star),
+        limits.district_anomalies(star, rules),
+        limits.gifts_above_limit(star, rules),
+    ]
+
+
 def publish_dashboard(
     star: Star,
     target: str,
@@ -69,15 +86,22 @@ def publish_dashboard(
     """Replace every dataset in ``target``, from the gifts of ``years`` (by default all gifts).
 
     The fact is summed once, into a roll-up that is partitioned by donor; most datasets are then
-    computed from that. A manifest with the row count of each dataset is written last.
+    computed from that. The medians and gift sizes share a tally of amounts, and other steps that
+    datasets have in common run once too. A manifest with the rows written to each dataset is
+    written last.
     """
     spark = star.contributions.sparkSession
     datasets = dashboard_datasets(rules, compared_years)
-    with star.for_years(years).shared(with_donors=True) as selected:
+    with star.for_years(years).shared(with_donors=True) as shared, ExitStack() as caches:
+        selected = shared.tallied()
+        for step in _common_steps(selected, rules):
+            caches.enter_context(computed_once(step))
 
         def publish(name: str) -> tuple[DataFrame, int]:
-            rows = tables.replace_table(datasets[name](selected), table_path(target, name))
-            return rows, rows.count()
+            written = Observation()
+            rows = datasets[name](selected).observe(written, F.count("*").alias("rows"))
+            stored = tables.replace_table(rows, table_path(target, name))
+            return stored, written.get["rows"]
 
         published = concurrently(spark, publish, datasets)
     counts = {name: count for name, (_, count) in published.items()}

@@ -8,13 +8,13 @@ from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from giftledger.functions.keys import packed, unpacked
 from giftledger.operators.relational import broadcast_if_small, cached, partitions_for
 from giftledger.operators.skew import MAX_HOT_GROUPS, hot_key_test
-from giftledger.schemas import DONOR, EVENT, RECIPIENT, YEAR
+from giftledger.schemas import DONOR, EVENT, PARTY, RECIPIENT, YEAR
 from giftledger.sources.catalog import STAR_TABLES
 from giftledger.sources.named import Place
 
@@ -83,12 +83,14 @@ class Star:
         years: If set, only the gifts of these fiscal years are visible.
         rollup: If set, the visible gifts summed per donor, recipient and year.
         partitions: The number of partitions over which the roll-up's donors are spread.
+        tally: If set, the visible gifts counted per year, party and amount.
     """
 
     source: Mapping[str, DataFrame]
     years: tuple[int | None, ...] | None = None
     rollup: DataFrame | None = None
     partitions: int | None = None
+    tally: DataFrame | None = None
 
     @classmethod
     def read(cls, spark: SparkSession, folder: Place) -> Star:
@@ -152,6 +154,16 @@ class Star:
             "*", "1 AS gift_count", "int(monetary_amount IS NOT NULL) AS monetary_count"
         )
 
+    def amounts(self, *attributes: str) -> DataFrame:
+        """Rows to be counted by size: single gifts, or their tally if this star has one.
+
+        Either way a row has ``attributes``, the ``monetary_amount`` and ``total_amount`` of one
+        gift, and the number of such gifts as ``gift_count``.
+        """
+        if self.tally is None or not set(attributes) <= {YEAR, PARTY}:
+            return self.gifts(*attributes).withColumn("gift_count", F.lit(1))
+        return self.tally if PARTY in attributes else self.tally.where("is_repeat IS NOT TRUE")
+
     def with_donor(self, rows: DataFrame, *attributes: str) -> DataFrame:
         """Add donor ``attributes`` to ``rows``. Donors are many: aggregate ``rows`` first."""
         return rows.join(self.contributors.selectExpr(DONOR, *attributes), DONOR, "left")
@@ -169,6 +181,19 @@ class Star:
         partitions = partitions_for(self.contributions)
         return replace(self, rollup=self._sums(partitions), partitions=partitions)
 
+    def tallied(self) -> Star:
+        """This star with its gifts counted per year, party and amount, for :meth:`amounts`."""
+        # A recipient that is stored twice repeats its gifts, but only in results by party.
+        is_repeat = F.row_number().over(Window.partitionBy(RECIPIENT).orderBy(PARTY)) > 1
+        parties = self.recipients.select(RECIPIENT, PARTY, is_repeat.alias("is_repeat"))
+        tally = (
+            self.gifts(YEAR)
+            .join(broadcast_if_small(parties), RECIPIENT, "left")
+            .groupBy(YEAR, PARTY, "is_repeat", "monetary_amount", "total_amount")
+            .agg(F.count("*").alias("gift_count"))
+        )
+        return replace(self, tally=tally)
+
     @contextmanager
     def shared(self, with_donors: bool = False) -> Iterator[Star]:
         """Yield one state of this star, prepared for a job that computes many outputs from it.

@@ -7,12 +7,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from giftledger import Star
 from giftledger.functions.keys import row_fingerprint
 from giftledger.operators import aggregates, modelling, relational
-from giftledger.plans import gold, new_filings, silver
+from giftledger.plans import gold, new_filings, publishing, silver
 from giftledger.schemas import LINEAGE, SOURCE_FIELDS
 from giftledger.sources import tables
-from giftledger.sources.catalog import BY_PARTY, RAW_CONTRIBUTIONS
+from giftledger.sources.catalog import BY_PARTY, CONTRIBUTIONS, RAW_CONTRIBUTIONS
 from tests.awkward import garbled
 from tests.support import bag, donor, filing, frame, gift, star_of, write_parquet
 
@@ -126,6 +127,36 @@ def test_the_gold_job_ranks_the_donors_once(spark, run, folder, written):
     assert written["top_contributors"]["Window"] == 0
 
 
+@pytest.mark.parametrize("years", [None, [1999]])
+def test_dashboard_datasets_share_their_common_steps(spark, folder, written, years):
+    odd = odd_star(spark)
+    star = Star(
+        odd.tables()
+        | {
+            "contributions": CONTRIBUTIONS.replace(odd.contributions, folder),
+            "recipients": odd.recipients.union(odd.recipients.where("recipient_id = 1")),
+        }
+    )
+    result = publishing.publish_dashboard(star, folder, years)
+
+    datasets = publishing.dashboard_datasets()
+    assert result.metrics == {name: result.tables[name].count() for name in datasets}
+    scanning = [name for name in datasets if written[name]["FileScan"]]
+    assert scanning == ["report_party_year_comparison"]
+    for name in ("top_contributors", "report_multi_party_donors", "report_top_donor_provinces"):
+        assert written[name]["Window"] == 0
+    for name in ("report_party_province_matrix", "report_anomaly_distribution"):
+        assert written[name]["Join"] == 0
+    for name in (
+        "contributions_by_year",
+        "report_party_avg_vs_count",
+        "report_gift_size_distribution",
+        "report_multi_party_donors",
+        "large_single_contributions",
+    ):
+        assert bag(result.tables[name]) == bag(datasets[name](star.for_years(years)))
+
+
 def test_a_restatement_reads_each_version_once(spark, folder):
     def version(name, *groups):
         rows = [(party, year, None, None, amount, 2, 1) for party, year, amount in groups]
